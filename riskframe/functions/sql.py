@@ -47,6 +47,19 @@ def inline(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array(map(struct, rows))})"
 
 
+def once(expression: str) -> str:
+    """A one-row generator. A filter on its result stays above it instead of being pushed down as a second copy."""
+    return f"explode(array({expression}))"
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
-    """A select list from a mapping of output name to expression."""
-    return [f"{expression} AS {ident(name)}" for name, expression in expressions.items()]
+    """A select list from a mapping of output name to expression.
+
+    Unchanged columns get no alias, because each alias doubles the constraints that Spark infers about its column.
+    """
+    return [sql if sql == ident(name) else f"{sql} AS {ident(name)}" for name, sql in expressions.items()]
+
+
+def unchanged(names: Iterable[str]) -> dict[str, str]:
+    """The mapping that selects these columns as they are."""
+    return {name: ident(name) for name in names}

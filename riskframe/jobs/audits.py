@@ -6,6 +6,7 @@ from riskframe.operators import profile
 from riskframe.operators.columns import numeric_columns, stack, without_sentinel
 from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.prune import DEFAULT_MAX_MISSING
+from riskframe.operators.quantiles import finite_values, quantile_cuts
 from riskframe.plans import audits
 from riskframe.plans.schema import (
     APPLICANT,
@@ -16,7 +17,6 @@ from riskframe.plans.schema import (
     read_loan_table,
     read_loan_tables,
 )
-from riskframe.session import in_parallel
 
 
 def null_profile(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_MAX_MISSING) -> DataFrame:
@@ -39,11 +39,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, n_bins: int = 3
     """Estimate equally filled bins for the numeric application and payment columns, as a check on outliers."""
     tables = dict(read_loan_tables(spark, data_dir, "application_train", "installments_payments"))
     tables["application_train"] = without_sentinel(tables["application_train"], ["days_employed"], NO_DATE)
-
-    def cuts_of(df: DataFrame) -> DataFrame:
-        return profile.quantile_cuts(df, numeric_columns(df, without=[APPLICANT, LOAN, TARGET]), n_bins)
-
-    return stack(dict(zip(tables, in_parallel(spark, cuts_of, tables.values()))), "table_name")
+    ids = [APPLICANT, LOAN, TARGET]
+    cuts = {name: quantile_cuts(df, finite_values(numeric_columns(df, ids)), n_bins) for name, df in tables.items()}
+    return stack(cuts, "table_name")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

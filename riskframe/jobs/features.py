@@ -165,16 +165,16 @@ def card_indicator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the whole feature table: every application with its five history summaries."""
     with publish(spark, output) as run:
-        features = write_feature_table(data_dir, run)
+        features = run.write_table("features", feature_table(data_dir, run))
     return features.select(ORIGIN, APPLICANT, TARGET, *(name for name in HEADLINE_FEATURES if name in features.columns))
 
 
-def write_feature_table(data_dir: str, run: Folder) -> DataFrame:
-    """Fit the levels of the eight loan tables, store them with the feature table, and return the stored table."""
+def feature_table(data_dir: str, run: Folder) -> DataFrame:
+    """The feature table of the eight loan tables. The levels that it is built from are saved in `run`."""
     tables = read_loan_tables(run.spark, data_dir)
     builder = FeatureBuilder.fit(tables)
     builder.save(run)
-    return run.write_table("features", builder.build(tables))
+    return builder.build(tables)
 
 
 def _write_summary(

@@ -30,7 +30,8 @@ split AS (
     FROM application_csv_lines
 ), lines AS (
     SELECT *, regexp_full_match(raw[-1], '"([^"]|"")*') AS unclosed,
-           [if(f ^@ '"', replace(regexp_replace(f, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), f) FOR f IN raw] AS fields
+           [replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"([^"]|"")*"?', '')
+            FOR f IN raw] AS fields
     FROM split
 ), headers AS (
     SELECT file_name, len(fields) AS width, unnest(fields) AS column_name, generate_subscripts(fields, 1) AS column_no

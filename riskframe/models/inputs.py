@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import array, ident
+from riskframe.functions.sql import array, ident, literal, literal_array
 from riskframe.models.learners import CLASS, VECTOR
 from riskframe.operators.columns import numeric_columns, string_columns
 from riskframe.operators.encode import Vocabulary
@@ -19,12 +19,20 @@ from riskframe.session import checkpoint, together
 _MIN_CELLS_PER_TASK = 400_000
 _MAX_CELLS_PER_TASK = 32_000_000
 
+_HUGE = literal(1e300)
+
+
+def _gap_free(column: str, median: float) -> str:
+    """A missing number becomes the median. An infinite one, which Spark refuses, becomes huge and keeps its order."""
+    filled = f"coalesce(nanvl(double({ident(column)}), NULL), {literal(median)})"
+    return f"least(greatest({filled}, -{_HUGE}), {_HUGE})"
+
 
 @dataclass(frozen=True)
 class ModelInputs:
     """The fitted preparation: medians for numeric columns, levels for text columns, and the order of both."""
 
-    fill: MedianFill
+    medians: dict[str, float]
     vocabulary: Vocabulary
 
     @classmethod
@@ -32,29 +40,34 @@ class ModelInputs:
         return cls(
             *together(
                 df.sparkSession,
-                lambda: MedianFill.fit(df, numeric_columns(df, without)),
+                lambda: MedianFill.fit(df, numeric_columns(df, without)).medians,
                 lambda: Vocabulary.fit(df, string_columns(df, without)),
             )
         )
 
     @classmethod
     def from_dict(cls, saved: dict) -> Self:
-        return cls(MedianFill(**saved["fill"]), Vocabulary(**saved["vocabulary"]))
+        return cls(saved["medians"], Vocabulary(**saved["vocabulary"]))
 
     @property
     def columns(self) -> list[str]:
         """The columns that a table needs in order to be scored."""
-        return [*self.fill.medians, *self.vocabulary.levels]
+        return [*self.medians, *self.vocabulary.levels]
 
     @property
     def sources(self) -> dict[str, str]:
         """The vector's features in order, each with the column it comes from."""
         indicators = {each.name(): each.column for each in self.vocabulary.indicators}
-        return {name: name for name in self.fill.medians} | indicators
+        return {name: name for name in self.medians} | indicators
 
     def vector(self) -> Column:
-        values = [*self.fill.filled.values(), *(f"double({each.value})" for each in self.vocabulary.indicators)]
-        return array_to_vector(F.expr(array(values))).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(values)}})
+        numbers = f"CAST({array(_gap_free(*each) for each in self.medians.items())} AS array<double>)"
+        indicators = [
+            f"transform({literal_array(self.vocabulary.levels_of(column))}, _level -> double({ident(column)} <=> _level))"
+            for column in self.vocabulary.levels
+        ]
+        values = F.expr(f"concat({', '.join([numbers, *indicators])})")
+        return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.sources)}})
 
     def labelled_vectors(self, df: DataFrame, label: str) -> DataFrame:
         # Declaring both classes keeps two probabilities even if the rows hold only one class.
@@ -71,7 +84,7 @@ class TrainingData:
     n_rows: int
 
     @classmethod
-    def prepare(cls, df: DataFrame, key: str, label: str) -> Self:
+    def prepare(cls, df: DataFrame, key: str, label: str, n_parallel_fits: int = 1) -> Self:
         """Use the rows labelled 0 or 1; every numeric or text column but `key` and `label` is a feature."""
         spark = df.sparkSession
         rows = df.where(f"{ident(label)} IN (0, 1)")
@@ -79,10 +92,8 @@ class TrainingData:
         if n_rows == 0:
             raise ValueError(f"Nothing to learn from: no row has a {label} of 0 or 1.")
         n_cells = n_rows * len(inputs.sources)
-        n_tasks = max(
-            min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), spark.sparkContext.defaultParallelism),
-            math.ceil(n_cells / _MAX_CELLS_PER_TASK),
-        )
+        n_cores = spark.sparkContext.defaultParallelism / n_parallel_fits
+        n_tasks = math.ceil(max(min(n_cells / _MIN_CELLS_PER_TASK, n_cores), n_cells / _MAX_CELLS_PER_TASK))
         # Spark samples by partition and position, so the layout is made to depend on the keys alone.
         laid_out = rows.repartition(n_tasks, ident(key)).sortWithinPartitions(ident(key))
         return cls(inputs, checkpoint(inputs.labelled_vectors(laid_out, label)), n_rows)

@@ -2,18 +2,18 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import decision
 from riskframe.functions.sql import idents
 from riskframe.models.ensemble import Node, TreeEnsemble
 from riskframe.models.inputs import ModelInputs, TrainingData
-from riskframe.models.learners import FAMILIES, PROBABILITIES, BoostedTrees, Learner
+from riskframe.models.learners import FAMILIES, PROBABILITIES, VECTOR, BoostedTrees, Learner
 from riskframe.operators.columns import require_columns, with_columns
 from riskframe.sources.folders import Folder
 
@@ -31,18 +31,29 @@ class TrainedModel:
     def fit(cls, data: TrainingData, learner: Learner) -> Self:
         return cls(learner, data.inputs, learner.estimator().fit(data.vectors))
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add `p1`, the probability of default. Gaps, infinities and unseen levels lose no row."""
+    def score(self, df: DataFrame, name: str = "p1") -> DataFrame:
+        """Add the probability of default. Gaps, infinities and unseen levels lose no row."""
         require_columns(df, self.inputs.columns)
         trees = self.trees
         only_probabilities = {trees.probabilityCol: PROBABILITIES, trees.rawPredictionCol: "", trees.predictionCol: ""}
         scored = trees.transform(df.select("*", self.inputs.vector()), only_probabilities)
-        return scored.select(*idents(df.columns), vector_to_array(scored[PROBABILITIES])[1].alias("p1"))
+        return scored.select(*idents(df.columns), vector_to_array(scored[PROBABILITIES])[1].alias(name))
 
     def decide(self, df: DataFrame) -> DataFrame:
         """Add `p1`, `p0` and the `decision` at the model's own threshold."""
         return with_columns(self.score(df), {"p0": "1 - p1", "decision": decision("p1", self.learner.threshold)})
 
+    def first_trees(self, n_trees: int) -> Self:
+        """For boosted trees: the model that stopping after `n_trees` would have given."""
+        if n_trees >= self.learner.n_trees:
+            return self
+        # The constructor from trees and weights is public in Scala but has no counterpart in Python.
+        construct = getattr(SparkSession.active()._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+        fitted = self.trees._java_obj
+        shorter = construct(fitted.uid(), fitted.trees()[:n_trees], fitted.treeWeights()[:n_trees])
+        trees = GBTClassificationModel(shorter).setFeaturesCol(VECTOR)
+        return replace(self, learner=replace(self.learner, n_trees=n_trees), trees=trees)
+
     def importances(self) -> dict[str, float]:
         """Each input column's share of the improvement from all splits; a text column's indicators count together."""
         shares = Counter(dict.fromkeys(self.inputs.columns, 0.0))
@@ -84,8 +95,7 @@ def train(df: DataFrame, key: str, label: str, learner: Learner) -> TrainedModel
 def export_boosted_trees(folder: Folder) -> TreeEnsemble:
     """A saved boosted model in the deployed form, over its numeric columns and 0/1 indicators.
 
-    A missing value takes the branch of the median that would have filled it, so scores agree on all finite and missing
-    values. Only infinities differ: deployed trees compare them as numbers.
+    A missing value takes the branch of the median that would have filled it, so both forms score alike.
     """
     learner, inputs = _read_description(folder)
     if not isinstance(learner, BoostedTrees):
@@ -101,7 +111,7 @@ def export_boosted_trees(folder: Folder) -> TreeEnsemble:
             yield Node(tree + 1, node_no, is_leaf=True, leaf_value=weight * node.prediction)
             return
         feature, split_at = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-        yield Node(tree + 1, node_no, False, feature, split_at, inputs.fill.medians.get(feature, 0.0) <= split_at)
+        yield Node(tree + 1, node_no, False, feature, split_at, inputs.medians.get(feature, 0.0) <= split_at)
         yield from nodes(tree, node.leftChild, 2 * node_no)
         yield from nodes(tree, node.rightChild, 2 * node_no + 1)
 

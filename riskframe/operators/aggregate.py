@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.names import feature_name
 from riskframe.functions.sql import array, ident, idents, literal, named, struct
-from riskframe.operators.columns import numeric_columns, without_nan
+from riskframe.operators.columns import numeric_columns, project, without_nan
 from riskframe.operators.encode import Vocabulary
 
 Spec = Mapping[str, Sequence[str]]
@@ -42,6 +42,8 @@ INDICATOR_STATISTICS = {
     "var": "try_divide({k} / {n} * ({n} - {k}), {n} - 1)",
 }
 
+_MERGE_GROUPS = 256
+
 
 def _template(templates: Mapping[str, str], statistic: str) -> str:
     if statistic not in templates:
@@ -71,7 +73,7 @@ def indicator_statistics(vocabulary: Vocabulary, prefix: str = "", names: Sequen
     """Statistics of every 0/1 indicator, by default the share of rows in each category. No indicator is built."""
     return {
         indicator.name(prefix, name): _template(INDICATOR_STATISTICS, name).format(
-            k=f"sum({indicator.value})", n="count(1)"
+            k=f"count_if({indicator.is_set})", n="count(1)"
         )
         for indicator in vocabulary.indicators
         for name in names
@@ -101,3 +103,12 @@ def measure_each(df: DataFrame, name_column: str, measures: Mapping[str, Mapping
     """One row per entry of `measures`, holding its aggregates over the whole table. All share one scan."""
     rows = array(struct({name_column: literal(name), **fields}) for name, fields in measures.items())
     return aggregate(df, [], {"measured": rows}).selectExpr("inline(measured)")
+
+
+def partial_sketches(df: DataFrame, values: Mapping[str, str], sketches: Mapping[str, str]) -> DataFrame:
+    """Aggregate `values` into at most 256 rows of `sketches`, for the caller to merge.
+
+    A plain aggregate would send the sketches of all partitions, which together grow with the table, to one task.
+    """
+    spread = project(df, {"_merge_group": f"spark_partition_id() % {_MERGE_GROUPS}", **values})
+    return aggregate(spread, ["_merge_group"], sketches)

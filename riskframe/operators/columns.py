@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskframe.functions.names import clean_names
 from riskframe.functions.numeric import nan_to_null, sentinel_to_null
-from riskframe.functions.sql import ident, idents, literal, named
+from riskframe.functions.sql import array, ident, idents, literal, named, unchanged
 
 
 class MissingColumnsError(ValueError):
@@ -51,7 +51,7 @@ def project(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 
 def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place and append new ones, in a single projection."""
-    return project(df, {name: ident(name) for name in df.columns} | dict(expressions))
+    return project(df, unchanged(df.columns) | dict(expressions))
 
 
 def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -93,8 +93,15 @@ def sanitize_names(df: DataFrame) -> DataFrame:
 def features_and_label(df: DataFrame, key: str, label: str) -> DataFrame:
     """The key, the label as an integer, then every other column as a feature."""
     require_columns(df, [key, label])
-    features = {name: ident(name) for name in other_columns(df, (key, label))}
-    return project(df, {key: ident(key), label: f"int({ident(label)})"} | features)
+    return project(df, unchanged([key, label, *df.columns]) | {label: f"int({ident(label)})"})
+
+
+def unfold(df: DataFrame, values: Iterable[str], keep: Mapping[str, str] | None = None) -> DataFrame:
+    """Turn each row into one (*keep, place, value) row per expression in `values`, of which there is at least one."""
+    keep = dict(keep or {})
+    listed = project(df, keep | {"_values": array(values)})
+    # For a plain explode Spark infers a filter on all the values, and planning time doubles with each aliased one.
+    return listed.selectExpr(*idents(keep), "posexplode_outer(_values) AS (place, value)")
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

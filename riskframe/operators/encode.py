@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import distinct_names, feature_name
-from riskframe.functions.sql import array, ident, idents, inline, literal, literal_array, named
+from riskframe.functions.sql import array, ident, idents, inline, literal, literal_array, named, unchanged
 from riskframe.operators.columns import has_level, other_columns, project, require_columns, string_columns, with_columns
 
 NULL_LEVEL_NAME = "nan"
@@ -70,8 +70,8 @@ class Indicator:
     tag: str
 
     @property
-    def value(self) -> str:
-        return f"int({has_level(self.column, self.level)})"
+    def is_set(self) -> str:
+        return has_level(self.column, self.level)
 
     def name(self, prefix: str = "", statistic: str = "") -> str:
         """The tag goes last, where it can neither make nor break a marker such as `_nan_`."""
@@ -99,10 +99,13 @@ class Vocabulary:
         rows = _collect_levels(level_totals(df, columns).drop("n_rows"), max_levels) if columns else []
         return cls(_by_column(rows, columns), null_indicator, other_columns(df, columns))
 
+    def levels_of(self, column: str) -> list[str | None]:
+        """The values of a column that have an indicator."""
+        return [*self.levels[column], None] if self.null_indicator else self.levels[column]
+
     @cached_property
     def indicators(self) -> list[Indicator]:
-        extra = [None] if self.null_indicator else []
-        slots = [(column, level) for column, levels in self.levels.items() for level in [*levels, *extra]]
+        slots = [(column, level) for column in self.levels for level in self.levels_of(column)]
         # Spark would expand `${...}` in a column name to a setting or an environment variable.
         labels = {
             (column, level): f"{column}_{NULL_LEVEL_NAME if level is None else level}".replace("${", "$ {")
@@ -116,8 +119,8 @@ class Vocabulary:
     def encode(self, df: DataFrame) -> DataFrame:
         """The untouched columns, then every indicator. An unseen level sets none."""
         require_columns(df, self.levels)
-        untouched = {name: ident(name) for name in other_columns(df, self.levels)}
-        return project(df, untouched | {each.name(): each.value for each in self.indicators})
+        untouched = unchanged(other_columns(df, self.levels))
+        return project(df, untouched | {each.name(): f"int({each.is_set})" for each in self.indicators})
 
     def locate(self, df: DataFrame, key: str) -> DataFrame:
         """The encoding in long form: per row and column, the indicator that is set and its `level_no`."""

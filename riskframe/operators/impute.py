@@ -1,62 +1,15 @@
-"""Exact medians of many columns at once, and filling gaps with them."""
+"""Filling the gaps of numeric features."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import count_true, finite
-from riskframe.functions.sql import array, ident, literal, literal_array
-from riskframe.operators.columns import project, require_columns, with_columns
-from riskframe.operators.ordered import running_totals
-
-_SKETCH_ERROR = 0.002
-
-
-def approximate_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float], error: float
-) -> dict[str, list[float]]:
-    """Finite values within `error` in rank of each quantile. Columns without finite values are left out.
-
-    Spark merges the sketches in a tree, so no task sees those of all partitions.
-    """
-    if not columns:
-        return {}
-    values = project(df, {f"c{position}": finite(ident(name)) for position, name in enumerate(columns)})
-    estimates = values.approxQuantile(values.columns, list(shares), error)
-    return {name: found for name, found in zip(columns, estimates) if found}
-
-
-def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Of each column's m finite values, exactly the one at ascending place ceil(m / 2), if there is any.
-
-    A sketch brackets the median, so that the second scan shuffles about one value in a hundred.
-    """
-    margin = 2 * _SKETCH_ERROR
-    medians = _medians_within(df, approximate_quantiles(df, columns, [0.5 - margin, 0.5 + margin], _SKETCH_ERROR))
-    missed = {name: (-math.inf, math.inf) for name, median in medians.items() if math.isinf(median)}
-    return medians | _medians_within(df, missed)
-
-
-def _medians_within(df: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, float]:
-    """Values outside a bracket are only counted, as -inf or inf. A median out there comes back as such."""
-    if not brackets:
-        return {}
-    columns = list(brackets)
-    low, high = (f"{literal_array(ends, 'double')}[column_no]" for ends in zip(*brackets.values()))
-    clamped = f"CASE WHEN value < {low} THEN double('-inf') WHEN value > {high} THEN double('inf') ELSE value END"
-    counts = (
-        df.selectExpr(f"posexplode({array(f'double({ident(name)})' for name in columns)}) AS (column_no, value)")
-        .where(f"{finite('value')} IS NOT NULL")
-        .groupBy("column_no", F.expr(f"{clamped} AS value"))
-        .agg(F.count("*").alias("n"))
-    )
-    ranked = running_totals(counts, ["column_no"], F.asc("value"), {"place": "n"})
-    middle = ranked.where("(place_total + 1) div 2 BETWEEN place - n + 1 AND place")
-    return {columns[row.column_no]: row.value for row in middle.collect()}
+from riskframe.functions.sql import ident, literal
+from riskframe.operators.columns import require_columns, with_columns
+from riskframe.operators.quantiles import lower_medians
 
 
 @dataclass(frozen=True)

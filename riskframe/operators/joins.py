@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import ident
+from riskframe.functions.sql import array, ident, unchanged
 from riskframe.operators.columns import other_columns, project
 from riskframe.session import checkpoint
 
@@ -32,7 +32,7 @@ def join_lookup(
     lookup = project(
         lookup,
         {alias: f"greatest({ident(key)}, {ident(key)})" for key, alias in aliases.items()}
-        | {name: ident(name) for name in other_columns(lookup, keys)},
+        | unchanged(other_columns(lookup, keys)),
     )
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{ident(key)} {equals} {alias}" for key, alias in aliases.items())
@@ -40,7 +40,28 @@ def join_lookup(
 
 
 def join_summaries(base: DataFrame, summaries: Iterable[DataFrame], key: str) -> DataFrame:
-    """Left-join tables of one row per key. Each keeps the partitioning of its aggregation, so none shuffles again."""
-    for summary in summaries:
-        base = base.join(summary, key, "left")
-    return base
+    """Left-join tables of one row per key. Each keeps the partitioning of its aggregation, so none shuffles again.
+
+    Every join copies all columns so far, one by one. They therefore travel packed in one array per table and type.
+    """
+    joined, unpacked = None, {}
+    for number, table in enumerate([base, *summaries]):
+        packed, columns = _pack(table, key, f"_packed_{number}")
+        if shared := sorted(columns.keys() & unpacked.keys() - {key}):
+            raise ValueError(f"More than one of the joined tables has the columns {', '.join(shared)}.")
+        # Spark sizes an array as a single value, and without the hint would broadcast a large summary.
+        joined = packed if joined is None else joined.join(packed.hint("merge"), key, "left")
+        unpacked |= columns
+    return project(joined, unpacked)
+
+
+def _pack(df: DataFrame, key: str, prefix: str) -> tuple[DataFrame, dict[str, str]]:
+    """The key with one array per column type, and the expressions that bring the original columns back."""
+    by_type: dict[str, list[str]] = {}
+    for name, data_type in df.dtypes:
+        if name != key:
+            by_type.setdefault(data_type, []).append(name)
+    arrays = {f"{prefix}_{number}": names for number, names in enumerate(by_type.values())}
+    places = {name: f"get({packed}, {place})" for packed, names in arrays.items() for place, name in enumerate(names)}
+    packing = {packed: array(map(ident, names)) for packed, names in arrays.items()}
+    return project(df, unchanged([key]) | packing), unchanged(df.columns) | places

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import MARKERS
-from riskframe.functions.sql import array, ident, idents, literal, literal_array, named, struct
+from riskframe.functions.sql import array, ident, idents, literal, named, struct
 from riskframe.operators.aggregate import INDICATOR_STATISTICS, aggregate, summarize
 from riskframe.operators.columns import stack, string_columns
 from riskframe.operators.encode import INDICATOR_LABEL, Vocabulary, level_totals
@@ -29,7 +29,7 @@ def level_shares(df: DataFrame, key: str, columns: Sequence[str] | None = None)
 def indicator_table(df: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """The five statistics of every indicator for every key, also of the levels that the key never has."""
     hits = array(
-        struct({"column_name": literal(each.column), "level": literal(each.level), "k": f"sum({each.value})"})
+        struct({"column_name": literal(each.column), "level": literal(each.level), "k": f"count_if({each.is_set})"})
         for each in vocabulary.indicators
     )
     formulas = {f"indicator_{name}": formula.format(k="k", n="n") for name, formula in INDICATOR_STATISTICS.items()}

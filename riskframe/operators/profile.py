@@ -1,21 +1,17 @@
 """Column and key statistics for checking tables before features are built from them."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite
-from riskframe.functions.sql import ident, literal, literal_array
-from riskframe.operators.aggregate import aggregate, measure_each
-from riskframe.operators.columns import present_values, project, string_columns, with_columns
-from riskframe.operators.impute import approximate_quantiles
+from riskframe.functions.sql import ident, literal
+from riskframe.operators.aggregate import aggregate, measure_each, partial_sketches
+from riskframe.operators.columns import present_values, project, string_columns, union_by_name
 from riskframe.operators.prune import DEFAULT_MAX_MISSING
 
-_QUANTILE_ERROR = 0.001
 # 2^14 buckets give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Sketches are merged in this many groups before the last merge, which then stays small.
-_MERGE_GROUPS = 256
 
 
 def missing_values(
@@ -70,37 +66,23 @@ def finiteness(df: DataFrame, values: Mapping[str, str], name_column: str) -> Da
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact number of values and a HyperLogLog estimate of how many differ."""
-    partial, merged = {}, {}
+    hashes, partial, merged = {}, {}, {}
     for position, (name, value) in enumerate(present_values(df).items()):
-        partial[f"n_{position}"] = f"count({value})"
-        # Hashed first: the sketch takes neither doubles nor empty text.
-        partial[f"sketch_{position}"] = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS})"
+        # Hashed first, because the sketch takes neither doubles nor empty text.
+        hashes[f"hash_{position}"] = f"nvl2({value}, xxhash64({value}), NULL)"
+        partial[f"n_{position}"] = f"count(hash_{position})"
+        partial[f"sketch_{position}"] = f"hll_sketch_agg(hash_{position}, {_SKETCH_BITS})"
         n_values = f"coalesce(sum(n_{position}), 0)"
         estimate = f"hll_sketch_estimate(hll_union_agg(sketch_{position}))"
         merged[name] = {"n_values": n_values, "n_distinct": f"least({estimate}, {n_values})"}
-    spread = with_columns(df, {"_merge_group": f"spark_partition_id() % {_MERGE_GROUPS}"})
-    return measure_each(aggregate(spread, ["_merge_group"], partial), "column_name", merged)
-
-
-def quantile_cuts(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
-    """Per column with finite values: the `n_bins - 1` values that cut them into about equally filled bins."""
-    cuts = approximate_quantiles(df, columns, [cut_no / n_bins for cut_no in range(1, n_bins)], _QUANTILE_ERROR)
-    measures = {
-        name: {"n_values": f"count({finite(ident(name))})", "cuts": literal_array(cuts.get(name, []), "double")}
-        for name in columns
-    }
-    return (
-        measure_each(df, "column_name", measures)
-        .selectExpr("*", "posexplode(cuts) AS (place, cut_value)")
-        .selectExpr("column_name", "place + 1 AS cut_no", "n_values", "cut_value")
-    )
+    return measure_each(partial_sketches(df, hashes, partial), "column_name", merged)
 
 
 def key_integrity(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row on what a join of `children` to `parents` would lose or count twice."""
-    copies = aggregate(children, children.columns, {"_copies": "count(1)"})
-    per_key = aggregate(copies, [key], {"n": "sum(_copies)", "n_different": "count(1)"})
     known = parents.select(ident(key)).distinct().selectExpr("*", "true AS known")
+    per_key = aggregate(children, [key], {"n": "count(1)"}).join(known, key, "left")
+    different_rows = children.distinct().selectExpr("count(1) AS n_different")
     keyed = f"{ident(key)} IS NOT NULL"
     totals = {
         "n_rows": "sum(n)",
@@ -109,7 +91,7 @@ def key_integrity(children: DataFrame, parents: DataFrame, key: str) -> DataFram
         "n_unknown_keys": f"count_if({keyed} AND known IS NULL)",
         "n_unknown_rows": f"sum(if({keyed} AND known IS NULL, n, 0))",
         "max_rows_per_key": f"max(if({keyed}, n, 0))",
-        "n_repeats": "sum(n - n_different)",
+        "n_repeats": "sum(n) - sum(n_different)",
     }
-    joined = per_key.join(known, key, "left")
-    return aggregate(joined, [], {name: f"coalesce({total}, 0)" for name, total in totals.items()})
+    parts = union_by_name([per_key, different_rows])
+    return aggregate(parts, [], {name: f"coalesce({total}, 0)" for name, total in totals.items()})

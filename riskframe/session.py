@@ -53,6 +53,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal the rows of a few files out to all cores. Worth a shuffle only ahead of costly work on each row."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_cores) if 0 < len(df.inputFiles()) < n_cores else df
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `action` for all items at once, so that their Spark jobs share the cluster. Results keep their order."""
 

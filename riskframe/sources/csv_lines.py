@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import array, ident, literal, named, struct
+from riskframe.functions.sql import ident, inline, literal, literal_array, named, once, unchanged
 from riskframe.functions.text import inferred_type, missing_to_null, parse
 from riskframe.operators.aggregate import aggregate
 from riskframe.operators.columns import project
@@ -19,7 +19,7 @@ from riskframe.session import checkpoint
 # A quote opens a field only at its start. Possessive quantifiers keep very long fields off the regex stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = literal(rf',((?:"{_QUOTED_TEXT})?+[^,]*+)')
-_ENCLOSED = literal(rf'\A"({_QUOTED_TEXT})"')
+_ENCLOSED_AND_REST = literal(rf'(?s)"({_QUOTED_TEXT})"?(.*)')
 _UNCLOSED = literal(rf'\A"{_QUOTED_TEXT}\z')
 
 # Only a line's last field can be unclosed, because an open quote swallows the rest.
@@ -33,8 +33,8 @@ def _fields(line: str) -> str:
 
 def _unquote(field: str) -> str:
     quote, doubled = literal('"'), literal('""')
-    inner = f"replace(regexp_replace({field}, {_ENCLOSED}, '$1'), {doubled}, {quote})"
-    return f"if(startswith({field}, {quote}), {inner}, {field})"
+    enclosed, rest = (f"regexp_extract({field}, {_ENCLOSED_AND_REST}, {group})" for group in (1, 2))
+    return f"if(startswith({field}, {quote}), concat(replace({enclosed}, {doubled}, {quote}), {rest}), {field})"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +76,7 @@ def head_records(lines: DataFrame, n: int) -> DataFrame:
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field: the type of its values and how many are missing, over all well-formed records."""
-    split = _with_header(lines, {"names": "names"}).selectExpr("*", f"explode(array({_fields('line_text')})) AS fields")
+    split = _with_header(lines, {"names": "names"}).selectExpr("*", f"{once(_fields('line_text'))} AS fields")
     # The header line takes part without counting, so that a file with no records still lists its columns.
     cells = (
         split.selectExpr("*", f"is_record AND NOT ({_BAD_SHAPE}) AS counts")
@@ -100,11 +100,11 @@ def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataF
     and `ok`. Only `ok` records have values. Unknown columns are ignored and absent ones are NULL.
     """
     line = ["file_name", "line_no", "line_text"]
-    lower_names = "transform(names, name -> lower(name))"
-    places = array(f"int(array_position({lower_names}, {literal(name.lower())})) - 1" for name in types)
+    place = "int(array_position(transform(names, name -> lower(name)), lower(wanted))) - 1"
+    places = f"transform({literal_array(types)}, wanted -> {place})"
     records = _with_header(lines, {"places": places}).where("is_record")
     split = records.selectExpr("*", f"{_fields('line_text')} AS fields")
-    carried = {name: name for name in [*line, "bad_shape"]}
+    carried = unchanged([*line, "bad_shape"])
 
     fields = {name: f"get(fields, places[{position}])" for position, name in enumerate(types)}
     texts = project(split, carried | {"bad_shape": _BAD_SHAPE} | fields)
@@ -117,5 +117,5 @@ def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataF
     status = f"""CASE WHEN bad_shape THEN 'bad_shape' WHEN {unfit} THEN 'bad_number'
                       WHEN {parsed[key]} IS NULL THEN 'no_key' ELSE 'ok' END"""
     # Behind a generator, a filter on the status cannot be pushed down, where it would repeat the parsing.
-    judged = typed.selectExpr(*line, f"inline(array({struct({'status': status} | parsed)}))")
+    judged = typed.selectExpr(*line, inline([{"status": status} | parsed]))
     return judged.selectExpr(*line, "status", *named({name: f"if(status = 'ok', {ident(name)}, NULL)" for name in types}))

@@ -11,7 +11,7 @@ way leaves the previous result in force.
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
@@ -23,6 +23,10 @@ from riskframe.session import output_or_scratch
 _CLAIMED = "_CLAIMED"
 _COMPLETE = "_COMPLETE"
 
+# Hundreds of column dictionaries do not fit the CPU cache. Plain pages under zstd are as small and quicker to write.
+_WIDE_TABLE_COLUMNS = 125
+_WIDE_TABLE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -39,7 +43,8 @@ class Folder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return the stored copy, so that later steps do not compute it again."""
-        df.write.parquet(self.locate(name))
+        options = _WIDE_TABLE_OPTIONS if len(df.columns) > _WIDE_TABLE_COLUMNS else {}
+        df.write.options(**options).parquet(self.locate(name))
         return self.spark.read.schema(df.schema).parquet(self.locate(name))
 
     def read_table(self, name: str) -> DataFrame:
@@ -47,19 +52,13 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         file_system, path = self._resolve(name)
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, False)) as stream:
             stream.write(json.dumps(document, ensure_ascii=False, indent=1).encode())
-        finally:
-            stream.close()
 
     def read_json(self, name: str) -> Any:
         file_system, path = self._resolve(name)
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def touch(self, name: str) -> bool:
         """Create an empty file; False if it was there already."""
@@ -73,8 +72,27 @@ class Folder:
         return [status.getPath().toString().split("/")[-depth:] for status in file_system.globStatus(path) or []]
 
     def _resolve(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.locate(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return _resolve(self.spark, self.locate(name))
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a UTF-8 file, compressed or not, without reading the rest. None if the file is empty."""
+    file_system, path = _resolve(spark, file)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(path)
+    stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
+    text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+    with closing(_java_class(spark, "java.io.BufferedReader")(text)) as reader:
+        return reader.readLine()
 
 
 class Versions:
@@ -108,7 +126,7 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return Folder(spark, str(output_or_scratch(spark, output)))
 
 
-def publish(spark: SparkSession, output: str | None):
+def publish(spark: SparkSession, output: str | None) -> AbstractContextManager[Folder]:
     """Context manager for one run of a job: gives the folder to write to, and makes it current on success."""
     return Versions(output_folder(spark, output)).add()
 

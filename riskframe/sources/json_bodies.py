@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import ident, idents, literal, literal_array, named
+from riskframe.functions.sql import ident, idents, literal, literal_array, named, once
 from riskframe.functions.text import is_decimal
 
 BINDINGS = ("position", "name")
@@ -26,18 +26,13 @@ _BLANK_VALUE = literal(':""')
 _WORDS = {"true": 1.0, "false": 0.0, '"NaN"': None, '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
 
-def _once(expression: str) -> str:
-    """A one-row generator. Filters stop at it instead of being pushed down with copies of the expression."""
-    return f"explode(array({expression}))"
-
-
 def with_members(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add the object's distinct `keys` in order, and all `members` as text. Both are NULL for a malformed body."""
     text = f"regexp_replace({ident(body)}, {_QUOTED_BOOLEAN}, {_BLANK_VALUE})"
     listed = f"from_json(concat('[', {text}, {_LIST_END}), 'array<map<string,string>>', map('allowSingleQuotes', 'false'))"
     complete = f"size(_listed) = 2 AND get(_listed, 1)[{literal(_END_KEY)}] IS NOT NULL"
     return (
-        requests.selectExpr("*", f"{_once(listed)} AS _listed")
+        requests.selectExpr("*", f"{once(listed)} AS _listed")
         .selectExpr(*idents(requests.columns), f"if({complete}, get(_listed, 0), NULL) AS members")
         .selectExpr("*", "array_distinct(map_keys(members)) AS keys")
     )
@@ -77,7 +72,7 @@ def bind_values(requests: DataFrame, features: Sequence[str], by: str = "positio
         with_members(requests, body)
         .selectExpr("*", f"{absent} AS _absent")
         .selectExpr("*", f"CASE WHEN members IS NULL THEN 'malformed' {misfit} END AS _rejected")
-        .selectExpr("*", f"{_once(numbers)} AS _numbers")
+        .selectExpr("*", f"{once(numbers)} AS _numbers")
         .selectExpr(*idents(requests.columns), *named(results))
     )
 

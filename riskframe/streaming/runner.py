@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.sources.folders import Folder
+from riskframe.sources.stored import AppendTable, UpsertTable
 
 
 class LoadTarget(Protocol):
     """Stored results that take in a named load exactly once, however often it is offered."""
 
+    table: AppendTable | UpsertTable
+
     def apply(self, load_id: str, rows: DataFrame, /) -> None: ...
 
 
@@ -24,6 +27,8 @@ def stream_into(stream: DataFrame, target: LoadTarget, root: Folder, interval: s
     All state is in the target's tables. No watermark is needed, so no row is ever too late.
     """
     _run(stream.writeStream.foreachBatch(lambda rows, number: target.apply(f"batch-{number}", rows)), root, interval)
+    if not target.table.exists:
+        target.apply("nothing-yet", root.spark.createDataFrame([], stream.schema))
 
 
 def stream_to_json(stream: DataFrame, name: str, root: Folder, interval: str | None = None) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Comparing results without regard to row order or the last digits of a double."""
+"""Comparing results without regard to row order or the last digits of a double, and stopping jobs half way."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
+from riskframe.sources.folders import Folder
+
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -59,3 +64,23 @@ def final_plan(df):
     """The physical plan after execution, with the changes that Spark made at run time."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(commits_allowed, after=False):
+    """Stop when a version is fully written, just before (or `after`) it is marked complete."""
+    touch, commits = Folder.touch, count()
+
+    def touch_or_stop(folder, name):
+        if name.startswith("_COMPLETE") and next(commits) == commits_allowed:
+            if after:
+                touch(folder, name)
+            raise Stop
+        return touch(folder, name)
+
+    with patch.object(Folder, "touch", touch_or_stop):
+        yield

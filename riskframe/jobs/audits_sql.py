@@ -64,13 +64,13 @@ KEY_INTEGRITY = union_all(
     + [_key_integrity("bureau_balance", "sk_id_bureau", "bureau")]
 )
 
-_RATIO_TABLES = dict.fromkeys(APPLICATION_RATIOS, APPLICATIONS) | {"app_credit_perc": PREVIOUS, "payment_perc": PAYMENTS}
+_SOURCES = dict.fromkeys(APPLICATION_RATIOS, APPLICATIONS) | {"app_credit_perc": PREVIOUS, "payment_perc": PAYMENTS}
 
 RATIO_HEALTH = union_all(
     f"""SELECT '{name}' AS ratio, count(*) - count({name}) AS n_null, count({name}) - count(x) AS n_infinite,
                count(x) AS n_finite, min(x) AS finite_min, max(x) AS finite_max, avg(x) AS finite_mean
         FROM (SELECT {name}, CASE WHEN isfinite({name}) THEN {name} END AS x FROM {table})"""
-    for name, table in _RATIO_TABLES.items()
+    for name, table in _SOURCES.items()
 )
 
 HISTORY_COVERAGE = f"""

@@ -15,7 +15,8 @@ CODED_TEXTS = "code_gender flag_own_car flag_own_realty name_contract_type".spli
 OTHER_TEXTS = "income_type education_type family_status occupation_type employer_sector wall_material".split()
 APPLICATION_TEXTS = CODED_TEXTS + OTHER_TEXTS
 BUREAU_TEXTS = "credit_active credit_currency credit_type".split()
-PREVIOUS_TEXTS = "name_contract_type name_contract_status loan_purpose reject_reason sales_channel goods_category".split()
+PREVIOUS_TEXTS = """name_contract_type name_contract_status loan_purpose reject_reason sales_channel
+                    goods_category""".split()
 CARD_NUMBERS = """months_balance amt_balance amt_credit_limit amt_drawings_atm amt_drawings_total amt_min_payment
                   amt_payment_total cnt_drawings sk_dpd sk_dpd_def""".split()
 

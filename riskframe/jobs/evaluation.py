@@ -10,7 +10,6 @@ from riskframe.operators import metrics, ranking, thresholds
 from riskframe.operators.metrics import CELLS, DEFAULT_PAYOFF, Payoff
 from riskframe.operators.ordered import mark_best
 from riskframe.plans.schema import APPLICANT, TARGET, read_loan_table
-from riskframe.session import in_parallel
 from riskframe.sources.folders import Folder, publish
 
 # The default scores bought from three agencies. The second covers nearly all applicants.
@@ -26,8 +25,8 @@ def _outcomes(spark: SparkSession, data_dir: str, score: str) -> DataFrame:
 def write_evaluation(judged: DataFrame, threshold: float, run: Folder) -> DataFrame:
     """Store the confusion matrix with its profit, the ROC points and the classification report; return the last."""
     confusion = run.write_table("confusion_matrix", metrics.with_profit(metrics.confusion_matrix(judged, threshold)))
-    derived = {"classification_report": metrics.classification_report, "roc_points": metrics.decision_roc}
-    return in_parallel(run.spark, lambda name: run.write_table(name, derived[name](confusion)), derived)[0]
+    run.write_table("roc_points", metrics.decision_roc(confusion))
+    return run.write_table("classification_report", metrics.classification_report(confusion))
 
 
 def evaluation_report(

@@ -18,6 +18,7 @@ from riskframe.jobs.common_sql import (
     number,
 )
 
+# The aggregates of each history table, per column.
 _CREDIT_AGGREGATES = dict(
     days_credit="min max mean var",
     days_credit_enddate="min max mean",
@@ -46,6 +47,18 @@ _PREVIOUS_AGGREGATES = dict(
     days_decision="min max mean",
     cnt_payment="mean sum",
 )
+_POS_CASH_AGGREGATES = dict(months_balance="max mean size", sk_dpd="max mean", sk_dpd_def="max mean")
+_PAYMENT_AGGREGATES = dict(
+    num_instalment_version="nunique",
+    dpd="max mean sum",
+    dbd="max mean sum",
+    payment_perc="max mean sum var",
+    payment_diff="max mean sum var",
+    amt_instalment="max mean sum",
+    amt_payment="min max mean sum",
+    days_entry_payment="max mean sum",
+)
+
 _DAYS = "days_first_drawing days_first_due days_last_due_1st_version days_last_due days_termination".split()
 
 
@@ -126,18 +139,12 @@ FROM {levels("previous_application", PREVIOUS_TEXTS)} {PER_APPLICANT}, column_na
 """
 
 POS_CASH_FEATURES = f"""
-SELECT sk_id_curr,
-       {aggregates("pos_", months_balance="max mean size", sk_dpd="max mean", sk_dpd_def="max mean")},
-       {aggregates("pos_", name_contract_status_nan="mean")}, count(*) AS pos_count
+SELECT sk_id_curr, {aggregates("pos_", **_POS_CASH_AGGREGATES, name_contract_status_nan="mean")}, count(*) AS pos_count
 FROM {_with_null_indicators("pos_cash_balance", ["name_contract_status"])} {PER_APPLICANT}
 """
 
 INSTALLMENT_FEATURES = f"""
-SELECT sk_id_curr,
-       {aggregates("instal_", num_instalment_version="nunique", dpd="max mean sum", dbd="max mean sum")},
-       {aggregates("instal_", payment_perc="max mean sum var", payment_diff="max mean sum var")},
-       {aggregates("instal_", amt_instalment="max mean sum", amt_payment="min max mean sum")},
-       {aggregates("instal_", days_entry_payment="max mean sum")}, count(*) AS instal_count
+SELECT sk_id_curr, {aggregates("instal_", **_PAYMENT_AGGREGATES)}, count(*) AS instal_count
 FROM {PAYMENTS} {PER_APPLICANT}
 """
 

@@ -9,7 +9,7 @@ from riskframe.operators.columns import stack, union_by_name, with_columns
 from riskframe.operators.profile import control_totals
 from riskframe.plans.deliveries import DELIVERED_TYPES, FORM_COLUMNS, OpenApplications, delivered_applications
 from riskframe.plans.schema import APPLICANT, LOAN_TABLES, REQUIRED_COLUMNS, read_loan_table
-from riskframe.session import checkpoint, in_parallel, together
+from riskframe.session import checkpoint, in_parallel
 from riskframe.sources import csv_lines
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import Folder, output_folder, publish
@@ -57,8 +57,8 @@ def ingest_application_csv(spark: SparkSession, data_dir: str, output: str | Non
     good = records.where("status = 'ok'").select("file_name", "line_no", "status", *DELIVERED_TYPES)
     bad = records.where("status <> 'ok'").select("file_name", "line_no", "status", "line_text")
     with publish(spark, output) as run:
-        stored = together(spark, lambda: run.write_table("applications", good), lambda: run.write_table("quarantine", bad))
-    return union_by_name(stored).drop("line_text")
+        stored = run.write_tables({"applications": good, "quarantine": bad})
+    return union_by_name(stored.values()).drop("line_text")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

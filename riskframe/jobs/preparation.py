@@ -1,6 +1,6 @@
 """Jobs that turn features into something a model can learn from: pruning, filling and splitting."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from riskframe.operators.split import DEFAULT_SEED, DEFAULT_TEST_SIZE, SPLIT, Ho
 from riskframe.plans.applications import all_applications, with_ratios
 from riskframe.plans.feature_table import Selection
 from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, ORIGIN, TARGET, read_loan_table, read_loan_tables
-from riskframe.session import checkpoint, in_parallel
-from riskframe.sources.folders import Folder, publish
+from riskframe.session import checkpoint
+from riskframe.sources.folders import publish
 
 
 def prune_missing(
@@ -56,7 +56,7 @@ def train_test_split(
     rows = features_and_label(labelled, APPLICANT, TARGET)
     holdout = Holdout.fit(rows, APPLICANT, test_size, seed)
     with publish(spark, output) as run:
-        return _write_sets(holdout.sets(rows), run).select(APPLICANT, TARGET, SPLIT)
+        return stack(run.write_tables(holdout.sets(rows)), SPLIT).select(APPLICANT, TARGET, SPLIT)
 
 
 def fill_model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,13 +86,8 @@ def build_training_set(
         features = checkpoint(feature_table(data_dir, run))
         selection = Selection.fit(features, column_threshold, row_threshold, test_size)
         selection.save(run)
-        kept = _write_sets(selection.sets(features), run)
+        kept = stack(run.write_tables(selection.sets(features)), SPLIT)
         run.write_table("pruning_report", selection.pruning.report(kept))
     columns = [APPLICANT, TARGET, *selection.feature_names]
     gaps = [f"{len(columns)} AS n_columns", f"{missing_in_row(kept, columns)} AS n_null"]
     return kept.selectExpr(APPLICANT, TARGET, *gaps, SPLIT)
-
-
-def _write_sets(sets: Mapping[str, DataFrame], run: Folder) -> DataFrame:
-    stored = in_parallel(run.spark, lambda name: run.write_table(name, sets[name]), sets)
-    return stack(dict(zip(sets, stored)), SPLIT)

@@ -37,7 +37,8 @@ _FEATURES = [*APPLICATION_NUMBERS, *APPLICATION_RATIOS]
 
 FILLED_MODEL_INPUTS = f"""
 WITH gappy AS (
-    SELECT origin, sk_id_curr, target, {listed(f"if(isfinite({x}::DOUBLE), {x}::DOUBLE, NULL) AS {x}" for x in _FEATURES)}
+    SELECT origin, sk_id_curr, target,
+           {listed(f"if(isfinite({x}::DOUBLE), {x}::DOUBLE, NULL) AS {x}" for x in _FEATURES)}
     FROM (SELECT * REPLACE (nullif(days_employed, 365243) AS days_employed) FROM {APPLICATIONS})
 ), medians AS (
     SELECT {listed(f"list({x} ORDER BY {x} NULLS LAST)[(count({x}) + 1) // 2] AS {x}" for x in _FEATURES)}

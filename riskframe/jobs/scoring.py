@@ -14,7 +14,7 @@ from riskframe.operators.ranking import ranking_quality
 from riskframe.plans.applications import with_ratios
 from riskframe.plans.requests import REQUEST, Scorer, binding_audit
 from riskframe.plans.schema import APPLICANT, TARGET, read_loan_table
-from riskframe.session import checkpoint, together
+from riskframe.session import checkpoint
 from riskframe.sources.folders import publish
 from riskframe.sources.json_bodies import bind_values
 from riskframe.sources.tables import read_table
@@ -36,7 +36,8 @@ def score_requests_batch(
     replies = answers.where("status = 'ok'").selectExpr(REQUEST, "array(p0, p1) AS prediction")
     rejected = answers.where("status <> 'ok'").select(REQUEST, "status", "body")
     with publish(spark, output) as run:
-        together(spark, lambda: replies.write.json(run.locate("replies")), lambda: run.write_table("quarantine", rejected))
+        replies.write.json(run.locate("replies"))
+        run.write_table("quarantine", rejected)
     return answers.drop("body")
 
 

@@ -34,7 +34,8 @@ sized AS (
     FROM requests LEFT JOIN members USING (request_id) GROUP BY request_id, object
 )
 SELECT date_trunc('hour', received_at) AS hour_start, caller, count(*) AS n_deliveries,
-       count(DISTINCT request_id) AS n_requests, count(DISTINCT request_id) FILTER (WHERE n_keys IS NULL) AS n_malformed,
+       count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT request_id) FILTER (WHERE n_keys IS NULL) AS n_malformed,
        count(DISTINCT request_id) FILTER (WHERE n_keys <> (SELECT count(*) FROM model_inputs)) AS n_wrong_length
 FROM scoring_requests JOIN sized USING (request_id) GROUP BY hour_start, caller
 """

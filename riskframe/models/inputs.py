@@ -63,8 +63,8 @@ class ModelInputs:
     def vector(self) -> Column:
         numbers = f"CAST({array(_gap_free(*each) for each in self.medians.items())} AS array<double>)"
         indicators = [
-            f"transform({literal_array(self.vocabulary.levels_of(column))}, _level -> double({ident(column)} <=> _level))"
-            for column in self.vocabulary.levels
+            f"transform({literal_array(self.vocabulary.levels_of(name))}, _level -> double({ident(name)} <=> _level))"
+            for name in self.vocabulary.levels
         ]
         values = F.expr(f"concat({', '.join([numbers, *indicators])})")
         return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.sources)}})

@@ -99,6 +99,12 @@ class Vocabulary:
         rows = _collect_levels(level_totals(df, columns).drop("n_rows"), max_levels) if columns else []
         return cls(_by_column(rows, columns), null_indicator, other_columns(df, columns))
 
+    @classmethod
+    def from_table(cls, levels: DataFrame, max_levels: int = MAX_LEVELS) -> Self:
+        """The encoder for stored (column_name, level) rows, with its columns in alphabetical order."""
+        columns = sorted(name for name, in levels.select("column_name").distinct().collect())
+        return cls(_by_column(_collect_levels(levels, max_levels), columns))
+
     def levels_of(self, column: str) -> list[str | None]:
         """The values of a column that have an indicator."""
         return [*self.levels[column], None] if self.null_indicator else self.levels[column]

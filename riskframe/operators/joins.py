@@ -43,6 +43,7 @@ def join_summaries(base: DataFrame, summaries: Iterable[DataFrame], key: str) ->
     """Left-join tables of one row per key. Each keeps the partitioning of its aggregation, so none shuffles again.
 
     Every join copies all columns so far, one by one. They therefore travel packed in one array per table and type.
+    Spark cannot prune inside an array, so pass only the columns that are wanted.
     """
     joined, unpacked = None, {}
     for number, table in enumerate([base, *summaries]):

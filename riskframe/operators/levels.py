@@ -10,7 +10,6 @@ from riskframe.functions.sql import array, ident, idents, literal, named, struct
 from riskframe.operators.aggregate import INDICATOR_STATISTICS, aggregate, summarize
 from riskframe.operators.columns import stack, string_columns
 from riskframe.operators.encode import INDICATOR_LABEL, Vocabulary, level_totals
-from riskframe.operators.joins import join_lookup
 from riskframe.operators.ordered import running_totals
 
 
@@ -66,11 +65,11 @@ def level_shift(sides: Mapping[str, DataFrame]) -> DataFrame:
         string_columns(stacked, without=["_side"]),
         totals={f"n_{side}": f"count_if(_side = {literal(side)})" for side in sides},
     )
-    # One row per column.
+    # Safe to broadcast: one row per column.
     sizes = F.broadcast(aggregate(counts, ["column_name"], {f"all_{side}": f"sum(n_{side})" for side in sides}))
     seen_in = f"CASE 0 WHEN n_{second} THEN {literal(first)} WHEN n_{first} THEN {literal(second)} ELSE 'both' END"
     shares = {f"share_{side}": f"try_divide(n_{side}, all_{side})" for side in sides}
-    return join_lookup(counts, sizes, ["column_name"]).selectExpr(*counts.columns, *named(shares | {"seen_in": seen_in}))
+    return counts.join(sizes, "column_name").selectExpr(*counts.columns, *named(shares | {"seen_in": seen_in}))
 
 
 def audit_names(raw_names: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite
-from riskframe.functions.sql import ident, literal
+from riskframe.functions.sql import ident, literal, unchanged
 from riskframe.operators.aggregate import aggregate, measure_each, partial_sketches
 from riskframe.operators.columns import present_values, project, string_columns, union_by_name
 from riskframe.operators.prune import DEFAULT_MAX_MISSING
@@ -40,10 +40,13 @@ def missing_values(
 def control_totals(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, and the sum of absolute values or text lengths, to reconcile a load with its source."""
     texts = string_columns(df)
-    sizes = {name: f"length({ident(name)})" if name in texts else f"abs(double({ident(name)}))" for name in df.columns}
     measures = {
-        name: {"n_rows": "count(1)", "n_null": f"count(1) - count({ident(name)})", "total": f"coalesce(sum({size}), 0D)"}
-        for name, size in sizes.items()
+        name: {
+            "n_rows": "count(1)",
+            "n_null": f"count(1) - count({value})",
+            "total": f"coalesce(sum({f'length({value})' if name in texts else f'abs(double({value}))'}), 0D)",
+        }
+        for name, value in unchanged(df.columns).items()
     }
     return measure_each(df, "column_name", measures)
 

@@ -58,7 +58,7 @@ def _test_rows(n_rows: int, test_size: float | int) -> int:
     if isinstance(test_size, int) and 0 <= test_size <= n_rows:
         return test_size
     if isinstance(test_size, float) and 0 < test_size < 1:
-        # In binary floating point, 35 * 0.2 would round up to 8.
+        # In binary floating point, 100 * 0.07 would round up to 8.
         return math.ceil(n_rows * Fraction(str(test_size)))
     raise ValueError(f"test_size must be a share between 0 and 1 or a row count up to {n_rows}, not {test_size!r}.")
 

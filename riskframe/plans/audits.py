@@ -49,7 +49,8 @@ def coverage(tables: LoanTables) -> DataFrame:
     )
     kinds = summarize(sightings, APPLICANT, {"kinds": "bit_or(kind)"})
     flags = {flag: f"getbit(kinds, {bit}) <=> 1" for bit, flag in enumerate(HISTORY_FLAGS.values())}
-    flagged = join_summaries(all_applications(tables), [kinds], APPLICANT).selectExpr(ORIGIN, TARGET, *named(flags))
+    forms = all_applications(tables).select(APPLICANT, ORIGIN, TARGET)
+    flagged = join_summaries(forms, [kinds], APPLICANT).selectExpr(ORIGIN, TARGET, *named(flags))
     n_labelled, n_defaults = f"count({TARGET})", f"count_if({TARGET} = 1)"
     counts = {"n_applications": "count(1)", "n_labelled": n_labelled, "n_defaults": n_defaults}
     return aggregate(flagged, [ORIGIN, *flags], counts | {"default_rate": f"try_divide({n_defaults}, {n_labelled})"})

@@ -50,6 +50,7 @@ RECENT_STATISTICS = {"dpd": ("max", "mean", "sum"), "payment_diff": ("mean", "va
 
 
 def pos_cash_features(months: DataFrame, levels: Vocabulary) -> DataFrame:
+    """One row per applicant. `pos_count` counts months, not loans."""
     features = statistics(POS_CASH_STATISTICS, "pos") | indicator_statistics(levels, "pos") | row_count("pos")
     return summarize(months, APPLICANT, features)
 
@@ -59,6 +60,7 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
 
 
 def installment_features(payments: DataFrame, levels: Vocabulary) -> DataFrame:
+    """One row per applicant. Pieces of one instalment count as separate payments, and an unpaid one as not late."""
     features = statistics(PAYMENT_STATISTICS, "instal") | indicator_statistics(levels, "instal") | row_count("instal")
     return summarize(with_payment_measures(payments), APPLICANT, features)
 
@@ -84,5 +86,6 @@ def card_statistics(statements: DataFrame) -> Spec:
 
 
 def card_features(statements: DataFrame, levels: Vocabulary) -> DataFrame:
-    numeric = statistics(card_statistics(statements), "cc")
-    return summarize(statements, APPLICANT, numeric | indicator_statistics(levels, "cc", FIVE_STATISTICS) | row_count("cc"))
+    """One row per applicant, pooling all their cards and months."""
+    features = statistics(card_statistics(statements), "cc") | indicator_statistics(levels, "cc", FIVE_STATISTICS)
+    return summarize(statements, APPLICANT, features | row_count("cc"))

@@ -17,7 +17,7 @@ from riskframe.plans.repayments import with_payment_measures
 from riskframe.plans.schema import APPLICANT
 from riskframe.session import checkpoint, together
 from riskframe.sources.folders import Folder
-from riskframe.sources.json_bodies import bind_values, key_order, with_members
+from riskframe.sources.json_bodies import KEY_ORDERS, bind_values, key_order, with_members
 from riskframe.sources.stored import AppendTable, UpsertTable
 from riskframe.sources.tables import read_table
 
@@ -53,7 +53,7 @@ class Scorer:
 def binding_audit(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per caller, how many requests list their keys in the model's order, in another order, or not at all."""
     kinds = with_members(requests).selectExpr(REQUEST, "caller", f"{key_order(features)} AS kind").distinct()
-    counts = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in ("malformed", "in_order", "reordered", "other_keys")}
+    counts = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in KEY_ORDERS}
     return aggregate(kinds, ["caller"], {"n_requests": "count(1)"} | counts)
 
 
@@ -101,11 +101,15 @@ class RequestHealth:
             return
         # date_trunc would pass through the session's time zone and shift an hour that the zone skips.
         hour = "make_timestamp_ntz(year(received_at), month(received_at), day(received_at), hour(received_at), 0, 0)"
-        shapes = with_members(deliveries).selectExpr(REQUEST, f"{hour} AS hour_start", "caller", "array_size(keys) AS n")
-        requests = checkpoint(aggregate(shapes, shapes.columns, {"n_deliveries": "count(1)"}))
-        new = checkpoint(self._seen.unseen(requests))
-        once = {"n_requests": "1", "n_malformed": "int(n IS NULL)", "n_wrong_length": f"int(n <> {self._n_features})"}
-        counts = self._add_up(requests, with_columns(new.drop("n_deliveries"), once))
+        sized = with_columns(with_members(deliveries), {"hour_start": hour, "n_keys": "array_size(keys)"})
+        requests = checkpoint(aggregate(sized, [REQUEST, *self.table.keys, "n_keys"], {"n_deliveries": "count(1)"}))
+        new = self._seen.unseen(requests)
+        per_new_request = {
+            "n_requests": "1",
+            "n_malformed": "int(n_keys IS NULL)",
+            "n_wrong_length": f"int(n_keys <> {self._n_features})",
+        }
+        counts = self._add_up(requests, with_columns(new.drop("n_deliveries"), per_new_request))
         # The counts go first: once its ids are stored, a repeated load would find none of them new.
         self.table.upsert(load_id, counts, self._add_up)
         self._seen.append(load_id, new.select(REQUEST))
@@ -128,5 +132,5 @@ class EnrichedRequests:
         requests = checkpoint(deliveries.distinct())
         # The history is far larger than a load, so it is cut down to the load's applicants before it is shuffled.
         applicants = broadcast_if_small(requests.select(APPLICANT).distinct())
-        history = join_lookup(self._history, applicants, [APPLICANT], "left_semi")
+        history = broadcast_if_small(join_lookup(self._history, applicants, [APPLICANT], "left_semi"))
         self.table.append(load_id, join_lookup(self.table.unseen(requests), history, [APPLICANT]))

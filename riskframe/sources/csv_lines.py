@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.sql import ident, inline, literal, literal_array, named, once, unchanged
 from riskframe.functions.text import inferred_type, missing_to_null, parse
 from riskframe.operators.aggregate import aggregate
-from riskframe.operators.columns import project
+from riskframe.operators.columns import project, with_columns
 from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.operators.ordered import first_rows
 from riskframe.session import checkpoint
@@ -48,7 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     blocks = aggregate(scanned, ["file_name", "block"], {"n": "count(1)", "last": "max(serial)"})
-    shifts = blocks.selectExpr("file_name", "block", "sum(n) OVER (PARTITION BY file_name ORDER BY block) - last AS shift")
+    last_line_no = "sum(n) OVER (PARTITION BY file_name ORDER BY block)"
+    shifts = blocks.selectExpr("file_name", "block", f"{last_line_no} - last AS shift")
     numbered = join_lookup(scanned, broadcast_if_small(shifts), ["file_name", "block"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
@@ -81,16 +82,13 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     cells = (
         split.selectExpr("*", f"is_record AND NOT ({_BAD_SHAPE}) AS counts")
         .selectExpr("file_name", "counts", "fields", "posexplode(names) AS (place, column_name)")
-        .selectExpr("*", "if(counts, get(fields, place), NULL) AS field")
-        .selectExpr("*", f"{_unquote('field')} AS text")
-        .selectExpr("file_name", "place + 1 AS column_no", "column_name", "counts", f"{missing_to_null('text')} AS text")
-    )
-    n_missing = "count_if(counts) - count(text)"
-    return aggregate(
-        cells,
-        ["file_name", "column_no", "column_name"],
-        {"inferred_type": inferred_type("text", f"{n_missing} > 0"), "n_rows": "count_if(counts)", "n_missing": n_missing},
+        .selectExpr("*", "place + 1 AS column_no", "if(counts, get(fields, place), NULL) AS field")
+        .selectExpr("*", f"{_unquote('field')} AS unquoted")
+        .selectExpr("*", f"{missing_to_null('unquoted')} AS text")
     )
+    n_rows, n_missing = "count_if(counts)", "count_if(counts) - count(text)"
+    findings = {"inferred_type": inferred_type("text", f"{n_missing} > 0"), "n_rows": n_rows, "n_missing": n_missing}
+    return aggregate(cells, ["file_name", "column_no", "column_name"], findings)
 
 
 def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFrame:
@@ -118,4 +116,4 @@ def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataF
                       WHEN {parsed[key]} IS NULL THEN 'no_key' ELSE 'ok' END"""
     # Behind a generator, a filter on the status cannot be pushed down, where it would repeat the parsing.
     judged = typed.selectExpr(*line, inline([{"status": status} | parsed]))
-    return judged.selectExpr(*line, "status", *named({name: f"if(status = 'ok', {ident(name)}, NULL)" for name in types}))
+    return with_columns(judged, {name: f"if(status = 'ok', {ident(name)}, NULL)" for name in types})

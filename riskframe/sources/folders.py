@@ -10,7 +10,7 @@ way leaves the previous result in force.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -18,7 +18,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.session import output_or_scratch
+from riskframe.session import in_parallel, output_or_scratch
 
 _CLAIMED = "_CLAIMED"
 _COMPLETE = "_COMPLETE"
@@ -47,6 +47,10 @@ class Folder:
         df.write.options(**options).parquet(self.locate(name))
         return self.spark.read.schema(df.schema).parquet(self.locate(name))
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`write_table` for several tables side by side."""
+        return dict(zip(tables, in_parallel(self.spark, lambda name: self.write_table(name, tables[name]), tables)))
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.locate(name))
 

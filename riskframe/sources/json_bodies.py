@@ -12,6 +12,7 @@ from riskframe.functions.sql import ident, idents, literal, literal_array, named
 from riskframe.functions.text import is_decimal
 
 BINDINGS = ("position", "name")
+KEY_ORDERS = ("malformed", "in_order", "reordered", "other_keys")
 
 # from_json ignores whatever follows the first value. A body is therefore parsed as the first element of a list that
 # must go on to end with this one.
@@ -29,7 +30,8 @@ _WORDS = {"true": 1.0, "false": 0.0, '"NaN"': None, '"Infinity"': float("inf"),
 def with_members(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add the object's distinct `keys` in order, and all `members` as text. Both are NULL for a malformed body."""
     text = f"regexp_replace({ident(body)}, {_QUOTED_BOOLEAN}, {_BLANK_VALUE})"
-    listed = f"from_json(concat('[', {text}, {_LIST_END}), 'array<map<string,string>>', map('allowSingleQuotes', 'false'))"
+    strict = "map('allowSingleQuotes', 'false')"
+    listed = f"from_json(concat('[', {text}, {_LIST_END}), 'array<map<string,string>>', {strict})"
     complete = f"size(_listed) = 2 AND get(_listed, 1)[{literal(_END_KEY)}] IS NOT NULL"
     return (
         requests.selectExpr("*", f"{once(listed)} AS _listed")
@@ -41,7 +43,7 @@ def with_members(requests: DataFrame, body: str = "body") -> DataFrame:
 def _number(text: str) -> str:
     """The double that a value stands for. NaN, which no valid value gives, marks one that is no number."""
     words = " ".join(f"WHEN {text} = {literal(word)} THEN {literal(value)}" for word, value in _WORDS.items())
-    return f"CASE WHEN {text} IS NULL THEN NULL WHEN {is_decimal(text)} THEN double({text}) {words} ELSE double('nan') END"
+    return f"CASE WHEN {is_decimal(text)} THEN double({text}) {words} WHEN {text} IS NOT NULL THEN double('nan') END"
 
 
 def bind_values(requests: DataFrame, features: Sequence[str], by: str = "position", body: str = "body") -> DataFrame:
@@ -78,7 +80,7 @@ def bind_values(requests: DataFrame, features: Sequence[str], by: str = "positio
 
 
 def key_order(features: Sequence[str]) -> str:
-    """An expression over `keys`: `malformed`, `in_order`, `reordered` or `other_keys`."""
+    """An expression that compares `keys` with the features and gives one of `KEY_ORDERS`."""
     return f"""CASE WHEN keys IS NULL THEN 'malformed'
                     WHEN keys = {literal_array(features)} THEN 'in_order'
                     WHEN sort_array(keys) = {literal_array(sorted(features))} THEN 'reordered'

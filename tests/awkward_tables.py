@@ -9,11 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskframe.plans.schema import LOAN_TABLES
+from riskframe.plans.schema import APPLICATION_TABLES, LOAN_TABLES
 
 MODEL_TABLES = ("model_inputs", "model_nodes")
 ALL_TABLES = (*LOAN_TABLES, "application_csv_lines", "scoring_requests", *MODEL_TABLES)
-UNIQUE_KEYS = {"application_train": "sk_id_curr", "application_test": "sk_id_curr", "previous_application": "sk_id_prev"}
+UNIQUE_KEYS = dict.fromkeys(APPLICATION_TABLES, "sk_id_curr") | {"previous_application": "sk_id_prev"}
 
 TEXTS = ["", " ", "nan", "NaN", "XDA", "xda", "a.b", "`", "it's", 'say "hi", ok', "back\\slash", "two\nlines", "%s {x}"]
 TEXTS += ["${env:HOME}", "Active", "ACTIVE", "𝒳", "ｚ", "x y", "x-y", "x y 2"]

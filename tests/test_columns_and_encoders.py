@@ -2,11 +2,16 @@ import json
 import math
 from dataclasses import asdict
 
+import pandas as pd
 import pytest
 
-from riskframe.functions.names import is_marker
+from riskframe.functions.names import clean_names, is_marker
+from riskframe.jobs.any_table import aggregate_spec, one_hot
+from riskframe.jobs.encoding import category_vocabulary
 from riskframe.operators import columns
 from riskframe.operators.encode import CategoryCodes, TooManyLevelsError, Vocabulary
+from riskframe.sources.folders import published
+from riskframe.sources.tables import read_table
 from tests.helpers import assert_rows
 
 
@@ -92,3 +97,24 @@ def test_codes_follow_first_appearance_whatever_the_layout(spark):
     assert codes.levels == {"sex": ["f", "m", "z"]}
     later = spark.createDataFrame([("z",), (None,), ("unseen",), ("f",)], "sex string")
     assert [row.sex for row in codes.encode(later).collect()] == [2, -1, -1, 0]
+
+
+def test_a_whole_table_is_encoded_as_pandas_would(spark, small_data):
+    table = pd.read_parquet(f"{small_data}/bureau.parquet")
+    expected = pd.get_dummies(table, dummy_na=True, dtype=int)
+    encoded = one_hot(spark, small_data)
+    assert encoded.columns == clean_names(list(expected))
+    places = [0, *range(table.select_dtypes("number").shape[1], expected.shape[1])]
+    assert_rows(encoded.select(*(encoded[place] for place in places)), expected.iloc[:, places].to_numpy().tolist())
+
+
+def test_the_stored_vocabulary_gives_back_the_encoder(spark, awkward_data, tmp_path):
+    category_vocabulary(spark, awkward_data, str(tmp_path))
+    stored = published(spark, tmp_path).read_table("vocabulary").where("table_name = 'bureau'")
+    assert Vocabulary.from_table(stored).levels == Vocabulary.fit(read_table(spark, awkward_data, "bureau")).levels
+
+
+def test_any_table_can_be_summarised_within_one_category(spark, people, tmp_path):
+    people.write.parquet(str(tmp_path / "people.parquet"))
+    summary = aggregate_spec(spark, str(tmp_path), "people", "label", {"size": ["sum", "size"]}, "b", ["kind", "b"])
+    assert [row.asDict() for row in summary.collect()] == [{"label": 0, "b_size_sum": 1, "b_size_size": 2}]

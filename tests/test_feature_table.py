@@ -105,7 +105,8 @@ def test_training_set(spark, case, tmp_path):
 def test_saved_levels_give_other_data_the_same_columns(spark, tiny_data, awkward_data, tmp_path):
     assemble_feature_table(spark, tiny_data, str(tmp_path))
     run = published(spark, str(tmp_path))
-    assert FeatureBuilder.load(run).build(read_loan_tables(spark, awkward_data)).dtypes == run.read_table("features").dtypes
+    later = FeatureBuilder.load(run).build(read_loan_tables(spark, awkward_data))
+    assert later.dtypes == run.read_table("features").dtypes
 
 
 def test_a_missing_column_stops_the_build(spark, tiny_data):

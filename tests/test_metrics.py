@@ -20,7 +20,11 @@ def judged(spark):
 
 def test_a_score_equal_to_the_threshold_is_accepted(judged):
     sweep = thresholds.sweep_thresholds(judged, [90, 30, 50]).drop("threshold")
-    expected = [(30, 5, 2, 0, 3, 5, 5 / 3, 5 / 7), (50, 6, 1, 1, 2, -4, -4 / 3, -4 / 7), (90, 7, 0, 3, 0, -23, -23 / 3, -23 / 7)]
+    expected = [
+        (30, 5, 2, 0, 3, 5, 5 / 3, 5 / 7),
+        (50, 6, 1, 1, 2, -4, -4 / 3, -4 / 7),
+        (90, 7, 0, 3, 0, -23, -23 / 3, -23 / 7),
+    ]
     assert_rows(sweep, expected)
     assert_rows(metrics.confusion_matrix(judged), [(6, 1, 1, 2)])
 
@@ -64,7 +68,7 @@ def test_areas_of_score_and_decision(judged):
 def test_grouped_results_equal_brute_force(spark):
     chance = random.Random(6)
     scores = [0.25] * 100 + [-0.0, 0.0, math.inf, -math.inf] + [chance.random() for _ in range(200)]
-    rows = [(chance.choice(["a", "a", "b", None]), int(chance.random() < 0.2), chance.choice(scores)) for _ in range(900)]
+    rows = [(group, int(chance.random() < 0.2), chance.choice(scores)) for group in ["a", "a", "b", None] * 225]
     judged = metrics.outcomes(spark.createDataFrame(rows, "group string, y int, p double"), "p", "y", by=["group"])
     quality = by_key(ranking.ranking_quality(judged), "group")
     best = by_key(thresholds.exact_best_thresholds(judged, [Payoff(-4)]), "group")

@@ -112,7 +112,8 @@ def test_grid_search_counts_equal_separate_fits(rows):
         held_out = model.score(rows.where(f"id % 2 = {fold}")).collect()
         for pct in (10, 30):
             accepted = [row.y for row in held_out if row.p1 <= pct / 100]
-            assert (found[n_trees, pct, fold].tn, found[n_trees, pct, fold].fn) == (accepted.count(0), accepted.count(1))
+            candidate = found[n_trees, pct, fold]
+            assert (candidate.tn, candidate.fn) == (accepted.count(0), accepted.count(1))
     means = {key[:2]: found[*key[:2], 0].profit_score + found[*key[:2], 1].profit_score for key in sorted(found)}
     n_trees, pct = max(means, key=means.get)
     assert {key for key, row in found.items() if row.is_best} == {(n_trees, pct, 0), (n_trees, pct, 1)}

@@ -97,7 +97,7 @@ def test_distinct_counts_are_close(spark, request, data):
 @on_all_kinds_of_data
 def test_acceptance_curve_is_exact_at_its_thresholds(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows = pd.read_parquet(f"{data_dir}/application_train.parquet").query("target in (0, 1)").dropna(subset="ext_risk_2")
+    rows = pd.read_parquet(f"{data_dir}/application_train.parquet").query("target in (0, 1) and ext_risk_2.notna()")
     curve = sorted(approx_roc_curve(spark, data_dir).collect())
     assert [point.accept_pct for point in curve] == (list(range(1, 100)) if len(rows) else [])
     assert [point.threshold for point in curve] == sorted(point.threshold for point in curve)

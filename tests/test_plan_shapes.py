@@ -62,7 +62,8 @@ def test_exact_curves_never_gather_scores_in_one_task(spark, tiny_data, job):
 
 
 def test_metrics_read_only_label_and_score(spark, tiny_data):
-    assert "ReadSchema: struct<target:int,ext_risk_2:double>" in final_plan(evaluation.threshold_sweep(spark, tiny_data))
+    plan = final_plan(evaluation.threshold_sweep(spark, tiny_data))
+    assert "ReadSchema: struct<target:int,ext_risk_2:double>" in plan
 
 
 def test_each_file_is_trimmed_before_the_shuffle(spark, tiny_data):

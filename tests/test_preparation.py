@@ -55,7 +55,8 @@ def held_out(df, *arguments, **options):
 
 @pytest.mark.parametrize(
     "n_rows, test_size, expected",
-    [(0, 0.2, 0), (1, 0.2, 1), (35, 0.2, 7), (36, 0.2, 8), (100, 0.07, 7), (50, 0, 0), (50, 50, 50), (50_000, 777, 777)],
+    [(0, 0.2, 0), (1, 0.2, 1), (35, 0.2, 7), (36, 0.2, 8), (100, 0.07, 7)]
+    + [(50, 0, 0), (50, 50, 50), (50_000, 777, 777)],
 )
 def test_split_sizes_are_exact(spark, n_rows, test_size, expected):
     sets = Holdout.fit(spark.range(n_rows), "id", test_size).sets(spark.range(n_rows))

@@ -8,10 +8,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import ident, inline, literal, literal_array, named, once, unchanged
+from riskframe.functions.numeric import count_true
+from riskframe.functions.sql import ident, literal, literal_array, named, once
 from riskframe.functions.text import inferred_type, missing_to_null, parse
 from riskframe.operators.aggregate import aggregate
-from riskframe.operators.columns import project, with_columns
 from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.operators.ordered import first_rows
 from riskframe.session import checkpoint
@@ -101,19 +101,18 @@ def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataF
     place = "int(array_position(transform(names, name -> lower(name)), lower(wanted))) - 1"
     places = f"transform({literal_array(types)}, wanted -> {place})"
     records = _with_header(lines, {"places": places}).where("is_record")
-    split = records.selectExpr("*", f"{_fields('line_text')} AS fields")
-    carried = unchanged([*line, "bad_shape"])
 
-    fields = {name: f"get(fields, places[{position}])" for position, name in enumerate(types)}
-    texts = project(split, carried | {"bad_shape": _BAD_SHAPE} | fields)
+    texts = "transform(places, place -> get(fields, place))"
     for clean in (_unquote, missing_to_null):
-        texts = project(texts, carried | {name: clean(ident(name)) for name in types})
-
-    parsed = {name: f"_parsed_{position}" for position, name in enumerate(types)}
-    typed = texts.selectExpr("*", *named({parsed[name]: parse(ident(name), types[name]) for name in types}))
-    unfit = " OR ".join(f"({ident(name)} IS NOT NULL AND {parsed[name]} IS NULL)" for name in types)
-    status = f"""CASE WHEN bad_shape THEN 'bad_shape' WHEN {unfit} THEN 'bad_number'
-                      WHEN {parsed[key]} IS NULL THEN 'no_key' ELSE 'ok' END"""
-    # Behind a generator, a filter on the status cannot be pushed down, where it would repeat the parsing.
-    judged = typed.selectExpr(*line, inline([{"status": status} | parsed]))
-    return with_columns(judged, {name: f"if(status = 'ok', {ident(name)}, NULL)" for name in types})
+        texts = f"transform({texts}, text -> {clean('text')})"
+    values = {name: parse(f"get(texts, {position})", types[name]) for position, name in enumerate(types)}
+    n_unread = f"size(array_compact(texts)) - {count_true(f'{ident(name)} IS NOT NULL' for name in types)}"
+    status = f"""CASE WHEN bad_shape THEN 'bad_shape' WHEN {n_unread} > 0 THEN 'bad_number'
+                      WHEN {ident(key)} IS NULL THEN 'no_key' ELSE 'ok' END"""
+    return (
+        records.selectExpr("*", f"{_fields('line_text')} AS fields")
+        .selectExpr(*line, f"{_BAD_SHAPE} AS bad_shape", f"{texts} AS texts")
+        .selectExpr("*", *named(values))
+        .selectExpr("*", f"{once(status)} AS status")
+        .selectExpr(*line, "status", *named({name: f"if(status = 'ok', {ident(name)}, NULL)" for name in types}))
+    )

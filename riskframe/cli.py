@@ -10,8 +10,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from riskframe import jobs
-from riskframe.session import build_session
-from riskframe.sources.folders import publish
+from riskframe.session import build_session, size_shuffles
+from riskframe.sources.folders import Folder, publish
 
 Job = Callable[..., DataFrame]
 
@@ -70,6 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     spark = build_session()
+    size_shuffles(spark, Folder(spark, options.data_dir).size())
     result = options.job(spark, options.data_dir, **parameters)
     if options.output and not writes_output:
         with publish(spark, options.output) as run:

@@ -60,14 +60,14 @@ def train_test_split(
 
 
 def fill_model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make gap-free numeric inputs for all applications, from medians that are fitted on labelled rows and saved."""
+    """Write gap-free numeric inputs for all applications, and the medians of labelled rows that filled them."""
     applications = with_ratios(all_applications(read_loan_tables(spark, data_dir, *APPLICATION_TABLES)))
     features = numeric_columns(applications, without=[APPLICANT, TARGET])
     fill = MedianFill.fit(drop_unlabelled(applications, TARGET), features)
     with publish(spark, output) as run:
         run.write_json("medians.json", asdict(fill))
         run.write_json("feature_names.json", features)
-    return fill.apply(applications.select(ORIGIN, APPLICANT, TARGET, *features))
+        return run.write_table("filled", fill.apply(applications.select(ORIGIN, APPLICANT, TARGET, *features)))
 
 
 def build_training_set(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import array, ident, unchanged
-from riskframe.operators.columns import other_columns, project
+from riskframe.operators.columns import project
 from riskframe.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -24,18 +24,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may repeat without limit, to a `lookup` with few rows per key.
 
-    Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle. A lookup
-    that was just grouped by the key would skip its shuffle, so its keys pass through `greatest(key, key)`, which
-    changes no value but hides the partitioning.
+    Adaptive execution splits the partition of a hot key only if the join shares its shuffles with no aggregation
+    before or after it. Keys are therefore compared as `greatest(key, key)`, which is the same value but not, to Spark,
+    the same partitioning.
     """
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
-    lookup = project(
-        lookup,
-        {alias: f"greatest({ident(key)}, {ident(key)})" for key, alias in aliases.items()}
-        | unchanged(other_columns(lookup, keys)),
-    )
+    lookup = lookup.toDF(*(aliases.get(name, name) for name in lookup.columns))
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{ident(key)} {equals} {alias}" for key, alias in aliases.items())
+    condition = " AND ".join(
+        f"greatest({ident(key)}, {ident(key)}) {equals} greatest({alias}, {alias})" for key, alias in aliases.items()
+    )
     return rows.join(lookup, F.expr(condition), how).drop(*aliases.values())
 
 

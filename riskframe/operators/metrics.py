@@ -11,9 +11,9 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
-from riskframe.functions.sql import Scalar, ident, idents, inline, literal
+from riskframe.functions.sql import Scalar, ident, idents, inline, literal, unchanged
 from riskframe.operators.aggregate import aggregate
-from riskframe.operators.columns import other_columns, require_columns, with_columns
+from riskframe.operators.columns import other_columns, project, require_columns, with_columns
 
 CLASS_TOTALS = {"negatives": "sum(negatives)", "positives": "sum(positives)"}
 CELLS = ("tn", "fp", "fn", "tp")
@@ -37,12 +37,9 @@ DEFAULT_PAYOFF = Payoff()
 def outcomes(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that can be judged: those with a score and a label of 0 or 1. A 0/1 decision is a score too."""
     require_columns(df, [score, label, *by])
-    return df.where(f"{ident(label)} IN (0, 1) AND {ident(score)} IS NOT NULL").selectExpr(
-        *idents(by),
-        f"double({ident(score)}) AS score",
-        f"int({ident(label)} = 0) AS negatives",
-        f"int({ident(label)} = 1) AS positives",
-    ).where("NOT isnan(score)")
+    classes = {"negatives": f"int({ident(label)} = 0)", "positives": f"int({ident(label)} = 1)"}
+    labelled = df.where(f"{ident(label)} IN (0, 1) AND {ident(score)} IS NOT NULL")
+    return project(labelled, unchanged(by) | {"score": f"double({ident(score)})"} | classes).where("NOT isnan(score)")
 
 
 def outcomes_of_each(df: DataFrame, scores: Mapping[Scalar, str], label: str, name_column: str) -> DataFrame:

@@ -26,6 +26,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Column, amounts: Map
     `order` must be unique within a group, so aggregate ties first. Each range is summed on its own and then shifted
     by the totals of the group's other ranges.
     """
+    # As one struct, groups match even where they hold NULL, and an ungrouped table still has a key.
     ranged = checkpoint(with_ranges(df, by, order).withColumn("_group", F.struct(F.lit(0), *idents(by))))
     group = Window.partitionBy("_group")
     earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 12
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# In memory, the feature table is about ten times the size of the compressed tables it is built from.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,12 +28,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # The feature table alone generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("riskframe").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Unless it is configured, let the number of shuffle partitions grow with the input.
+
+    Erring high is cheap, because adaptive execution merges the partitions that turn out small.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -75,6 +75,11 @@ class Folder:
         depth = pattern.count("/") + 1
         return [status.getPath().toString().split("/")[-depth:] for status in file_system.globStatus(path) or []]
 
+    def size(self) -> int:
+        """The bytes of all files below this folder; 0 if it does not exist."""
+        file_system, path = _resolve(self.spark, self.path)
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def _resolve(self, name: str):
         return _resolve(self.spark, self.locate(name))
 

@@ -1,6 +1,7 @@
 import pytest
 
 from riskframe import cli
+from riskframe.session import size_shuffles
 from riskframe.sources.folders import published
 
 
@@ -27,3 +28,12 @@ def test_help_lists_every_job(capsys):
         cli.main(["--help"])
     text = capsys.readouterr().out
     assert all(name in text for name in cli.all_jobs())
+
+
+def test_shuffles_grow_with_the_input_unless_they_are_configured(spark):
+    session = spark.newSession()
+    size_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "32768"

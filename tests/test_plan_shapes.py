@@ -34,7 +34,7 @@ def test_the_feature_table_reads_each_input_once_and_stays_in_the_jvm(spark, tin
     assert not re.search("Python|SortAggregate|SinglePartition|NestedLoop|Cartesian", plan)
 
 
-def test_a_hot_key_is_split_across_tasks(spark, settings):
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,9 +45,9 @@ def test_a_hot_key_is_split_across_tasks(spark, settings):
     )
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     joined = join_lookup(rows, summarize(rows, "key", row_count()), ["key"])
-    totals = joined.selectExpr("count(payload)", "max(payload)", "sum(count)")
-    assert "SortMergeJoin(skew=true)" in final_plan(totals)
-    assert totals.first()[::2] == (90_000, 30_000**2 + 60_000)
+    regrouped = summarize(joined, "key", {"total": "sum(count)", "top": "max(payload)"})
+    assert "SortMergeJoin(skew=true)" in final_plan(regrouped)
+    assert regrouped.selectExpr("sum(total)").first()[0] == 30_000**2 + 60_000
 
 
 @pytest.mark.parametrize("max_bytes, join", [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")])

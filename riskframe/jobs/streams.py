@@ -112,6 +112,7 @@ def stream_requests_with_history(
         tables = read_loan_tables(spark, data_dir, "bureau", "installments_payments")
         with history.add() as run:
             run.write_table("features", request_history(*tables.values()))
-    enriched = EnrichedRequests(root, history.latest().read_table("features"))
+    features = history.latest().read_table("features")
+    enriched = EnrichedRequests(root, features)
     stream_into(_requests(spark, data_dir), enriched, root, interval)
-    return enriched.table.read().drop("received_at", "caller", "body")
+    return enriched.table.read().select(REQUEST, *features.columns)

@@ -24,6 +24,10 @@ from riskframe.sources.tables import read_table
 REQUEST = "request_id"
 REQUEST_SCHEMA = f"{REQUEST} bigint, received_at timestamp_ntz, {APPLICANT} bigint, caller string, body string"
 
+# A request's id is unique on its own. Its day is added so that looking for redeliveries can skip all other days.
+_DAY = {"received_on": "date(received_at)"}
+_DATED_REQUEST = [*_DAY, REQUEST]
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -93,7 +97,7 @@ class RequestHealth:
 
     def __init__(self, root: Folder, n_features: int):
         self.table = UpsertTable(root.child("hourly_counts"), ["hour_start", "caller"])
-        self._seen = AppendTable(root.child("request_ids"), [REQUEST])
+        self._seen = AppendTable(root.child("request_ids"), _DATED_REQUEST)
         self._n_features = n_features
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
@@ -101,8 +105,9 @@ class RequestHealth:
             return
         # date_trunc would pass through the session's time zone and shift an hour that the zone skips.
         hour = "make_timestamp_ntz(year(received_at), month(received_at), day(received_at), hour(received_at), 0, 0)"
-        sized = with_columns(with_members(deliveries), {"hour_start": hour, "n_keys": "array_size(keys)"})
-        requests = checkpoint(aggregate(sized, [REQUEST, *self.table.keys, "n_keys"], {"n_deliveries": "count(1)"}))
+        sized = with_columns(with_members(deliveries), _DAY | {"hour_start": hour, "n_keys": "array_size(keys)"})
+        per_request = [*_DATED_REQUEST, *self.table.keys, "n_keys"]
+        requests = checkpoint(aggregate(sized, per_request, {"n_deliveries": "count(1)"}))
         new = self._seen.unseen(requests)
         per_new_request = {
             "n_requests": "1",
@@ -112,7 +117,7 @@ class RequestHealth:
         counts = self._add_up(requests, with_columns(new.drop("n_deliveries"), per_new_request))
         # The counts go first: once its ids are stored, a repeated load would find none of them new.
         self.table.upsert(load_id, counts, self._add_up)
-        self._seen.append(load_id, new.select(REQUEST))
+        self._seen.append(load_id, new.select(*_DATED_REQUEST))
 
     def _add_up(self, *parts: DataFrame) -> DataFrame:
         totals = {name: f"coalesce(sum({name}), 0)" for name in self._COUNTS}
@@ -123,13 +128,13 @@ class EnrichedRequests:
     """Every request once, with the stored history features of the applicant it names."""
 
     def __init__(self, root: Folder, history: DataFrame):
-        self.table = AppendTable(root.child("enriched_requests"), [REQUEST])
+        self.table = AppendTable(root.child("enriched_requests"), _DATED_REQUEST)
         self._history = history
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
         if self.table.has(load_id):
             return
-        requests = checkpoint(deliveries.distinct())
+        requests = checkpoint(with_columns(deliveries.distinct(), _DAY))
         # The history is far larger than a load, so it is cut down to the load's applicants before it is shuffled.
         applicants = broadcast_if_small(requests.select(APPLICANT).distinct())
         history = broadcast_if_small(join_lookup(self._history, applicants, [APPLICANT], "left_semi"))

@@ -9,7 +9,7 @@ from riskframe.session import shared_folder
 from riskframe.sources.folders import Folder, publish, published
 from riskframe.sources.stored import AppendTable, UpsertTable
 from riskframe.sources.tables import read_table
-from tests.helpers import Stop, assert_matches_sql, assert_rows, by_key, stop_at_commit
+from tests.helpers import Stop, assert_matches_sql, assert_rows, by_key, final_plan, stop_at_commit
 
 
 def test_a_rerun_replaces_results_and_a_stopped_run_does_not(spark, tmp_path):
@@ -65,6 +65,15 @@ def test_an_appended_load_counts_once(spark, tmp_path):
     assert_rows(table.read(), [[n] for n in range(5)])
 
 
+def test_a_lookup_pushes_its_key_range_to_the_scan(spark, tmp_path):
+    rows = spark.range(100).selectExpr("date_add(DATE'2024-01-01', int(id div 10)) AS day", "id")
+    table = AppendTable(Folder(spark, str(tmp_path)), ["day", "id"])
+    table.append("all", rows)
+    found = table.rows_for(rows.where("id IN (85, 95)"))
+    assert "GreaterThanOrEqual(day,2024-01-09)" in final_plan(found)
+    assert_rows(found.select("id"), [[85], [95]])
+
+
 @pytest.mark.parametrize(
     "job, sql, n_commits",
     [

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -69,6 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except TypeError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = build_session()
     size_shuffles(spark, Folder(spark, options.data_dir).size())
     result = options.job(spark, options.data_dir, **parameters)

@@ -30,7 +30,7 @@ def load_csv_tables(
     `types` declares further columns per table; undeclared ones are inferred. `options` are those of `read_csv`:
     max_rows, multiline and same_header. Returns control totals per column.
     """
-    entries = {entry.lower(): entry for entry, in Folder(spark, data_dir).glob("*")}
+    entries = {entry.lower(): entry for (entry,) in Folder(spark, data_dir).glob("*")}
 
     def read(name: str) -> DataFrame:
         if f"{name}.csv" not in entries:

@@ -85,15 +85,18 @@ class TrainingData:
 
     @classmethod
     def prepare(cls, df: DataFrame, key: str, label: str, n_parallel_fits: int = 1) -> Self:
-        """Use the rows labelled 0 or 1; every numeric or text column but `key` and `label` is a feature."""
+        """Use the rows labelled 0 or 1; every numeric or text column but `key` and `label` is a feature.
+
+        Fits that will run side by side keep the cores busy together, so each needs fewer tasks.
+        """
         spark = df.sparkSession
         rows = df.where(f"{ident(label)} IN (0, 1)")
         inputs, n_rows = together(spark, lambda: ModelInputs.fit(rows, (key, label)), rows.count)
         if n_rows == 0:
             raise ValueError(f"Nothing to learn from: no row has a {label} of 0 or 1.")
         n_cells = n_rows * len(inputs.sources)
-        n_cores = spark.sparkContext.defaultParallelism / n_parallel_fits
-        n_tasks = math.ceil(max(min(n_cells / _MIN_CELLS_PER_TASK, n_cores), n_cells / _MAX_CELLS_PER_TASK))
+        worthwhile = min(n_cells / _MIN_CELLS_PER_TASK / n_parallel_fits, spark.sparkContext.defaultParallelism)
+        n_tasks = math.ceil(max(worthwhile, n_cells / _MAX_CELLS_PER_TASK))
         # Spark samples by partition and position, so the layout is made to depend on the keys alone.
         laid_out = rows.repartition(n_tasks, ident(key)).sortWithinPartitions(ident(key))
         return cls(inputs, checkpoint(inputs.labelled_vectors(laid_out, label)), n_rows)

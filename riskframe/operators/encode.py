@@ -102,7 +102,7 @@ class Vocabulary:
     @classmethod
     def from_table(cls, levels: DataFrame, max_levels: int = MAX_LEVELS) -> Self:
         """The encoder for stored (column_name, level) rows, with its columns in alphabetical order."""
-        columns = sorted(name for name, in levels.select("column_name").distinct().collect())
+        columns = sorted(row.column_name for row in levels.select("column_name").distinct().collect())
         return cls(_by_column(_collect_levels(levels, max_levels), columns))
 
     def levels_of(self, column: str) -> list[str | None]:

@@ -10,6 +10,7 @@ way leaves the previous result in force.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.session import in_parallel, output_or_scratch
 
+log = logging.getLogger(__name__)
+
 _CLAIMED = "_CLAIMED"
 _COMPLETE = "_COMPLETE"
 
@@ -128,6 +131,7 @@ class Versions:
         folder.touch(f"{_COMPLETE}.{quote(label, safe='')}" if label else _COMPLETE)
         self.folders.append(folder)
         self.labels.add(label)
+        log.info("Completed %s", folder.path)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:

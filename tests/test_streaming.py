@@ -54,6 +54,7 @@ def test_stops_lose_and_repeat_nothing(spark, awkward_data, tmp_path, job):
 
 def test_every_delivery_is_answered_once_even_if_its_batch_is_replayed(spark, awkward_data, tmp_path):
     inbox = Inbox(awkward_data, "scoring_requests", tmp_path)
+    assert streams.score_requests_stream(spark, inbox.path, inbox.output).count() == 0
     for batch in range(3):
         inbox.receive()
         replies = streams.score_requests_stream(spark, inbox.path, inbox.output)

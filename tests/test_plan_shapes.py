@@ -15,7 +15,7 @@ from riskframe.plans.feature_table import FeatureBuilder
 from riskframe.plans.previous import previous_features
 from riskframe.plans.schema import read_loan_table, read_loan_tables
 from riskframe.session import checkpoint
-from tests.helpers import final_plan
+from tests.helpers import assert_rows, final_plan
 
 
 def test_segments_and_shares_share_one_scan_and_one_shuffle(spark, tiny_data):
@@ -61,6 +61,15 @@ def test_exact_curves_never_gather_scores_in_one_task(spark, tiny_data, job):
     assert "SinglePartition" not in final_plan(job(spark, tiny_data))
 
 
+@pytest.mark.parametrize("job", [evaluation.roc_curve, evaluation.roc_auc])
+def test_ranged_results_are_the_same_after_all_shuffle_output_is_lost(spark, small_data, many_partitions, job):
+    result = job(spark, small_data)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, before)
+
+
 def test_metrics_read_only_label_and_score(spark, tiny_data):
     plan = final_plan(evaluation.threshold_sweep(spark, tiny_data))
     assert "ReadSchema: struct<target:int,ext_risk_2:double>" in plan

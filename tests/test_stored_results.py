@@ -1,4 +1,5 @@
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -57,6 +58,27 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
             assert_rows(table.read(), [row for rows in expected.values() for row in rows])
     assert table.superseded() == [f"{tmp_path}/v{number:06d}/rows" for number in range(1, 17)]
 
+    def copy_of(*versions):
+        target = tmp_path / "-".join(["copy", *versions])
+        for version in versions:
+            shutil.copytree(tmp_path / version, target / version)
+        return UpsertTable(Folder(spark, str(target)), ["key"])
+
+    assert_rows(copy_of("v000017", "v000018", "v000019").read(), table.read().collect())
+    with pytest.raises(FileNotFoundError, match="No complete snapshot"):
+        copy_of("v000018", "v000019").read()
+
+
+def test_a_lookup_narrows_the_snapshot_before_it_is_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = UpsertTable(Folder(spark, str(tmp_path)), ["id"])
+    table.upsert("old", spark.range(100).selectExpr("id", "'old' AS load"))
+    table.upsert("new", spark.range(50).selectExpr("id", "'new' AS load"))
+    found = table.rows_for(spark.range(49, 51))
+    down_to_the_snapshot = final_plan(found).partition("FileScan")[0]
+    assert "LeftSemi" in down_to_the_snapshot.rpartition("Exchange hashpartitioning")[2]
+    assert_rows(found, [(49, "new"), (50, "old")])
+
 
 def test_an_appended_load_counts_once(spark, tmp_path):
     table = AppendTable(Folder(spark, str(tmp_path)), ["id"])

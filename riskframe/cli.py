@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,10 @@ from riskframe.sources.folders import Folder, publish
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every public function in `riskframe.jobs` that starts with the parameters `spark` and `data_dir`."""
-    modules = [import_module(found.name) for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")]
+def all_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """Every public function of `modules`, by default those in `riskframe.jobs`, that takes `spark` and `data_dir`."""
+    names = (found.name for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
+    modules = modules or [import_module(name) for name in names if not name.endswith("_sql")]
     return {
         name: function
         for module in modules
@@ -41,10 +43,10 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk features, models and scoring on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         text = inspect.getdoc(job)
         further = [each for each in inspect.signature(job).parameters if each not in ("spark", "data_dir", "output")]
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
@@ -58,8 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    parser = _parser(modules)
     options = parser.parse_args(arguments)
     signature, parameters = inspect.signature(options.job), dict(options.set)
     writes_output = "output" in signature.parameters

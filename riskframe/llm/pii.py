@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import ident
 from riskframe.llm.arrays import merged_windows
-from riskframe.llm.pii_examples import TITLES, generated_examples
+from riskframe.llm.pii_examples import STREET_WORDS, TITLES, generated_examples
 from riskframe.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, matching_kind, pattern_spans
 from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.semi_crf import N_FEATURES, Endings, Segment, SemiCRF
@@ -78,6 +78,7 @@ class _Stretch:
         shape, n_digits = _shape(span), len(digits_of(span))
         outline = re.sub("[0Aa]+", "w", shape)
         left, right = _shape(before[-2:]).rpartition(" ")[2], _shape(self.text[end : end + 2]).partition(" ")[0]
+        last_token, word_before = self.text[self.tokens[last][0] : end], "".join(re.findall(r"[^\W\d]+", before)[-1:])
         features = (
             "bias",
             f"shape {shape}",
@@ -86,13 +87,17 @@ class _Stretch:
             f"signs {sorted(set(outline))} {n_digits > 0} {'a' in shape.lower()}",
             f"digits {n_digits} {'a' in shape.lower()}",
             f"opening {span[0] if span[0] in '0+(' else shape[0].replace('0', '1')} {n_digits}",
+            f"alternations {min(len(re.findall('0[Aa]', shape)), 3)} {':' in shape}",
             f"pattern {matching_kind(span)}",
             f"brackets {span.count('(') - span.count(')')}",
-            f"last token {re.sub('[0-9]', '0', self.text[self.tokens[last][0] : end].lower())}",
-            f"word before {re.findall(r'[^\W\d]+', before.lower())[-1:]}",
+            f"last token {re.sub('[0-9]', '0', last_token.lower())}",
+            f"word before {word_before.lower()}",
+            f"ends as a street {last_token in STREET_WORDS}",
+            f"follows a title {word_before in TITLES}",
             f"joined before {re.sub('[0Aa]+', 'w', left)}",
             f"joined after {re.sub('[0Aa]+', 'w', right)}",
-            f"number before {bool(re.search('[0-9].$', before))}",
+            f"cuts a compound {bool(re.search('[0Aa]', left))} {bool(re.search('[0Aa]', right))}",
+            f"number before {bool(re.search('[0-9].$', before))} {shape}",
             f"next {_shape(self.text[end : end + 3])[:2]} {shape[-1]}",
         )
         return [zlib.crc32(feature.encode()) % N_FEATURES for feature in features]

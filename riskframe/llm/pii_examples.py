@@ -12,6 +12,7 @@ from string import ascii_letters, ascii_uppercase, digits
 from riskframe.llm.pii_patterns import Span, digits_of, passes_luhn
 
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
+STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Lane", "Drive", "Boulevard")
 
 # In a layout, # is a digit and {name} is drawn by `_Generator.parts`.
 _LAYOUTS = {
@@ -45,6 +46,7 @@ _LOOKALIKES = (
     '{word} = "{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}"', "https://{site}.{tld}/{word}/{number}",
     "{code}", "{Word} {code}", "{word}={code}", "{word}: {code}", "{word}_{code}", "{code}-{code}",
 )
+_LISTED_KINDS = ("email", "ip", "card", "card", "phone", "phone", "iban", "ssn")
 _CODE_ALPHABETS = (digits + "abcdef", digits + "ABCDEF", digits + ascii_uppercase, digits + ascii_letters)
 _CUES = {"email": "email:", "ip": "from", "card": "card", "phone": "tel.", "iban": "IBAN", "ssn": "SSN:", "address": "at"}
 
@@ -68,14 +70,16 @@ class _Generator(random.Random):
             "code": lambda: "".join(self.choices(self.choice(_CODE_ALPHABETS), k=self.randint(6, 40))),
             "tld": lambda: self.choice(["com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk"]),
             "country": lambda: self.choice(["DE", "FR", "ES", "GB", "NL", "AT", "IT"]),
-            "street": lambda: self.choice(["Street", "St", "Avenue", "Ave", "Road", "Lane", "Drive", "Boulevard"]),
+            "street": lambda: self.choice(STREET_WORDS),
         }
 
     def sentence(self) -> tuple[str, list[Span]]:
+        # In lists and tables, one value follows the other with nothing in between.
+        is_list = self.random() < 0.2
         text, spans = self.filler(), []
-        for _ in range(self.choice([1, 1, 1, 2])):
-            kind = self.choice(list(_LAYOUTS)) if self.random() < 0.6 else None
-            opening, closing = self.choice([("", "")] * 6 + [("", self.signs())] * 5 + ["()", '""', "<>"])
+        for _ in range(2 if is_list else 1):
+            kind = self.choice(_LISTED_KINDS if is_list else [*_LAYOUTS, *[None] * 7])
+            opening, closing = self.choice([("", "")] * (30 if is_list else 6) + [("", self.signs())] * 5 + ["()", '""', "<>"])
             if kind == "person":
                 opening += self.choice(TITLES) + self.choice([". ", " "])
             elif kind and self.random() < 0.2:
@@ -84,9 +88,9 @@ class _Generator(random.Random):
             text += opening
             if kind:
                 spans.append(Span(len(text), len(text) + len(value), kind))
-            following = self.filler()
-            text += f"{value}{closing} {following.lower() if kind == 'person' and not closing else following}"
-        return text, spans
+            text += f"{value}{closing} "
+        following = self.filler()
+        return text + (following.lower() if kind == "person" and not closing else following), spans
 
     def value(self, kind: str) -> str:
         value = self.fill(self.choice(_LAYOUTS[kind]))

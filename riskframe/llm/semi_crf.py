@@ -41,8 +41,8 @@ class SemiCRF:
         cls,
         examples: Sequence[tuple[Sequence[Endings], Sequence[Segment]]],
         n_types: int,
-        n_epochs: int = 3,
-        step_size: float = 0.3,
+        n_epochs: int = 2,
+        step_size: float = 0.15,
     ) -> "SemiCRF":
         """Maximise the conditional likelihood of each example's segments by stochastic gradient ascent."""
         model = cls(np.zeros((N_FEATURES, n_types), np.float32), np.zeros((n_types + 1, n_types + 1)))
@@ -108,6 +108,8 @@ class SemiCRF:
             labels[first : last + 1] = [[segment_type + 1]] + [[]] * (last - first)
         path = [_OUTSIDE, *(label for each in labels for label in each), _OUTSIDE]
         np.add.at(self.transitions, (path[:-1], path[1:]), step)
+        # Outside is the reference. A reward for it would add up token by token and count against long segments.
+        self.transitions[_OUTSIDE] = self.transitions[:, _OUTSIDE] = 0
 
     def _only_outside(self, entering: np.ndarray) -> np.ndarray:
         ending = np.full(len(self.transitions), -np.inf)

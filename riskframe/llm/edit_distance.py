@@ -44,7 +44,7 @@ def closest_span(pattern: str, text: str) -> tuple[int, int, int]:
 def least_distances(equal_masks, lengths: np.ndarray) -> np.ndarray:
     """Many searches in lock step, for patterns of at most `WORD_BITS` characters.
 
-    `equal_masks` yields one array per text position: for each search, the bits of its pattern that equal its text there.
+    `equal_masks` yields one array per text position: for each search, the bits of its pattern that match there.
     """
     rises, falls = np.full(len(lengths), 2**WORD_BITS - 1, np.uint64), np.zeros(len(lengths), np.uint64)
     distances = lengths.astype(np.uint64)

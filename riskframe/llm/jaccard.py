@@ -161,7 +161,8 @@ class _Index:
             return pa.Table.from_struct_array(links)
 
         # The work is dealt out by ids. The sets join last, so that they are moved as little as possible.
-        work = spread_probes(self.postings.select("id", "shard").distinct(), probes, F.col("load"), 4 * self.settings.shard_bytes)
+        entries = self.postings.select("id", "shard").distinct()
+        work = spread_probes(entries, probes, F.col("load"), 4 * self.settings.shard_bytes)
         roles = F.bool_or("is_probe").alias("is_probe"), F.bool_or(~F.col("is_probe")).alias("is_held")
         work = work.groupBy("shard", "copy", "id").agg(*roles)
         work = work.withColumn("component", F.col("id")) if groups is None else _with_component(work, groups)
@@ -188,7 +189,8 @@ class _Index:
         n_shards = (self.sets.agg(F.sum("load")).first()[0] or 0) // shard_bytes + 1
         # Similar sets mostly have the same smallest hash. Where too many do, they are salted over several shards.
         sets = self.sets.withColumn("smallest", F.substring("shared", 1, 8)).drop("shared")
-        n_salts = sets.groupBy("smallest").agg(F.ceil(F.sum("load") / shard_bytes).alias("n_salts")).where("n_salts > 1")
+        n_salts = sets.groupBy("smallest").agg(F.ceil(F.sum("load") / shard_bytes).alias("n_salts"))
+        n_salts = n_salts.where("n_salts > 1")
         shard = F.pmod(F.xxhash64("smallest", F.pmod(F.xxhash64("id"), "n_salts")), F.lit(n_shards))
         postings = join_lookup(sets, n_salts, ["smallest"]).select(
             "id", "size", "n_shared", "load", shard.alias("shard"), F.posexplode("prefix").alias("rank", "shingle")
@@ -198,13 +200,15 @@ class _Index:
         postings = postings.withColumn("max_partner", max_partner).drop("n_shared", "rank")
         anchor = F.min_by("shard", F.col("size") + F.col("shard") / n_shards).alias("anchor_shard")
         shingles = postings.groupBy("shingle").agg(F.count("*").alias("n"), anchor, *_size_limits()).where("n > 1")
-        return join_lookup(postings, shingles, ["shingle"], "inner").where(_sizes_fit()).select(*postings.columns, "anchor_shard")
+        useful = join_lookup(postings, shingles, ["shingle"], "inner").where(_sizes_fit())
+        return useful.select(*postings.columns, "anchor_shard")
 
     def _strays(self, groups: DataFrame) -> DataFrame:
         """The postings outside the component that holds most of their shingle's."""
         postings = _with_component(self.postings, groups)
         holders = postings.groupBy("shingle", "component").count()
-        split = holders.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+        main = F.max(F.struct("count", "component")).alias("main")
+        split = holders.groupBy("shingle").agg(main, F.count("*").alias("n"))
         strays = join_lookup(postings, split.where("n > 1"), ["shingle"], "inner").where("component != main.component")
         return strays.select(*self.postings.columns)
 

@@ -69,7 +69,8 @@ class TrigramModel:
     @classmethod
     def fit(cls, labelled: DataFrame, label_col="lang", text_col="text", max_rows: int = 5_000) -> "TrigramModel":
         """Count trigrams in a sample of at most `max_rows` labelled rows. Rows with no label teach nothing."""
-        rows = labelled.select(_language_code(F.col(ident(label_col))).alias("label"), text_or_empty(text_col).alias("text"))
+        label = _language_code(F.col(ident(label_col)))
+        rows = labelled.select(label.alias("label"), text_or_empty(text_col).alias("text"))
         rows = rows.where(~F.col("label").isin("", UNDETERMINED))
         sample = bounded_sample(rows, ["label", "text"], max_rows, F.octet_length("text"))
 
@@ -106,7 +107,8 @@ class TrigramModel:
         """Each text's number of letters, and its likelihood under every outcome, scaled to sum to 1."""
         buckets, offsets = _trigrams(texts)
         # Each letter is part of three trigrams, so it is counted a third each time.
-        scores = np.column_stack([*(row_sums(row[buckets], offsets) / 3 for row in self.log_odds), np.zeros(len(texts))])
+        scores = [row_sums(row[buckets], offsets) / 3 for row in self.log_odds]
+        scores = np.column_stack([*scores, np.zeros(len(texts))])
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         shares = odds / odds.sum(axis=1, keepdims=True)
         return [np.diff(offsets), to_lists(shares.ravel(), offsets_of([len(self.outcomes)] * len(texts)))]
@@ -209,9 +211,8 @@ class _Priors:
     def _hinted(self, language: Column) -> Column:
         """The corpus shares, tilted towards a language if it is a known one."""
         outcomes = F.lit(list(self.outcomes))
-        tilted = F.zip_with(
-            self.corpus, outcomes, lambda share, each: (1 - _HINT_TRUST) * share + _HINT_TRUST * (each == language).cast("int")
-        )
+        hint = F.transform(outcomes, lambda each: (each == language).cast("int"))
+        tilted = F.zip_with(self.corpus, hint, lambda share, hinted: (1 - _HINT_TRUST) * share + _HINT_TRUST * hinted)
         return F.when(F.array_contains(outcomes, language), tilted).otherwise(self.corpus)
 
     def _tally(self, members: DataFrame, by: list[str], vote: str, level: str) -> DataFrame:
@@ -219,7 +220,8 @@ class _Priors:
         sums = F.array(*(F.coalesce(F.sum(F.col(vote)[place]), F.lit(0.0)) for place in range(len(self.outcomes))))
         votes = F.col(f"{level}_votes")
         groups = members.groupBy(*by).agg(F.struct(sums.alias("sums"), F.count("*").alias("n")).alias(f"{level}_votes"))
-        return groups.withColumn(f"{level}_vote", F.transform(votes["sums"], lambda each: F.try_divide(each, votes["n"])))
+        mean = F.transform(votes["sums"], lambda each: F.try_divide(each, votes["n"]))
+        return groups.withColumn(f"{level}_vote", mean)
 
 
 def _language_code(tag: Column) -> Column:

@@ -58,7 +58,8 @@ def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     deltas = np.zeros((len(starts), BLOCK), np.uint32)
     for width in np.unique(widths[widths > 0]).tolist():
         chosen = widths == width
-        deltas[chosen] = _unpack(sliding_window_view(data, BLOCK * width // 8)[starts[chosen] + _HEADER.itemsize], width)
+        packed = sliding_window_view(data, BLOCK * width // 8)[starts[chosen] + _HEADER.itemsize]
+        deltas[chosen] = _unpack(packed, width)
 
     places_at, highs_at, sizes = _layout(headers)
     owners = np.repeat(np.arange(len(starts)), headers["n_exceptions"])

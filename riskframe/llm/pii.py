@@ -178,8 +178,8 @@ def redact_pii(docs: DataFrame, model: SpanModel | None = None, text_col: str =
     model = model or default_model()
 
     def redact(texts: pa.Array, is_null: pa.Array) -> list[pa.Array]:
-        found = _all_spans(model, texts)
-        changed = pa.array([_redacted(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], texts.type)
+        found = zip(texts, _all_spans(model, texts))
+        changed = pa.array([_redacted(text.as_py(), spans) if spans else None for text, spans in found], texts.type)
         return [pc.if_else(is_null, None, pc.coalesce(changed, texts))]
 
     return annotate(docs, redact, [text_or_empty(text_col), F.isnull(ident(text_col))], f"{ident(text_col)} string")

@@ -30,7 +30,9 @@ _LAYOUTS = {
         "+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+#-###-###-####", "+# ### ### ####",
         "+## ## #### ####", "+###########", "+## # ## ## ## ##", "0# ## ## ## ##", "0### #######", "0##/#######",
     ),
-    "iban": ("{country}## #### #### #### #### ##", "{country}####################", "{country}## #### #### #### #### ####"),
+    "iban": (
+        "{country}## #### #### #### #### ##", "{country}####################", "{country}## #### #### #### #### ####",
+    ),
     "ssn": ("###-##-####",),
     "person": ("{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
@@ -48,7 +50,9 @@ _LOOKALIKES = (
 )
 _LISTED_KINDS = ("email", "ip", "card", "card", "phone", "phone", "iban", "ssn")
 _CODE_ALPHABETS = (digits + "abcdef", digits + "ABCDEF", digits + ascii_uppercase, digits + ascii_letters)
-_CUES = {"email": "email:", "ip": "from", "card": "card", "phone": "tel.", "iban": "IBAN", "ssn": "SSN:", "address": "at"}
+_CUES = {
+    "email": "email:", "ip": "from", "card": "card", "phone": "tel.", "iban": "IBAN", "ssn": "SSN:", "address": "at",
+}
 
 
 def generated_examples(n_examples: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -79,7 +83,8 @@ class _Generator(random.Random):
         text, spans = self.filler(), []
         for _ in range(2 if is_list else 1):
             kind = self.choice(_LISTED_KINDS if is_list else [*_LAYOUTS, *[None] * 7])
-            opening, closing = self.choice([("", "")] * (30 if is_list else 6) + [("", self.signs())] * 5 + ["()", '""', "<>"])
+            surroundings = [("", "")] * (30 if is_list else 6) + [("", self.signs())] * 5 + ["()", '""', "<>"]
+            opening, closing = self.choice(surroundings)
             if kind == "person":
                 opening += self.choice(TITLES) + self.choice([". ", " "])
             elif kind and self.random() < 0.2:

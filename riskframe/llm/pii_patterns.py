@@ -50,4 +50,5 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def matching_kind(text: str) -> str:
     """The kind that the whole text is a valid spelling of; empty if none."""
-    return next((kind for kind, (pattern, is_valid) in _RULES.items() if pattern.fullmatch(text) and is_valid(text)), "")
+    kinds = (kind for kind, (pattern, is_valid) in _RULES.items() if pattern.fullmatch(text) and is_valid(text))
+    return next(kinds, "")

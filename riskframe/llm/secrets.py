@@ -72,19 +72,18 @@ def find_secrets(docs: DataFrame, text_col: str = "text", battery: Battery = Bat
 def randomness(token: Column, battery: Battery = Battery()) -> Column:
     """The battery's report on a token: its encoding, the four normal deviates, `p_random` and `p_ordinary`."""
     choices = (
-        F.when(F.translate(token, alphabet, "") == "", F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("all")))
-        for name, alphabet in ENCODINGS.items()
+        F.when(F.translate(token, alphabet, "") == "", F.lit([name, alphabet])) for name, alphabet in ENCODINGS.items()
     )
 
     def deviates(encoding: Column) -> Column:
-        alphabet = encoding["all"]
-        k = F.length(alphabet)
-        scores = F.transform(_chars(token), lambda char: (F.instr(alphabet, char) - (k + 1) / 2) / F.sqrt((k * k - 1) / 12))
+        name, alphabet = encoding[0], encoding[1]
+        middle, spread = (F.length(alphabet) + 1) / 2, F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
+        scores = F.transform(_chars(token), lambda char: (F.instr(alphabet, char) - middle) / spread)
         products = _let(scores, lambda each: F.zip_with(_but_last(each), _but_first(each), lambda a, b: a * b))
         return _let(
             products,
             lambda neighbours: F.struct(
-                encoding["name"].alias("encoding"),
+                name.alias("encoding"),
                 _symbol_uniformity(token, alphabet).alias("z_symbols"),
                 _class_uniformity(token, alphabet).alias("z_classes"),
                 _runs(neighbours).alias("z_runs"),
@@ -217,7 +216,8 @@ def _running_sums(numbers: Column, block: int = 256) -> Column:
             continued = F.aggregate(F.slice(values, first, block), F.slice(sums, -1, 1), with_next)
             return F.concat(_but_last(sums), continued)
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(values), F.lit(block)), F.array(F.lit(0)), with_block, _but_first)
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(block))
+        return F.aggregate(firsts, F.array(F.lit(0)), with_block, _but_first)
 
     return _let(numbers, by_blocks)
 

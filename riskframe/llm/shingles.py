@@ -83,7 +83,8 @@ def _answer_bucket(rows: pa.Table) -> pa.Table:
     key_numbers, _ = pd.factorize(keys)
     totals = np.bincount(key_numbers, from_binaries(rows["counts"], np.float32)[0])[key_numbers]
     shared = np.flatnonzero(totals > 1)
-    answers = _packed_counts(rows["chunk"], rows["bucket"], keys[shared], totals[shared], np.searchsorted(shared, offsets))
+    offsets = np.searchsorted(shared, offsets)
+    answers = _packed_counts(rows["chunk"], rows["bucket"], keys[shared], totals[shared], offsets)
     return answers.filter(pc.greater(pc.binary_length(answers["keys"]), 0))
 
 

@@ -65,4 +65,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
     Only the text is an input, and it is read whole at any length, so equal texts get equal scores. A NULL or empty
     text gets the score of the model's bias. Other columns pass through.
     """
-    return annotate(docs, lambda texts: [model.probabilities(*hashed_terms(texts))], [text_or_empty(text_col)], "score double")
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return [model.probabilities(*hashed_terms(texts))]
+
+    return annotate(docs, score, [text_or_empty(text_col)], "score double")

@@ -46,7 +46,7 @@ def splits_into_words(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and definition["model"]["type"] == "BPE"
-        and not any(definition["model"].get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and not any(
             token["normalized"] or token["single_word"] or token["content"].split() != [token["content"]]
             for token in definition["added_tokens"]

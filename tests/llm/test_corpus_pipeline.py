@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_tables(spark, folder, rows, items):
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    clashing = (f"'extra' AS `{name}`" for name in ("key", "row", "language", "digest", "leaks", "pii", "piece_ids", "a.b"))
+    names = "key", "row", "language", "digest", "leaks", "pii", "piece_ids", "a.b"
+    clashing = (f"'extra' AS `{name}`" for name in names)
     docs.selectExpr("*", *clashing).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -37,7 +38,10 @@ def finished(spark, tmp_path_factory):
         60: prose(chance, 100_000),
         None: prose(chance, 50),
     }
-    rows = [(number, text, "en" if number in clean else None, [None, "web"][len(text or "") % 2], None) for number, text in texts.items()]
+    rows = [
+        (number, text, "en" if number in clean else None, chance.choice([None, "web"]), None)
+        for number, text in texts.items()
+    ]
     rows += [rows[2], (None, f"{item} {prose(chance, 50)}", None, None, None)]
     docs = write_tables(spark, folder, rows, [(1, item), (2, None)])
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
@@ -47,7 +51,8 @@ def finished(spark, tmp_path_factory):
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(finished):
     docs, _, _, stages = finished
     left = [row.doc_id for row in docs.collect()]
-    for name, dropped in [("language_id", [20, 21, 22]), ("near_duplicates", [2, 30, 31]), ("decontamination", [40, None]), ("pii", [])]:
+    cases = {"language_id": [20, 21, 22], "near_duplicates": [2, 30, 31], "decontamination": [40, None], "pii": []}
+    for name, dropped in cases.items():
         for number in dropped:
             left.remove(number)
         kept = stages.read_table(name)

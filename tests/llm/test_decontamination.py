@@ -57,7 +57,11 @@ def test_the_filters_lose_no_match_and_add_none(percent):
     # An item that is split over two neighbouring texts is in neither.
     texts += [items[3][:70], items[3][70:]]
     expected = [
-        {(n, distance) for n, item in enumerate(map(plain, items)) if (distance := least_distance(item, plain(text))) <= len(item) * percent // 100}
+        {
+            (number, distance)
+            for number, item in enumerate(map(plain, items))
+            if (distance := least_distance(item, plain(text))) <= len(item) * percent // 100
+        }
         for text in texts
     ]
     (found,) = ItemIndex(items, percent, 1).search(pa.array(texts))

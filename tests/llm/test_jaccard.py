@@ -50,7 +50,7 @@ def texts():
     base, passage = words(chance, 80), prose(chance, 60)
     for _ in range(120):
         changed = chance.sample(range(80), chance.randint(0, 2))
-        made.append(" ".join(f"x{chance.randrange(3)}" if place in changed else word for place, word in enumerate(base)))
+        made.append(" ".join(f"x{chance.randrange(3)}" if n in changed else word for n, word in enumerate(base)))
     made += [f"{passage} {prose(chance, chance.randint(3, 16))}" for _ in range(50)]
     made += [prose(chance, 40) for _ in range(30)] + [made[30].upper().replace(" ", "\t\n"), "É", "é"]
     return chance.sample(made, len(made))

@@ -55,7 +55,8 @@ def test_languages(spark, large_data):
 def test_leaks(spark, small_data, docs):
     items = pd.read_parquet(f"{small_data}/benchmark.parquet")
     texts = dict(zip(docs.doc_id, map(plain, docs.text)))
-    expected = [(n, item_id, 0) for item_id, item in zip(items.item_id, map(plain, items.text)) for n in texts if item in texts[n]]
+    items = zip(items.item_id, map(plain, items.text))
+    expected = [(doc_id, item_id, 0) for item_id, item in items for doc_id in texts if item in texts[doc_id]]
     assert_rows(jobs.benchmark_leaks(spark, small_data).select("doc_id", "item_id", "distance"), expected)
 
 
@@ -65,7 +66,8 @@ def test_toxicity_is_ranked_well_without_the_held_out_labels(spark, small_data,
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     assert list(scores.predicted) == list(scores.score >= 0.5)
     judged = scores[scores.held_out].merge(labels)
-    assert (judged.score[judged.toxic == 1].to_numpy()[:, None] > judged.score[judged.toxic == 0].to_numpy()).mean() > 0.9
+    clean, toxic = (judged.score[judged.toxic == label].to_numpy() for label in (0, 1))
+    assert (toxic[:, None] > clean).mean() > 0.9
 
     labels.loc[labels.doc_id.isin(judged.doc_id), "toxic"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
@@ -77,8 +79,9 @@ def test_token_files_and_counts(spark, small_data, docs, tmp_path):
     ids = library_ids(WORD_TOKENIZER, docs.text)
     sizes = [len(each) + 1 for each in ids]
     checksums = [zlib.crc32(np.array([*each, 2], "<u4").tobytes()) for each in ids]
-    assert_rows(jobs.token_files(spark, small_data, str(tmp_path)), zip(docs.doc_id, accumulate([0, *sizes]), sizes, checksums))
-    counts = [(n, len(text.encode()), len(each), len(each) > 2048) for n, text, each in zip(docs.doc_id, docs.text, ids)]
+    stored = jobs.token_files(spark, small_data, str(tmp_path))
+    assert_rows(stored, zip(docs.doc_id, accumulate([0, *sizes]), sizes, checksums))
+    counts = [(n, len(text.encode()), size - 1, size > 2049) for n, text, size in zip(docs.doc_id, docs.text, sizes)]
     assert_rows(jobs.token_counts(spark, small_data).drop("chars_within_limit"), counts)
 
 

@@ -27,7 +27,8 @@ def model(spark):
 
 
 def identified(spark, model, rows):
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, url string, tag string")
+    schema = "doc_id long, text string, url string, tag string"
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schema)
     found = by_key(identify_languages(docs, model, address_col="url", declared_col="tag"), "doc_id")
     return [found[n] for n in range(len(rows))]
 
@@ -81,7 +82,7 @@ def test_odd_rows_and_an_empty_table(spark, model):
 
 
 def test_without_labels_nothing_is_identified_and_ties_go_to_the_first_language(spark):
-    docs = spark.createDataFrame([(1, "same text", "fr"), (2, "same text", "de")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "the same", "fr"), (2, "the same", "de")], ["doc_id", "text", "lang"])
     for labelled, expected in [(docs.limit(0), UNDETERMINED), (docs, "de")]:
         assert {row.language for row in identify_languages(docs, TrigramModel.fit(labelled)).collect()} == {expected}
 

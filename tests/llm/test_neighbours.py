@@ -10,7 +10,8 @@ from tests.helpers import assert_rows
 
 
 def table(spark, rows):
-    return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>").selectExpr("*", "0 AS id", "0 AS cell")
+    vectors = spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+    return vectors.selectExpr("*", "0 AS id", "0 AS cell")
 
 
 def cosines(vectors):
@@ -36,7 +37,7 @@ def test_recall_against_brute_force(spark, monkeypatch, spread, most_cells):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(60, 15))[chance.integers(60, size=3000)] + spread * chance.normal(size=(3000, 15))
     rows = table(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), settings=IndexSettings(rows_per_shard=200)).collect()
+    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, IndexSettings(rows_per_shard=200)).collect()
     exact = cosines(vectors)
     assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 3000, 10) for rank in range(1, 6)]
     assert [row.score for row in found] == pytest.approx([exact[row.query_id, row.vec_id] for row in found], abs=1e-14)
@@ -50,7 +51,8 @@ def test_a_third_of_all_rows_may_be_one_vector(spark):
     rows = table(spark, enumerate(vectors.tolist()))
     found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), k=2, settings=IndexSettings(rows_per_shard=50))
     smallest_others = {query: [other for other in (0, 3, 6) if other != query] for query in range(0, 900, 3)}
-    assert_rows(found, [(query, rank, others[rank - 1], 1.0) for query, others in smallest_others.items() for rank in (1, 2)])
+    expected = [(query, rank, others[rank - 1], 1.0) for query, others in smallest_others.items() for rank in (1, 2)]
+    assert_rows(found, expected)
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -73,7 +73,8 @@ def small_field(request):
 
 def test_decoding_finds_the_best_of_all_labellings(small_field):
     model, lattice, every = small_field
-    assert score(model, lattice, model.decode(lattice)) == pytest.approx(max(score(model, lattice, each) for each in every))
+    best = max(score(model, lattice, each) for each in every)
+    assert score(model, lattice, model.decode(lattice)) == pytest.approx(best)
 
 
 def test_learning_follows_the_gradient_of_the_likelihood(small_field):
@@ -101,7 +102,7 @@ def test_accuracy_on_held_out_sentences():
 
 
 def test_the_model_adds_what_patterns_miss_and_leaves_other_numbers_alone(spark):
-    harmless = "In 1999 The Firm sold 2,400 units at $15.99 on 2020-01-05; see Chapter 3 Section Two, v1.2.3, CC BY 4.0."
+    harmless = "In 1999 The Firm sold 2,400 at $15.99 on 2020-01-05; see Chapter 3 Section Two, v1.2.3, CC BY 4.0."
     cases = {
         "Call (415) 555-0132 or see Dr. Jane Roe, 12 Baker Street.": "Call <PHONE> or see Dr. <PERSON>, <ADDRESS>.",
         "𝒳 jane[at]example.org has DE00 1234 5678 9012 3456 78": "𝒳 <EMAIL> has <IBAN>",

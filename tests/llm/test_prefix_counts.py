@@ -34,7 +34,8 @@ def test_budgets_are_answered_from_the_stored_counts(spark, count):
     docs = with_prefix_counts(numbered(spark, [text]), tokenizer_file(WORD_TOKENIZER))
     counts, n = F.col("prefix_counts"), F.col("n")
     answers = docs.withColumn("n", F.explode(F.sequence(F.lit(-1), F.lit(70))))
-    for number, cut, n_tokens in answers.select(n, truncate(F.col("text"), counts, n), tokens_in_prefix(counts, n)).collect():
+    answers = answers.select(n, truncate(F.col("text"), counts, n), tokens_in_prefix(counts, n))
+    for number, cut, n_tokens in answers.collect():
         fitting = [text[:stop] for stop in range(len(text) + 1) if count(text[:stop]) <= number]
         assert (cut, n_tokens) == (max(fitting, default=None), count(text[: max(number, 0)]))
 

@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     but where no document has a `lang` no language is known, and all go.
     """
     rows = _keyed(docs)
-    found = identify_languages(rows.select("key", "row.text", "row.source"), TrigramModel.fit(docs), ["key"], "text", "source")
+    evidence = rows.select("key", "row.text", "row.source")
+    found = identify_languages(evidence, TrigramModel.fit(docs), ["key"], address_col="source")
     rejected = found.where((F.col("language") == UNDETERMINED) | (F.col("confidence") < MIN_LANGUAGE_CONFIDENCE))
     return _without(rows, rejected)
 
@@ -40,8 +41,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the `benchmark` table. NULL and empty texts stay."""
-    rows = _keyed(docs)
-    return _without(rows, find_leaks(rows.select("key", "row.text"), read_table(spark, sf_dir, "benchmark"), id_col="key"))
+    rows, benchmark = _keyed(docs), read_table(spark, sf_dir, "benchmark")
+    return _without(rows, find_leaks(rows.select("key", "row.text"), benchmark, id_col="key"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,12 +23,12 @@ def load_csv_tables(
     data_dir: str,
     output: str | None = None,
     types: Mapping[str, Mapping[str, str]] | None = None,
-    **options,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Load the eight loan inputs from `<name>.csv` files or folders into typed tables that all other jobs can read.
 
-    `types` declares further columns per table; undeclared ones are inferred. `options` are those of `read_csv`:
-    max_rows, multiline and same_header. Returns control totals per column.
+    `types` declares further columns per table; undeclared ones are inferred. `max_rows` keeps the first rows of each,
+    for a trial run. Returns control totals per column.
     """
     entries = {entry.lower(): entry for (entry,) in Folder(spark, data_dir).glob("*")}
 
@@ -36,7 +36,7 @@ def load_csv_tables(
         if f"{name}.csv" not in entries:
             raise FileNotFoundError(f"{data_dir} holds no {name}.csv.")
         declared = REQUIRED_COLUMNS[name] | dict((types or {}).get(name, {}))
-        return read_csv(spark, f"{data_dir}/{entries[f'{name}.csv']}", declared, **options)
+        return read_csv(spark, f"{data_dir}/{entries[f'{name}.csv']}", declared, max_rows)
 
     tables = dict(zip(LOAN_TABLES, in_parallel(spark, read, LOAN_TABLES)))
     with publish(spark, output) as run:

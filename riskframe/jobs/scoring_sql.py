@@ -15,7 +15,8 @@ from riskframe.jobs.common_sql import (
 # `requests` once each, and the `members` of those that are objects, each key at its first place with its last value.
 REQUEST_MEMBERS = r"""
 requests AS MATERIALIZED (
-    SELECT DISTINCT *, if(json_valid(body) AND regexp_matches(body, '^\s*\{'), body, NULL) AS object
+    SELECT DISTINCT *, regexp_replace(body, '"([^"\\]|\\.)*"|true|false|null|[^-]NaN', '', 'g') AS skeleton,
+           if(json_valid(body) AND regexp_full_match(skeleton, '\s*\{[^nN]*'), body, NULL) AS object
     FROM scoring_requests
 ), members AS MATERIALIZED (
     SELECT request_id, key, row_number() OVER (PARTITION BY request_id ORDER BY min(id)) AS place,
@@ -84,12 +85,12 @@ FROM listed GROUP BY caller
 """
 
 
-def _application_inputs(origin: str) -> str:
+def _application_inputs(origins: str, key: str = "sk_id_curr") -> str:
     features = [*APPLICATION_NUMBERS, *APPLICATION_RATIOS]
     return f"""inputs AS MATERIALIZED (
-        SELECT sk_id_curr AS id, unnest({features}) AS feature, unnest([{listed(map(number, features))}]) AS x
+        SELECT {key} AS id, unnest({features}) AS feature, unnest([{listed(map(number, features))}]) AS x
         FROM (SELECT * REPLACE (nullif(days_employed, 365243) AS days_employed) FROM {APPLICATIONS})
-        WHERE origin = '{origin}'
+        WHERE origin IN {origins.split()}
     )"""
 
 
@@ -116,3 +117,41 @@ SELECT n_trees, tn, fn, {PROFIT} AS profit_score, auc
 FROM (SELECT n_trees, {confusion("score > 0.5")}, {AUC} AS auc
       FROM stages LEFT JOIN {with_midrank("staged", "n_trees")} USING (n_trees) GROUP BY n_trees)
 """
+
+CONTRIBUTIONS = f"""
+WITH RECURSIVE {_application_inputs("train test", "struct_pack(origin, sk_id_curr)")}, {_WALK},
+means AS (
+    SELECT tree_no, node_no, avg(coalesce(leaf_value, 0)) AS mean
+    FROM walk LEFT JOIN leaves USING (id, tree_no) WHERE id.origin = 'train' GROUP BY ALL
+), paths AS (
+    SELECT id, tree_no, node_no, feature,
+           if(is_leaf IS FALSE, coalesce(last_value(mean IGNORE NULLS) OVER path, 0), coalesce(leaf_value, 0)) AS worth
+    FROM walk LEFT JOIN model_nodes USING (tree_no, node_no) LEFT JOIN means USING (tree_no, node_no)
+    WHERE id.origin = 'test' WINDOW path AS (PARTITION BY id, tree_no ORDER BY node_no)
+), steps AS (SELECT *, lead(worth) OVER (PARTITION BY id, tree_no ORDER BY node_no) - worth AS credit FROM paths)
+SELECT id.sk_id_curr, feature, x AS feature_value, coalesce(total, 0) AS contribution, base
+FROM inputs JOIN model_inputs USING (feature)
+JOIN (SELECT id, sum(worth) AS base FROM paths WHERE node_no = 1 GROUP BY id) USING (id)
+LEFT JOIN (SELECT id, feature, sum(credit) AS total FROM steps GROUP BY ALL) USING (id, feature)
+"""
+
+INPUT_DRIFT = f"""
+WITH baseline AS (WITH {_application_inputs("train")} SELECT feature, x FROM inputs),
+asked AS (
+    WITH {REQUEST_MEMBERS}, {_BY_POSITION}
+    SELECT received_at::DATE AS request_day, feature, x
+    FROM statuses JOIN requests USING (request_id) JOIN inputs ON id = request_id WHERE status = 'ok'
+), both_sides AS (
+    SELECT *, true AS is_asked FROM asked
+    UNION ALL
+    SELECT request_day, feature, x, false FROM (SELECT DISTINCT request_day, feature FROM asked) NATURAL JOIN baseline
+), gaps AS (
+    SELECT *, count(x) FILTER (is_asked) OVER up_to / nullif(count(x) FILTER (is_asked) OVER whole, 0)
+              - count(x) FILTER (NOT is_asked) OVER up_to / nullif(count(x) FILTER (NOT is_asked) OVER whole, 0) AS gap
+    FROM both_sides WINDOW whole AS (PARTITION BY request_day, feature), up_to AS (whole ORDER BY x)
+)
+SELECT request_day, feature, count(*) FILTER (is_asked) AS n_requests,
+       avg((x IS NULL)::INT) FILTER (is_asked) AS missing_share,
+       avg((x IS NULL)::INT) FILTER (NOT is_asked) AS baseline_missing_share, max(abs(gap)) AS distance
+FROM gaps GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ A body is one flat object. Numbers may be quoted, booleans count as 1 and 0, and
 A repeated key keeps its first place and its last value. No body, however broken, raises an error.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,36 +15,82 @@ from riskframe.functions.text import is_decimal
 BINDINGS = ("position", "name")
 KEY_ORDERS = ("malformed", "in_order", "reordered", "other_keys")
 
-# from_json ignores whatever follows the first value. A body is therefore parsed as the first element of a list that
-# must go on to end with this one.
-_END_KEY = "end of request"
-_LIST_END = literal(f',{{"{_END_KEY}":0}}]')
+# These patterns go on from their last match and step over whole strings, so they never match inside one.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_BARE_NAN = literal(rf'\G((?:[^"N]++|"{_STRING_REST})*+)NaN')
+_STRING_VALUE = literal(rf'\G((?:[^":]++|"{_STRING_REST}|:(?!\s*+"))*+:\s*+")({_STRING_REST})')
+_MAY_HOLD_STRING_VALUE = literal(r':\s*+"')
+_STRING_MARK = "s"
 
-# Values are read as text, in which `true` and `"true"` would look alike; the quoted ones are blanked beforehand.
-_QUOTED_BOOLEAN = literal(r':\s*+"(?:true|false)"')
-_BLANK_VALUE = literal(':""')
-
-# How the parser spells the values that are not decimal numbers, and what they stand for.
-_WORDS = {"true": 1.0, "false": 0.0, '"NaN"': None, '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
+# How the parser spells booleans, and numbers too large for a double.
+_WORDS = {"true": 1.0, "false": 0.0, '"Infinity"': math.inf, '"-Infinity"': -math.inf}
 
 
 def with_members(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add the object's distinct `keys` in order, and all `members` as text. Both are NULL for a malformed body."""
-    text = f"regexp_replace({ident(body)}, {_QUOTED_BOOLEAN}, {_BLANK_VALUE})"
-    strict = "map('allowSingleQuotes', 'false')"
-    listed = f"from_json(concat('[', {text}, {_LIST_END}), 'array<map<string,string>>', {strict})"
-    complete = f"size(_listed) = 2 AND get(_listed, 1)[{literal(_END_KEY)}] IS NOT NULL"
+    """Add the object's distinct `keys` in order, and all `members` as text. Both are NULL for a malformed body.
+
+    A string value gets a mark in front, which tells it from a number, a boolean or a nested value.
+    """
+    body = ident(body)
+    valid = f"if(contains({body}, 'NaN'), regexp_replace({body}, {_BARE_NAN}, '$1null'), {body})"
+    marked = f"regexp_replace({valid}, {_STRING_VALUE}, '$1{_STRING_MARK}$2')"
+    marked = f"if({body} RLIKE {_MAY_HOLD_STRING_VALUE}, {marked}, {valid})"
+    # from_json ignores whatever follows the first value. A body is therefore parsed as the first element of a list
+    # that must go on to end with the body's own digest, which no body can hold.
+    text = f"""concat('[', {marked}, ',{{"end":"', _digest, '"}}]')"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    listed = f"from_json({text}, 'array<map<string,string>>', {strict})"
+    complete = "size(_listed) = 2 AND get(_listed, 1)['end'] = _digest"
     return (
-        requests.selectExpr("*", f"{once(listed)} AS _listed")
+        requests.selectExpr("*", f"md5({body}) AS _digest")
+        .selectExpr("*", f"{once(listed)} AS _listed")
         .selectExpr(*idents(requests.columns), f"if({complete}, get(_listed, 0), NULL) AS members")
         .selectExpr("*", "array_distinct(map_keys(members)) AS keys")
     )
 
 
-def _number(text: str) -> str:
+def _last_member(key: str) -> str:
+    return f"get(map_values(members), size(members) - int(array_position(reverse(map_keys(members)), {key})))"
+
+
+def _string(member: str) -> str:
+    """The content of a string value; NULL for any other."""
+    return f"if(startswith({member}, '{_STRING_MARK}'), substr({member}, 2), NULL)"
+
+
+def _number(member: str) -> str:
     """The double that a value stands for. NaN, which no valid value gives, marks one that is no number."""
-    words = " ".join(f"WHEN {text} = {literal(word)} THEN {literal(value)}" for word, value in _WORDS.items())
-    return f"CASE WHEN {is_decimal(text)} THEN double({text}) {words} WHEN {text} IS NOT NULL THEN double('nan') END"
+    words = " ".join(f"WHEN {member} = {literal(word)} THEN {literal(value)}" for word, value in _WORDS.items())
+    return f"""CASE WHEN {is_decimal(member)} THEN double({member}) {words}
+                    WHEN {is_decimal(_string(member))} THEN double({_string(member)})
+                    WHEN {member} IS NOT NULL THEN double('nan') END"""
+
+
+def bind_record(requests: DataFrame, numbers: Sequence[str], texts: Sequence[str], body: str = "body") -> DataFrame:
+    """Bind by name to numeric and text inputs, of which a body may leave out any.
+
+    Adds `status` (`malformed`, `bad_value` or `ok`), the body's `keys`, and the arrays `numbers` and `texts`.
+    """
+
+    def members(names: Sequence[str]) -> str:
+        return f"transform({literal_array(names)}, key -> {_last_member('key')})"
+
+    parsed = f"transform({members(numbers)}, member -> {_number('member')})"
+    no_string = f"exists(_texts, member -> member IS NOT NULL AND {_string('member')} IS NULL)"
+    results = {
+        "status": f"""CASE WHEN members IS NULL THEN 'malformed'
+                           WHEN array_contains(_numbers, double('nan')) OR {no_string} THEN 'bad_value'
+                           ELSE 'ok' END""",
+        "keys": "keys",
+        "numbers": "_numbers",
+        "texts": f"transform(_texts, member -> {_string('member')})",
+    }
+    return (
+        with_members(requests, body)
+        .selectExpr("*", f"{once(parsed)} AS _numbers")
+        .selectExpr("*", f"{members(texts)} AS _texts")
+        .selectExpr(*idents(requests.columns), *named(results))
+    )
 
 
 def bind_values(requests: DataFrame, features: Sequence[str], by: str = "position", body: str = "body") -> DataFrame:
@@ -61,7 +108,7 @@ def bind_values(requests: DataFrame, features: Sequence[str], by: str = "positio
     else:
         wanted, absent = "keys", "string(NULL)"
         misfit = f"WHEN size(keys) <> {len(features)} THEN 'wrong_length'"
-    last_value = "get(map_values(members), size(members) - int(array_position(reverse(map_keys(members)), key)))"
+    last_value = _last_member("key")
     texts = f"if(map_keys(members) = {wanted}, map_values(members), transform({wanted}, key -> {last_value}))"
     numbers = f"if(_rejected IS NULL, transform({texts}, text -> {_number('text')}), NULL)"
     unreadable = "int(array_position(_numbers, double('nan')))"

@@ -57,6 +57,8 @@ def odd_bodies(features):
     return [
         *(body(value) for value in ["true", '"true"', "NaN", '"NaN"', "null", '"null"', '"1e3"', '" 1"', '"1d"', "-0"]),
         *(body(value) for value in ["[]", "{}", '{"x": 1, "x": 2}', '"}"', "1E+2", "01", "123456789012345678901234"]),
+        *(body(value) for value in ["Infinity", "-Infinity", "+INF", "-NaN", r'"\"NaN\""', r'"\u0074rue"', '"a: NaN"']),
+        good + ',{"end":"0"}] junk',
         body('"text"', keys=[features[0], *features]),
         body("1", '"text"', keys=[features[0], *features]),
         body(keys=features[::-1]),

@@ -175,14 +175,17 @@ SELECT sk_id_curr, level, min(x) AS indicator_min, max(x) AS indicator_max, avg(
 FROM (SELECT *, (name_contract_status IS NOT DISTINCT FROM level)::INT AS x FROM paired) {PER_APPLICANT}, level
 """
 
-HEADLINE_FEATURES = f"""
-SELECT origin, sk_id_curr, target, payment_rate, buro_days_credit_mean, buro_months_balance_size_sum,
-       active_amt_credit_sum_debt_sum, prev_amt_credit_mean, refused_cnt_payment_sum, pos_sk_dpd_max, pos_count,
-       instal_dpd_mean, instal_amt_payment_sum, instal_count, cc_amt_balance_mean, cc_count
-FROM {APPLICATIONS}
+APPLICATIONS_WITH_HISTORIES = f"""{APPLICATIONS}
 LEFT JOIN ({BUREAU_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({PREVIOUS_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({POS_CASH_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({INSTALLMENT_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({CREDIT_CARD_FEATURES}) USING (sk_id_curr)
 """
+
+HEADLINE_FEATURES = f"""
+SELECT origin, sk_id_curr, target, payment_rate, buro_days_credit_mean, buro_months_balance_size_sum,
+       active_amt_credit_sum_debt_sum, prev_amt_credit_mean, refused_cnt_payment_sum, pos_sk_dpd_max, pos_count,
+       instal_dpd_mean, instal_amt_payment_sum, instal_count, cc_amt_balance_mean, cc_count
+FROM {APPLICATIONS_WITH_HISTORIES}
+"""

@@ -1,6 +1,7 @@
 """What the refresh jobs return, in DuckDB SQL: a rebuild from all rows."""
 
-from riskframe.jobs.common_sql import CARD_NUMBERS, CREDITS, PER_APPLICANT, aggregates
+from riskframe.jobs.common_sql import CARD_NUMBERS, CREDITS, PER_APPLICANT, aggregates, listed, number, union_all
+from riskframe.jobs.features_sql import APPLICATIONS_WITH_HISTORIES
 
 REBUILT_CARD_FEATURES = f"""
 SELECT sk_id_curr,
@@ -16,3 +17,25 @@ SELECT sk_id_curr, coalesce(max(months_balance_max) >= 0, false) AS touched,
        {aggregates("buro_", months_balance_size="mean sum", status_nan_mean="mean")}
 FROM {CREDITS} {PER_APPLICANT}
 """
+
+_MONTHS = dict.fromkeys(["bureau_balance", "pos_cash_balance", "credit_card_balance"], "months_balance")
+_MONTHS["installments_payments"] = f"ceil({number('days_instalment')} / 30)"
+
+
+def _after_load(load_no: int) -> str:
+    def rows(table: str, comparison: str) -> str:
+        month = _MONTHS[table]
+        load = f"CASE WHEN {month} >= 0 THEN 3 WHEN {month} = -1 THEN 2 WHEN {month} = -2 THEN 1 ELSE 0 END"
+        return f"(SELECT * FROM main.{table} WHERE {load} {comparison} {load_no})"
+
+    sources = (rows(name, "=") + " JOIN bureau USING (sk_id_bureau)" * (name == "bureau_balance") for name in _MONTHS)
+    return f"""
+        WITH {listed(f"{table} AS {rows(table, '<=')}" for table in _MONTHS)}
+        SELECT {load_no} AS load_no, origin, sk_id_curr, buro_months_balance_size_sum, prev_amt_credit_mean,
+               pos_sk_dpd_max, pos_count, instal_num_instalment_version_nunique, instal_dpd_mean,
+               instal_payment_diff_var, instal_amt_payment_sum, instal_count, cc_amt_balance_mean, cc_count
+        FROM {APPLICATIONS_WITH_HISTORIES}
+        WHERE {load_no} = 0 OR sk_id_curr IN ({union_all(f"SELECT sk_id_curr FROM {source}" for source in sources)})"""
+
+
+REBUILT_AFTER_EACH_LOAD = union_all(map(_after_load, range(4)))

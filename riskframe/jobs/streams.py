@@ -21,7 +21,8 @@ from riskframe.plans.requests import (
     request_history,
 )
 from riskframe.plans.schema import APPLICANT, REQUIRED_COLUMNS, read_loan_tables
-from riskframe.sources.folders import Versions, output_folder
+from riskframe.sources.folders import output_folder
+from riskframe.sources.stored import UpsertTable
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming.runner import stream_into, stream_to_json
 
@@ -107,12 +108,10 @@ def stream_requests_with_history(
 ) -> DataFrame:
     """Attach history features, stored once before the first start, to requests as they arrive."""
     root = output_folder(spark, output)
-    history = Versions(root.child("history"))
-    if not history.folders:
+    history = UpsertTable(root.child("history"), [APPLICANT])
+    if not history.exists:
         tables = read_loan_tables(spark, data_dir, "bureau", "installments_payments")
-        with history.add() as run:
-            run.write_table("features", request_history(*tables.values()))
-    features = history.latest().read_table("features")
-    enriched = EnrichedRequests(root, features)
+        history.replace("initial", request_history(*tables.values()))
+    enriched = EnrichedRequests(root, history)
     stream_into(_requests(spark, data_dir), enriched, root, interval)
-    return enriched.table.read().select(REQUEST, *features.columns)
+    return enriched.table.read().select(REQUEST, *history.read().columns)

@@ -1,7 +1,7 @@
 """Category encoders. Each is fitted once and saved, so that later batches get the same columns."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.names import distinct_names, feature_name
 from riskframe.functions.sql import array, ident, idents, inline, literal, literal_array, named, unchanged
 from riskframe.operators.columns import has_level, other_columns, project, require_columns, string_columns, with_columns
+from riskframe.session import MAX_LEVELS
 
 NULL_LEVEL_NAME = "nan"
-MAX_LEVELS = 10_000
 
 # The indicator's name for the `column_name` and `level` of a row in long form.
 INDICATOR_LABEL = f"concat(column_name, '_', coalesce(level, {literal(NULL_LEVEL_NAME)}))"
@@ -39,14 +39,15 @@ def level_totals(
     )
 
 
-def _collect_levels(levels: DataFrame, max_levels: int) -> list[Row]:
+def _collect_levels(levels: DataFrame, max_levels: int | None) -> list[Row]:
     """Levels become columns or constants of a plan, so their number is checked before they are fetched."""
-    levels = levels.where("level IS NOT NULL")
+    levels, max_levels = levels.where("level IS NOT NULL"), max_levels or MAX_LEVELS.of(levels.sparkSession)
     rows = levels.orderBy("column_name", "level").limit(max_levels + 1).collect()
     if len(rows) > max_levels:
         name, n_levels = levels.groupBy("column_name").count().orderBy(F.desc("count")).first()
         raise TooManyLevelsError(
-            f"More than {max_levels} category levels, {n_levels} of them in {name}. Drop it or raise max_levels."
+            f"More than {max_levels} category levels, {n_levels} of them in {name}."
+            f" Drop that column, or raise --max-levels or the setting {MAX_LEVELS.setting}."
         )
     return rows
 
@@ -92,7 +93,7 @@ class Vocabulary:
         df: DataFrame,
         columns: Sequence[str] | None = None,
         null_indicator: bool = True,
-        max_levels: int = MAX_LEVELS,
+        max_levels: int | None = None,
     ) -> Self:
         """Find all levels of `columns`, by default of every string column, in one scan."""
         columns = string_columns(df) if columns is None else columns
@@ -100,7 +101,7 @@ class Vocabulary:
         return cls(_by_column(rows, columns), null_indicator, other_columns(df, columns))
 
     @classmethod
-    def from_table(cls, levels: DataFrame, max_levels: int = MAX_LEVELS) -> Self:
+    def from_table(cls, levels: DataFrame, max_levels: int | None = None) -> Self:
         """The encoder for stored (column_name, level) rows, with its columns in alphabetical order."""
         columns = sorted(row.column_name for row in levels.select("column_name").distinct().collect())
         return cls(_by_column(_collect_levels(levels, max_levels), columns))
@@ -128,16 +129,23 @@ class Vocabulary:
         untouched = unchanged(other_columns(df, self.levels))
         return project(df, untouched | {each.name(): f"int({each.is_set})" for each in self.indicators})
 
+    def including(self, other: Self) -> Self:
+        """The encoder that fitting on the rows of both would have given."""
+        levels = {column: sorted({*own, *other.levels[column]}) for column, own in self.levels.items()}
+        return replace(self, levels=levels)
+
+    def indicator_array(self, column: str) -> str:
+        """A column's indicators as one array of doubles, cut from a constant instead of compared one by one."""
+        n_indicators = len(self.levels_of(column))
+        zeros = f"array_repeat(0D, {n_indicators})"
+        start = f"{n_indicators + 1} - {self._level_no(column)}"
+        return f"slice(concat({zeros}, array(1D), {zeros}), {start}, {n_indicators})"
+
     def locate(self, df: DataFrame, key: str) -> DataFrame:
         """The encoding in long form: per row and column, the indicator that is set and its `level_no`."""
         cells = [
-            {
-                "column_name": literal(column),
-                "level": ident(column),
-                "level_no": f"if({ident(column)} IS NULL, {len(levels) if self.null_indicator else -1}, "
-                f"{_position(column, levels)})",
-            }
-            for column, levels in self.levels.items()
+            {"column_name": literal(column), "level": ident(column), "level_no": self._level_no(column)}
+            for column in self.levels
         ]
         return df.selectExpr(ident(key), inline(cells)).selectExpr(
             ident(key),
@@ -146,6 +154,11 @@ class Vocabulary:
             "if(level_no < 0, NULL, level_no) AS level_no",
         )
 
+    def _level_no(self, column: str) -> str:
+        """The place of the indicator that a row sets among those of its column; -1 if it sets none."""
+        levels = self.levels[column]
+        return f"if({ident(column)} IS NULL, {len(levels) if self.null_indicator else -1}, {_position(column, levels)})"
+
 
 @dataclass(frozen=True)
 class CategoryCodes:
@@ -154,7 +167,7 @@ class CategoryCodes:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], order_by: Sequence[str], max_levels: int = MAX_LEVELS) -> Self:
+    def fit(cls, df: DataFrame, columns: Sequence[str], order_by: Sequence[str], max_levels: int | None = None) -> Self:
         """Tables have no row order, so `order_by` names the columns that give one, the coarsest first."""
         *coarse, fine = order_by
         # The minimum of a struct needs a sort, so the rows are first reduced by the minimum of a plain column.

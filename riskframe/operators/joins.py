@@ -11,12 +11,19 @@ from riskframe.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# An aggregate that measures a table.
+SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+
+
+def hint_by_size(df: DataFrame, n_bytes: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark `df`, which was measured at no more than `n_bytes`, for broadcast if that fits and else for a shuffle."""
+    return df.hint("broadcast" if n_bytes <= max_bytes else "merge")
+
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute `df`, measure it, and mark it for broadcast only if it fits. A larger one joins by shuffle."""
     df = checkpoint(df)
-    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return df.hint("broadcast" if size <= max_bytes else "merge")
+    return hint_by_size(df, df.selectExpr(SIZE_IN_BYTES).first()[0], max_bytes)
 
 
 def join_lookup(

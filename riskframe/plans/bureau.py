@@ -49,6 +49,12 @@ def bureau_features(
     credits: DataFrame, balances: DataFrame, credit_levels: Vocabulary, balance_levels: Vocabulary
 ) -> DataFrame:
     """One row per applicant. Monthly status shares are averaged over credits, so a long credit weighs no more."""
+    per_credit = BALANCE_SPAN | indicator_statistics(balance_levels)
+    return roll_up_credits(with_balances(credits, balances, per_credit), credit_levels, balance_levels)
+
+
+def roll_up_credits(credits: DataFrame, credit_levels: Vocabulary, balance_levels: Vocabulary) -> DataFrame:
+    """`bureau_features` from credits that already have the span and the status shares of their balances."""
     status_shares = indicator_statistics(balance_levels)
     features = (
         statistics(CREDIT_STATISTICS, "buro")
@@ -57,7 +63,7 @@ def bureau_features(
     )
     for prefix, condition in SEGMENTS.items():
         features |= statistics(CREDIT_STATISTICS, prefix, where=condition)
-    return summarize(with_balances(credits, balances, BALANCE_SPAN | status_shares), APPLICANT, features)
+    return summarize(credits, APPLICANT, features)
 
 
 def category_shares(credits: DataFrame, balances: DataFrame) -> DataFrame:

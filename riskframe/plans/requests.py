@@ -7,17 +7,21 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, decision, json_reply
+from riskframe.functions.sql import ident, literal, named, struct, unchanged
 from riskframe.models.ensemble import TreeEnsemble, input_features
+from riskframe.models.trained import TrainedModel
 from riskframe.operators.aggregate import aggregate, row_count, statistics, summarize
-from riskframe.operators.columns import union_by_name, with_columns
-from riskframe.operators.joins import broadcast_if_small, join_lookup
+from riskframe.operators.columns import project, union_by_name, with_columns
+from riskframe.operators.joins import join_lookup
 from riskframe.operators.ordered import first_rows
+from riskframe.operators.prune import missing_in_row
 from riskframe.plans import bureau
+from riskframe.plans.applications import RATIOS, with_ratios
 from riskframe.plans.repayments import with_payment_measures
 from riskframe.plans.schema import APPLICANT
-from riskframe.session import checkpoint, together
+from riskframe.session import cached, together
 from riskframe.sources.folders import Folder
-from riskframe.sources.json_bodies import KEY_ORDERS, bind_values, key_order, with_members
+from riskframe.sources.json_bodies import KEY_ORDERS, bind_record, bind_values, key_order, with_members
 from riskframe.sources.stored import AppendTable, UpsertTable
 from riskframe.sources.tables import read_table
 
@@ -48,11 +52,40 @@ class Scorer:
 
     def answer(self, requests: DataFrame, bind_by: str = "position") -> DataFrame:
         """Add `status` and `bad_feature`, and for `ok` requests `p0`, `p1` and the JSON `reply`."""
-        bound = bind_values(requests, self.features, bind_by)
-        scored = self.model.score(bound, {name: f"get(`values`, {place})" for place, name in enumerate(self.features)})
-        answered = with_columns(scored.drop("values"), {"p1": "if(status = 'ok', p1, NULL)"})
+        scored = self.score_bound(bind_values(requests, self.features, bind_by))
+        answered = with_columns(scored, {"p1": "if(status = 'ok', p1, NULL)"})
         return with_columns(answered, {"p0": "1 - p1", "reply": json_reply("p1")})
 
+    def score_bound(self, bound: DataFrame) -> DataFrame:
+        """Replace the bound `values` by `p1`."""
+        values = {name: f"get(`values`, {place})" for place, name in enumerate(self.features)}
+        return self.model.score(bound, values).drop("values")
+
+
+def answer_as_applications(
+    model: TrainedModel, requests: DataFrame, applications: DataFrame, shown: Sequence[str] = ()
+) -> DataFrame:
+    """Score each request as the application that it names, with the values of its body in place of the stored ones.
+
+    Gives its id, `status` and `body`, and if it is `ok` the `shown` inputs, the number of gaps `n_missing`, and `p1`.
+    """
+    numbers = [name for name in model.inputs.fills if name not in RATIOS]
+    texts = list(model.inputs.vocabulary.levels)
+    stored = {name: ident(name) for name in (*numbers, *texts) if name in applications.columns}
+    bound = bind_record(requests.select(REQUEST, APPLICANT, "body"), numbers, texts)
+    bound = with_columns(bound, {"body": "if(status = 'ok', NULL, body)"})
+    bound = join_lookup(bound, applications.selectExpr(APPLICANT, f"{struct(stored)} AS stored"), [APPLICANT])
+    otherwise = {name: f"stored.{column}" for name, column in stored.items()}
+    inputs = {
+        name: f"if(array_contains(keys, {literal(name)}), {given}[{place}], {otherwise.get(name, 'NULL')})"
+        for given, names in (("numbers", numbers), ("texts", texts))
+        for place, name in enumerate(names)
+    }
+    rows = with_ratios(project(bound, unchanged([REQUEST, "status", "body"]) | inputs))
+    results = unchanged(shown) | {"n_missing": missing_in_row(rows, inputs), "p1": "p1"}
+    only_if_ok = {name: f"if(status = 'ok', {value}, NULL)" for name, value in results.items()}
+    return model.score(rows).selectExpr(REQUEST, "status", *named(only_if_ok), "body")
+
 
 def binding_audit(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per caller, how many requests list their keys in the model's order, in another order, or not at all."""
@@ -81,8 +114,8 @@ class LatestScores:
         def latest(scores: DataFrame) -> DataFrame:
             return first_rows(scores, 1, ["received_at", REQUEST], per=[APPLICANT], descending=True).drop("row_no")
 
-        valid = self._scorer.answer(requests.where(f"{APPLICANT} IS NOT NULL")).where("status = 'ok'")
-        fresh = latest(valid.select(APPLICANT, REQUEST, "received_at", "p1"))
+        valid = bind_values(requests.where(f"{APPLICANT} IS NOT NULL"), self._scorer.features).where("status = 'ok'")
+        fresh = self._scorer.score_bound(latest(valid.select(APPLICANT, REQUEST, "received_at", "values")))
         fresh = with_columns(fresh, {"decision": decision("p1", self._threshold)})
         self.table.upsert(load_id, fresh, lambda stored, new: latest(stored.unionByName(new)))
 
@@ -96,8 +129,8 @@ class RequestHealth:
     _COUNTS = ("n_deliveries", "n_requests", "n_malformed", "n_wrong_length")
 
     def __init__(self, root: Folder, n_features: int):
-        self.table = UpsertTable(root.child("hourly_counts"), ["hour_start", "caller"])
-        self._seen = AppendTable(root.child("request_ids"), _DATED_REQUEST)
+        self.table = UpsertTable(root.child("hourly_counts"), ["hour_start", "caller"], day_key="hour_start")
+        self._seen = AppendTable(root.child("request_ids"), _DATED_REQUEST, day_key="received_on")
         self._n_features = n_features
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
@@ -107,17 +140,17 @@ class RequestHealth:
         hour = "make_timestamp_ntz(year(received_at), month(received_at), day(received_at), hour(received_at), 0, 0)"
         sized = with_columns(with_members(deliveries), _DAY | {"hour_start": hour, "n_keys": "array_size(keys)"})
         per_request = [*_DATED_REQUEST, *self.table.keys, "n_keys"]
-        requests = checkpoint(aggregate(sized, per_request, {"n_deliveries": "count(1)"}))
-        new = self._seen.unseen(requests)
         per_new_request = {
             "n_requests": "1",
             "n_malformed": "int(n_keys IS NULL)",
             "n_wrong_length": f"int(n_keys <> {self._n_features})",
         }
-        counts = self._add_up(requests, with_columns(new.drop("n_deliveries"), per_new_request))
-        # The counts go first: once its ids are stored, a repeated load would find none of them new.
-        self.table.upsert(load_id, counts, self._add_up)
-        self._seen.append(load_id, new.select(*_DATED_REQUEST))
+        with cached(aggregate(sized, per_request, {"n_deliveries": "count(1)"})) as requests:
+            new = self._seen.unseen(requests)
+            counts = self._add_up(requests, with_columns(new.drop("n_deliveries"), per_new_request))
+            # The counts go first: once its ids are stored, a repeated load would find none of them new.
+            self.table.upsert(load_id, counts, self._add_up)
+            self._seen.append(load_id, new.select(*_DATED_REQUEST))
 
     def _add_up(self, *parts: DataFrame) -> DataFrame:
         totals = {name: f"coalesce(sum({name}), 0)" for name in self._COUNTS}
@@ -127,15 +160,13 @@ class RequestHealth:
 class EnrichedRequests:
     """Every request once, with the stored history features of the applicant it names."""
 
-    def __init__(self, root: Folder, history: DataFrame):
-        self.table = AppendTable(root.child("enriched_requests"), _DATED_REQUEST)
+    def __init__(self, root: Folder, history: UpsertTable):
+        self.table = AppendTable(root.child("enriched_requests"), _DATED_REQUEST, day_key="received_on")
         self._history = history
 
     def apply(self, load_id: str, deliveries: DataFrame) -> None:
         if self.table.has(load_id):
             return
-        requests = checkpoint(with_columns(deliveries.distinct(), _DAY))
-        # The history is far larger than a load, so it is cut down to the load's applicants before it is shuffled.
-        applicants = broadcast_if_small(requests.select(APPLICANT).distinct())
-        history = broadcast_if_small(join_lookup(self._history, applicants, [APPLICANT], "left_semi"))
-        self.table.append(load_id, join_lookup(self.table.unseen(requests), history, [APPLICANT]))
+        with cached(with_columns(deliveries.distinct(), _DAY)) as requests:
+            history = self._history.rows_for(requests)
+            self.table.append(load_id, join_lookup(self.table.unseen(requests), history, [APPLICANT]))

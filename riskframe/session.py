@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Limit(NamedTuple):
+    """A size beyond which a job stops rather than risk running out of memory. A session setting changes it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, None) or self.default)
+
+
+# Category levels become columns, and a model travels to every task.
+MAX_LEVELS = Limit("spark.riskframe.maxLevels", 10_000)
+MAX_MODEL_ROWS = Limit("spark.riskframe.maxModelRows", 1_000_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs of this library. Without `master`, spark-submit decides where it runs."""
     defaults = {
@@ -46,6 +62,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
 
 
+def planned_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions or, if there is none, the number of cores."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -70,6 +91,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for a few reads in a row. It leaves no files, and lost blocks are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores. Worth a shuffle only ahead of costly work on each row."""
     n_cores = df.sparkSession.sparkContext.defaultParallelism

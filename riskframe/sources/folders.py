@@ -87,26 +87,11 @@ class Folder:
         return _resolve(self.spark, self.locate(name))
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
-
 def _resolve(spark: SparkSession, location: str):
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def first_line(spark: SparkSession, file: str) -> str | None:
-    """The first line of a UTF-8 file, compressed or not, without reading the rest. None if the file is empty."""
-    file_system, path = _resolve(spark, file)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    codec = codecs.getCodec(path)
-    stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
-    text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-    with closing(_java_class(spark, "java.io.BufferedReader")(text)) as reader:
-        return reader.readLine()
-
-
 class Versions:
     """The complete versions of one location, oldest first, as they were when it was opened plus those added here."""
 
@@ -114,7 +99,17 @@ class Versions:
         self.root = root
         markers = sorted(root.glob(f"v[0-9]*/{_COMPLETE}*"), key=lambda parts: int(parts[0][1:]))
         self.folders = [root.child(version) for version, _ in markers]
-        self.labels = {unquote(marker.partition(".")[2]) for _, marker in markers}
+        self._labels = {unquote(marker.partition(".")[2]) for _, marker in markers}
+
+    @staticmethod
+    def number_of(version: Folder) -> int:
+        return int(version.path.rpartition("/v")[2])
+
+    def numbered(self, number: int) -> Folder:
+        return self.root.child(f"v{number:06d}")
+
+    def has(self, label: str) -> bool:
+        return label in self._labels
 
     def latest(self) -> Folder:
         if not self.folders:
@@ -124,13 +119,13 @@ class Versions:
     @contextmanager
     def add(self, label: str = "") -> Iterator[Folder]:
         """A new folder that counts as complete only if the block ends without an error."""
-        number = int(self.folders[-1].path.rpartition("/v")[2]) + 1 if self.folders else 1
-        while not (folder := self.root.child(f"v{number:06d}")).touch(_CLAIMED):
+        number = self.number_of(self.folders[-1]) + 1 if self.folders else 1
+        while not (folder := self.numbered(number)).touch(_CLAIMED):
             number += 1
         yield folder
         folder.touch(f"{_COMPLETE}.{quote(label, safe='')}" if label else _COMPLETE)
         self.folders.append(folder)
-        self.labels.add(label)
+        self._labels.add(label)
         log.info("Completed %s", folder.path)
 
 

@@ -1,14 +1,18 @@
 import random
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from riskframe.jobs import ingestion, ingestion_sql, refresh, refresh_sql
 from riskframe.plans.deliveries import OpenApplications
+from riskframe.plans.requests import RequestHealth
 from riskframe.session import shared_folder
+from riskframe.sources import stored
 from riskframe.sources.folders import Folder, publish, published
-from riskframe.sources.stored import AppendTable, UpsertTable
+from riskframe.sources.stored import MAX_RUNS_PER_PART, AppendTable, UpsertTable
 from riskframe.sources.tables import read_table
 from tests.helpers import Stop, assert_matches_sql, assert_rows, by_key, final_plan, stop_at_commit
 
@@ -45,7 +49,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert [shared_folder(local)] == chosen
 
 
-def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
+def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     chance, expected = random.Random(8), {}
     for number in range(19):
         changes = {key: range(chance.randint(1, 3)) for key in chance.sample([None, *range(30)], k=4)}
@@ -56,17 +60,45 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
         table.upsert("load: 0/19", rows)
         if number in (0, 1, 15, 16, 18):
             assert_rows(table.read(), [row for rows in expected.values() for row in rows])
-    assert table.superseded() == [f"{tmp_path}/v{number:06d}/rows" for number in range(1, 17)]
-
-    def copy_of(*versions):
-        target = tmp_path / "-".join(["copy", *versions])
-        for version in versions:
-            shutil.copytree(tmp_path / version, target / version)
-        return UpsertTable(Folder(spark, str(target)), ["key"])
-
-    assert_rows(copy_of("v000017", "v000018", "v000019").read(), table.read().collect())
-    with pytest.raises(FileNotFoundError, match="No complete snapshot"):
-        copy_of("v000018", "v000019").read()
+    expired = table.superseded()
+    copy = f"{tmp_path}-without-expired"
+    shutil.copytree(tmp_path, copy, ignore=lambda path, names: [name for name in names if f"{path}/{name}" in expired])
+    assert expired
+    assert_rows(UpsertTable(Folder(spark, copy), ["key"]).read(), table.read().collect())
+
+
+def test_forty_small_batches_each_read_a_bounded_number_of_files(spark, tmp_path):
+    health, scan, files_read = RequestHealth(Folder(spark, str(tmp_path)), 0), stored._LoadedTable._scan, []
+    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+
+    def watched_scan(table, runs):
+        rows = scan(table, runs)
+        files_read[-1].update(rows.inputFiles())
+        return rows
+
+    for batch in range(40):
+        # Every batch also redelivers the request of the one before.
+        received = "timestampadd(DAY, int(id div 20), TIMESTAMP_NTZ'2024-01-01') AS received_at"
+        requests = spark.range(max(batch - 1, 0), batch + 1, numPartitions=1)
+        files_read.append(set())
+        with patch.object(stored._LoadedTable, "_scan", watched_scan):
+            columns = "id AS request_id", received, "'web' AS caller", "'{}' AS body"
+            health.apply(f"batch-{batch}", requests.selectExpr(*columns))
+    assert max(map(len, files_read)) == 2 * MAX_RUNS_PER_PART
+    assert len(files_read[21]) == 2
+    assert_rows(health.table.read().select("n_deliveries", "n_requests"), [(40, 20), (39, 20)])
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) <= checkpoints
+
+
+def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = UpsertTable(Folder(spark, str(tmp_path)), ["id"])
+    table.upsert("all", spark.range(1000).selectExpr("id", "0 AS load"))
+    first_files = set(table.read().inputFiles())
+    for load in range(1, 9):
+        table.upsert(str(load), spark.range(1).selectExpr("id", f"{load} AS load"))
+    assert len(first_files) == 8 and first_files < set(table.read().inputFiles())
+    assert len(table.rows_for(spark.range(1)).inputFiles()) == 4
+    assert_rows(table.rows_for(spark.range(2)), [(0, 8), (1, 0)])
 
 
 def test_a_lookup_narrows_the_snapshot_before_it_is_shuffled(spark, tmp_path, settings):

@@ -12,11 +12,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from riskframe import jobs
-from riskframe.session import build_session, size_shuffles
+from riskframe.session import MAX_LEVELS, MAX_MODEL_ROWS, build_session, size_shuffles
 from riskframe.sources.folders import Folder, publish
 
 Job = Callable[..., DataFrame]
 
+_LIMITS = {"--max-levels": MAX_LEVELS, "--max-model-rows": MAX_MODEL_ROWS}
+
 
 def all_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
     """Every public function of `modules`, by default those in `riskframe.jobs`, that takes `spark` and `data_dir`."""
@@ -56,6 +58,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help=", ".join(further)
         )
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default 20)")
+        for flag, limit in _LIMITS.items():
+            command.add_argument(flag, dest=limit.setting, type=int, metavar="N", help=f"default {limit.default:,}")
         command.set_defaults(job=job)
     return parser
 
@@ -75,6 +79,9 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = build_session()
+    for limit in _LIMITS.values():
+        if value := getattr(options, limit.setting):
+            spark.conf.set(limit.setting, value)
     size_shuffles(spark, Folder(spark, options.data_dir).size())
     result = options.job(spark, options.data_dir, **parameters)
     if options.output and not writes_output:

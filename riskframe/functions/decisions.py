@@ -1,5 +1,7 @@
 """Ways to hand out a probability of default."""
 
+from collections.abc import Sequence
+
 from riskframe.functions.sql import literal
 
 DEFAULT_THRESHOLD = 0.5
@@ -24,6 +26,12 @@ def score_outputs(score: str, method: str = "decision", threshold: float = DEFAU
     raise ValueError(f"Unknown output method {method!r}; choose one of {', '.join(OUTPUT_METHODS)}.")
 
 
+def chosen_outputs(score: str, methods: str | Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> dict[str, str]:
+    """The output columns of one method given by its name, or of a list of them."""
+    methods = [methods] if isinstance(methods, str) else methods
+    return {name: value for method in methods for name, value in score_outputs(score, method, threshold).items()}
+
+
 def json_reply(p1: str) -> str:
     """The text `{"prediction": [p0, p1]}`, or NULL without a probability."""
     return f"if({p1} IS NULL, NULL, to_json(named_struct('prediction', array(1 - {p1}, {p1}))))"

@@ -1,4 +1,7 @@
-"""Jobs that judge a risk score of the decided applications against their outcomes."""
+"""Jobs that judge a risk score of the decided applications against their outcomes.
+
+Profit counts `gain_win` for each accepted loan that is repaid and `cost_lost` for each that defaults.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.functions.sql import ident, inline, literal
 from riskframe.operators import metrics, ranking, thresholds
-from riskframe.operators.metrics import CELLS, DEFAULT_PAYOFF, Payoff
+from riskframe.operators.metrics import CELLS, COST_LOST, GAIN_WIN, Payoff
 from riskframe.operators.ordered import mark_best
 from riskframe.plans.schema import APPLICANT, TARGET, read_loan_table
 from riskframe.sources.folders import Folder, publish
@@ -22,9 +25,10 @@ def _outcomes(spark: SparkSession, data_dir: str, score: str) -> DataFrame:
     return metrics.outcomes(read_loan_table(spark, data_dir, "application_train"), score, TARGET)
 
 
-def write_evaluation(judged: DataFrame, threshold: float, run: Folder) -> DataFrame:
+def write_evaluation(judged: DataFrame, threshold: float, payoff: Payoff, run: Folder) -> DataFrame:
     """Store the confusion matrix with its profit, the ROC points and the classification report; return the last."""
-    confusion = run.write_table("confusion_matrix", metrics.with_profit(metrics.confusion_matrix(judged, threshold)))
+    confusion = metrics.with_profit(metrics.confusion_matrix(judged, threshold), payoff)
+    confusion = run.write_table("confusion_matrix", confusion)
     run.write_table("roc_points", metrics.decision_roc(confusion))
     return run.write_table("classification_report", metrics.classification_report(confusion))
 
@@ -35,10 +39,12 @@ def evaluation_report(
     output: str | None = None,
     score: str = MAIN_SCORE,
     threshold: float = DEFAULT_THRESHOLD,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Give precision, recall and F1 per class with their averages; also write the confusion matrix and ROC points."""
     with publish(spark, output) as run:
-        return write_evaluation(_outcomes(spark, data_dir, score), threshold, run)
+        return write_evaluation(_outcomes(spark, data_dir, score), threshold, Payoff(cost_lost, gain_win), run)
 
 
 def profit_score(
@@ -46,8 +52,8 @@ def profit_score(
     data_dir: str,
     score: str = MAIN_SCORE,
     threshold: float = DEFAULT_THRESHOLD,
-    cost_lost: float = DEFAULT_PAYOFF.cost_lost,
-    gain_win: float = DEFAULT_PAYOFF.gain_win,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Measure the lender's gain from the decisions at one threshold."""
     confusion = metrics.confusion_matrix(_outcomes(spark, data_dir, score), threshold)
@@ -59,9 +65,15 @@ def roc_curve(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> Da
     return ranking.roc_points(_outcomes(spark, data_dir, score))
 
 
-def approx_roc_curve(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> DataFrame:
+def approx_roc_curve(
+    spark: SparkSession,
+    data_dir: str,
+    score: str = MAIN_SCORE,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
+) -> DataFrame:
     """Give a ROC and profit curve of 99 points, spaced by acceptance rate, however many distinct scores there are."""
-    curve = thresholds.acceptance_curve(_outcomes(spark, data_dir, score))
+    curve = thresholds.acceptance_curve(_outcomes(spark, data_dir, score), Payoff(cost_lost, gain_win))
     return curve.select("accept_pct", "n_rows", "threshold", "fpr", "tpr", "gain")
 
 
@@ -75,28 +87,45 @@ def roc_auc(
     return quality.select("score_name", "n_negative", "n_positive", "auc", "decision_auc")
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    score: str = MAIN_SCORE,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
+) -> DataFrame:
     """Try every whole percentage as the decision threshold and mark the most profitable."""
-    sweep = mark_best(thresholds.sweep_thresholds(_outcomes(spark, data_dir, score)), "struct(gain, -threshold)")
-    return sweep.select("threshold_pct", *CELLS, "profit_score", "is_best")
+    sweep = thresholds.sweep_thresholds(_outcomes(spark, data_dir, score), payoff=Payoff(cost_lost, gain_win))
+    return mark_best(sweep, "struct(gain, -threshold)").select("threshold_pct", *CELLS, "profit_score", "is_best")
 
 
 def best_threshold_by_cost(
-    spark: SparkSession, data_dir: str, score: str = MAIN_SCORE, costs: Sequence[int] = (-2, -5, -10, -20, -50)
+    spark: SparkSession,
+    data_dir: str,
+    score: str = MAIN_SCORE,
+    costs: Sequence[int] = (-2, -5, -10, -20, -50),
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Find the exactly most profitable threshold for each of several costs of a default."""
-    best = thresholds.exact_best_thresholds(_outcomes(spark, data_dir, score), [Payoff(cost) for cost in costs])
+    payoffs = [Payoff(cost, gain_win) for cost in costs]
+    best = thresholds.exact_best_thresholds(_outcomes(spark, data_dir, score), payoffs)
     return best.select("cost_lost", "threshold", "tn", "fn", "gain", "profit_score", "accept_rate")
 
 
 def cross_validated_threshold(
-    spark: SparkSession, data_dir: str, score: str = MAIN_SCORE, n_folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    score: str = MAIN_SCORE,
+    n_folds: int = 5,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Tune the threshold on all folds but one and judge it on that one, to see how much tuned profit holds."""
     decided = read_loan_table(spark, data_dir, "application_train")
     folded = decided.selectExpr("*", f"int(pmod({APPLICANT}, {int(n_folds)})) AS fold")
     judged = metrics.including_groups(metrics.outcomes(folded, score, TARGET, by=["fold"]), {"fold": range(n_folds)})
-    return thresholds.cross_validate_threshold(judged, "fold").select("fold", "threshold_pct", *CELLS, "profit_score")
+    tuned = thresholds.cross_validate_threshold(judged, "fold", Payoff(cost_lost, gain_win))
+    return tuned.select("fold", "threshold_pct", *CELLS, "profit_score")
 
 
 def evaluation_by_segment(
@@ -105,10 +134,12 @@ def evaluation_by_segment(
     score: str = MAIN_SCORE,
     columns: Sequence[str] = APPLICANT_GROUPS,
     threshold: float = DEFAULT_THRESHOLD,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Break the confusion matrix, profit and ROC area down by applicant group, to see where a score fails."""
     decided = read_loan_table(spark, data_dir, "application_train")
     memberships = inline({"column_name": literal(name), "level": f"string({ident(name)})"} for name in columns)
     judged = metrics.outcomes(decided.selectExpr("*", memberships), score, TARGET, by=["column_name", "level"])
-    quality = metrics.with_profit(ranking.ranking_quality(judged, threshold))
+    quality = metrics.with_profit(ranking.ranking_quality(judged, threshold), Payoff(cost_lost, gain_win))
     return quality.select("column_name", "level", *CELLS, "profit_score", "auc")

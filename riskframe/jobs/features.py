@@ -20,6 +20,7 @@ from riskframe.plans.schema import (
     LOAN,
     ORIGIN,
     TARGET,
+    LoanTables,
     read_loan_table,
     read_loan_tables,
 )
@@ -151,7 +152,7 @@ def credit_card_features(
 def card_indicator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five statistics of every card status for each applicant, including statuses they never had."""
     statements = read_loan_table(spark, data_dir, "credit_card_balance")
-    return indicator_table(statements, APPLICANT, Vocabulary.fit(statements, ["name_contract_status"])).selectExpr(
+    return indicator_table(statements, APPLICANT, "name_contract_status").selectExpr(
         APPLICANT,
         "level",
         "int(indicator_min) AS indicator_min",
@@ -165,16 +166,15 @@ def card_indicator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the whole feature table: every application with its five history summaries."""
     with publish(spark, output) as run:
-        features = run.write_table("features", feature_table(data_dir, run))
+        features = write_feature_table(read_loan_tables(spark, data_dir), run)
     return features.select(ORIGIN, APPLICANT, TARGET, *(name for name in HEADLINE_FEATURES if name in features.columns))
 
 
-def feature_table(data_dir: str, run: Folder) -> DataFrame:
-    """The feature table of the eight loan tables. The levels that it is built from are saved in `run`."""
-    tables = read_loan_tables(run.spark, data_dir)
+def write_feature_table(tables: LoanTables, run: Folder) -> DataFrame:
+    """Store the feature table and its levels in `run`. Later steps read only the columns and rows that they need."""
     builder = FeatureBuilder.fit(tables)
     builder.save(run)
-    return builder.build(tables)
+    return run.write_table("features", builder.build(tables))
 
 
 def _write_summary(

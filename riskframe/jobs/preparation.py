@@ -5,7 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.jobs.features import feature_table
+from riskframe.jobs.features import write_feature_table
 from riskframe.operators.columns import features_and_label, numeric_columns, stack
 from riskframe.operators.impute import MedianFill
 from riskframe.operators.prune import DEFAULT_MAX_MISSING, Pruning, drop_unlabelled, missing_in_row, sweep_pruning
@@ -13,7 +13,6 @@ from riskframe.operators.split import DEFAULT_SEED, DEFAULT_TEST_SIZE, SPLIT, Ho
 from riskframe.plans.applications import all_applications, with_ratios
 from riskframe.plans.feature_table import Selection
 from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, ORIGIN, TARGET, read_loan_table, read_loan_tables
-from riskframe.session import checkpoint
 from riskframe.sources.folders import publish
 
 
@@ -80,10 +79,10 @@ def build_training_set(
 ) -> DataFrame:
     """Go from the eight loan tables to pruned, cleanly named `train` and `test` tables.
 
-    Also writes the pruning report and the ordered feature list. Returns each kept application with its split.
+    Also writes all features, the pruning report and the feature list. Returns each kept application with its split.
     """
     with publish(spark, output) as run:
-        features = checkpoint(feature_table(data_dir, run))
+        features = write_feature_table(read_loan_tables(spark, data_dir), run)
         selection = Selection.fit(features, column_threshold, row_threshold, test_size)
         selection.save(run)
         kept = stack(run.write_tables(selection.sets(features)), SPLIT)

@@ -4,18 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.decisions import DEFAULT_THRESHOLD, OUTPUT_METHODS, decision, score_outputs
-from riskframe.functions.sql import ident, named
+from riskframe.functions.decisions import DEFAULT_THRESHOLD, OUTPUT_METHODS, chosen_outputs, decision, json_reply
+from riskframe.functions.sql import ident, literal_array, named
 from riskframe.jobs.evaluation import MAIN_SCORE
-from riskframe.models.ensemble import TreeEnsemble, input_features
-from riskframe.operators.columns import with_columns
-from riskframe.operators.metrics import outcomes_of_each, with_profit
+from riskframe.models.ensemble import TreeEnsemble, input_features, numeric_values
+from riskframe.models.explanation import contributions
+from riskframe.models.trained import TrainedModel
+from riskframe.operators.columns import unfold, with_columns
+from riskframe.operators.drift import drift_by_period
+from riskframe.operators.metrics import COST_LOST, GAIN_WIN, Payoff, outcomes_of_each, with_profit
 from riskframe.operators.ranking import ranking_quality
 from riskframe.plans.applications import with_ratios
-from riskframe.plans.requests import REQUEST, Scorer, binding_audit
-from riskframe.plans.schema import APPLICANT, TARGET, read_loan_table
+from riskframe.plans.requests import REQUEST, Scorer, answer_as_applications, binding_audit
+from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, TARGET, read_loan_table, read_loan_tables
 from riskframe.session import checkpoint
-from riskframe.sources.folders import publish
+from riskframe.sources.folders import Folder, publish, published
 from riskframe.sources.json_bodies import bind_values
 from riskframe.sources.tables import read_table
 
@@ -30,14 +33,33 @@ def score_requests_batch(
     Writes the replies as JSON lines and quarantines the other requests with their body and the reason.
     """
     answers = Scorer.load(spark, model_dir or data_dir).answer(read_table(spark, data_dir, _REQUESTS))
-    # Redeliveries are dropped after scoring, so that only the bodies of bad requests are shuffled.
-    answers = answers.selectExpr(REQUEST, "status", "p0", "p1", "reply", "if(status = 'ok', NULL, body) AS body")
-    answers = checkpoint(answers.distinct())
-    replies = answers.where("status = 'ok'").selectExpr(REQUEST, "array(p0, p1) AS prediction")
-    rejected = answers.where("status <> 'ok'").select(REQUEST, "status", "body")
     with publish(spark, output) as run:
-        replies.write.json(run.locate("replies"))
-        run.write_table("quarantine", rejected)
+        answers = _write_answers(answers.select(REQUEST, "status", "p1", "body"), run)
+    return answers.selectExpr(REQUEST, "status", "1 - p1 AS p0", "p1", f"{json_reply('p1')} AS reply")
+
+
+def answer_with_trained_model(
+    spark: SparkSession, data_dir: str, model_dir: str, output: str | None = None
+) -> DataFrame:
+    """Answer JSON requests with a forest or boosted trees that a training job saved to `model_dir`.
+
+    Values bind by name, and what a request leaves out is taken from its open application. Writes the replies as JSON
+    lines and quarantines the other requests. Returns each request with its main agency score and number of gaps.
+    """
+    model = TrainedModel.load(published(spark, model_dir).child("model"))
+    requests = read_table(spark, data_dir, _REQUESTS)
+    applications = read_loan_table(spark, data_dir, "application_test")
+    answers = answer_as_applications(model, requests, applications, shown=[MAIN_SCORE])
+    with publish(spark, output) as run:
+        return _write_answers(answers, run)
+
+
+def _write_answers(answers: DataFrame, run: Folder) -> DataFrame:
+    # Redeliveries are dropped after scoring, so that only the bodies of bad requests are shuffled.
+    answers = checkpoint(with_columns(answers, {"body": "if(status = 'ok', NULL, body)"}).distinct())
+    replies = answers.where("status = 'ok'").selectExpr(REQUEST, "array(1 - p1, p1) AS prediction")
+    replies.write.json(run.locate("replies"))
+    run.write_table("quarantine", answers.where("status <> 'ok'").select(REQUEST, "status", "body"))
     return answers.drop("body")
 
 
@@ -79,12 +101,12 @@ def score_applications_saved_model(
 def score_output_methods(
     spark: SparkSession,
     data_dir: str,
-    methods: Sequence[str] = OUTPUT_METHODS,
+    methods: str | Sequence[str] = OUTPUT_METHODS,
     score: str = MAIN_SCORE,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Give each open application's score as a decision, as probabilities and as log-probabilities."""
-    outputs = [column for method in methods for column in named(score_outputs(ident(score), method, threshold))]
+    outputs = named(chosen_outputs(ident(score), methods, threshold))
     return read_loan_table(spark, data_dir, "application_test").selectExpr(APPLICANT, *outputs)
 
 
@@ -94,9 +116,34 @@ def saved_model_backtest(
     model_dir: str | None = None,
     tree_counts: Sequence[int] = (10, 25, 50, 100),
     threshold: float = DEFAULT_THRESHOLD,
+    cost_lost: float = COST_LOST,
+    gain_win: float = GAIN_WIN,
 ) -> DataFrame:
     """Score all decided applications and measure ranking and profit as the model's trees are added."""
     model = TreeEnsemble.from_table(read_table(spark, model_dir or data_dir, "model_nodes"))
     scored = model.score_stages(with_ratios(read_loan_table(spark, data_dir, "application_train")), tree_counts)
     judged = outcomes_of_each(scored, {n: f"p1_{n}" for n in tree_counts}, TARGET, "n_trees")
-    return with_profit(ranking_quality(judged, threshold)).select("n_trees", "tn", "fn", "profit_score", "auc")
+    quality = with_profit(ranking_quality(judged, threshold), Payoff(cost_lost, gain_win))
+    return quality.select("n_trees", "tn", "fn", "profit_score", "auc")
+
+
+def explain_decisions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Split each open application's log-odds into one contribution per model input, against the decided ones."""
+    scorer = Scorer.load(spark, model_dir or data_dir)
+    decided, still_open = map(with_ratios, read_loan_tables(spark, data_dir, *APPLICATION_TABLES).values())
+    return contributions(scorer.model, decided, still_open, APPLICANT, scorer.features)
+
+
+def model_input_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure day by day how far each input of the valid requests lies from the decided applications."""
+    features = input_features(read_table(spark, model_dir or data_dir, "model_inputs"))
+    valid = bind_values(read_table(spark, data_dir, _REQUESTS), features).where("status = 'ok'")
+    valid = valid.selectExpr(REQUEST, "date(received_at) AS period", "`values`").distinct()
+    decided = with_ratios(read_loan_table(spark, data_dir, "application_train"))
+    known = numeric_values(decided)
+    drift = drift_by_period(
+        valid.selectExpr("period", "posexplode(`values`) AS (feature, value)"),
+        unfold(decided, (f"double({known.get(name, 'NULL')})" for name in features)).toDF("feature", "value"),
+    )
+    drift = with_columns(drift, {"feature": f"{literal_array(features)}[feature]"})
+    return drift.withColumnsRenamed({"period": "request_day", "n_rows": "n_requests"})

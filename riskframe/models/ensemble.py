@@ -5,7 +5,7 @@ node n a record goes to 2n if its feature is at most `split_at`, or is missing a
 2n + 1. The probability of default is the logistic function of the sum of the reached leaf values.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import ident
 from riskframe.operators.columns import numeric_columns, require_columns
+from riskframe.session import MAX_MODEL_ROWS
 from riskframe.sources.tables import small_table
 
 NODES_SCHEMA = (
@@ -25,9 +26,6 @@ NODES_SCHEMA = (
 )
 INPUTS_SCHEMA = "feature string, input_no bigint"
 
-# A model travels to every task, so its tables may not be larger than this.
-MAX_MODEL_ROWS = 1_000_000
-
 
 class Node(NamedTuple):
     tree_no: int
@@ -39,17 +37,22 @@ class Node(NamedTuple):
     leaf_value: float = 0.0
 
 
-def _fetch(model_table: DataFrame, columns: Sequence[str], name: str) -> list[tuple]:
+def fetch_model_table(model_table: DataFrame, columns: Sequence[str], name: str) -> list[tuple]:
     require_columns(model_table, columns, name)
-    table = model_table.select(*columns).limit(MAX_MODEL_ROWS + 1).toArrow()
-    if table.num_rows > MAX_MODEL_ROWS:
-        raise ValueError(f"{name} has more than {MAX_MODEL_ROWS} rows, too many to send to every task.")
+    max_rows = MAX_MODEL_ROWS.of(model_table.sparkSession)
+    table = model_table.select(*columns).limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(
+            f"{name} has more than {max_rows} rows, too many to send to every task."
+            f" Raise --max-model-rows or the setting {MAX_MODEL_ROWS.setting}."
+        )
     return list(zip(*table.to_pydict().values()))
 
 
 def input_features(model_inputs: DataFrame) -> list[str]:
     """A model's features in the order in which requests must give them."""
-    return [feature for _, feature in sorted(_fetch(model_inputs, ["input_no", "feature"], "model_inputs"))]
+    rows = fetch_model_table(model_inputs, ["input_no", "feature"], "model_inputs")
+    return [feature for _, feature in sorted(rows)]
 
 
 @dataclass(frozen=True)
@@ -67,72 +70,96 @@ class TreeEnsemble:
 
     @classmethod
     def from_table(cls, model_nodes: DataFrame) -> Self:
-        return cls.of(Node(*row) for row in _fetch(model_nodes, Node._fields, "model_nodes"))
+        return cls.of(Node(*row) for row in fetch_model_table(model_nodes, Node._fields, "model_nodes"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, (node for tree in self.trees.values() for node in tree.values()), NODES_SCHEMA)
 
     def score(self, df: DataFrame, values: Mapping[str, str] | None = None) -> DataFrame:
         """Add `p1`. Features are the numeric columns, or the expressions in `values`; any other is missing."""
-        return df.withColumn("p1", _logistic(_margin(self.trees.values(), _values(df, values))))
+        values = numeric_values(df) if values is None else values
+        return df.withColumn("p1", _logistic(_margin(self.trees.values(), values)))
 
     def score_stages(self, df: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Add `p1_<n>` from the trees numbered up to each n. Every tree is still evaluated only once."""
         ends = sorted(set(tree_counts))
         steps = [
-            _margin([tree for number, tree in self.trees.items() if start < number <= end], _values(df, None))
+            _margin([tree for number, tree in self.trees.items() if start < number <= end], numeric_values(df))
             for start, end in pairwise([-np.inf, *ends])
         ]
         return df.withColumns({f"p1_{end}": _logistic(margin) for end, margin in zip(ends, accumulate(steps))})
 
 
-def _values(df: DataFrame, given: Mapping[str, str] | None) -> Mapping[str, str]:
-    return {name: ident(name) for name in numeric_columns(df)} if given is None else given
+def numeric_values(df: DataFrame) -> dict[str, str]:
+    return {name: ident(name) for name in numeric_columns(df)}
 
 
 def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+class Walker(NamedTuple):
+    """Trees made ready for whole batches of records.
+
+    `walk` takes one array per name in `features` and gives, tree by tree, each record's place among that tree's
+    `leaves`. It is a closure, so that it reaches executors on which this package is not installed.
+    """
+
+    features: list[str]
+    leaves: list[list[Node]]
+    walk: Callable[[Sequence[pa.Array]], Iterator[np.ndarray]]
+
+    @classmethod
+    def of(cls, trees: Iterable[Mapping[int, Node]]) -> Self:
+        slots: dict[str, int] = {}
+
+        def nest(tree: Mapping[int, Node], node_no: int, leaves: list[Node]) -> tuple | int:
+            node = tree.get(node_no) or Node(0, node_no, is_leaf=True)
+            if node.is_leaf:
+                leaves.append(node)
+                return len(leaves) - 1
+            slot = slots.setdefault(node.feature, len(slots))
+            children = (nest(tree, child, leaves) for child in (2 * node_no, 2 * node_no + 1))
+            return slot, node.split_at, node.missing_left, *children
+
+        roots, all_leaves = [], []
+        for tree in trees:
+            all_leaves.append([])
+            roots.append((nest(tree, 1, all_leaves[-1]), np.min_scalar_type(len(all_leaves[-1])).type))
+
+        def walk(features: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+
+            def reached(node: tuple | int, leaf_no: type) -> np.ndarray:
+                if isinstance(node, int):
+                    return leaf_no(node)
+                slot, split_at, missing_left, left, right = node
+                left, right = reached(left, leaf_no), reached(right, leaf_no)
+                # Missing is NaN and fails either comparison. Choosing by xor avoids the branches of np.where.
+                if missing_left:
+                    return left ^ ((left ^ right) * (columns[slot] > split_at).view(np.uint8))
+                return right ^ ((left ^ right) * (columns[slot] <= split_at).view(np.uint8))
+
+            return (np.broadcast_to(reached(*root), len(columns[0])) for root in roots)
+
+        return cls(list(slots), all_leaves, walk)
+
+    def inputs(self, values: Mapping[str, str]) -> list[Column]:
+        """The columns for `walk`, of which there is at least one. A feature without an expression is missing."""
+        expressions = [values.get(feature, "NULL") for feature in self.features] or ["NULL"]
+        return [F.expr(f"double({value}) AS _input_{place}") for place, value in enumerate(expressions)]
+
+
 def _margin(trees: Iterable[Mapping[int, Node]], values: Mapping[str, str]) -> Column:
     """The sum of the reached leaf values, computed for whole Arrow batches at a time.
 
     As nested CASE expressions, thousands of splits take seconds to plan and overflow whole-stage code generation.
     """
-    slots: dict[str, int] = {}
-
-    def nest(tree: Mapping[int, Node], node_no: int, leaves: list[float]) -> tuple | int:
-        node = tree.get(node_no)
-        if node is None or node.is_leaf:
-            leaves.append(node.leaf_value if node else 0.0)
-            return len(leaves) - 1
-        slot = slots.setdefault(node.feature, len(slots))
-        children = (nest(tree, child, leaves) for child in (2 * node_no, 2 * node_no + 1))
-        return slot, node.split_at, node.missing_left, *children
-
-    forest = []
-    for tree in trees:
-        leaves: list[float] = []
-        forest.append((nest(tree, 1, leaves), np.array(leaves)))
+    walker = Walker.of(trees)
+    walk, leaf_values = walker.walk, [np.array([leaf.leaf_value for leaf in leaves]) for leaves in walker.leaves]
 
     @F.arrow_udf("double")
     def leaf_sum(*features: pa.Array) -> pa.Array:
-        columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
-
-        def reached(node: tuple | int, leaf_no: type) -> np.ndarray:
-            if isinstance(node, int):
-                return leaf_no(node)
-            slot, split_at, missing_left, left, right = node
-            left, right = reached(left, leaf_no), reached(right, leaf_no)
-            # Missing is NaN and fails either comparison. Choosing by xor avoids the branches of np.where.
-            if missing_left:
-                return left ^ ((left ^ right) * (columns[slot] > split_at).view(np.uint8))
-            return right ^ ((left ^ right) * (columns[slot] <= split_at).view(np.uint8))
-
-        total = np.zeros(len(columns[0]))
-        for root, leaf_values in forest:
-            total += leaf_values.take(reached(root, np.min_scalar_type(len(leaf_values)).type))
-        return pa.array(total)
-
-    inputs = [values.get(feature, "NULL") for feature in slots] or ["NULL"]
-    return leaf_sum(*(F.expr(f"double({value})") for value in inputs))
+        return pa.array(sum(map(np.take, leaf_values, walk(features)), np.zeros(len(features[0]))))
+
+    return leaf_sum(*walker.inputs(values))

@@ -8,64 +8,71 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import array, ident, literal, literal_array
+from riskframe.functions.numeric import finite
+from riskframe.functions.sql import array, ident, literal
 from riskframe.models.learners import CLASS, VECTOR
 from riskframe.operators.columns import numeric_columns, string_columns
 from riskframe.operators.encode import Vocabulary
-from riskframe.operators.impute import MedianFill
+from riskframe.operators.split import Holdout
 from riskframe.session import checkpoint, together
 
-# Growing a tree takes one Spark job per level, so tasks must be neither trivial nor too large to cache.
-_MIN_CELLS_PER_TASK = 400_000
-_MAX_CELLS_PER_TASK = 32_000_000
+_CELLS_FOR_ONE_PARTITION = 100_000
+_MAX_CELLS_PER_PARTITION = 32_000_000
+_SAMPLE_SEED = 7
 
 _HUGE = literal(1e300)
 
 
-def _gap_free(column: str, median: float) -> str:
-    """A missing number becomes the median. An infinite one, which Spark refuses, becomes huge and keeps its order."""
-    filled = f"coalesce(nanvl(double({ident(column)}), NULL), {literal(median)})"
+def _gap_free(column: str, fill: float) -> str:
+    """A missing number is filled. An infinite one, which Spark refuses, becomes huge and keeps its order."""
+    filled = f"coalesce(nanvl(double({ident(column)}), NULL), {literal(fill)})"
     return f"least(greatest({filled}, -{_HUGE}), {_HUGE})"
 
 
+def _n_partitions(n_cells: int) -> int:
+    """Growing a tree takes one Spark job per level, so tasks must be neither trivial nor too large to cache."""
+    return math.ceil(max(math.sqrt(n_cells / _CELLS_FOR_ONE_PARTITION), n_cells / _MAX_CELLS_PER_PARTITION))
+
+
 @dataclass(frozen=True)
 class ModelInputs:
-    """The fitted preparation: medians for numeric columns, levels for text columns, and the order of both."""
+    """The fitted preparation: fill values for numeric columns, levels for text columns, and the order of both."""
 
-    medians: dict[str, float]
+    fills: dict[str, float]
     vocabulary: Vocabulary
+    n_rows: int
 
     @classmethod
     def fit(cls, df: DataFrame, without: tuple[str, ...]) -> Self:
-        return cls(
-            *together(
-                df.sparkSession,
-                lambda: MedianFill.fit(df, numeric_columns(df, without)).medians,
-                lambda: Vocabulary.fit(df, string_columns(df, without)),
-            )
+        """A column is filled with the mean of its finite values, or with 0 if it has none."""
+        numbers = numeric_columns(df, without)
+        # Single precision drops the last digits, which depend on the order of summation.
+        means = array(f"coalesce(float(avg({finite(ident(name))})), 0F)" for name in numbers)
+        (fills, n_rows), vocabulary = together(
+            df.sparkSession,
+            df.selectExpr(means, "count(1)").first,
+            lambda: Vocabulary.fit(df, string_columns(df, without)),
         )
+        return cls(dict(zip(numbers, fills)), vocabulary, n_rows)
 
     @classmethod
     def from_dict(cls, saved: dict) -> Self:
-        return cls(saved["medians"], Vocabulary(**saved["vocabulary"]))
+        return cls(saved["fills"], Vocabulary(**saved["vocabulary"]), saved["n_rows"])
 
     @property
     def columns(self) -> list[str]:
         """The columns that a table needs in order to be scored."""
-        return [*self.medians, *self.vocabulary.levels]
+        return [*self.fills, *self.vocabulary.levels]
 
     @property
     def sources(self) -> dict[str, str]:
         """The vector's features in order, each with the column it comes from."""
         indicators = {each.name(): each.column for each in self.vocabulary.indicators}
-        return {name: name for name in self.medians} | indicators
+        return {name: name for name in self.fills} | indicators
 
     def vector(self) -> Column:
-        numbers = f"CAST({array(_gap_free(*each) for each in self.medians.items())} AS array<double>)"
-        indicators = [
-            f"transform({literal_array(self.vocabulary.levels_of(name))}, _level -> double({ident(name)} <=> _level))"
-            for name in self.vocabulary.levels
-        ]
+        numbers = f"CAST({array(_gap_free(*each) for each in self.fills.items())} AS array<double>)"
+        indicators = map(self.vocabulary.indicator_array, self.vocabulary.levels)
         values = F.expr(f"concat({', '.join([numbers, *indicators])})")
         return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.sources)}})
 
@@ -77,26 +84,30 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Prepared rows, stored once so that any number of models can be fitted on them."""
+    """Prepared rows, stored once so that any number of models can be fitted on them.
+
+    Spark's learners sample by partition and position. The layout therefore follows from the rows' keys and number
+    alone, so that neither the cluster nor other work on it changes a model.
+    """
 
     inputs: ModelInputs
     vectors: DataFrame
     n_rows: int
+    n_partitions: int
 
     @classmethod
-    def prepare(cls, df: DataFrame, key: str, label: str, n_parallel_fits: int = 1) -> Self:
+    def prepare(cls, df: DataFrame, key: str, label: str, max_rows: int | None = None) -> Self:
         """Use the rows labelled 0 or 1; every numeric or text column but `key` and `label` is a feature.
 
-        Fits that will run side by side keep the cores busy together, so each needs fewer tasks.
+        Fill values and levels come from all of them. Beyond `max_rows`, those with the lowest key hashes are stored.
         """
-        spark = df.sparkSession
         rows = df.where(f"{ident(label)} IN (0, 1)")
-        inputs, n_rows = together(spark, lambda: ModelInputs.fit(rows, (key, label)), rows.count)
-        if n_rows == 0:
+        inputs = ModelInputs.fit(rows, (key, label))
+        if inputs.n_rows == 0:
             raise ValueError(f"Nothing to learn from: no row has a {label} of 0 or 1.")
-        n_cells = n_rows * len(inputs.sources)
-        worthwhile = min(n_cells / _MIN_CELLS_PER_TASK / n_parallel_fits, spark.sparkContext.defaultParallelism)
-        n_tasks = math.ceil(max(worthwhile, n_cells / _MAX_CELLS_PER_TASK))
-        # Spark samples by partition and position, so the layout is made to depend on the keys alone.
-        laid_out = rows.repartition(n_tasks, ident(key)).sortWithinPartitions(ident(key))
-        return cls(inputs, checkpoint(inputs.labelled_vectors(laid_out, label)), n_rows)
+        n_rows = min(inputs.n_rows, max_rows or inputs.n_rows)
+        if n_rows < inputs.n_rows:
+            rows = Holdout.fit(rows, key, n_rows, _SAMPLE_SEED).sets(rows)["test"]
+        n_partitions = _n_partitions(n_rows * len(inputs.sources))
+        laid_out = rows.repartition(n_partitions, ident(key)).sortWithinPartitions(ident(key))
+        return cls(inputs, checkpoint(inputs.labelled_vectors(laid_out, label)), n_rows, n_partitions)

@@ -19,28 +19,41 @@ PROBABILITIES = "_probabilities"
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": CLASS}
 _SPARK_MAX_DEPTH = 30
+_DEFAULT_LEAVES = 31
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. Spark grows them level by level, so `n_leaves` sets the depth that can hold as many."""
+    """Gradient-boosted trees, by default of about 31 leaves.
+
+    Spark grows trees level by level, so either `max_depth` or `n_leaves` sets their size. A depth that could give more
+    leaves than a stated `n_leaves` is refused. `max_fit_rows` is as for `RandomForest`.
+    """
 
     n_trees: int = 100
     max_depth: int | None = None
-    n_leaves: int = 31
+    n_leaves: int | None = None
     min_leaf_rows: int = 50
     threshold: float = DEFAULT_THRESHOLD
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
+    max_fit_rows: int | None = None
 
     family = "boosted_trees"
     fitted_type = GBTClassificationModel
 
+    def __post_init__(self):
+        if self.n_leaves and self.depth > math.ceil(math.log2(self.n_leaves)):
+            raise ValueError(f"Trees of depth {self.depth} cannot be held to {self.n_leaves} leaves; give only one.")
+
+    @property
+    def depth(self) -> int:
+        return _depth_or(self.max_depth, math.ceil(math.log2(self.n_leaves or _DEFAULT_LEAVES)))
+
     def estimator(self) -> GBTClassifier:
-        depth = min(math.ceil(math.log2(self.n_leaves)), _depth_limit(self.max_depth))
         return GBTClassifier(
             maxIter=self.n_trees,
-            maxDepth=depth,
+            maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             stepSize=self.learning_rate,
             seed=self.seed,
@@ -50,18 +63,19 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest.
+    """A random forest, by default as deep as Spark allows, which is 30 levels.
 
-    A fitted forest is sent to every task, and without a depth limit it grows with the training data. The default of
-    16 levels bounds each tree at 65,536 leaves; `max_depth=None` lifts it to Spark's own limit of 30.
+    Such a forest grows with its training rows, and it is sent to every task that scores. It is therefore fitted on at
+    most `max_fit_rows` labelled rows, chosen by the hash of their key; None means all.
     """
 
     n_trees: int = 100
-    max_depth: int | None = 16
+    max_depth: int | None = None
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     threshold: float = DEFAULT_THRESHOLD
     seed: int = DEFAULT_SEED
+    max_fit_rows: int | None = 300_000
 
     family = "random_forest"
     fitted_type = RandomForestClassificationModel
@@ -69,7 +83,7 @@ class RandomForest:
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.n_trees,
-            maxDepth=_depth_limit(self.max_depth),
+            maxDepth=_depth_or(self.max_depth, _SPARK_MAX_DEPTH),
             # Spark limits only leaves; two leaves of this size imply the least split size.
             minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
             featureSubsetStrategy="sqrt",
@@ -84,6 +98,6 @@ Learner = BoostedTrees | RandomForest
 FAMILIES = {learner.family: learner for learner in (BoostedTrees, RandomForest)}
 
 
-def _depth_limit(max_depth: int | None) -> int:
-    """None and negative depths mean no limit."""
-    return _SPARK_MAX_DEPTH if max_depth is None or max_depth < 0 else max_depth
+def _depth_or(max_depth: int | None, otherwise: int) -> int:
+    """None and negative depths set no limit of their own."""
+    return otherwise if max_depth is None or max_depth < 0 else max_depth

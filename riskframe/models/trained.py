@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import decision
 from riskframe.functions.sql import idents
-from riskframe.models.ensemble import Node, TreeEnsemble
+from riskframe.models.ensemble import Node, TreeEnsemble, fetch_model_table
 from riskframe.models.inputs import ModelInputs, TrainingData
 from riskframe.models.learners import FAMILIES, PROBABILITIES, VECTOR, BoostedTrees, Learner
 from riskframe.operators.columns import require_columns, with_columns
@@ -26,10 +26,12 @@ class TrainedModel:
     learner: Learner
     inputs: ModelInputs
     trees: GBTClassificationModel | RandomForestClassificationModel
+    n_fit_rows: int
+    n_fit_partitions: int
 
     @classmethod
     def fit(cls, data: TrainingData, learner: Learner) -> Self:
-        return cls(learner, data.inputs, learner.estimator().fit(data.vectors))
+        return cls(learner, data.inputs, learner.estimator().fit(data.vectors), data.n_rows, data.n_partitions)
 
     def score(self, df: DataFrame, name: str = "p1") -> DataFrame:
         """Add the probability of default. Gaps, infinities and unseen levels lose no row."""
@@ -73,46 +75,50 @@ class TrainedModel:
             "learner": asdict(self.learner),
             "inputs": asdict(self.inputs),
             "feature_order": list(self.inputs.sources),
+            "fit": {"n_fit_rows": self.n_fit_rows, "n_fit_partitions": self.n_fit_partitions},
         }
         folder.write_json(_DESCRIPTION, description)
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        learner, inputs = _read_description(folder)
-        return cls(learner, inputs, learner.fitted_type.read().session(folder.spark).load(folder.locate(_TREES)))
+        saved = folder.read_json(_DESCRIPTION)
+        learner, inputs = _from_description(saved)
+        trees = learner.fitted_type.read().session(folder.spark).load(folder.locate(_TREES))
+        return cls(learner, inputs, trees, **saved["fit"])
 
 
-def _read_description(folder: Folder) -> tuple[Learner, ModelInputs]:
-    description = folder.read_json(_DESCRIPTION)
-    return FAMILIES[description["family"]](**description["learner"]), ModelInputs.from_dict(description["inputs"])
+def _from_description(saved: dict) -> tuple[Learner, ModelInputs]:
+    return FAMILIES[saved["family"]](**saved["learner"]), ModelInputs.from_dict(saved["inputs"])
 
 
 def train(df: DataFrame, key: str, label: str, learner: Learner) -> TrainedModel:
     """Fit the preparation and the model on the labelled rows of `df`."""
-    return TrainedModel.fit(TrainingData.prepare(df, key, label), learner)
+    return TrainedModel.fit(TrainingData.prepare(df, key, label, learner.max_fit_rows), learner)
 
 
 def export_boosted_trees(folder: Folder) -> TreeEnsemble:
     """A saved boosted model in the deployed form, over its numeric columns and 0/1 indicators.
 
-    A missing value takes the branch of the median that would have filled it, so both forms score alike.
+    A missing value takes the branch of the number that would have filled it, so both forms score alike.
     """
-    learner, inputs = _read_description(folder)
+    learner, inputs = _from_description(folder.read_json(_DESCRIPTION))
     if not isinstance(learner, BoostedTrees):
         raise ValueError(f"Only boosted trees can be exported as a table of nodes, not a {learner.family}.")
     features = list(inputs.sources)
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in folder.read_table(f"{_TREES}/data").collect()}
+    columns = ["treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "leftCategoriesOrThreshold"]
+    table = folder.read_table(f"{_TREES}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+    saved = {row[:2]: row[2:] for row in fetch_model_table(table, columns, "The saved model")}
 
     def nodes(tree: int, saved_id: int, node_no: int) -> Iterator[Node]:
-        node = saved[tree, saved_id]
-        if node.leftChild < 0:
+        prediction, left, right, feature_no, thresholds = saved[tree, saved_id]
+        if left < 0:
             # Spark gives its first tree full weight, and its margin is half the log-odds.
             weight = 2 * (learner.learning_rate if tree else 1)
-            yield Node(tree + 1, node_no, is_leaf=True, leaf_value=weight * node.prediction)
+            yield Node(tree + 1, node_no, is_leaf=True, leaf_value=weight * prediction)
             return
-        feature, split_at = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-        yield Node(tree + 1, node_no, False, feature, split_at, inputs.medians.get(feature, 0.0) <= split_at)
-        yield from nodes(tree, node.leftChild, 2 * node_no)
-        yield from nodes(tree, node.rightChild, 2 * node_no + 1)
+        feature, split_at = features[feature_no], thresholds[0]
+        yield Node(tree + 1, node_no, False, feature, split_at, inputs.fills.get(feature, 0.0) <= split_at)
+        yield from nodes(tree, left, 2 * node_no)
+        yield from nodes(tree, right, 2 * node_no + 1)
 
     return TreeEnsemble.of(node for tree in {tree for tree, _ in saved} for node in nodes(tree, 0, 1))

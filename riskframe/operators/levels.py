@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import MARKERS
-from riskframe.functions.sql import array, ident, idents, literal, named, struct
-from riskframe.operators.aggregate import INDICATOR_STATISTICS, aggregate, summarize
+from riskframe.functions.sql import ident, idents, literal, named
+from riskframe.operators.aggregate import INDICATOR_STATISTICS, aggregate
 from riskframe.operators.columns import stack, string_columns
-from riskframe.operators.encode import INDICATOR_LABEL, Vocabulary, level_totals
+from riskframe.operators.encode import INDICATOR_LABEL, level_totals
+from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.operators.ordered import running_totals
 
 
@@ -25,18 +26,22 @@ def level_shares(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     return with_share(counts, "n_rows", [key, "column_name"])
 
 
-def indicator_table(df: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """The five statistics of every indicator for every key, also of the levels that the key never has."""
-    hits = array(
-        struct({"column_name": literal(each.column), "level": literal(each.level), "k": f"count_if({each.is_set})"})
-        for each in vocabulary.indicators
+def indicator_table(df: DataFrame, key: str, column: str) -> DataFrame:
+    """The five statistics of each level's indicator for every key, also of the levels that the key never has.
+
+    The levels stay a table, so there may be any number of them.
+    """
+    levels = running_totals(all_levels(df.select(ident(column))), [], F.asc_nulls_last("level"), {"level_no": "1"})
+    levels = broadcast_if_small(levels.select("level", "level_no"))
+    counts = level_totals(df.where(f"{ident(key)} IS NOT NULL"), [column], by=[key])
+    per_key = {"n": "sum(n_rows)", "hits": "map_from_entries(collect_list(struct(level_no, n_rows)))"}
+    cells = (
+        aggregate(join_lookup(counts, levels, ["level"], match_nulls=True), [key], per_key)
+        .selectExpr("*", f"explode(sequence(1L, {levels.count()})) AS level_no")
+        .selectExpr(ident(key), "level_no", "n", "coalesce(hits[level_no], 0) AS k")
     )
     formulas = {f"indicator_{name}": formula.format(k="k", n="n") for name, formula in INDICATOR_STATISTICS.items()}
-    return (
-        summarize(df, key, {"n": "count(1)", "hits": hits})
-        .selectExpr(ident(key), "n", "inline(hits)")
-        .selectExpr(ident(key), "column_name", "string(level) AS level", *named(formulas))
-    )
+    return join_lookup(cells, levels, ["level_no"]).selectExpr(ident(key), "level", *named(formulas))
 
 
 def all_levels(df: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ from riskframe.operators.columns import other_columns, project, require_columns,
 CLASS_TOTALS = {"negatives": "sum(negatives)", "positives": "sum(positives)"}
 CELLS = ("tn", "fp", "fn", "tp")
 
+COST_LOST = -10
+GAIN_WIN = 1
+
 
 @dataclass(frozen=True)
 class Payoff:
     """What the lender makes on an accepted loan: `cost_lost` if it defaults, `gain_win` if it is repaid."""
 
-    cost_lost: int | float = -10
-    gain_win: int | float = 1
+    cost_lost: int | float = COST_LOST
+    gain_win: int | float = GAIN_WIN
 
     @property
     def gain(self) -> str:

@@ -5,7 +5,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.numeric import ratio
+from riskframe.functions.numeric import count_true, ratio
+from riskframe.functions.sql import ident, literal_array
 from riskframe.operators.columns import stack, string_columns, with_columns, without_nan, without_sentinel
 from riskframe.operators.encode import CategoryCodes, Vocabulary
 from riskframe.plans.schema import APPLICANT, NO_DATE, ORIGIN, TARGET, LoanTables
@@ -58,6 +59,12 @@ class ApplicationEncoder:
     def from_dict(cls, saved: dict) -> Self:
         return cls(CategoryCodes(**saved["codes"]), Vocabulary(**saved["vocabulary"]))
 
+    @property
+    def n_unseen(self) -> str:
+        """An expression for how many of an application's texts are levels that the fit did not see."""
+        known = self.codes.levels | self.vocabulary.levels
+        return count_true(f"array_contains({literal_array(known[name])}, {ident(name)}) <=> false" for name in known)
+
     def encode(self, applications: DataFrame) -> DataFrame:
         """The numeric and coded columns, the indicators, then the ratios."""
         return with_ratios(self.vocabulary.encode(self.codes.encode(applications)))

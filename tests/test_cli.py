@@ -1,6 +1,7 @@
 import pytest
 
 from riskframe import cli
+from riskframe.operators.encode import TooManyLevelsError
 from riskframe.session import size_shuffles
 from riskframe.sources.folders import published
 
@@ -23,6 +24,12 @@ def test_mistakes_are_reported_before_spark_starts(arguments):
         cli.main(arguments.split())
 
 
+def test_the_level_limit_reaches_a_job(spark, tiny_data, settings):
+    settings({"spark.riskframe.maxLevels": "10000"})
+    with pytest.raises(TooManyLevelsError, match="More than 3 category levels"):
+        cli.main(["pos_cash_features", tiny_data, "--max-levels", "3"])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["--help"])

@@ -3,16 +3,20 @@
 import math
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import functions as F
 
 from riskframe.models.inputs import TrainingData
 from riskframe.models.learners import CLASS, BoostedTrees, RandomForest
 from riskframe.models.trained import TrainedModel, export_boosted_trees, train
-from riskframe.models.tuning import ProfitEvaluator, grid_search
+from riskframe.models.tuning import ProfitEvaluator, grid_search, out_of_fold_scores
 from riskframe.operators.metrics import outcomes
 from riskframe.operators.ranking import ranking_quality
+from riskframe.session import in_parallel
 from riskframe.sources.folders import Folder
 from tests.helpers import assert_rows, by_key
 
@@ -50,7 +54,10 @@ def scores(model, df):
 def test_settings_reach_the_estimators(spark):
     depths = [BoostedTrees(**each).estimator().getMaxDepth() for each in ({}, {"max_depth": 3}, {"n_leaves": 100})]
     assert depths == [5, 3, 7]
-    forest = RandomForest(n_trees=7, max_depth=None, min_split_rows=9).estimator()
+    assert BoostedTrees(max_depth=8).estimator().getMaxDepth() == 8
+    with pytest.raises(ValueError, match="depth 8 cannot be held to 31 leaves"):
+        BoostedTrees(max_depth=8, n_leaves=31)
+    forest = RandomForest(n_trees=7, min_split_rows=9).estimator()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (7, 30, 5)
 
 
@@ -78,6 +85,33 @@ def test_the_model_does_not_depend_on_the_layout_of_its_rows(rows, data):
     assert_rows(scores(shuffled, rows), scores(TrainedModel.fit(data, FOREST), rows).collect())
 
 
+def test_the_model_depends_on_neither_the_cores_nor_other_fits(spark, settings, tmp_path):
+    columns = (f"xxhash64(id, {number}) % 100 AS x{number}" for number in range(30))
+    wide = spark.range(20_000).selectExpr("id", *columns).selectExpr("*", "int(x0 + x1 + id % 90 > 100) AS y")
+
+    def fitted(n_cores, n_fits):
+        settings({"spark.sql.shuffle.partitions": str(n_cores)})
+        with patch.object(SparkContext, "defaultParallelism", n_cores):
+            return in_parallel(spark, lambda _: train(wide.repartition(n_cores), "id", "y", FOREST), range(n_fits))[-1]
+
+    alone, among_others = fitted(1, 1), fitted(13, 3)
+    assert_rows(scores(alone, wide), scores(among_others, wide).collect())
+    alone.save(Folder(spark, str(tmp_path)))
+    assert TrainedModel.load(Folder(spark, str(tmp_path))).n_fit_partitions == 3
+
+
+def test_a_bound_on_the_fit_rows_leaves_every_row_scored(rows):
+    assert TrainingData.prepare(rows, "id", "y", max_rows=300).vectors.count() == 300
+    model = train(rows, "id", "y", replace(FOREST, max_fit_rows=300))
+    assert (model.n_fit_rows, model.inputs.n_rows, scores(model, rows).dropna().count()) == (300, 1176, 1200)
+
+
+def test_out_of_fold_scores_ignore_their_own_folds_labels(rows):
+    flipped = rows.withColumn("y", F.expr("if(id % 2 = 0, 1 - y, y)"))
+    first, second = (out_of_fold_scores(each, "id", "y", BOOSTED, 2).where("fold = 0") for each in (rows, flipped))
+    assert_rows(first.select("id", "p1"), second.select("id", "p1").collect())
+
+
 @both_families
 def test_a_single_class_still_gives_probabilities(rows, learner):
     model = train(rows.where("y = 0"), "id", "y", learner)

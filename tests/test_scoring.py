@@ -3,14 +3,15 @@
 import json
 import math
 import random
+from datetime import datetime
 
 import pytest
 
 from riskframe.jobs import scoring, scoring_sql
-from riskframe.models import ensemble
 from riskframe.models.ensemble import Node, TreeEnsemble
-from riskframe.sources.folders import published
-from riskframe.sources.json_bodies import bind_values
+from riskframe.plans.requests import REQUEST_SCHEMA, RequestHealth, binding_audit
+from riskframe.sources.folders import Folder, published
+from riskframe.sources.json_bodies import bind_record, bind_values
 from riskframe.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -28,6 +29,18 @@ BODIES = [
     ('{"a": "true", "b": 2}', "bad_value", "bad_value"),
     ('{"a": 1, "b": {"b": 2}}', "bad_value", "bad_value"),
     ('{"a": 1, "b": 2} and more', "malformed", "malformed"),
+    ('{"a":Infinity,"b":1}', "malformed", "malformed"),
+    ('{"a":-Infinity,"b":1}', "malformed", "malformed"),
+    ('{"a":+INF,"b":1}', "malformed", "malformed"),
+    ('{"a":-NaN,"b":1}', "malformed", "malformed"),
+    ('{"a":1,"b":2},{"end of request":0}] junk', "malformed", "malformed"),
+    ('{"a":1,"b":2},{"end":"0"}] junk', "malformed", "malformed"),
+    (r'{"a":"\"NaN\"","b":1}', "bad_value", "bad_value"),
+    (r'{"a":"\"Infinity\"","b":1}', "bad_value", "bad_value"),
+    (r'{"a":"\u0074rue","b":1}', "bad_value", "bad_value"),
+    ('{"a":"NaN","b":1}', "bad_value", "bad_value"),
+    (r'{"a:":"1","\\\": NaN":NaN}', [1, None], "missing_feature"),
+    ('{"a":"1", "c":[' + '"x:",NaN,' * 20_000 + '0], "b":"2"}', "wrong_length", [1, 2]),
     ("[1, 2]", "malformed", "malformed"),
     ("{bad", "malformed", "malformed"),
     ('{"a": ' + "[" * 5000, "malformed", "malformed"),
@@ -42,6 +55,32 @@ def test_binding(spark, by, column):
     assert found == {case[0]: case[column] for case in BODIES}
 
 
+def test_both_audits_count_the_malformed_bodies(spark, tmp_path):
+    rows = [(number, datetime(2024, 1, 1), 1, "web", case[0]) for number, case in enumerate(BODIES)]
+    requests, health = spark.createDataFrame(rows, REQUEST_SCHEMA), RequestHealth(Folder(spark, str(tmp_path)), 2)
+    health.apply("all", requests)
+    assert binding_audit(requests, ["a", "b"]).first().n_malformed == health.table.read().first().n_malformed == 11
+
+
+def test_binding_to_text_inputs_takes_only_strings(spark):
+    cases = {
+        '{"t": "true", "n": "1e1", "other": []}': ("ok", [10], ["true"]),
+        '{"t": 1, "t": "\\"é"}': ("ok", [None], ['"é']),
+        '{"t": NaN, "n": false}': ("ok", [0], [None]),
+        '{"t": 1}': ("bad_value",),
+        '{"t": true}': ("bad_value",),
+        '{"t": ["a"]}': ("bad_value",),
+        '{"n": "x", "t": null}': ("bad_value",),
+        '{"n": Infinity}': ("malformed",),
+    }
+    for row in bind_record(spark.createDataFrame([[body] for body in cases], "body string"), ["n"], ["t"]).collect():
+        assert (row.status, row.numbers, row.texts)[: len(cases[row.body])] == cases[row.body]
+
+
+def test_one_output_method_may_be_given_by_its_bare_name(spark, tiny_data):
+    assert scoring.score_output_methods(spark, tiny_data, "probability").columns == ["sk_id_curr", "p0", "p1"]
+
+
 def test_an_unknown_binding_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown binding"):
         bind_values(spark.sql("SELECT '{}' AS body"), ["a"], by="guess")
@@ -79,8 +118,8 @@ def test_scores_equal_a_walk_through_every_tree(spark):
             assert row[column] == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-12)
 
 
-def test_an_oversized_model_is_refused(spark, tiny_data, monkeypatch):
-    monkeypatch.setattr(ensemble, "MAX_MODEL_ROWS", 100)
+def test_an_oversized_model_is_refused(spark, tiny_data, settings):
+    settings({"spark.riskframe.maxModelRows": "100"})
     with pytest.raises(ValueError, match="more than 100 rows"):
         TreeEnsemble.from_table(read_table(spark, tiny_data, "model_nodes"))
 

@@ -4,17 +4,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The constants of the SplitMix64 generator.
+GOLDEN_GAMMA = 0x9E3779B97F4A7C15
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers into evenly spread 64-bit hashes, with the finaliser of the SplitMix64 generator."""
+    """Scramble integers into evenly spread 64-bit hashes."""
     hashed = values.astype(np.uint64)
-    hashed += np.uint64(0x9E3779B97F4A7C15)
-    hashed ^= hashed >> np.uint64(30)
-    hashed *= np.uint64(0xBF58476D1CE4E5B9)
-    hashed ^= hashed >> np.uint64(27)
-    hashed *= np.uint64(0x94D049BB133111EB)
-    hashed ^= hashed >> np.uint64(31)
-    return hashed
+    hashed += GOLDEN_GAMMA
+    for shift, factor in _MIX_STEPS:
+        hashed ^= hashed >> shift
+        hashed *= factor
+    return hashed ^ hashed >> 31
+
+
+def mix_one(value: int) -> int:
+    """`mix` for a single Python integer."""
+    hashed = (value + GOLDEN_GAMMA) % 2**64
+    for shift, factor in _MIX_STEPS:
+        hashed = (hashed ^ hashed >> shift) * factor % 2**64
+    return hashed ^ hashed >> 31
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -7,7 +7,7 @@ from place to place and from seed to seed, while a repeated task gives exactly t
 """
 
 import heapq
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.functions.sql import ident
-from riskframe.llm.arrays import from_binaries, from_lists, mix, offsets_of, ranges, to_binaries, to_lists
+from riskframe.llm.arrays import from_binaries, from_lists, mix, mix_one, offsets_of, ranges, to_binaries, to_lists
 from riskframe.llm.tasks import annotate, text_or_empty
 from riskframe.llm.words import code_points
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _MERGED_AWAY = -1
 _NO_MERGE = np.iinfo(np.int32).max
+# Keeps the two symbols of a merge clear of the bits that count places, in what is hashed.
+_PAIR_SHIFT = 28
 # Stretches up to each of these lengths work through their agendas side by side. Longer ones use a heap each.
 _LOCK_STEP_LENGTHS = (4, 8, 16, 64, 256)
 _PROBE = "  Testing \N{LATIN SMALL LIGATURE FI}ne  tokenizations,\n\t12 \N{MUSICAL SYMBOL G CLEF} "
@@ -95,6 +97,10 @@ class PieceModel:
     def pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.int64) * self.n_ids + right
 
+    @cached_property
+    def merges_by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.merge_pairs.tolist(), zip(self.merge_ranks.tolist(), self.merge_results.tolist())))
+
     def _with_byte_fallback(self, ids: np.ndarray, points: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         unknown = ids == self.unknown
         n_bytes = np.ones(len(ids), np.int64)
@@ -110,7 +116,7 @@ class _Agenda:
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, is_start: np.ndarray, keys: np.ndarray, dropout: float):
         self.model, self.symbols, self.is_start, self.keys = model, symbols, is_start, keys
-        self.cutoff = np.uint64(dropout * 2**63)
+        self.cutoff = int(dropout * 2**63)
         self.following, self.preceding = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols))
         self.ranks = np.full(len(symbols) + 1, _NO_MERGE, np.int32)
         self.results = np.empty(len(symbols), np.int32)
@@ -124,7 +130,8 @@ class _Agenda:
             steps = np.arange(longest)
             self._in_lock_step(np.where(steps < lengths[chosen, None], starts[chosen, None] + steps, len(self.symbols)))
         long = lengths > _LOCK_STEP_LENGTHS[-1]
-        self._with_heaps(starts[long], lengths[long])
+        for start, length in zip(starts[long].tolist(), lengths[long].tolist()):
+            self._with_heap(slice(start, start + length))
 
     def _in_lock_step(self, places: np.ndarray) -> None:
         """`places` has a row per stretch, filled up with a place that holds no merge."""
@@ -134,35 +141,45 @@ class _Agenda:
             places = places.take(unfinished, axis=0)
             self._merge(best[unfinished])
 
-    def _with_heaps(self, starts: np.ndarray, lengths: np.ndarray) -> None:
-        heaps: list[list[tuple[int, int]]] = [[] for _ in starts]
-        proposed, unfinished = ranges(starts, lengths), heaps
-        while unfinished:
-            owners = np.searchsorted(starts, proposed, side="right") - 1
-            for owner, rank, place in zip(owners.tolist(), self.ranks[proposed].tolist(), proposed.tolist()):
-                if rank != _NO_MERGE:
-                    heapq.heappush(heaps[owner], (rank, place))
-            for heap in unfinished:
-                while heap and heap[0][0] != self.ranks[heap[0][1]]:
-                    heapq.heappop(heap)
-            unfinished = [heap for heap in unfinished if heap]
-            proposed = self._merge(np.array([heapq.heappop(heap)[1] for heap in unfinished], np.int64))
-
-    def _merge(self, left: np.ndarray) -> np.ndarray:
-        """Apply the merges at `left`, one per stretch, and return the places of those that they make possible."""
+    def _with_heap(self, stretch: slice) -> None:
+        symbols, first_key = self.symbols[stretch].tolist(), int(self.keys[stretch.start])
+        following, preceding, heap = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols))), []
+
+        def pair_at(left: int) -> int | None:
+            if left >= 0 and following[left] < len(symbols):
+                return symbols[left] * self.model.n_ids + symbols[following[left]]
+            return None
+
+        def propose(left: int) -> None:
+            merge = self.model.merges_by_pair.get(pair := pair_at(left))
+            if merge and mix_one((first_key + left) ^ (pair << _PAIR_SHIFT)) >> 1 >= self.cutoff:
+                heapq.heappush(heap, (merge[0], left, pair, merge[1]))
+
+        for place in range(len(symbols)):
+            propose(place)
+        while heap:
+            _, left, pair, result = heapq.heappop(heap)
+            if pair_at(left) == pair:
+                right = following[left]
+                symbols[left], symbols[right] = result, _MERGED_AWAY
+                following[left], preceding[following[right]] = following[right], left
+                propose(preceding[left])
+                propose(left)
+        self.symbols[stretch] = symbols
+
+    def _merge(self, left: np.ndarray) -> None:
+        """Apply the merges at `left`, one per stretch, and propose those that they make possible."""
         right = self.following[left]
         after = self.following[right]
         self.symbols[left], self.symbols[right] = self.results[left], _MERGED_AWAY
         self.ranks[left] = self.ranks[right] = _NO_MERGE
         self.following[left], self.preceding[after] = after, left
-        proposed = np.concatenate([self.preceding[left[~self.is_start[left]]], left[~self.is_start[after]]])
-        self._propose(proposed)
-        return proposed
+        self._propose(np.concatenate([self.preceding[left[~self.is_start[left]]], left[~self.is_start[after]]]))
 
     def _propose(self, left: np.ndarray) -> None:
         pairs = self.model.pair_keys(self.symbols[left], self.symbols[self.following[left]])
         merges = self.model.merge_pairs.get_indexer(pairs)
-        merges[mix(self.keys[left] ^ (pairs << 28)) >> np.uint64(1) < self.cutoff] = -1
+        merges[mix(self.keys[left] ^ (pairs << _PAIR_SHIFT)) >> 1 < self.cutoff] = -1
         self.ranks[left], self.results[left] = self.model.merge_ranks[merges], self.model.merge_results[merges]
 
 

@@ -9,10 +9,12 @@ from any anchor is thus outside under every labelling, and costs only one pass o
 import re
 import zlib
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,14 @@ from pyspark.sql import functions as F
 from riskframe.functions.sql import ident
 from riskframe.llm.arrays import merged_windows
 from riskframe.llm.pii_examples import STREET_WORDS, TITLES, generated_examples
-from riskframe.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, matching_kind, pattern_spans
+from riskframe.llm.pii_patterns import PATTERN_KINDS, Span, matching_kind, pattern_spans
 from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.semi_crf import N_FEATURES, Endings, Segment, SemiCRF
 from riskframe.llm.tasks import annotate, text_or_empty
 
 KINDS = (*PATTERN_KINDS, "iban", "ssn", "person", "address")
 MAX_ENTITY_TOKENS = 15
+MAX_ENTITY_WORDS = 7
 MAX_ENTITY_CHARS = 80
 
 _CONTEXT_CHARS = 24
@@ -38,6 +41,9 @@ _CONTEXT_CHARS = 24
 _ANCHOR = rf"[0-9]+|@|[\[(](?:at|AT)[\])]|\b(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
 _ANCHORS = regex.compile(_ANCHOR)
 _TOKENS = regex.compile(r"(?P<gap>[\r\n]|(?<!\S)\p{Ll}++[^\w\s]*+(?!\S))|[\p{L}\p{M}\p{N}]+|\S")
+_CAPITALS, _OTHER_LETTERS = regex.compile(r"\p{Lu}+"), regex.compile(r"[^\P{L}\p{Lu}]+")
+_DIGIT_RUN, _WORD_SHAPE = re.compile("0+"), re.compile("[0Aa]+")
+_DIGITS_AS_ZERO = str.maketrans("123456789\t\r\n", "000000000   ")
 _SPANS = "pii array<struct<start: int, end: int, kind: string, by_pattern: boolean>>"
 
 
@@ -48,10 +54,16 @@ class _Stretch:
         self.text, self.tokens, self.anchors = text, tokens, anchors
 
     def lattice(self) -> Iterator[Endings]:
-        for last, (_, end) in enumerate(self.tokens):
-            reachable = range(max(0, last - MAX_ENTITY_TOKENS + 1), last + 1) if self.text[end - 1].isalnum() else ()
-            firsts = [first for first in reachable if self._is_candidate(self.tokens[first][0], end)]
-            yield Endings(firsts, np.array([self._features(first, last) for first in firsts], np.int64))
+        text, openings = self.text, deque()
+        for last, (start, end) in enumerate(self.tokens):
+            if text[start].isalnum() or text[start] in "+(":
+                openings.append((last, start, _Before.of(text[max(0, start - _CONTEXT_CHARS) : start])))
+            while openings and not _is_bounded(last - openings[0][0] + 1, text[openings[0][1] : end]):
+                openings.popleft()
+            chosen = [each for each in openings if text[start].isalnum() and self.holds_anchor(each[1], end)]
+            after = _shape(text[end : end + 3])
+            features = [_features(before, text[begin:end], text[start:end], after) for _, begin, before in chosen]
+            yield Endings([first for first, *_ in chosen], np.array(features, np.int64))
 
     def holds_anchor(self, start: int, end: int) -> bool:
         return bisect_left(self.anchors, start) < bisect_left(self.anchors, end)
@@ -68,48 +80,60 @@ class _Stretch:
                 segments.append(Segment(first, last, KINDS.index(kind)))
         return segments
 
-    def _is_candidate(self, start: int, end: int) -> bool:
-        opens = self.text[start].isalnum() or self.text[start] in "+("
-        return opens and end - start <= MAX_ENTITY_CHARS and self.holds_anchor(start, end)
-
-    def _features(self, first: int, last: int) -> list[int]:
-        start, end = self.tokens[first][0], self.tokens[last][1]
-        span, before = self.text[start:end], self.text[max(0, start - _CONTEXT_CHARS) : start]
-        shape, n_digits = _shape(span), len(digits_of(span))
-        outline = re.sub("[0Aa]+", "w", shape)
-        left, right = _shape(before[-2:]).rpartition(" ")[2], _shape(self.text[end : end + 2]).partition(" ")[0]
-        last_token, word_before = self.text[self.tokens[last][0] : end], "".join(re.findall(r"[^\W\d]+", before)[-1:])
-        features = (
-            "bias",
-            f"shape {shape}",
-            f"short shape {re.sub('0+', '0', shape)}",
-            f"outline {outline}",
-            f"signs {sorted(set(outline))} {n_digits > 0} {'a' in shape.lower()}",
-            f"digits {n_digits} {'a' in shape.lower()}",
-            f"opening {span[0] if span[0] in '0+(' else shape[0].replace('0', '1')} {n_digits}",
-            f"alternations {min(len(re.findall('0[Aa]', shape)), 3)} {':' in shape}",
-            f"pattern {matching_kind(span)}",
-            f"brackets {span.count('(') - span.count(')')}",
-            f"last token {re.sub('[0-9]', '0', last_token.lower())}",
-            f"word before {word_before.lower()}",
-            f"ends as a street {last_token in STREET_WORDS}",
-            f"follows a title {word_before in TITLES}",
-            f"joined before {re.sub('[0Aa]+', 'w', left)}",
-            f"joined after {re.sub('[0Aa]+', 'w', right)}",
-            f"cuts a compound {bool(re.search('[0Aa]', left))} {bool(re.search('[0Aa]', right))}",
-            f"number before {bool(re.search('[0-9].$', before))} {shape}",
-            f"next {_shape(self.text[end : end + 3])[:2]} {shape[-1]}",
-        )
-        return [zlib.crc32(feature.encode()) % N_FEATURES for feature in features]
+
+class _Before(NamedTuple):
+    """What precedes a segment: the last word, the shape of anything joined to it, and whether that is a number."""
+
+    word: str
+    joined: str
+    is_number: bool
+
+    @classmethod
+    def of(cls, text: str) -> "_Before":
+        word = "".join(re.findall(r"[^\W\d]+", text)[-1:])
+        return cls(word, _outline(_shape(text[-2:]).rpartition(" ")[2]), text[-2:-1].isdigit())
+
+
+def _is_bounded(n_tokens: int, span: str) -> bool:
+    return n_tokens <= MAX_ENTITY_TOKENS and len(span) <= MAX_ENTITY_CHARS and span.count(" ") < MAX_ENTITY_WORDS
+
+
+def _features(before: _Before, span: str, last_token: str, shape_after: str) -> list[int]:
+    shape = _shape(span)
+    outline, n_digits, has_letters = _outline(shape), shape.count("0"), "a" in shape.lower()
+    joined_after = _outline(shape_after[:2].partition(" ")[0])
+    features = (
+        "bias",
+        f"shape {shape}",
+        f"short shape {_DIGIT_RUN.sub('0', shape)}",
+        f"outline {outline}",
+        f"signs {''.join(sorted(set(outline)))} {n_digits > 0} {has_letters}",
+        f"digits {n_digits} {has_letters}",
+        f"opening {span[0] if span[0] in '0+(' else shape[0].replace('0', '1')} {n_digits}",
+        f"alternations {min(shape.lower().count('0a'), 3)} {':' in shape}",
+        f"pattern {matching_kind(span)}",
+        f"brackets {span.count('(') - span.count(')')}",
+        f"last token {last_token.lower().translate(_DIGITS_AS_ZERO)}",
+        f"word before {before.word.lower()}",
+        f"ends as a street {last_token in STREET_WORDS}",
+        f"follows a title {before.word in TITLES}",
+        f"joined before {before.joined}",
+        f"joined after {joined_after}",
+        f"cuts a compound {'w' in before.joined} {'w' in joined_after}",
+        f"number before {before.is_number} {shape}",
+        f"next {shape_after[:2]} {shape[-1]}",
+    )
+    return [zlib.crc32(feature.encode()) % N_FEATURES for feature in features]
 
 
 def _shape(text: str) -> str:
     """Each digit as 0, each run of capitals as A and of other letters as a, and white space as a blank."""
-    classes = (
-        "0" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else " " if char.isspace() else char
-        for char in text
-    )
-    return "".join(key if key in "Aa" else "".join(run) for key, run in groupby(classes))
+    return _CAPITALS.sub("A", _OTHER_LETTERS.sub("a", text.translate(_DIGITS_AS_ZERO)))
+
+
+def _outline(shape: str) -> str:
+    """A shape with each run of letters and digits as w."""
+    return _WORD_SHAPE.sub("w", shape)
 
 
 def _stretches(text: str) -> Iterator[_Stretch]:

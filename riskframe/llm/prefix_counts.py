@@ -31,6 +31,7 @@ from riskframe.llm.words import WordCache, is_ascii_space
 _LETTERS, _SIGNS, _NOTHING = range(3)
 _FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
 _MAX_SHARED_CHARS = 64
+_MAX_CACHED_CHARS = 2**16
 _MAX_CACHED_PAIRS = 2**18
 
 # The program's state after a prefix. It is a plain tuple because one is made for every character:
@@ -56,7 +57,9 @@ class _Program:
         self.specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self.contractions = {each: len(self.tokenizer.model.tokenize(each)) for each in CONTRACTIONS}
         self.agree = lru_cache(_MAX_CACHED_PAIRS)(self._agree)
-        self.describe = lru_cache(2**16)(self._describe)
+        self.describe = lru_cache(_MAX_CACHED_CHARS)(self._describe)
+        self.normalise = self.tokenizer.normalizer.normalize_str
+        self.normalise_char = lru_cache(_MAX_CACHED_CHARS)(self.normalise)
 
     def count_changes(self, words: list[str]) -> Iterator[list[int]]:
         """For each word, how every character changes the count. A word resumes where it parts from the one before."""
@@ -85,24 +88,26 @@ class _Program:
     def _read(self, text: str, trail: list[tuple], counts: list[int]) -> None:
         """Append the count after each character. `trail` gets what is needed to resume after the first ones.
 
-        A combining mark may change the characters before it, so its whole cluster is normalised and read anew.
+        A combining mark may change the characters before it, and then its whole cluster is read anew.
         """
         state, before_cluster, cluster = trail[-1] if trail else (_START, _START, "")
         for char in text:
             if char < _FIRST_COMBINING_MARK or self._starts_cluster(cluster, char):
                 before_cluster, cluster = state, char
-                normalised = self.describe(char)
+                unread = self.normalise_char(char)
             else:
-                state, cluster = before_cluster, cluster + char
-                normalised = self._describe(cluster)
-            for normal_char, run, symbols in normalised:
-                state = self._step(state, normal_char, run, symbols)
+                read, cluster = self.normalise(cluster), cluster + char
+                unread = self.normalise(cluster)
+                state, unread = (state, unread[len(read) :]) if unread.startswith(read) else (before_cluster, unread)
+            for normal_char in unread:
+                state = self._step(state, normal_char)
             counts.append(state[0])
             if len(trail) < _MAX_SHARED_CHARS:
                 trail.append((state, before_cluster, cluster))
 
-    def _step(self, state: tuple, char: str, run: int, new_symbols: str) -> tuple:
+    def _step(self, state: tuple, char: str) -> tuple:
         count, open_run, symbols, cells, quote = state
+        run, new_symbols = self.describe(char)
         if quote:
             quote = quote[0] + char, quote[1]
             if quote[0] in self.contractions:
@@ -138,21 +143,16 @@ class _Program:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == ([earlier] if earlier else []) + [token + ending]
 
-    def _describe(self, cluster: str) -> list[tuple[str, int, str]]:
-        """The normalised characters of a cluster, each with the run it continues and its bytes as symbols."""
+    def _describe(self, char: str) -> tuple[int, str]:
+        """The run that a normalised character continues, and its bytes as the tokenizer's symbols."""
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        described = []
-        for char in self.tokenizer.normalizer.normalize_str(cluster):
-            symbols = "".join(piece for piece, _ in split(char))
-            joins = [run for run, sample in ((_LETTERS, "a"), (_SIGNS, "!")) if len(split(sample + char + sample)) == 1]
-            described.append((char, joins[0] if joins else _NOTHING, symbols))
-        return described
+        runs = (run for run, sample in ((_LETTERS, "a"), (_SIGNS, "!")) if len(split(sample + char + sample)) == 1)
+        return next(runs, _NOTHING), "".join(piece for piece, _ in split(char))
 
     def _starts_cluster(self, cluster: str, char: str) -> bool:
         if unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
             return False
-        normalise = self.tokenizer.normalizer.normalize_str
-        return char.isspace() or normalise(cluster + char) == normalise(cluster) + normalise(char)
+        return char.isspace() or self.normalise(cluster + char) == self.normalise(cluster) + self.normalise_char(char)
 
 
 class PrefixCounter:

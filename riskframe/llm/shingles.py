@@ -13,13 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import distinct_per_row, from_binaries, mix, offsets_of, ranges, to_binaries, to_lists
+from riskframe.llm.arrays import (
+    GOLDEN_GAMMA,
+    distinct_per_row,
+    from_binaries,
+    mix,
+    offsets_of,
+    ranges,
+    to_binaries,
+    to_lists,
+)
 from riskframe.llm.tasks import text_slices
 from riskframe.llm.words import hash_spans, is_ascii_space
 
 _COUNTS = "chunk long, bucket long, keys binary, counts binary"
 _PROFILES = "digest binary, id long, size long, n_shared long, shared binary, prefix array<long>"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +54,7 @@ def _shingle_slice(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     firsts = ranges(word_offsets[:-1] + (width - 1) * np.arange(len(texts)), n_shingles)
     hashes = np.zeros(len(firsts), np.uint64)
     for step in range(width):
-        hashes = hashes * _ODD_MULTIPLIER + padded[firsts + step]
+        hashes = hashes * GOLDEN_GAMMA + padded[firsts + step]
     return distinct_per_row(mix(hashes).view(np.int64), offsets_of(n_shingles))
 
 

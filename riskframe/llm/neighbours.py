@@ -20,7 +20,7 @@ from riskframe.llm.multi_index import Quantiser, Reranker
 from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.tasks import share, spread_probes
 from riskframe.operators.ordered import first_rows
-from riskframe.session import checkpoint
+from riskframe.session import checkpoint, planned_partitions
 from riskframe.sources.tables import small_table
 
 _FOUND = "query_id long, id long, cell long, score double"
@@ -167,6 +167,8 @@ def _search(entries: DataFrame, queries: DataFrame, layout: _Layout, n_cells: in
         return pa.table(_rerank(held, asked, k))
 
     placed = entries.withColumn("hash", F.xxhash64("id")).mapInArrow(place, _plus(entries, "shard long"))
+    # Queries are few bytes but much work, so Spark would merge them into too few tasks.
+    queries = queries.repartition(planned_partitions(entries.sparkSession), "id")
     probes = checkpoint(queries.mapInArrow(route, _plus(queries, "shard long, cells array<int>")))
     work = spread_probes(placed, probes, F.lit(1), layout.rows_per_shard)
     return work.groupBy("shard", "copy").applyInArrow(search_shard, _FOUND)

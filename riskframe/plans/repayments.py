@@ -15,7 +15,7 @@ from riskframe.operators.aggregate import (
     statistics,
     summarize,
 )
-from riskframe.operators.columns import drop_columns, with_columns
+from riskframe.operators.columns import drop_columns, keep_columns, with_columns
 from riskframe.operators.encode import Vocabulary
 from riskframe.plans.schema import APPLICANT, LOAN
 
@@ -62,7 +62,12 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
 def installment_features(payments: DataFrame, levels: Vocabulary) -> DataFrame:
     """One row per applicant. Pieces of one instalment count as separate payments, and an unpaid one as not late."""
     features = statistics(PAYMENT_STATISTICS, "instal") | indicator_statistics(levels, "instal") | row_count("instal")
-    return summarize(with_payment_measures(payments), APPLICANT, features)
+    # A distinct count takes two shuffles. Apart from it, the many other aggregates go through only one.
+    distinct = statistics({"num_instalment_version": ("nunique",)}, "instal")
+    others = {name: aggregate for name, aggregate in features.items() if name not in distinct}
+    summary = summarize(with_payment_measures(payments), APPLICANT, others)
+    summary = summary.join(summarize(payments, APPLICANT, distinct).hint("shuffle_hash"), APPLICANT)
+    return keep_columns(summary, [APPLICANT, *features])
 
 
 def recent_payments(payments: DataFrame, spans: Sequence[int]) -> DataFrame:

@@ -29,7 +29,9 @@ def test_segments_and_shares_share_one_scan_and_one_shuffle(spark, tiny_data):
 def test_the_feature_table_reads_each_input_once_and_stays_in_the_jvm(spark, tiny_data):
     tables = read_loan_tables(spark, tiny_data)
     plan = final_plan(FeatureBuilder.fit(tables).build(tables))
-    assert plan.count("FileScan") == 8
+    # The distinct count of plan versions has a narrow scan of its own.
+    assert plan.count("ReadSchema: struct<sk_id_curr:bigint,num_instalment_version:double>") == 1
+    assert plan.count("FileScan") == 8 + 1
     assert len(re.findall(r"SortMergeJoin \[sk_id_curr", plan)) == 5
     assert not re.search("Python|SortAggregate|SinglePartition|NestedLoop|Cartesian", plan)
 

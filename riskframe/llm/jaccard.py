@@ -26,13 +26,14 @@ from riskframe.llm.arrays import from_binaries
 from riskframe.llm.components import connected_components
 from riskframe.llm.count_tree import TokenSets, all_links, spanning_links
 from riskframe.llm.shingles import shingle_profiles
-from riskframe.llm.tasks import spread_probes, text_or_empty
+from riskframe.llm.tasks import freeing_shuffles, spread_probes, text_or_empty
 from riskframe.operators.joins import broadcast_if_small, join_lookup
-from riskframe.session import checkpoint
+from riskframe.session import checkpoint, planned_partitions
 from riskframe.sources.folders import output_folder
 
 # What a row costs a task besides its shingles, in bytes.
 _ROW_BYTES = 512
+_MIN_SHARD_BYTES = 2**18
 _MAX_BROADCAST_DIGESTS = 1_000_000
 _LINKS = "id long, other_id long"
 
@@ -118,10 +119,15 @@ class _Index:
         texts = docs.select(F.col(ident(id_col)).alias("doc_id"), text_or_empty(text_col).alias("text"))
         texts = texts.withColumn("digest", _digest(F.col("text")))
         rows = folder.write_table("rows", texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
-        profiles = folder.write_table("profiles", self._profiles(texts.select("digest", "text"), rows))
+        with freeing_shuffles(docs.sparkSession):
+            profiles = folder.write_table("profiles", self._profiles(texts.select("digest", "text"), rows))
         self.members = join_lookup(rows, profiles.select("digest", "id", "size"), ["digest"])
         self.sets = profiles.where("n_shared > 0").withColumn("load", 8 * F.col("n_shared") + _ROW_BYTES)
-        self.postings = folder.write_table("postings", self._postings())
+        n_bytes = self.sets.agg(F.sum("load")).first()[0] or 0
+        # Shards shrink, within reason, where there would otherwise be too few to keep all tasks busy.
+        even_share = n_bytes // planned_partitions(docs.sparkSession)
+        self.shard_bytes = min(settings.shard_bytes, max(even_share, _MIN_SHARD_BYTES))
+        self.postings = folder.write_table("postings", self._postings(n_bytes // self.shard_bytes + 1))
 
     def grouped_members(self) -> DataFrame:
         """The members, those that have shingles with their group's `n_members` and `keeper` (doc_id, digest)."""
@@ -162,7 +168,7 @@ class _Index:
 
         # The work is dealt out by ids. The sets join last, so that they are moved as little as possible.
         entries = self.postings.select("id", "shard").distinct()
-        work = spread_probes(entries, probes, F.col("load"), 4 * self.settings.shard_bytes)
+        work = spread_probes(entries, probes, F.col("load"), 2 * self.shard_bytes)
         roles = F.bool_or("is_probe").alias("is_probe"), F.bool_or(~F.col("is_probe")).alias("is_held")
         work = work.groupBy("shard", "copy", "id").agg(*roles)
         work = work.withColumn("component", F.col("id")) if groups is None else _with_component(work, groups)
@@ -183,10 +189,9 @@ class _Index:
         n_chunks = (n_bytes or 0) // self.settings.chunk_text_bytes + 1
         return shingle_profiles(texts, self.settings.width, self.settings.percent, n_chunks)
 
-    def _postings(self) -> DataFrame:
+    def _postings(self, n_shards: int) -> DataFrame:
         """One row per set and prefix shingle that can lead to a link, with the shard of its smallest holder."""
-        percent, shard_bytes = self.settings.percent, self.settings.shard_bytes
-        n_shards = (self.sets.agg(F.sum("load")).first()[0] or 0) // shard_bytes + 1
+        percent, shard_bytes = self.settings.percent, self.shard_bytes
         # Similar sets mostly have the same smallest hash. Where too many do, they are salted over several shards.
         sets = self.sets.withColumn("smallest", F.substring("shared", 1, 8)).drop("shared")
         n_salts = sets.groupBy("smallest").agg(F.ceil(F.sum("load") / shard_bytes).alias("n_salts"))

@@ -3,6 +3,7 @@
 import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -23,6 +24,8 @@ from riskframe.session import on_all_cores
 # A kernel's temporary arrays are some tens of times the size of its text.
 SLICE_BYTES = 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Kernels travel with their code, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(riskframe)
 
@@ -42,6 +45,17 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def text_or_empty(name: str) -> Column:
     """A column as valid UTF-8 text, with NULL read as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(ident(name)).cast("string")), F.lit(""))

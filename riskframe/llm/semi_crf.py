@@ -108,7 +108,7 @@ class SemiCRF:
             labels[first : last + 1] = [[segment_type + 1]] + [[]] * (last - first)
         path = [_OUTSIDE, *(label for each in labels for label in each), _OUTSIDE]
         np.add.at(self.transitions, (path[:-1], path[1:]), step)
-        # Outside is the reference. A reward for it would add up token by token and count against long segments.
+        # Outside scores zero. A reward for it would add up token by token and count against long segments.
         self.transitions[_OUTSIDE] = self.transitions[:, _OUTSIDE] = 0
 
     def _only_outside(self, entering: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import ident, idents
+from riskframe.functions.sql import idents
 from riskframe.llm.arrays import mix, offsets_of, row_sums, to_lists
 from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.tasks import annotate, text_or_empty, text_slices
@@ -69,7 +69,7 @@ class TrigramModel:
     @classmethod
     def fit(cls, labelled: DataFrame, label_col="lang", text_col="text", max_rows: int = 5_000) -> "TrigramModel":
         """Count trigrams in a sample of at most `max_rows` labelled rows. Rows with no label teach nothing."""
-        label = _language_code(F.col(ident(label_col)))
+        label = _primary_tag(text_or_empty(label_col))
         rows = labelled.select(label.alias("label"), text_or_empty(text_col).alias("text"))
         rows = rows.where(~F.col("label").isin("", UNDETERMINED))
         sample = bounded_sample(rows, ["label", "text"], max_rows, F.octet_length("text"))
@@ -148,7 +148,7 @@ def identify_languages(
         F.struct(*idents(keep)).alias("kept"),
         text_or_empty(text_col).alias("text"),
         F.regexp_extract(F.lower(F.trim(optional(address_col))), _HOST, 1).alias("host"),
-        _language_code(optional(declared_col)).alias("declared"),
+        F.regexp_extract(_primary_tag(optional(declared_col)), "^[a-z]{2,3}$", 0).alias("declared"),
     )
     evidence = annotate(rows, model.likelihoods, [F.col("text")], "n_letters long, vote array<double>")
     evidence = checkpoint(evidence.drop("text"))
@@ -205,7 +205,8 @@ class _Priors:
         """The shares among a group's votes, without the member's own, drawn towards the level above."""
         sums, n_votes = F.col(votes)["sums"], F.col(votes)["n"]
         if own_vote:
-            sums, n_votes = F.zip_with(sums, own_vote, lambda all, own: F.greatest(all - own, F.lit(0.0))), n_votes - 1
+            sums = F.zip_with(sums, own_vote, lambda total, own: F.greatest(total - own, F.lit(0.0)))
+            n_votes = n_votes - 1
         return F.zip_with(sums, towards, lambda seen, base: (seen + self.strength * base) / (n_votes + self.strength))
 
     def _hinted(self, language: Column) -> Column:
@@ -224,9 +225,9 @@ class _Priors:
         return groups.withColumn(f"{level}_vote", mean)
 
 
-def _language_code(tag: Column) -> Column:
-    """The primary part of a tag such as `pt-BR`, in lower case; empty if there is none."""
-    return F.coalesce(F.regexp_extract(F.lower(F.trim(tag.cast("string"))), "^([a-z]{2,3})(?![a-z])", 1), F.lit(""))
+def _primary_tag(tag: Column) -> Column:
+    """The first part of a tag such as `pt-BR`, in lower case."""
+    return F.regexp_extract(F.lower(F.trim(tag)), "^[a-z]*", 0)
 
 
 def _times(left: Column, right: Column) -> Column:

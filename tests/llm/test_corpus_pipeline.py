@@ -68,6 +68,11 @@ def test_the_result_decodes_to_the_redacted_texts(finished):
     assert all(row.n_chars == len(expected[row.doc_id]) for row in stages.read_table("pii").collect())
 
 
+def test_without_any_language_label_no_document_is_dropped(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", None, None, None)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 1
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

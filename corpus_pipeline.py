@@ -24,12 +24,14 @@ MIN_LANGUAGE_CONFIDENCE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not, more likely than not, in one of the languages that `lang` gives examples of.
 
-    Texts without letters go, NULL and empty ones included. A NULL `lang` or `source` is no reason to drop a document,
-    but where no document has a `lang` no language is known, and all go.
+    Texts without letters go, NULL and empty ones included. A NULL `lang` or `source` is no reason to drop a document.
+    If `lang` gives no example at all, nothing can be judged and all documents stay.
     """
-    rows = _keyed(docs)
+    rows, model = _keyed(docs), TrigramModel.fit(docs)
+    if not model.languages:
+        return docs
     evidence = rows.select("key", "row.text", "row.source")
-    found = identify_languages(evidence, TrigramModel.fit(docs), ["key"], address_col="source")
+    found = identify_languages(evidence, model, ["key"], address_col="source")
     rejected = found.where((F.col("language") == UNDETERMINED) | (F.col("confidence") < MIN_LANGUAGE_CONFIDENCE))
     return _without(rows, rejected)
 

@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -10,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from riskframe.llm.arrays import offsets_of
+from riskframe.llm.arrays import offsets_of, to_lists
 from riskframe.llm.words import WordCache
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -29,6 +31,9 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# A digit is always one token of its own there, so it can mark the ends of words that are encoded together.
+_END_MARK = "7"
+_WORDS_AT_ONCE = 256
 
 
 def tokenizer_file(name: str) -> Path:
@@ -48,7 +53,7 @@ def splits_into_words(definition: dict) -> bool:
         and definition["model"]["type"] == "BPE"
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and not any(
-            token["normalized"] or token["single_word"] or token["content"].split() != [token["content"]]
+            token["normalized"] or token["single_word"] or re.search(r"[\s\d]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -66,21 +71,22 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, as values and offsets."""
-        if self.by_words:
-            return self._words.apply(texts)
-        ids = self._encode_each(texts.to_pylist())
+        return self._words.apply(texts) if self.by_words else self._encode_texts(texts.to_pylist())
+
+    def _encode_texts(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(each) for each in ids])
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for batch in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call of the library costs as much as a word, so words go to it in long runs."""
+        ids, _ = self._encode_texts(f" {_END_MARK} ".join([*run, ""]) for run in batched(words, _WORDS_AT_ONCE))
+        marks = np.flatnonzero(ids == self._encode_texts([_END_MARK])[0])
+        ends = marks[offsets_of([word.count(_END_MARK) + 1 for word in words])[1:] - 1]
+        return to_lists(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_each, pa.uint32())
+        return WordCache(self._encode_words, pa.uint32())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

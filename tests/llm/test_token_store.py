@@ -41,7 +41,7 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 
 def test_encoding_by_words_equals_encoding_whole_texts():
     chance = random.Random(1)
-    parts = [*"ab'sΣİ1!  \n\x1c\x85", "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}", "<|endoftext|>", "<|", "the"]
+    parts = [*"ab'sΣİ17!  \n\x1c\x85", "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}", "<|endoftext|>", "<|", "the"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(1000)]
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER))
     ids, offsets = encoder.encode(pa.array(texts))

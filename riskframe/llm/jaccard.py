@@ -135,7 +135,9 @@ class _Index:
         first_probes = checkpoint(self.postings.select("id", "load", homes).distinct())
         groups = connected_components(self.search(first_probes, spanning_links, _LINKS))
 
-        late_probes = checkpoint(self.probes_of(self._strays(groups)).subtract(first_probes))
+        # Stored apart, because Spark cannot split a hot shingle between two joins on it that share a shuffle.
+        strays = checkpoint(self._strays(groups))
+        late_probes = checkpoint(self.probes_of(strays).subtract(first_probes))
         if not late_probes.isEmpty():
             groups = connected_components(groups.union(self.search(late_probes, spanning_links, _LINKS, groups)))
 
@@ -181,11 +183,9 @@ class _Index:
         if n_repeated <= _MAX_BROADCAST_DIGESTS:
             # Knowing which texts repeat spares all others a shuffle.
             repeated = F.broadcast(tally.where("n_rows > 1").select("digest"))
-            texts = texts.join(repeated, "digest", "anti").union(
-                texts.join(repeated, "digest", "semi").dropDuplicates(["digest"])
-            )
+            texts = texts.join(repeated, "digest", "anti").union(texts.join(repeated, "digest", "semi").distinct())
         else:
-            texts = texts.dropDuplicates(["digest"])
+            texts = texts.distinct()
         n_chunks = (n_bytes or 0) // self.settings.chunk_text_bytes + 1
         return shingle_profiles(texts, self.settings.width, self.settings.percent, n_chunks)
 

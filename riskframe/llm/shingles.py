@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import (
@@ -25,8 +25,9 @@ from riskframe.llm.arrays import (
 )
 from riskframe.llm.tasks import text_slices
 from riskframe.llm.words import hash_spans, is_ascii_space
+from riskframe.session import planned_partitions
 
-_COUNTS = "chunk long, bucket long, keys binary, counts binary"
+_COUNTS = "chunk int, bucket int, keys binary, counts binary"
 _PROFILES = "digest binary, id long, size long, n_shared long, shared binary, prefix array<long>"
 
 
@@ -66,10 +67,15 @@ def shingle_profiles(texts: DataFrame, width: int, percent: int, n_chunks: int)
 
     Both are empty for the other documents, which in most corpora are the great majority.
     """
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks))).groupBy("chunk")
+
+    def dealt_by(number: str, rows: DataFrame) -> GroupedData:
+        # Hashing so few keys would load the tasks unevenly.
+        return rows.repartitionById(min(n_chunks, planned_partitions(rows.sparkSession)), number).groupBy(number)
+
+    chunks = dealt_by("chunk", texts.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks)).cast("int")))
     counts = chunks.applyInArrow(lambda docs: _count_chunk(docs, width, n_chunks), _COUNTS)
-    answers = counts.groupBy("bucket").applyInArrow(_answer_bucket, _COUNTS)
-    answered = chunks.cogroup(answers.groupBy("chunk"))
+    answers = dealt_by("bucket", counts).applyInArrow(_answer_bucket, _COUNTS)
+    answered = chunks.cogroup(dealt_by("chunk", answers))
     return answered.applyInArrow(lambda docs, rows: _profile_chunk(docs, rows, width, percent, n_chunks), _PROFILES)
 
 
@@ -82,8 +88,8 @@ def _count_chunk(docs: pa.Table, width: int, n_buckets: int) -> pa.Table:
     shingles, _ = shingle_sets(docs["text"].combine_chunks(), width)
     keys, counts = np.unique(_count_keys(shingles, n_buckets), return_counts=True)
     offsets = np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=n_buckets))
-    buckets = keys[offsets[:-1]] >> 32
-    return _packed_counts(np.full(len(buckets), docs["chunk"][0].as_py()), buckets, keys, counts, offsets)
+    buckets = (keys[offsets[:-1]] >> 32).astype(np.int32)
+    return _packed_counts(pa.repeat(docs["chunk"][0], len(buckets)), buckets, keys, counts, offsets)
 
 
 def _answer_bucket(rows: pa.Table) -> pa.Table:
@@ -104,7 +110,7 @@ def _packed_counts(chunks, buckets, keys: np.ndarray, counts: np.ndarray, offset
 def _profile_chunk(docs: pa.Table, answers: pa.Table, width: int, percent: int, n_buckets: int) -> pa.Table:
     shingles, offsets = shingle_sets(docs["text"].combine_chunks(), width)
     keys, key_offsets = from_binaries(answers["keys"], np.uint32)
-    answered = pd.Index(np.repeat(answers["bucket"].to_numpy(), np.diff(key_offsets)) << 32 | keys)
+    answered = pd.Index(np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(key_offsets)) << 32 | keys)
     places = answered.get_indexer(_count_keys(shingles, n_buckets))
     found = np.flatnonzero(places >= 0)
     found_offsets = np.searchsorted(found, offsets)
@@ -122,7 +128,7 @@ def _profile_chunk(docs: pa.Table, answers: pa.Table, width: int, percent: int,
     return pa.table(
         {
             "digest": docs["digest"],
-            "id": docs["chunk"].to_numpy() << 32 | pc.rank(docs["digest"]).to_numpy().astype(np.int64),
+            "id": docs["chunk"][0].as_py() << 32 | pc.rank(docs["digest"]).to_numpy().astype(np.int64),
             "size": sizes,
             "n_shared": n_shared,
             "shared": to_binaries(shared, shared_offsets),

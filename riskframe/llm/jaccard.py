@@ -190,7 +190,7 @@ class _Index:
         return shingle_profiles(texts, self.settings.width, self.settings.percent, n_chunks)
 
     def _postings(self, n_shards: int) -> DataFrame:
-        """One row per set and prefix shingle that can lead to a link, with the shard of its smallest holder."""
+        """One row per set and prefix shingle that can lead to a link, with the shard of its most typical holder."""
         percent, shard_bytes = self.settings.percent, self.shard_bytes
         # Similar sets mostly have the same smallest hash. Where too many do, they are salted over several shards.
         sets = self.sets.withColumn("smallest", F.substring("shared", 1, 8)).drop("shared")
@@ -203,9 +203,12 @@ class _Index:
         # If this is the rarest shingle that two sets have in common, they share at most the ones from here on.
         max_partner = F.expr(f"(n_shared - rank) * {100 + percent} DIV {percent} - size")
         postings = postings.withColumn("max_partner", max_partner).drop("n_shared", "rank")
-        anchor = F.min_by("shard", F.col("size") + F.col("shard") / n_shards).alias("anchor_shard")
-        shingles = postings.groupBy("shingle").agg(F.count("*").alias("n"), anchor, *_size_limits()).where("n > 1")
-        useful = join_lookup(postings, shingles, ["shingle"], "inner").where(_sizes_fit())
+        # Of two sets whose sizes fit, one has room for a partner as large as itself. The roomiest is the anchor.
+        room = F.col("max_partner") - F.col("size")
+        anchor = F.max_by("shard", room + F.col("shard") / n_shards).alias("anchor_shard")
+        can_link = (F.count("*") > 1) & (F.max(room) >= 0)
+        shingles = postings.groupBy("shingle").agg(can_link.alias("can_link"), anchor, *_size_limits())
+        useful = join_lookup(postings, shingles.where("can_link"), ["shingle"], "inner").where(_sizes_fit())
         return useful.select(*postings.columns, "anchor_shard")
 
     def _strays(self, groups: DataFrame) -> DataFrame:

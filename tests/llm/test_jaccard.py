@@ -63,6 +63,16 @@ def test_groups_equal_brute_force(spark, texts, percent):
     assert_rows(near_duplicate_groups(numbered(spark, texts), JoinSettings(percent=percent, **SPREAD_OUT)), expected)
 
 
+def test_a_shared_passage_links_only_the_texts_that_add_little_to_it(spark):
+    chance = random.Random(6)
+    passages = [prose(chance, 104) for _ in range(12)]
+    texts = [f"{passage} {prose(chance, n_words)}" for passage in passages for n_words in (11, 13, 15, 20)]
+    texts += [texts[0].rsplit(" ", 2)[0]]
+    found = near_duplicate_groups(numbered(spark, texts), JoinSettings(shard_bytes=300))
+    expected = smallest_reachable(len(texts), brute_force_links(texts, 80))
+    assert_rows(found.select("doc_id", "component_id"), enumerate(expected))
+
+
 def test_pairs_equal_brute_force(spark, texts, monkeypatch):
     monkeypatch.setattr(jaccard, "_MAX_BROADCAST_DIGESTS", 0)
     pairs, members = similar_pairs(numbered(spark, texts), JoinSettings(**SPREAD_OUT))

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import idents
 from riskframe.llm.arrays import mix, offsets_of, row_sums, to_lists
-from riskframe.llm.sampling import bounded_sample
+from riskframe.llm.sampling import balanced_sample
 from riskframe.llm.tasks import annotate, text_or_empty, text_slices
 from riskframe.llm.words import SPACE, fold
 from riskframe.operators.joins import join_lookup
-from riskframe.session import checkpoint, on_all_cores
+from riskframe.session import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -68,11 +68,19 @@ class TrigramModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, label_col="lang", text_col="text", max_rows: int = 5_000) -> "TrigramModel":
-        """Count trigrams in a sample of at most `max_rows` labelled rows. Rows with no label teach nothing."""
+        """Count trigrams in a sample of at most `max_rows` distinct labelled rows. Rows with no label teach nothing.
+
+        The languages share the sample equally, so that one is learnt however small a part of the corpus it is.
+        """
         label = _primary_tag(text_or_empty(label_col))
         rows = labelled.select(label.alias("label"), text_or_empty(text_col).alias("text"))
         rows = rows.where(~F.col("label").isin("", UNDETERMINED))
-        sample = bounded_sample(rows, ["label", "text"], max_rows, F.octet_length("text"))
+        n_examples = dict(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+        if len(n_examples) > MAX_LANGUAGES:
+            raise ValueError(f"Column {label_col} holds more than {MAX_LANGUAGES} languages.")
+        if not n_examples:
+            return cls((), np.zeros((0, _N_BUCKETS), np.float32))
+        sample = balanced_sample(rows, "label", n_examples, max_rows, F.octet_length("text"))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -84,12 +92,10 @@ class TrigramModel:
                     label = labels.dictionary.take(cells // _N_BUCKETS)
                     yield pa.record_batch({"label": label, "bucket": cells % _N_BUCKETS, "n": n})
 
-        counts = on_all_cores(sample).mapInArrow(count, "label string, bucket long, n long")
+        counts = sample.mapInArrow(count, "label string, bucket long, n long")
         counts = counts.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
         profiles = counts.groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("cells"))
-        profiles = profiles.orderBy("label").limit(MAX_LANGUAGES + 1).toArrow()
-        if len(profiles) > MAX_LANGUAGES:
-            raise ValueError(f"Column {label_col} holds more than {MAX_LANGUAGES} languages.")
+        profiles = profiles.toArrow().sort_by("label")
         log_odds = np.zeros((len(profiles), _N_BUCKETS), np.float32)
         for row, cells in zip(log_odds, profiles["cells"]):
             buckets, n = (column.to_numpy() for column in cells.values.flatten())

@@ -1,6 +1,7 @@
 """Bounded, repeatable samples for fitting models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,39 @@ def bounded_sample(
     draw = F.xxhash64(*keys)
     size = F.lit(0) if size is None else size
     # Thinning to a little more than is wanted keeps the search for the cutoff small, whatever the table's size.
-    n_rows, n_wanted = rows.count(), 2 * max_rows + 64
+    n_rows, n_wanted = rows.count(), _with_margin(max_rows)
     if n_rows > n_wanted:
         rows = rows.where(draw < 2**64 * n_wanted // n_rows - 2**63)
     rows = rows.where(size <= max_bytes)
-    lowest = rows.select(draw.alias("draw"), size.alias("size")).orderBy("draw").limit(max_rows + 1).toArrow()
+    return rows.where(_below_cutoff(draw, rows.select(draw, size), max_rows, max_bytes))
+
+
+def balanced_sample(
+    rows: DataFrame,
+    group_col: str,
+    group_sizes: Mapping[str, int],
+    max_rows: int,
+    size: Column,
+    max_bytes: int = MAX_SAMPLE_BYTES,
+) -> DataFrame:
+    """Distinct rows within the bounds of `bounded_sample`, about equally many of each group however rare it is.
+
+    `group_sizes` gives the number of rows for each value of `group_col`. A group with less than its share is taken
+    whole and leaves the rest to the others.
+    """
+    n_in_group = F.create_map(*map(F.lit, chain(*group_sizes.items())))[F.col(group_col)]
+    # About the place that a row would have if its group were sorted by hash.
+    place = (F.xxhash64(*rows.columns) / 2.0**64 + 0.5) * n_in_group
+    rows = rows.where((place < _with_margin(max_rows)) & (size <= max_bytes))
+    return rows.where(_below_cutoff(place, rows.select(place, size).distinct(), max_rows, max_bytes)).distinct()
+
+
+def _with_margin(n_rows: int) -> int:
+    return 2 * n_rows + 64
+
+
+def _below_cutoff(draw: Column, draws_and_sizes: DataFrame, max_rows: int, max_bytes: int) -> Column:
+    """The condition that holds for as many of the lowest draws as fit both bounds."""
+    lowest = draws_and_sizes.toDF("draw", "size").orderBy("draw").limit(max_rows + 1).toArrow()
     n_fitting = min(max_rows, int((np.cumsum(lowest["size"].to_numpy()) <= max_bytes).sum()))
-    return rows if n_fitting == len(lowest) else rows.where(draw < lowest["draw"][n_fitting].as_py())
+    return F.lit(True) if n_fitting == len(lowest) else draw < lowest["draw"][n_fitting].as_py()

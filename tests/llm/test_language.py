@@ -87,6 +87,14 @@ def test_without_labels_nothing_is_identified_and_ties_go_to_the_first_language(
         assert {row.language for row in identify_languages(docs, TrigramModel.fit(labelled)).collect()} == {expected}
 
 
+def test_a_rare_language_is_learnt_from_a_sample_much_smaller_than_the_corpus(spark):
+    chance = random.Random(5)
+    rows = [(code, text_in(code, chance, 60)) for code in ["en"] * 3000 + ["fr"] * 4]
+    model = TrigramModel.fit(spark.createDataFrame(rows, "lang string, text string"), max_rows=20)
+    found = identified(spark, model, [(text_in(code, chance), None, None) for code in ("en", "fr")])
+    assert [row.language for row in found] == ["en", "fr"]
+
+
 def test_a_column_with_too_many_labels_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1 languages"):

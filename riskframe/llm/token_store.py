@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import ident
@@ -105,7 +105,7 @@ class TokenStore:
     def window(self, start: int, stop: int) -> DataFrame:
         """The ids from `start` up to `stop` of the whole sequence, as (start, ids) for each segment that holds some.
 
-        Only the blocks that the window touches are decoded.
+        Only the segments that the window touches are read, and only the blocks that it touches are decoded.
         """
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,8 @@ class TokenStore:
                 yield pa.record_batch({"start": [first], "ids": _one_list(ids.astype(np.int64))})
 
         overlap = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - F.greatest("start", F.lit(start))
-        return self._placed_segments().where(overlap > 0).mapInArrow(decode, "start long, ids array<long>")
+        touched = self._placed_segments().where(overlap > 0)
+        return touched.where(_stored_bounds(touched)).mapInArrow(decode, "start long, ids array<long>")
 
     def _segments(self) -> DataFrame:
         return self.folder.spark.read.schema(_SEGMENT).parquet(self.folder.locate("segments"))
@@ -140,6 +141,16 @@ def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, data: np.ndarr
     )
 
 
+def _stored_bounds(segments: DataFrame) -> Column:
+    """A run of segments as a condition on stored columns, by which Parquet skips the row groups outside it."""
+    part, offset = F.col("part"), F.col("offset")
+    first, last = segments.agg(F.min(F.struct(part, offset)), F.max(F.struct(part, offset))).first()
+    if first is None:
+        return F.lit(False)
+    from_first = (part > first.part) | ((part == first.part) & (offset >= first.offset))
+    return from_first & ((part < last.part) | ((part == last.part) & (offset <= last.offset)))
+
+
 def _decode_range(segment: pa.StructScalar, first: int, stop: int) -> np.ndarray:
     starts = segment["block_starts"].values.to_numpy()[first // BLOCK : -(-stop // BLOCK)]
     values = decode_blocks(np.frombuffer(segment["blocks"].as_buffer(), np.uint8), starts)

@@ -12,6 +12,7 @@ from riskframe.llm.patched_blocks import BLOCK, decode_blocks, encode_blocks
 from riskframe.llm.token_store import TokenStore
 from riskframe.llm.vocabularies import WORD_TOKENIZER, TextEncoder, tokenizer_file
 from riskframe.sources.folders import Folder
+from tests.helpers import final_plan
 from tests.llm.samples import ODD_ROWS, corpus, prose
 
 END = 2
@@ -68,6 +69,18 @@ def test_documents_and_windows_come_back_in_order(spark, tmp_path, many_partitio
         assert [each for row in sorted(store.window(start, stop).collect()) for each in row.ids] == sequence[start:stop]
 
 
+def test_a_window_pushes_its_bounds_into_the_scan_of_the_blocks(spark, tmp_path, many_partitions, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    store = TokenStore(Folder(spark, str(tmp_path)))
+    docs = corpus(spark, [(number, "one two three") for number in range(400)])
+    store.write(docs, tokenizer_file(WORD_TOKENIZER), END, segment_text_bytes=100)
+    (scan,) = (line for line in final_plan(store.window(900, 910)).splitlines() if "blocks:binary" in line)
+    pushed = scan.partition("PushedFilters")[2]
+    assert all(bound in pushed for bound in ("EqualTo(part,", "GreaterThanOrEqual(offset,", "LessThanOrEqual(offset,"))
+    assert sum(len(row.ids) for row in store.window(150, 1450).collect()) == 1300
+    assert store.window(1600, 1700).count() == 0
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     store = TokenStore(Folder(spark, str(tmp_path)))
     store.write(corpus(spark, []), tokenizer_file(WORD_TOKENIZER), END)

@@ -4,12 +4,13 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite
-from riskframe.functions.sql import array, ident, literal
+from riskframe.functions.sql import array, ident, idents, literal
 from riskframe.models.learners import CLASS, VECTOR
 from riskframe.operators.columns import numeric_columns, string_columns
 from riskframe.operators.encode import Vocabulary
@@ -21,6 +22,7 @@ _MAX_CELLS_PER_PARTITION = 32_000_000
 _SAMPLE_SEED = 7
 
 _HUGE = literal(1e300)
+_NUMBERS, _ASSEMBLED = "_numbers", "_assembled"
 
 
 def _gap_free(column: str, fill: float) -> str:
@@ -29,6 +31,15 @@ def _gap_free(column: str, fill: float) -> str:
     return f"least(greatest({filled}, -{_HUGE}), {_HUGE})"
 
 
+def _continuous(vector: Column, name: str, size: int) -> Column:
+    """A vector of which Spark is told only the size, so that trees split every feature at a threshold."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
+def _nominal(code: str, name: str, n_values: int) -> Column:
+    return F.expr(f"double({code})").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
+
+
 def _n_partitions(n_cells: int) -> int:
     """Growing a tree takes one Spark job per level, so tasks must be neither trivial nor too large to cache."""
     return math.ceil(max(math.sqrt(n_cells / _CELLS_FOR_ONE_PARTITION), n_cells / _MAX_CELLS_PER_PARTITION))
@@ -70,16 +81,29 @@ class ModelInputs:
         indicators = {each.name(): each.column for each in self.vocabulary.indicators}
         return {name: name for name in self.fills} | indicators
 
-    def vector(self) -> Column:
-        numbers = f"CAST({array(_gap_free(*each) for each in self.fills.items())} AS array<double>)"
-        indicators = map(self.vocabulary.indicator_array, self.vocabulary.levels)
-        values = F.expr(f"concat({', '.join([numbers, *indicators])})")
-        return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.sources)}})
+    def with_vector(self, df: DataFrame) -> DataFrame:
+        """Add the features as one vector. Indicators are sparse, so a row's size does not grow with the levels."""
+        numbers = F.expr(f"CAST({array(_gap_free(*each) for each in self.fills.items())} AS array<double>)")
+        rows, vector = df, array_to_vector(numbers)
+        if self.vocabulary.levels:
+            rows, indicators = self._with_indicators(df.select("*", _continuous(vector, _NUMBERS, len(self.fills))))
+            rows = VectorAssembler(inputCols=[_NUMBERS, *indicators], outputCol=_ASSEMBLED).transform(rows)
+            vector = F.col(_ASSEMBLED)
+        return rows.select(*idents(df.columns), _continuous(vector, VECTOR, len(self.sources)))
 
     def labelled_vectors(self, df: DataFrame, label: str) -> DataFrame:
         # Declaring both classes keeps two probabilities even if the rows hold only one class.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return df.select(F.expr(f"double({ident(label)})").alias(CLASS, metadata=two_classes), self.vector())
+        return self.with_vector(df).select(_nominal(ident(label), CLASS, 2), VECTOR)
+
+    def _with_indicators(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """`df` with a sparse vector for each text column, and their names. The encoder's fit reads no rows."""
+        codes = {}
+        for place, column in enumerate(self.vocabulary.levels):
+            # An unseen level, numbered -1, wraps round to an extra last value, which the encoder drops.
+            name, n_values = f"_level_no_{place}", len(self.vocabulary.levels_of(column)) + 1
+            codes[name] = _nominal(f"pmod({self.vocabulary.level_no(column)}, {n_values})", name, n_values)
+        coded, names = df.select("*", *codes.values()), [f"_indicators_{place}" for place in range(len(codes))]
+        return OneHotEncoder(inputCols=list(codes), outputCols=names).fit(coded).transform(coded), names
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ class TrainedModel:
         require_columns(df, self.inputs.columns)
         trees = self.trees
         only_probabilities = {trees.probabilityCol: PROBABILITIES, trees.rawPredictionCol: "", trees.predictionCol: ""}
-        scored = trees.transform(df.select("*", self.inputs.vector()), only_probabilities)
+        scored = trees.transform(self.inputs.with_vector(df), only_probabilities)
         return scored.select(*idents(df.columns), vector_to_array(scored[PROBABILITIES])[1].alias(name))
 
     def decide(self, df: DataFrame) -> DataFrame:

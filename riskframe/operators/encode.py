@@ -134,17 +134,10 @@ class Vocabulary:
         levels = {column: sorted({*own, *other.levels[column]}) for column, own in self.levels.items()}
         return replace(self, levels=levels)
 
-    def indicator_array(self, column: str) -> str:
-        """A column's indicators as one array of doubles, cut from a constant instead of compared one by one."""
-        n_indicators = len(self.levels_of(column))
-        zeros = f"array_repeat(0D, {n_indicators})"
-        start = f"{n_indicators + 1} - {self._level_no(column)}"
-        return f"slice(concat({zeros}, array(1D), {zeros}), {start}, {n_indicators})"
-
     def locate(self, df: DataFrame, key: str) -> DataFrame:
         """The encoding in long form: per row and column, the indicator that is set and its `level_no`."""
         cells = [
-            {"column_name": literal(column), "level": ident(column), "level_no": self._level_no(column)}
+            {"column_name": literal(column), "level": ident(column), "level_no": self.level_no(column)}
             for column in self.levels
         ]
         return df.selectExpr(ident(key), inline(cells)).selectExpr(
@@ -154,7 +147,7 @@ class Vocabulary:
             "if(level_no < 0, NULL, level_no) AS level_no",
         )
 
-    def _level_no(self, column: str) -> str:
+    def level_no(self, column: str) -> str:
         """The place of the indicator that a row sets among those of its column; -1 if it sets none."""
         levels = self.levels[column]
         return f"if({ident(column)} IS NULL, {len(levels) if self.null_indicator else -1}, {_position(column, levels)})"

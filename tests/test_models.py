@@ -10,8 +10,8 @@ from pyspark import SparkContext
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from riskframe.models.inputs import TrainingData
-from riskframe.models.learners import CLASS, BoostedTrees, RandomForest
+from riskframe.models.inputs import ModelInputs, TrainingData
+from riskframe.models.learners import CLASS, VECTOR, BoostedTrees, RandomForest
 from riskframe.models.trained import TrainedModel, export_boosted_trees, train
 from riskframe.models.tuning import ProfitEvaluator, grid_search, out_of_fold_scores
 from riskframe.operators.metrics import outcomes
@@ -61,6 +61,21 @@ def test_settings_reach_the_estimators(spark):
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (7, 30, 5)
 
 
+@pytest.mark.parametrize("numbers", [[], ["amount"]], ids=["text_only", "mixed"])
+def test_a_vector_stores_one_indicator_however_many_levels_there_are(spark, numbers):
+    known = spark.range(2000).selectExpr("2.5D AS amount", "format_string('%04d', id) AS `shop.name`")
+    inputs = ModelInputs.fit(known.select(*numbers, "`shop.name`"), ())
+    later = [(1, None, "0007"), (2, None, None), (3, None, "unseen")]
+    later = spark.createDataFrame(later, "id long, amount double, `shop.name` string")
+    encoded = inputs.with_vector(later)
+    assert encoded.columns == [*later.columns, VECTOR]
+    first, filled = len(numbers), dict(enumerate([2.5] * len(numbers)))
+    vectors = [row[VECTOR] for row in encoded.orderBy("id").collect()]
+    assert [len(vector) for vector in vectors] == [first + 2001] * 3
+    stored = [dict(zip(vector.indices, vector.values)) for vector in vectors]
+    assert stored == [filled | {first + 7: 1}, filled | {first + 2000: 1}, filled]
+
+
 @both_families
 def test_the_signal_is_found(spark, data, learner):
     model = TrainedModel.fit(data, learner)

@@ -1,6 +1,7 @@
 """Comparing results without regard to row order or the last digits of a double, and stopping jobs half way."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -40,6 +41,16 @@ def by_key(df, *keys):
     return keyed
 
 
+def copy_tables(source, target, names):
+    """Copy the named tables into a new folder that can be written to, even if the source is read-only."""
+    for name in names:
+        table = Path(source, f"{name}.parquet")
+        for file in table.iterdir() if table.is_dir() else [table]:
+            copy = Path(target, file.relative_to(source))
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(file, copy)
+
+
 def duck(data_dir):
     """An in-process DuckDB connection with each table of the folder as a view."""
     connection = duckdb.connect()

@@ -11,7 +11,8 @@ from riskframe.plans.refresh import PaymentFeatures
 from riskframe.sources.folders import Folder
 from riskframe.sources.tables import stream_table
 from riskframe.streaming.runner import stream_into
-from tests.helpers import assert_matches_sql, duck, stop_at_commit
+from tests.awkward_tables import ALL_TABLES
+from tests.helpers import assert_matches_sql, copy_tables, duck, stop_at_commit
 
 STORING_STREAMS = {
     streams.stream_installment_features: ("installments_payments", streams_sql.PAYMENT_FEATURES),
@@ -27,7 +28,7 @@ class Inbox:
 
     def __init__(self, source, table, folder):
         self.path, self.output = str(folder / "input"), str(folder / "output")
-        shutil.copytree(source, self.path, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        copy_tables(source, self.path, set(ALL_TABLES) - {table})
         self._table = folder / "input" / f"{table}.parquet"
         self._table.mkdir()
         self._waiting = sorted(Path(source, f"{table}.parquet").iterdir())

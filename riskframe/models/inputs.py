@@ -1,17 +1,23 @@
-"""From a feature table to the gap-free vectors that Spark's trees need."""
+"""From a feature table to the gap-free vectors that Spark's trees need.
+
+A gap is either filled with its column's mean, or left for the trees to learn from. For that, the column enters the
+vector twice: once with its gaps below every number and once with them above. A split on the first copy sends gaps left
+and one on the second sends them right, so by choosing the better split each node learns which side gaps take.
+"""
 
 import math
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple, Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite
+from riskframe.functions.numeric import finite, nan_to_null
 from riskframe.functions.sql import array, ident, idents, literal
-from riskframe.models.learners import CLASS, VECTOR
+from riskframe.models.learners import CLASS, VECTOR, Learner
 from riskframe.operators.columns import numeric_columns, string_columns
 from riskframe.operators.encode import Vocabulary
 from riskframe.operators.split import Holdout
@@ -21,14 +27,43 @@ _CELLS_FOR_ONE_PARTITION = 100_000
 _MAX_CELLS_PER_PARTITION = 32_000_000
 _SAMPLE_SEED = 7
 
-_HUGE = literal(1e300)
+# Spark refuses infinities. They become huge and so keep their order, and gaps lie further out still.
+_HUGE = 1e300
+_BELOW_ALL, _ABOVE_ALL = -1e305, 1e305
+# Spark tries 31 splits per feature at about equal counts. Rarer gaps could share a bin with numbers.
+_RARE_GAP_SHARE = 1 / 16
+
 _NUMBERS, _ASSEMBLED = "_numbers", "_assembled"
 
 
-def _gap_free(column: str, fill: float) -> str:
-    """A missing number is filled. An infinite one, which Spark refuses, becomes huge and keeps its order."""
-    filled = f"coalesce(nanvl(double({ident(column)}), NULL), {literal(fill)})"
-    return f"least(greatest({filled}, -{_HUGE}), {_HUGE})"
+class Split(NamedTuple):
+    """A node's test on a raw column. If `mirrored`, its left branch is the right one of the trained tree."""
+
+    split_at: float
+    missing_left: bool
+    mirrored: bool = False
+
+
+class Slot(NamedTuple):
+    """One place of the vector: a feature with `fill` in its gaps or, with None, 1 for a gap and 0 for a number."""
+
+    feature: str
+    fill: float | None
+
+    @property
+    def value(self) -> str:
+        number = nan_to_null(f"double({ident(self.feature)})")
+        if self.fill is None:
+            return f"double({number} IS NULL)"
+        bounded = f"least(greatest({number}, {literal(-_HUGE)}), {literal(_HUGE)})"
+        return f"if({number} IS NULL, {literal(self.fill)}, {bounded})"
+
+    def split(self, threshold: float) -> Split:
+        """The test on the raw feature that parts rows as `value <= threshold` does."""
+        if self.fill is None or not -_HUGE <= threshold < _HUGE:
+            # No threshold lies below minus infinity, so gaps can be alone only on the right.
+            return Split(math.inf, missing_left=False, mirrored=threshold < 0)
+        return Split(threshold, missing_left=self.fill <= threshold)
 
 
 def _continuous(vector: Column, name: str, size: int) -> Column:
@@ -47,28 +82,37 @@ def _n_partitions(n_cells: int) -> int:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The fitted preparation: fill values for numeric columns, levels for text columns, and the order of both."""
+    """The fitted preparation: fill values for numeric columns, levels for text columns, and the order of both.
+
+    `n_gaps` counts the gaps of the columns in which they are learnt from instead of filled.
+    """
 
     fills: dict[str, float]
     vocabulary: Vocabulary
     n_rows: int
+    n_gaps: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, df: DataFrame, without: tuple[str, ...]) -> Self:
-        """A column is filled with the mean of its finite values, or with 0 if it has none."""
+    def fit(cls, df: DataFrame, without: tuple[str, ...], learn_gaps: bool = False) -> Self:
+        """A column is filled with the mean of its finite values, or with 0 if it has none.
+
+        With `learn_gaps` that holds only for the columns that have no gap in `df`, and so none to learn from.
+        """
         numbers = numeric_columns(df, without)
         # Single precision drops the last digits, which depend on the order of summation.
-        means = array(f"coalesce(float(avg({finite(ident(name))})), 0F)" for name in numbers)
-        (fills, n_rows), vocabulary = together(
+        means = array(f"coalesce({finite(f'float(avg({finite(name)}))')}, 0D)" for name in idents(numbers))
+        counts = array(f"count({nan_to_null(f'double({name})')})" for name in idents(numbers if learn_gaps else []))
+        (fills, n_values, n_rows), vocabulary = together(
             df.sparkSession,
-            df.selectExpr(means, "count(1)").first,
+            df.selectExpr(f"{means} AS means", f"{counts} AS counts", "count(1)").first,
             lambda: Vocabulary.fit(df, string_columns(df, without)),
         )
-        return cls(dict(zip(numbers, fills)), vocabulary, n_rows)
+        n_gaps = {name: n_rows - n for name, n in zip(numbers, n_values) if n < n_rows}
+        return cls(dict(zip(numbers, fills)), vocabulary, n_rows, n_gaps)
 
     @classmethod
     def from_dict(cls, saved: dict) -> Self:
-        return cls(saved["fills"], Vocabulary(**saved["vocabulary"]), saved["n_rows"])
+        return cls(**saved | {"vocabulary": Vocabulary(**saved["vocabulary"])})
 
     @property
     def columns(self) -> list[str]:
@@ -77,24 +121,38 @@ class ModelInputs:
 
     @property
     def sources(self) -> dict[str, str]:
-        """The vector's features in order, each with the column it comes from."""
+        """The features in order, each with the column it comes from."""
         indicators = {each.name(): each.column for each in self.vocabulary.indicators}
         return {name: name for name in self.fills} | indicators
 
+    @cached_property
+    def slots(self) -> list[Slot]:
+        """The places of the vector in order."""
+        return [*self._number_slots(), *(Slot(each.name(), 0.0) for each in self.vocabulary.indicators)]
+
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add the features as one vector. Indicators are sparse, so a row's size does not grow with the levels."""
-        numbers = F.expr(f"CAST({array(_gap_free(*each) for each in self.fills.items())} AS array<double>)")
-        rows, vector = df, array_to_vector(numbers)
+        numbers = [slot.value for slot in self._number_slots()]
+        rows, vector = df, array_to_vector(F.expr(f"CAST({array(numbers)} AS array<double>)"))
         if self.vocabulary.levels:
-            rows, indicators = self._with_indicators(df.select("*", _continuous(vector, _NUMBERS, len(self.fills))))
+            rows, indicators = self._with_indicators(df.select("*", _continuous(vector, _NUMBERS, len(numbers))))
             rows = VectorAssembler(inputCols=[_NUMBERS, *indicators], outputCol=_ASSEMBLED).transform(rows)
             vector = F.col(_ASSEMBLED)
-        return rows.select(*idents(df.columns), _continuous(vector, VECTOR, len(self.sources)))
+        return rows.select(*idents(df.columns), _continuous(vector, VECTOR, len(self.slots)))
 
     def labelled_vectors(self, df: DataFrame, label: str) -> DataFrame:
         # Declaring both classes keeps two probabilities even if the rows hold only one class.
         return self.with_vector(df).select(_nominal(ident(label), CLASS, 2), VECTOR)
 
+    def _number_slots(self) -> list[Slot]:
+        def fills(name: str) -> list[float | None]:
+            if name not in self.n_gaps:
+                return [self.fills[name]]
+            are_rare = self.n_gaps[name] < _RARE_GAP_SHARE * self.n_rows
+            return [_BELOW_ALL, _ABOVE_ALL, None] if are_rare else [_BELOW_ALL, _ABOVE_ALL]
+
+        return [Slot(name, fill) for name in self.fills for fill in fills(name)]
+
     def _with_indicators(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         """`df` with a sparse vector for each text column, and their names. The encoder's fit reads no rows."""
         codes = {}
@@ -120,18 +178,24 @@ class TrainingData:
     n_partitions: int
 
     @classmethod
-    def prepare(cls, df: DataFrame, key: str, label: str, max_rows: int | None = None) -> Self:
+    def for_learner(cls, df: DataFrame, key: str, label: str, learner: Learner) -> Self:
+        return cls.prepare(df, key, label, learner.max_fit_rows, learner.learn_gaps)
+
+    @classmethod
+    def prepare(
+        cls, df: DataFrame, key: str, label: str, max_rows: int | None = None, learn_gaps: bool = False
+    ) -> Self:
         """Use the rows labelled 0 or 1; every numeric or text column but `key` and `label` is a feature.
 
         Fill values and levels come from all of them. Beyond `max_rows`, those with the lowest key hashes are stored.
         """
         rows = df.where(f"{ident(label)} IN (0, 1)")
-        inputs = ModelInputs.fit(rows, (key, label))
+        inputs = ModelInputs.fit(rows, (key, label), learn_gaps)
         if inputs.n_rows == 0:
             raise ValueError(f"Nothing to learn from: no row has a {label} of 0 or 1.")
         n_rows = min(inputs.n_rows, max_rows or inputs.n_rows)
         if n_rows < inputs.n_rows:
             rows = Holdout.fit(rows, key, n_rows, _SAMPLE_SEED).sets(rows)["test"]
-        n_partitions = _n_partitions(n_rows * len(inputs.sources))
+        n_partitions = _n_partitions(n_rows * len(inputs.slots))
         laid_out = rows.repartition(n_partitions, ident(key)).sortWithinPartitions(ident(key))
         return cls(inputs, checkpoint(inputs.labelled_vectors(laid_out, label)), n_rows, n_partitions)

@@ -28,6 +28,8 @@ class BoostedTrees:
 
     Spark grows trees level by level, so either `max_depth` or `n_leaves` sets their size. A depth that could give more
     leaves than a stated `n_leaves` is refused. `max_fit_rows` is as for `RandomForest`.
+
+    With `learn_gaps` every node learns which side a missing value takes. Without, it counts as its column's mean.
     """
 
     n_trees: int = 100
@@ -38,6 +40,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
     max_fit_rows: int | None = None
+    learn_gaps: bool = True
 
     family = "boosted_trees"
     fitted_type = GBTClassificationModel
@@ -66,7 +69,8 @@ class RandomForest:
     """A random forest, by default as deep as Spark allows, which is 30 levels.
 
     Such a forest grows with its training rows, and it is sent to every task that scores. It is therefore fitted on at
-    most `max_fit_rows` labelled rows, chosen by the hash of their key; None means all.
+    most `max_fit_rows` labelled rows, chosen by the hash of their key; None means all. `learn_gaps` is as for
+    `BoostedTrees`.
     """
 
     n_trees: int = 100
@@ -76,6 +80,7 @@ class RandomForest:
     threshold: float = DEFAULT_THRESHOLD
     seed: int = DEFAULT_SEED
     max_fit_rows: int | None = 300_000
+    learn_gaps: bool = False
 
     family = "random_forest"
     fitted_type = RandomForestClassificationModel

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import decision
 from riskframe.functions.sql import idents
-from riskframe.models.ensemble import Node, TreeEnsemble, fetch_model_table
+from riskframe.models.ensemble import INPUTS_SCHEMA, Node, TreeEnsemble, fetch_model_table
 from riskframe.models.inputs import ModelInputs, TrainingData
 from riskframe.models.learners import FAMILIES, PROBABILITIES, VECTOR, BoostedTrees, Learner
 from riskframe.operators.columns import require_columns, with_columns
 from riskframe.sources.folders import Folder
+from riskframe.sources.tables import small_table
 
 _DESCRIPTION = "model.json"
 _TREES = "trees"
@@ -58,9 +59,9 @@ class TrainedModel:
 
     def importances(self) -> dict[str, float]:
         """Each input column's share of the improvement from all splits; a text column's indicators count together."""
-        shares = Counter(dict.fromkeys(self.inputs.columns, 0.0))
-        for column, share in zip(self.inputs.sources.values(), self.trees.featureImportances.toArray().tolist()):
-            shares[column] += share
+        shares, sources = Counter(dict.fromkeys(self.inputs.columns, 0.0)), self.inputs.sources
+        for slot, share in zip(self.inputs.slots, self.trees.featureImportances.toArray().tolist()):
+            shares[sources[slot.feature]] += share
         return dict(shares)
 
     def log_losses(self, df: DataFrame, label: str) -> list[float]:
@@ -93,32 +94,41 @@ def _from_description(saved: dict) -> tuple[Learner, ModelInputs]:
 
 def train(df: DataFrame, key: str, label: str, learner: Learner) -> TrainedModel:
     """Fit the preparation and the model on the labelled rows of `df`."""
-    return TrainedModel.fit(TrainingData.prepare(df, key, label, learner.max_fit_rows), learner)
+    return TrainedModel.fit(TrainingData.for_learner(df, key, label, learner), learner)
 
 
 def export_boosted_trees(folder: Folder) -> TreeEnsemble:
     """A saved boosted model in the deployed form, over its numeric columns and 0/1 indicators.
 
-    A missing value takes the branch of the number that would have filled it, so both forms score alike.
+    A missing value takes the side that its node learnt, or else that of its fill value, so both forms score alike.
     """
     learner, inputs = _from_description(folder.read_json(_DESCRIPTION))
     if not isinstance(learner, BoostedTrees):
         raise ValueError(f"Only boosted trees can be exported as a table of nodes, not a {learner.family}.")
-    features = list(inputs.sources)
     columns = ["treeID", "id", "prediction", "leftChild", "rightChild", "featureIndex", "leftCategoriesOrThreshold"]
     table = folder.read_table(f"{_TREES}/data").select("treeID", "nodeData.*", "nodeData.split.*")
     saved = {row[:2]: row[2:] for row in fetch_model_table(table, columns, "The saved model")}
 
     def nodes(tree: int, saved_id: int, node_no: int) -> Iterator[Node]:
-        prediction, left, right, feature_no, thresholds = saved[tree, saved_id]
+        prediction, left, right, slot_no, thresholds = saved[tree, saved_id]
         if left < 0:
             # Spark gives its first tree full weight, and its margin is half the log-odds.
             weight = 2 * (learner.learning_rate if tree else 1)
             yield Node(tree + 1, node_no, is_leaf=True, leaf_value=weight * prediction)
             return
-        feature, split_at = features[feature_no], thresholds[0]
-        yield Node(tree + 1, node_no, False, feature, split_at, inputs.fills.get(feature, 0.0) <= split_at)
-        yield from nodes(tree, left, 2 * node_no)
-        yield from nodes(tree, right, 2 * node_no + 1)
+        slot = inputs.slots[slot_no]
+        split_at, missing_left, mirrored = slot.split(thresholds[0])
+        yield Node(tree + 1, node_no, False, slot.feature, split_at, missing_left)
+        yield from nodes(tree, right if mirrored else left, 2 * node_no)
+        yield from nodes(tree, left if mirrored else right, 2 * node_no + 1)
 
     return TreeEnsemble.of(node for tree in {tree for tree, _ in saved} for node in nodes(tree, 0, 1))
+
+
+def deploy(model: TrainedModel, run: Folder) -> TreeEnsemble:
+    """Save boosted trees, and write them as `model_inputs` and `model_nodes` too. Returns the trees as read back."""
+    model.save(run.child("model"))
+    inputs = [(feature, number) for number, feature in enumerate(model.inputs.sources, start=1)]
+    run.write_table("model_inputs.parquet", small_table(run.spark, inputs, INPUTS_SCHEMA))
+    nodes = export_boosted_trees(run.child("model")).to_table(run.spark)
+    return TreeEnsemble.from_table(run.write_table("model_nodes.parquet", nodes))

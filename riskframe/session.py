@@ -17,6 +17,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # In memory, the feature table is about ten times the size of the compressed tables it is built from.
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000
+_SMALL_BYTES_PER_CORE = 8 * 2**20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -100,10 +101,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def max_split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
-    """Deal the rows of a few files out to all cores. Worth a shuffle only ahead of costly work on each row."""
-    n_cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n_cores) if 0 < len(df.inputFiles()) < n_cores else df
+    """Deal the rows of a few small files out to all cores. Worth a shuffle only ahead of costly work on each row.
+
+    Input of more than 8 MB a core, or with a split for every core, is left as it is.
+    """
+    spark = df.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(df.inputFiles()) < n_cores:
+        return df
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return df.repartition(n_cores) if n_bytes < n_cores * min(_SMALL_BYTES_PER_CORE, max_split_bytes(spark) // 2) else df
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

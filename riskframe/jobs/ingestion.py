@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.columns import stack, union_by_name, with_columns
 from riskframe.operators.profile import control_totals
+from riskframe.plans.csv_tables import read_csv_tables
 from riskframe.plans.deliveries import DELIVERED_TYPES, FORM_COLUMNS, OpenApplications, delivered_applications
-from riskframe.plans.schema import APPLICANT, LOAN_TABLES, REQUIRED_COLUMNS, read_loan_table
+from riskframe.plans.schema import APPLICANT, read_loan_table
 from riskframe.session import checkpoint, in_parallel
 from riskframe.sources import csv_lines
-from riskframe.sources.csv_files import read_csv
-from riskframe.sources.folders import Folder, output_folder, publish
+from riskframe.sources.folders import output_folder, publish
 from riskframe.sources.tables import read_table
 
 _LINES = "application_csv_lines"
@@ -30,15 +30,7 @@ def load_csv_tables(
     `types` declares further columns per table; undeclared ones are inferred. `max_rows` keeps the first rows of each,
     for a trial run. Returns control totals per column.
     """
-    entries = {entry.lower(): entry for (entry,) in Folder(spark, data_dir).glob("*")}
-
-    def read(name: str) -> DataFrame:
-        if f"{name}.csv" not in entries:
-            raise FileNotFoundError(f"{data_dir} holds no {name}.csv.")
-        declared = REQUIRED_COLUMNS[name] | dict((types or {}).get(name, {}))
-        return read_csv(spark, f"{data_dir}/{entries[f'{name}.csv']}", declared, max_rows)
-
-    tables = dict(zip(LOAN_TABLES, in_parallel(spark, read, LOAN_TABLES)))
+    tables = read_csv_tables(spark, data_dir, types, max_rows)
     with publish(spark, output) as run:
         stored = in_parallel(spark, lambda name: run.write_table(f"{name}.parquet", tables[name]), tables)
     return stack(dict(zip(tables, map(control_totals, stored))), "table_name")

@@ -12,6 +12,7 @@ CREDIT = "sk_id_bureau"
 LOAN = "sk_id_prev"
 TARGET = "target"
 ORIGIN = "origin"
+MONTH = "months_balance"
 
 # Stands for "no date" in the columns of day offsets.
 NO_DATE = 365243
@@ -94,10 +95,10 @@ def check_tables(tables: LoanTables) -> LoanTables:
     return tables
 
 
-def read_loan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return check_tables({name: read_table(spark, data_dir, name)})[name]
+def read_loan_table(spark: SparkSession, data_dir: str, name: str, num_rows: int | None = None) -> DataFrame:
+    return check_tables({name: read_table(spark, data_dir, name, num_rows)})[name]
 
 
-def read_loan_tables(spark: SparkSession, data_dir: str, *names: str) -> LoanTables:
-    """The named loan tables, by default all eight."""
-    return check_tables(read_tables(spark, data_dir, names or LOAN_TABLES))
+def read_loan_tables(spark: SparkSession, data_dir: str, *names: str, num_rows: int | None = None) -> LoanTables:
+    """The named loan tables, by default all eight. With `num_rows`, only the first rows of each are read."""
+    return check_tables(read_tables(spark, data_dir, names or LOAN_TABLES, num_rows))

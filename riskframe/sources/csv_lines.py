@@ -8,33 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.functions.csv_syntax import ends_within_quotes, fields_of, unquoted
 from riskframe.functions.numeric import count_true
-from riskframe.functions.sql import ident, literal, literal_array, named, once
+from riskframe.functions.sql import ident, literal_array, named, once
 from riskframe.functions.text import inferred_type, missing_to_null, parse
 from riskframe.operators.aggregate import aggregate
 from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.operators.ordered import first_rows
 from riskframe.session import checkpoint
 
-# A quote opens a field only at its start. Possessive quantifiers keep very long fields off the regex stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = literal(rf',((?:"{_QUOTED_TEXT})?+[^,]*+)')
-_ENCLOSED_AND_REST = literal(rf'(?s)"({_QUOTED_TEXT})"?(.*)')
-_UNCLOSED = literal(rf'\A"{_QUOTED_TEXT}\z')
-
 # Only a line's last field can be unclosed, because an open quote swallows the rest.
-_BAD_SHAPE = f"size(fields) > width OR element_at(fields, -1) RLIKE {_UNCLOSED}"
-
-
-def _fields(line: str) -> str:
-    """A line's fields, still in their quotes."""
-    return f"regexp_extract_all(concat(',', {line}), {_FIELD}, 1)"
-
-
-def _unquote(field: str) -> str:
-    quote, doubled = literal('"'), literal('""')
-    enclosed, rest = (f"regexp_extract({field}, {_ENCLOSED_AND_REST}, {group})" for group in (1, 2))
-    return f"if(startswith({field}, {quote}), concat(replace({enclosed}, {doubled}, {quote}), {rest}), {field})"
+_BAD_SHAPE = f"size(fields) > width OR {ends_within_quotes('element_at(fields, -1)')}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _with_header(lines: DataFrame, derived: Mapping[str, str]) -> DataFrame:
     """Give each line `is_record`, the header's `width`, and expressions over the header's `names`."""
     header = first_rows(lines, 1, ["line_no"], per=["file_name"]).selectExpr(
-        "file_name", "line_no AS header_no", f"transform({_fields('line_text')}, name -> {_unquote('name')}) AS names"
+        "file_name", "line_no AS header_no", f"transform({fields_of('line_text')}, name -> {unquoted('name')}) AS names"
     )
     header = header.selectExpr("file_name", "header_no", "size(names) AS width", *named(derived))
     joined = join_lookup(lines, broadcast_if_small(header), ["file_name"], "inner")
@@ -77,13 +61,13 @@ def head_records(lines: DataFrame, n: int) -> DataFrame:
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field: the type of its values and how many are missing, over all well-formed records."""
-    split = _with_header(lines, {"names": "names"}).selectExpr("*", f"{once(_fields('line_text'))} AS fields")
+    split = _with_header(lines, {"names": "names"}).selectExpr("*", f"{once(fields_of('line_text'))} AS fields")
     # The header line takes part without counting, so that a file with no records still lists its columns.
     cells = (
         split.selectExpr("*", f"is_record AND NOT ({_BAD_SHAPE}) AS counts")
         .selectExpr("file_name", "counts", "fields", "posexplode(names) AS (place, column_name)")
         .selectExpr("*", "place + 1 AS column_no", "if(counts, get(fields, place), NULL) AS field")
-        .selectExpr("*", f"{_unquote('field')} AS unquoted")
+        .selectExpr("*", f"{unquoted('field')} AS unquoted")
         .selectExpr("*", f"{missing_to_null('unquoted')} AS text")
     )
     n_rows, n_missing = "count_if(counts)", "count_if(counts) - count(text)"
@@ -103,14 +87,14 @@ def parse_records(lines: DataFrame, types: Mapping[str, str], key: str) -> DataF
     records = _with_header(lines, {"places": places}).where("is_record")
 
     texts = "transform(places, place -> get(fields, place))"
-    for clean in (_unquote, missing_to_null):
+    for clean in (unquoted, missing_to_null):
         texts = f"transform({texts}, text -> {clean('text')})"
     values = {name: parse(f"get(texts, {position})", types[name]) for position, name in enumerate(types)}
     n_unread = f"size(array_compact(texts)) - {count_true(f'{ident(name)} IS NOT NULL' for name in types)}"
     status = f"""CASE WHEN bad_shape THEN 'bad_shape' WHEN {n_unread} > 0 THEN 'bad_number'
                       WHEN {ident(key)} IS NULL THEN 'no_key' ELSE 'ok' END"""
     return (
-        records.selectExpr("*", f"{_fields('line_text')} AS fields")
+        records.selectExpr("*", f"{fields_of('line_text')} AS fields")
         .selectExpr(*line, f"{_BAD_SHAPE} AS bad_shape", f"{texts} AS texts")
         .selectExpr("*", *named(values))
         .selectExpr("*", f"{once(status)} AS status")

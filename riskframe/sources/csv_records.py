@@ -1,0 +1,170 @@
+"""The records of CSV files in which quoted fields may hold line breaks, found and numbered by many tasks per file.
+
+Whether a line break ends a record depends on all quotes before it. But a line has only two states to start in, within
+quotes or outside, so its effect is a function on two values, and such functions compose. That makes it a prefix scan:
+
+1. Every split is read once, under both assumptions about its first line.
+2. A table of one row per split composes their effects, which gives each its true state and the records before it.
+3. The lines take the outcome under the true assumption. Only the few records that are still in pieces are shuffled.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.functions.csv_syntax import ends_within_quotes
+from riskframe.functions.sql import literal
+from riskframe.operators.aggregate import aggregate
+from riskframe.operators.columns import project, with_columns
+from riskframe.operators.joins import SIZE_IN_BYTES, hint_by_size, join_lookup
+from riskframe.operators.ordered import running_totals
+from riskframe.session import checkpoint
+from riskframe.sources.folders import output_folder
+from riskframe.sources.splits import growing_beginnings
+
+_LINE = literal(r"[^\r\n]*+(?:\r\n?|\n)")
+_BLANK_LINE = literal(r"\A[ \t]*+[\r\n]")
+_LINE_FEED, _CARRIAGE_RETURN, _LINE_ENDINGS = literal("\n"), literal("\r"), literal("\r\n")
+
+# What is known of a piece, for a split that starts outside quotes and for one that starts inside.
+_ASSUMPTIONS = ("from_outside", "from_inside")
+_OUTCOMES = {"continues": "boolean", "stays_open": "boolean", "n_begun": "bigint"}
+_PIECES = "file string, block bigint, place bigint, text string, " + ", ".join(
+    f"{outcome}_{assumption} {data_type}" for outcome, data_type in _OUTCOMES.items() for assumption in _ASSUMPTIONS
+)
+
+
+class MalformedCsvError(ValueError):
+    """A file cannot be read without losing or misplacing values."""
+
+
+def read_records(spark: SparkSession, files: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """(file, is_header, row_no, record) for the records of `files`, which count as one table in their given order.
+
+    `row_no` starts at 1 and skips headers and blank lines. A record keeps its inner line endings as they are. With
+    `max_rows`, only as many splits are read as it takes to find that many rows, and later faults go unnoticed.
+    """
+    scan = partial(_lines, spark)
+    attempts = [(scan(files), True)] if max_rows is None else growing_beginnings(spark, scan, files, max_rows)
+    for lines, is_everything in attempts:
+        # Stored, because Spark may cut the files differently when it reads them again.
+        pieces = output_folder(spark, None).write_table("pieces", lines.mapInArrow(_split_scanner(), _PIECES))
+        splits = checkpoint(_compose_splits(pieces))
+        findings = ["max(last_row_no)", "min(if(is_unclosed, struct(last_row_no, file), NULL))", SIZE_IN_BYTES]
+        n_rows, unclosed, n_bytes = splits.selectExpr(*findings).first()
+        is_cut_off = unclosed and (max_rows is None or unclosed.last_row_no <= max_rows)
+        if is_cut_off and is_everything:
+            raise MalformedCsvError(f"{unquote(unclosed.file)} holds a quote that is never closed.")
+        if is_everything or not is_cut_off and (n_rows or 0) >= max(max_rows, 1):
+            break
+    records = _assemble(pieces, hint_by_size(splits, n_bytes))
+    if max_rows is None:
+        return records
+    return records.where(f"if(is_header, row_no < {max(int(max_rows), 1)}, row_no <= {int(max_rows)})")
+
+
+def _lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Each line with its ending, and whether a quote is open after it under either assumption."""
+    # Left to itself, the reader would not tell which of the three line endings it met.
+    ended = f"concat(value, {_LINE_FEED})"
+    parts = f"if(contains(value, {_CARRIAGE_RETURN}), regexp_extract_all({ended}, {_LINE}, 0), array({ended}))"
+    lines = spark.read.text(list(files), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", f"explode({parts}) AS text"
+    )
+    effects = {
+        "from_outside": ends_within_quotes("text", starts_within=False),
+        "from_inside": ends_within_quotes("text", starts_within=True),
+    }
+    return with_columns(lines, {"is_blank": f"text RLIKE {_BLANK_LINE}"} | effects)
+
+
+def _split_scanner() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins the lines that belong together under both assumptions. Its arrays have one row per assumption."""
+
+    def runs_of_one_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")))
+        firsts = [0, *(np.flatnonzero(differs) + 1), len(batch)]
+        return (batch[first:stop] for first, stop in pairwise(firsts))
+
+    def open_after(lines: pa.RecordBatch, is_open: np.ndarray) -> np.ndarray:
+        """A line keeps the state, flips it, or settles it whatever it was. Only flips after the last of those count."""
+        outside, inside = (np.asarray(lines[assumption]) for assumption in _ASSUMPTIONS)
+        flips = np.logical_xor.accumulate(outside & ~inside)
+        settled_at = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+        return np.where(settled_at >= 0, (outside ^ flips)[settled_at], is_open) ^ flips
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for lines in (run for batch in filter(len, batches) for run in runs_of_one_split(batch)):
+            if current != (split := (lines["file"][0].as_py(), lines["block"][0].as_py())):
+                current, n_lines, after, n_begun = split, 0, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+            entering, after = after[:, -1:], open_after(lines, after[:, -1:])
+            before = np.hstack([entering, after[:, :-1]])
+            n_begun = n_begun[:, -1:] + np.cumsum(~before & ~np.asarray(lines["is_blank"]), axis=1)
+            firsts = np.flatnonzero(~before.all(axis=0) | (np.arange(len(lines)) == 0))
+            offsets = np.append(firsts, len(lines)).astype(np.int32)
+            lasts = offsets[1:] - 1
+            outcomes = {"continues": before[:, firsts], "stays_open": after[:, lasts], "n_begun": n_begun[:, lasts]}
+            yield pa.record_batch(
+                {
+                    "file": lines["file"].take(firsts),
+                    "block": lines["block"].take(firsts),
+                    "place": n_lines + firsts,
+                    "text": pc.binary_join(pa.ListArray.from_arrays(offsets, lines["text"].cast(pa.string())), ""),
+                }
+                | {f"{name}_{each}": row for name, rows in outcomes.items() for each, row in zip(_ASSUMPTIONS, rows)}
+            )
+            n_lines += len(lines)
+
+    return scan
+
+
+def _under_true_assumption(outcome: str) -> str:
+    return f"if(starts_inside, {outcome}_from_inside, {outcome}_from_outside)"
+
+
+def _compose_splits(pieces: DataFrame) -> DataFrame:
+    """Per split: whether it `starts_inside` quotes, and the records of its file and the rows of others before it."""
+    effects = {f"stays_open_{each}": f"max_by(stays_open_{each}, place)" for each in _ASSUMPTIONS}
+    effects |= {f"n_begun_{each}": f"max(n_begun_{each})" for each in _ASSUMPTIONS}
+    earlier = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    settled = "if(stays_open_from_outside = stays_open_from_inside, int(stays_open_from_outside) + n_flips, NULL)"
+    steps = [
+        {"n_flips": f"count_if(stays_open_from_outside AND NOT stays_open_from_inside) {earlier}"},
+        {"starts_inside": f"(coalesce(last({settled}, true) {earlier}, 0) + n_flips) % 2 = 1"},
+        {"n_begun": _under_true_assumption("n_begun"), "is_last": "block = max(block) OVER (PARTITION BY file)"},
+        {"records_before": f"coalesce(sum(n_begun) {earlier}, 0)"},
+        {"rows_so_far": "greatest(records_before + n_begun - 1, 0)"},
+    ]
+    splits = aggregate(pieces, ["file", "block"], effects)
+    for step in steps:
+        splits = with_columns(splits, step)
+    own_rows = "rows_so_far - greatest(records_before - 1, 0)"
+    return running_totals(splits, [], F.struct("file", "block"), {"last_row_no": own_rows}).selectExpr(
+        "file",
+        "block",
+        "starts_inside",
+        "records_before",
+        "last_row_no",
+        "last_row_no - rows_so_far AS rows_of_earlier_files",
+        f"is_last AND {_under_true_assumption('stays_open')} AS is_unclosed",
+    )
+
+
+def _assemble(pieces: DataFrame, splits: DataFrame) -> DataFrame:
+    record_no = f"records_before + {_under_true_assumption('n_begun')} - 1"
+    record_key = {"file": "file", "is_header": f"{record_no} = 0", "row_no": f"rows_of_earlier_files + {record_no}"}
+    is_part = f"{_under_true_assumption('continues')} OR {_under_true_assumption('stays_open')}"
+    placed = join_lookup(pieces, splits, ["file", "block"], "inner")
+    placed = project(placed, record_key | {"place": "struct(block, place)", "is_part": is_part, "text": "text"})
+    whole = placed.where(f"NOT is_part AND NOT text RLIKE {_BLANK_LINE}").select(*record_key, "text")
+    in_order = "array_join(sort_array(collect_list(struct(place, text))).text, '')"
+    joined = aggregate(placed.where("is_part"), record_key, {"text": in_order})
+    return whole.union(joined).selectExpr(*record_key, f"trim(TRAILING {_LINE_ENDINGS} FROM text) AS record")

@@ -44,10 +44,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, self.locate(name))
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+    def write_table(self, name: str, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write a table and return the stored copy, so that later steps do not compute it again."""
-        options = _WIDE_TABLE_OPTIONS if len(df.columns) > _WIDE_TABLE_COLUMNS else {}
-        df.write.options(**options).parquet(self.locate(name))
+        defaults = _WIDE_TABLE_OPTIONS if len(df.columns) > _WIDE_TABLE_COLUMNS else {}
+        df.write.options(**defaults | dict(options or {})).parquet(self.locate(name))
         return self.spark.read.schema(df.schema).parquet(self.locate(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -78,6 +78,11 @@ class Folder:
         depth = pattern.count("/") + 1
         return [status.getPath().toString().split("/")[-depth:] for status in file_system.globStatus(path) or []]
 
+    def uri(self) -> str:
+        """The folder's full address. The catalog would take a relative path to lie in its warehouse."""
+        file_system, path = _resolve(self.spark, self.path)
+        return file_system.makeQualified(path).toString()
+
     def size(self) -> int:
         """The bytes of all files below this folder; 0 if it does not exist."""
         file_system, path = _resolve(self.spark, self.path)
@@ -99,7 +104,7 @@ class Versions:
         self.root = root
         markers = sorted(root.glob(f"v[0-9]*/{_COMPLETE}*"), key=lambda parts: int(parts[0][1:]))
         self.folders = [root.child(version) for version, _ in markers]
-        self._labels = {unquote(marker.partition(".")[2]) for _, marker in markers}
+        self.by_label = {unquote(marker.partition(".")[2]): root.child(version) for version, marker in markers}
 
     @staticmethod
     def number_of(version: Folder) -> int:
@@ -109,7 +114,7 @@ class Versions:
         return self.root.child(f"v{number:06d}")
 
     def has(self, label: str) -> bool:
-        return label in self._labels
+        return label in self.by_label
 
     def latest(self) -> Folder:
         if not self.folders:
@@ -125,7 +130,7 @@ class Versions:
         yield folder
         folder.touch(f"{_COMPLETE}.{quote(label, safe='')}" if label else _COMPLETE)
         self.folders.append(folder)
-        self._labels.add(label)
+        self.by_label[label] = folder
         log.info("Completed %s", folder.path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.session import in_parallel
+from riskframe.sources.splits import first_parquet_rows
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -16,13 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, num_rows: int | None = None) -> DataFrame:
+    """A whole table or, for a trial run, its first `num_rows` rows in file order."""
+    path = table_path(data_dir, name)
+    return spark.read.parquet(path) if num_rows is None else first_parquet_rows(spark, path, num_rows)
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, names: Sequence[str], num_rows: int | None = None
+) -> dict[str, DataFrame]:
     """Several tables by name; their files are listed side by side."""
-    return dict(zip(names, in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)))
+    return dict(zip(names, in_parallel(spark, lambda name: read_table(spark, data_dir, name, num_rows), names)))
 
 
 def stream_table(

@@ -8,9 +8,10 @@ from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,6 +44,12 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def split_every(settings):
+    """Cut files into splits of some bytes, as large ones would be cut."""
+    return lambda size: settings({"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": 1})
+
+
 def _sample_tables(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)

@@ -77,6 +77,12 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def bytes_read(spark):
+    """How much this local session has read from files so far."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(each.getBytesRead() for each in statistics)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -9,6 +9,7 @@ from riskframe.operators.columns import has_level, string_columns
 from riskframe.operators.encode import Vocabulary, level_totals
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.levels import level_shares, with_share
+from riskframe.operators.skew import join_summary
 from riskframe.plans.schema import APPLICANT, CREDIT
 
 # The span and number of a credit's monthly balances.
@@ -42,15 +43,19 @@ SEGMENTS = {"active": has_level("credit_active", "Active"), "closed": has_level(
 
 def with_balances(credits: DataFrame, balances: DataFrame, per_credit: Mapping[str, str] = BALANCE_SPAN) -> DataFrame:
     """Add aggregates of its monthly balances to each credit; they are NULL for a credit that has none."""
-    return join_lookup(credits, summarize(balances, CREDIT, per_credit), [CREDIT])
+    return join_summary(credits, summarize(balances, CREDIT, per_credit), CREDIT)
+
+
+def with_status_shares(credits: DataFrame, balances: DataFrame, balance_levels: Vocabulary) -> DataFrame:
+    """Add to each credit the span of its balances and the share of its months in each status."""
+    return with_balances(credits, balances, BALANCE_SPAN | indicator_statistics(balance_levels))
 
 
 def bureau_features(
     credits: DataFrame, balances: DataFrame, credit_levels: Vocabulary, balance_levels: Vocabulary
 ) -> DataFrame:
     """One row per applicant. Monthly status shares are averaged over credits, so a long credit weighs no more."""
-    per_credit = BALANCE_SPAN | indicator_statistics(balance_levels)
-    return roll_up_credits(with_balances(credits, balances, per_credit), credit_levels, balance_levels)
+    return roll_up_credits(with_status_shares(credits, balances, balance_levels), credit_levels, balance_levels)
 
 
 def roll_up_credits(credits: DataFrame, credit_levels: Vocabulary, balance_levels: Vocabulary) -> DataFrame:

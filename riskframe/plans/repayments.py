@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.numeric import difference, positive_part, ratio
+from riskframe.functions.numeric import difference, nan_to_null, positive_part, ratio
 from riskframe.functions.sql import array, struct
 from riskframe.operators.aggregate import (
     FIVE_STATISTICS,
@@ -15,8 +15,9 @@ from riskframe.operators.aggregate import (
     statistics,
     summarize,
 )
-from riskframe.operators.columns import drop_columns, keep_columns, with_columns
+from riskframe.operators.columns import drop_columns, keep_columns, with_columns, without_nan
 from riskframe.operators.encode import Vocabulary
+from riskframe.operators.skew import join_summary
 from riskframe.plans.schema import APPLICANT, LOAN
 
 # The statistics taken of each column of the monthly shop and cash loan rows.
@@ -47,6 +48,7 @@ PAYMENT_STATISTICS = {
 }
 
 RECENT_STATISTICS = {"dpd": ("max", "mean", "sum"), "payment_diff": ("mean", "var"), "amt_payment": ("sum",)}
+HABIT_STATISTICS = {"dpd": ("mean", "var"), "amt_payment": ("mean",)}
 
 
 def pos_cash_features(months: DataFrame, levels: Vocabulary) -> DataFrame:
@@ -85,6 +87,15 @@ def recent_payments(payments: DataFrame, spans: Sequence[int]) -> DataFrame:
     return segments.selectExpr(APPLICANT, "inline(segments)")
 
 
+def against_habit(payments: DataFrame) -> DataFrame:
+    """Every payment with a summary of all its applicant's payments, and its delay in their standard deviations."""
+    measured = without_nan(with_payment_measures(payments))
+    habits = summarize(measured, APPLICANT, statistics(HABIT_STATISTICS, "instal") | row_count("instal"))
+    rows = measured.select(LOAN, APPLICANT, "num_instalment_number", *HABIT_STATISTICS)
+    deviation = nan_to_null("try_divide(dpd - instal_dpd_mean, sqrt(instal_dpd_var))")
+    return with_columns(join_summary(rows, habits, APPLICANT), {"dpd_deviation": deviation})
+
+
 def card_statistics(statements: DataFrame) -> Spec:
     """All five statistics of whatever the statements measure."""
     return spec_for_all(drop_columns(statements, [LOAN]), without=[APPLICANT])

@@ -117,7 +117,8 @@ def on_all_cores(df: DataFrame) -> DataFrame:
         return df
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-    return df.repartition(n_cores) if n_bytes < n_cores * min(_SMALL_BYTES_PER_CORE, max_split_bytes(spark) // 2) else df
+    is_small = n_bytes < n_cores * min(_SMALL_BYTES_PER_CORE, max_split_bytes(spark) // 2)
+    return df.repartition(n_cores) if is_small else df
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

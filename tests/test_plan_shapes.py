@@ -14,7 +14,7 @@ from riskframe.operators.prune import Pruning
 from riskframe.plans.feature_table import FeatureBuilder
 from riskframe.plans.previous import previous_features
 from riskframe.plans.schema import read_loan_table, read_loan_tables
-from riskframe.session import checkpoint
+from riskframe.session import checkpoint, on_all_cores
 from tests.helpers import assert_rows, final_plan
 
 
@@ -90,3 +90,11 @@ def test_planning_stays_quick_with_hundreds_of_renamed_columns(spark):
     wide = without_nan(spark.range(20).selectExpr("id % 2 AS y", *(f"id / {n} AS `x {n}`" for n in range(1, 300))))
     pruned = sanitize_names(Pruning.fit(wide, "y").apply(wide))
     assert checkpoint(MedianFill.fit(pruned, pruned.columns).apply(pruned)).count() == 20
+
+
+def test_only_input_that_measures_small_is_dealt_to_the_cores(spark, tmp_path, split_every):
+    spark.range(100_000, numPartitions=1).selectExpr("xxhash64(id) AS hash").write.parquet(str(tmp_path / "one_file"))
+    rows = spark.read.parquet(str(tmp_path / "one_file"))
+    assert on_all_cores(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    split_every(5_000)
+    assert on_all_cores(rows) is rows

@@ -1,6 +1,9 @@
-"""Jobs that build features, one loan table at a time or all together."""
+"""Jobs that build features, one loan table at a time or all together.
 
-from collections.abc import Callable, Sequence
+`num_rows` makes a trial run on the first rows of each input, which is read no further than needed.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from riskframe.operators.columns import keep_columns
 from riskframe.operators.encode import Vocabulary
 from riskframe.operators.levels import indicator_table, level_shares
 from riskframe.plans import applications, bureau, previous, repayments
+from riskframe.plans.csv_tables import read_csv_tables
 from riskframe.plans.feature_table import FeatureBuilder
 from riskframe.plans.schema import (
     APPLICANT,
@@ -27,7 +31,7 @@ from riskframe.plans.schema import (
 from riskframe.session import in_parallel
 from riskframe.sources.folders import Folder, publish
 
-# The features that `assemble_feature_table` returns as a preview: a few from each source.
+# The features that jobs return as a preview of the whole table.
 HEADLINE_FEATURES = (
     "payment_rate",
     "buro_days_credit_mean",
@@ -46,13 +50,17 @@ HEADLINE_FEATURES = (
 
 
 def application_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = False,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Stack decided and open applications, encode their categories, add five ratios and write the wide table.
 
     Also writes the levels and each input's row count. In the result, two counts stand in for the indicators.
     """
-    stacked = applications.all_applications(read_loan_tables(spark, data_dir, *APPLICATION_TABLES))
+    stacked = applications.all_applications(read_loan_tables(spark, data_dir, *APPLICATION_TABLES, num_rows=num_rows))
     encoder = applications.ApplicationEncoder.fit(stacked, null_indicator)
     with publish(spark, output) as run:
         run.write_json("levels.json", asdict(encoder))
@@ -73,13 +81,17 @@ def application_features(
 
 
 def bureau_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = True,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Summarise each applicant's credits at other lenders (all, active, closed) and write the wide table.
 
     Returns the numeric features; the category shares are in the written table.
     """
-    tables = read_loan_tables(spark, data_dir, "bureau", "bureau_balance")
+    tables = read_loan_tables(spark, data_dir, "bureau", "bureau_balance", num_rows=num_rows)
     levels = in_parallel(spark, lambda df: Vocabulary.fit(df, null_indicator=null_indicator), tables.values())
     with publish(spark, output) as run:
         run.write_json("levels.json", dict(zip(tables, map(asdict, levels))))
@@ -108,10 +120,14 @@ def clean_previous_applications(spark: SparkSession, data_dir: str, output: str
 
 
 def previous_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = True,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Summarise each applicant's earlier applications (all, approved, refused) and write the wide table."""
-    history = read_loan_table(spark, data_dir, "previous_application")
+    history = read_loan_table(spark, data_dir, "previous_application", num_rows)
     return _write_summary(history, previous.previous_features, output, null_indicator)
 
 
@@ -121,31 +137,48 @@ def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_cash_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = True,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Summarise the monthly status of each applicant's shop and cash loans and write the wide table."""
-    history = read_loan_table(spark, data_dir, "pos_cash_balance")
+    history = read_loan_table(spark, data_dir, "pos_cash_balance", num_rows)
     return _write_summary(history, repayments.pos_cash_features, output, null_indicator)
 
 
 def installment_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = True,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Summarise each applicant's late, early and short payments and write the feature table."""
-    history = read_loan_table(spark, data_dir, "installments_payments")
+    history = read_loan_table(spark, data_dir, "installments_payments", num_rows)
     return _write_summary(history, repayments.installment_features, output, null_indicator)
 
 
+def payments_against_habit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each payment's delay and amount beside its applicant's usual ones, to spot a change in behaviour."""
+    return repayments.against_habit(read_loan_table(spark, data_dir, "installments_payments"))
+
+
 def installment_recent_segments(spark: SparkSession, data_dir: str, spans: Sequence[int] = (90, 365, 730)) -> DataFrame:
     """Repeat the payment statistics over the last days before the application, for several overlapping spans."""
     return repayments.recent_payments(read_loan_table(spark, data_dir, "installments_payments"), spans)
 
 
 def credit_card_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, null_indicator: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    null_indicator: bool = True,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Apply five statistics to every card column for each applicant and write the wide table."""
-    history = read_loan_table(spark, data_dir, "credit_card_balance")
+    history = read_loan_table(spark, data_dir, "credit_card_balance", num_rows)
     return _write_summary(history, repayments.card_features, output, null_indicator)
 
 
@@ -163,20 +196,61 @@ def card_indicator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assemble_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def assemble_feature_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, num_rows: int | None = None
+) -> DataFrame:
     """Build and write the whole feature table: every application with its five history summaries."""
     with publish(spark, output) as run:
-        features = write_feature_table(read_loan_tables(spark, data_dir), run)
-    return features.select(ORIGIN, APPLICANT, TARGET, *(name for name in HEADLINE_FEATURES if name in features.columns))
+        return preview(write_feature_table(read_loan_tables(spark, data_dir, num_rows=num_rows), run))
+
 
+def trial_feature_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, num_rows: int = 10_000
+) -> DataFrame:
+    """Try the whole feature job on the first rows of each table, at a cost that does not grow with the tables."""
+    return assemble_feature_table(spark, data_dir, output, num_rows)
+
+
+def features_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    types: Mapping[str, Mapping[str, str]] | None = None,
+    num_rows: int | None = None,
+    show_texts: Sequence[str] = (),
+) -> DataFrame:
+    """Build and write the whole feature table straight from eight `<name>.csv` files, whose records may span lines.
 
-def write_feature_table(tables: LoanTables, run: Folder) -> DataFrame:
+    `row_no` is an application's place in its file, and codes follow that order. `types` declares further columns per
+    table; undeclared ones are inferred. The result has the codes, and the columns in `show_texts` as they were loaded.
+    """
+    tables = read_csv_tables(spark, data_dir, types, num_rows, row_no="row_no")
+    with publish(spark, output) as run:
+        tables = run.child("loaded").write_tables(tables)
+        features = write_feature_table(tables, run, entry_order="row_no")
+    n_indicators = len(FeatureBuilder.load(run).applications.vocabulary.indicators)
+    texts = keep_columns(applications.all_applications(tables), [ORIGIN, "row_no", *show_texts])
+    identity = [ORIGIN, APPLICANT, "row_no", TARGET, *map(ident, show_texts), *applications.CODED_COLUMNS]
+    shown = [*identity, f"{n_indicators} AS n_indicators", *_headline_features(features)]
+    return features.join(texts, [ORIGIN, "row_no"]).selectExpr(*shown)
+
+
+def write_feature_table(tables: LoanTables, run: Folder, entry_order: str = APPLICANT) -> DataFrame:
     """Store the feature table and its levels in `run`. Later steps read only the columns and rows that they need."""
-    builder = FeatureBuilder.fit(tables)
+    builder = FeatureBuilder.fit(tables, entry_order)
     builder.save(run)
     return run.write_table("features", builder.build(tables))
 
 
+def preview(features: DataFrame) -> DataFrame:
+    """Every application of a feature table with a few features from each source."""
+    return features.select(ORIGIN, APPLICANT, TARGET, *_headline_features(features))
+
+
+def _headline_features(features: DataFrame) -> list[str]:
+    return [name for name in HEADLINE_FEATURES if name in features.columns]
+
+
 def _write_summary(
     history: DataFrame, recipe: Callable[[DataFrame, Vocabulary], DataFrame], output: str | None, null_indicator: bool
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from riskframe.jobs.common_sql import (
     CARD_NUMBERS,
     CODED_TEXTS,
     CREDITS,
+    LOAN_TABLES,
     OTHER_TEXTS,
     PAYMENTS,
     PER_APPLICANT,
@@ -148,6 +149,16 @@ SELECT sk_id_curr, {aggregates("instal_", **_PAYMENT_AGGREGATES)}, count(*) AS i
 FROM {PAYMENTS} {PER_APPLICANT}
 """
 
+PAYMENTS_AGAINST_HABIT = f"""
+SELECT sk_id_prev, sk_id_curr, num_instalment_number, dpd, {number("amt_payment")} AS amt_payment,
+       instal_dpd_mean, instal_dpd_var, instal_amt_payment_mean, instal_count,
+       {number("(dpd - instal_dpd_mean) / nullif(sqrt(instal_dpd_var), 0)")} AS dpd_deviation
+FROM {PAYMENTS} LEFT JOIN (
+    SELECT sk_id_curr, {aggregates("instal_", dpd="mean var", amt_payment="mean")}, count(*) AS instal_count
+    FROM {PAYMENTS} {PER_APPLICANT}
+) USING (sk_id_curr)
+"""
+
 INSTALLMENT_RECENT_SEGMENTS = f"""
 WITH spanned AS (SELECT *, unnest([90, 365, 730]) AS span_days FROM {PAYMENTS} WHERE sk_id_curr IS NOT NULL)
 SELECT * FROM (SELECT DISTINCT sk_id_curr, span_days FROM spanned) LEFT JOIN (
@@ -189,3 +200,9 @@ SELECT origin, sk_id_curr, target, payment_rate, buro_days_credit_mean, buro_mon
        instal_dpd_mean, instal_amt_payment_sum, instal_count, cc_amt_balance_mean, cc_count
 FROM {APPLICATIONS_WITH_HISTORIES}
 """
+
+# DuckDB keeps the order of files and of their rows.
+FEATURES_OF_FIRST_ROWS = f"""
+WITH {listed(f"{table} AS MATERIALIZED (FROM main.{table} LIMIT 10000)" for table in LOAN_TABLES)}
+{HEADLINE_FEATURES}
+"""

@@ -74,6 +74,11 @@ class Indicator:
     def is_set(self) -> str:
         return has_level(self.column, self.level)
 
+    @property
+    def spelling(self) -> str:
+        """The label with the level exactly as in the data, for reports. It need not be usable as a column name."""
+        return f"{self.column}_{NULL_LEVEL_NAME if self.level is None else self.level}"
+
     def name(self, prefix: str = "", statistic: str = "") -> str:
         """The tag goes last, where it can neither make nor break a marker such as `_nan_`."""
         return feature_name(prefix, self.label, statistic) + self.tag

@@ -43,14 +43,14 @@ class ApplicationEncoder:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, applications: DataFrame, null_indicator: bool = False) -> Self:
-        """Takes `all_applications`. Codes follow the order of entry: decided ones first, then by applicant."""
+    def fit(cls, applications: DataFrame, null_indicator: bool = False, entry_order: str = APPLICANT) -> Self:
+        """Takes `all_applications`. Codes follow the order of entry: decided ones first, then by `entry_order`."""
         in_entry_order = with_columns(applications, {"is_open": f"{ORIGIN} = 'test'"})
         others = string_columns(applications, without=[ORIGIN, *CODED_COLUMNS])
         return cls(
             *together(
                 applications.sparkSession,
-                lambda: CategoryCodes.fit(in_entry_order, CODED_COLUMNS, order_by=["is_open", APPLICANT]),
+                lambda: CategoryCodes.fit(in_entry_order, CODED_COLUMNS, order_by=["is_open", entry_order]),
                 lambda: Vocabulary.fit(with_ratios(applications), others, null_indicator),
             )
         )

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import decision
 from riskframe.functions.sql import idents
@@ -40,7 +41,9 @@ class TrainedModel:
         trees = self.trees
         only_probabilities = {trees.probabilityCol: PROBABILITIES, trees.rawPredictionCol: "", trees.predictionCol: ""}
         scored = trees.transform(self.inputs.with_vector(df), only_probabilities)
-        return scored.select(*idents(df.columns), vector_to_array(scored[PROBABILITIES])[1].alias(name))
+        # A filter on the score stays above a generator. Pushed down, it doubles planning time with each derived input.
+        p1 = F.explode_outer(F.slice(vector_to_array(scored[PROBABILITIES]), 2, 1))
+        return scored.select(*idents(df.columns), p1.alias(name))
 
     def decide(self, df: DataFrame) -> DataFrame:
         """Add `p1`, `p0` and the `decision` at the model's own threshold."""

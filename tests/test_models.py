@@ -169,6 +169,11 @@ def test_grid_search_counts_equal_separate_fits(rows):
     assert result.model.learner == replace(BOOSTED, n_trees=n_trees, max_depth=2, threshold=pct / 100)
 
 
+def test_the_winner_of_bounded_trials_is_refitted_on_all_rows(rows):
+    bounded = replace(FOREST, n_trees=2, max_fit_rows=100)
+    assert grid_search(rows, "id", "y", bounded, {"max_depth": [2]}, [30], n_folds=2).model.n_fit_rows == 1176
+
+
 def test_profit_guides_sparks_own_cross_validator(data):
     forest = FOREST.estimator()
     accept_nearly_all, cautious = [0.01, 0.99], [0.85, 0.15]

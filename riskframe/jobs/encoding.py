@@ -1,17 +1,20 @@
 """Jobs around category levels and the column names they produce."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import literal
-from riskframe.operators.columns import union_by_name
+from riskframe.operators.columns import string_columns, union_by_name
 from riskframe.operators.encode import INDICATOR_LABEL, Vocabulary
 from riskframe.operators.levels import all_levels, audit_names, level_shift, vocabulary_table
 from riskframe.plans.applications import all_applications
 from riskframe.plans.feature_table import HISTORY_TABLES
-from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, ORIGIN, read_loan_tables
-from riskframe.sources.folders import publish
+from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, LOAN, ORIGIN, read_loan_tables
+from riskframe.sources.code_table import CodedRows
+from riskframe.sources.folders import output_folder, publish
+from riskframe.sources.tables import read_table
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,3 +52,23 @@ def train_test_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare category shares between decided and open applications, and find levels that only one side has."""
     decided, still_open = read_loan_tables(spark, data_dir, *APPLICATION_TABLES).values()
     return level_shift({"train": decided, "test": still_open})
+
+
+def code_next_load(
+    spark: SparkSession,
+    data_dir: str,
+    load_id: str,
+    output: str | None = None,
+    table: str = "previous_application",
+    columns: Sequence[str] = (),
+    order_by: str = LOAN,
+) -> DataFrame:
+    """Code a load from a stored table of first-seen codes, which gains its new levels and never changes an old code.
+
+    `columns` may have any number of levels; by default they are the applicant and all text columns. A `load_id` is
+    applied only once. Returns the coded rows of all loads so far.
+    """
+    rows = read_table(spark, data_dir, table)
+    store = CodedRows(output_folder(spark, output), columns or [APPLICANT, *string_columns(rows)], order_by)
+    store.apply(str(load_id), rows)
+    return store.table.read()

@@ -6,14 +6,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs.features import write_feature_table
-from riskframe.operators.columns import features_and_label, numeric_columns, stack
+from riskframe.operators.columns import features_and_label, keep_columns, numeric_columns, sanitize_names, stack
 from riskframe.operators.impute import MedianFill
 from riskframe.operators.prune import DEFAULT_MAX_MISSING, Pruning, drop_unlabelled, missing_in_row, sweep_pruning
+from riskframe.operators.redundancy import JUDGEMENTS, judge_features
 from riskframe.operators.split import DEFAULT_SEED, DEFAULT_TEST_SIZE, SPLIT, Holdout
 from riskframe.plans.applications import all_applications, with_ratios
-from riskframe.plans.feature_table import Selection
+from riskframe.plans.feature_table import FeatureBuilder, Selection
 from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, ORIGIN, TARGET, read_loan_table, read_loan_tables
 from riskframe.sources.folders import publish
+from riskframe.sources.tables import small_table
 
 
 def prune_missing(
@@ -90,3 +92,31 @@ def build_training_set(
     columns = [APPLICANT, TARGET, *selection.feature_names]
     gaps = [f"{len(columns)} AS n_columns", f"{missing_in_row(kept, columns)} AS n_null"]
     return kept.selectExpr(APPLICANT, TARGET, *gaps, SPLIT)
+
+
+def drop_redundant_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_correlation: float = 0.95,
+    column_threshold: float = DEFAULT_MAX_MISSING,
+    row_threshold: float = DEFAULT_MAX_MISSING,
+    test_size: float | int = DEFAULT_TEST_SIZE,
+) -> DataFrame:
+    """Build the training set without the features that are constant or near copies of another, and say why each went.
+
+    Of two features that correlate above `max_correlation`, the one with more values stays. Writes `train` and `test`
+    with the kept features under their clean names, and lists those in order in `feature_names.json`.
+    """
+    with publish(spark, output) as run:
+        features = write_feature_table(read_loan_tables(spark, data_dir), run)
+        selection = Selection.fit(features, column_threshold, row_threshold, test_size)
+        rows = run.write_table("pruned", sanitize_names(selection.pruning.apply(features)))
+        spelled = FeatureBuilder.load(run).spelled_names()
+        names = {clean: spelled.get(raw, raw) for clean, raw in selection.feature_names.items()}
+        judgements = judge_features(rows, names, max_correlation)
+        selection = selection.without(name for name, judgement in judgements.items() if judgement.status != "kept")
+        selection.save(run)
+        kept = features_and_label(keep_columns(rows, [APPLICANT, TARGET, *selection.feature_names]), APPLICANT, TARGET)
+        report = small_table(spark, judgements.values(), JUDGEMENTS)
+        return run.write_tables({"judgements": report, **selection.holdout.sets(kept)})["judgements"]

@@ -24,6 +24,9 @@ from riskframe.session import on_all_cores
 # A kernel's temporary arrays are some tens of times the size of its text.
 SLICE_BYTES = 2**20
 
+# Parquet options for rows of packed binary values. A reader takes in up to a whole row group at a time.
+LARGE_ROWS = {"parquet.block.size": str(4 * 2**20), "parquet.enable.dictionary": "false", "compression": "zstd"}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Kernels travel with their code, so that executors do not need the package installed.
@@ -61,6 +64,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(ident(name)).cast("string")), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed only once however often `body` uses it, even within a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts. A run exceeds `max_bytes` by less than its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -16,6 +16,7 @@ from riskframe.llm.arrays import offsets_of, to_lists
 from riskframe.llm.words import WordCache
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")

@@ -71,11 +71,15 @@ class WordCache:
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text the results of its words, one after the other, as values and offsets."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        places = self._places(words.dictionary)
-        values, word_offsets = from_lists(self.results.take(places).take(words.indices))
+        values, word_offsets = self.of_words(split.flatten())
         return values, word_offsets[split.offsets.to_numpy()]
 
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The results of words that the caller has cut out itself, as values and offsets."""
+        words = words.dictionary_encode()
+        places = self._places(words.dictionary)
+        return from_lists(self.results.take(places).take(words.indices))
+
     def _places(self, distinct: pa.Array) -> np.ndarray:
         if self.words.nbytes + self.results.nbytes > self.max_bytes:
             self._forget()

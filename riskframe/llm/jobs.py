@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.alignment import align, link_counts, with_groups, with_link_agreement
 from riskframe.llm.decontamination import find_leaks
+from riskframe.llm.fingerprints import ScaledSketch, to_hex, with_fingerprints
 from riskframe.llm.jaccard import JoinSettings, near_duplicate_groups
 from riskframe.llm.language import TrigramModel, identify_languages, page_evidence
+from riskframe.llm.lexical_search import IndexOptions, LexicalIndex
 from riskframe.llm.neighbours import IndexSettings, nearest_neighbours
 from riskframe.llm.pieces import PieceModel, encode_pieces
 from riskframe.llm.pii import find_pii
@@ -17,8 +20,9 @@ from riskframe.llm.secrets import PATTERN_KINDS as SECRET_PATTERN_KINDS
 from riskframe.llm.secrets import find_secrets
 from riskframe.llm.tasks import text_or_empty
 from riskframe.llm.token_store import TokenStore
+from riskframe.llm.tokenizer_pair import TokenizerPair
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
-from riskframe.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
+from riskframe.llm.vocabularies import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from riskframe.sources.folders import publish
 from riskframe.sources.tables import read_table
 
@@ -106,6 +110,42 @@ def piece_ids(
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "lossless")
 
 
+def benchmark_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 50, k1_tenths: int = 20, b_percent: int = 50
+) -> DataFrame:
+    """Store a search index of the documents, and rank them by BM25 for every benchmark item."""
+    with publish(spark, output) as run:
+        index = LexicalIndex.build(read_table(spark, data_dir, "documents"), run, IndexOptions(k1_tenths, b_percent))
+    return index.search(read_table(spark, data_dir, "benchmark"), k, "item_id").withColumnRenamed("query_id", "item_id")
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tokenizer: str = BYTE_TOKENIZER,
+    model: str = PIECE_MODEL,
+) -> DataFrame:
+    """Align the tokens of two tokenizers in every document, and tell how typical of the corpus its links are.
+
+    Writes `alignments` and the vocabularies' `link_counts`. The digest of a text without tokens is empty.
+    """
+    tokenizers = TokenizerPair(tokenizer_file(tokenizer), tokenizer_file(model))
+    with publish(spark, output) as run:
+        alignments = align(read_table(spark, data_dir, "documents"), tokenizers, run)
+        counts = run.write_table("link_counts", link_counts(alignments, tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digested = with_groups(alignments, tokenizers).withColumn("groups_sha256", digest).drop("groups")
+    report = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return with_link_agreement(digested, counts, tokenizers).select(report)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, width: int = 5, scale: int = 8) -> DataFrame:
+    """Give each document a fingerprint that keeps one in `scale` of its word shingles, for containment estimates."""
+    docs = with_fingerprints(read_table(spark, data_dir, "documents"), ScaledSketch(width, scale))
+    return docs.select("doc_id", to_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def _span_report(spans: Column, pattern_kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the spans found by pattern, which stay the same when a model changes, and all spans."""
 

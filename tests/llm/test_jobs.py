@@ -109,4 +109,4 @@ def test_piece_ids(spark, small_data, docs):
 
 
 def test_the_command_line_offers_every_job():
-    assert len(all_jobs([jobs])) == 10
+    assert len(all_jobs([jobs])) == 13

@@ -6,6 +6,7 @@ loses a match. Neighbouring pieces form groups of one machine word, and by the s
 j pieces has fewer than j edits. Each hit's group is checked first; the whole item only where that succeeds.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
@@ -21,13 +22,17 @@ from riskframe.functions.sql import ident
 from riskframe.llm.arrays import merged_windows, offsets_of, ranges
 from riskframe.llm.edit_distance import WORD_BITS, closest_span, least_distances
 from riskframe.llm.tasks import annotate, text_or_empty
-from riskframe.llm.words import Folded, code_points, fold
+from riskframe.llm.words import SPACE, Folded, code_points, fold
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.ordered import running_totals
 from riskframe.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_BLOCK_CHARS = 4_000_000
 
+# The ranges of code points in whose scripts a word may end anywhere: Thai and Lao, Myanmar, Khmer, kana, ideographs.
+_UNSPACED_RANGES = [0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0x20000, 0x40000]
 _HITS_AT_ONCE = 8192
 _LEAKS = "leaks array<struct<item_no: int, distance: int, item_chars: int, start: int, end: int>>"
 
@@ -35,11 +40,14 @@ _LEAKS = "leaks array<struct<item_no: int, distance: int, item_chars: int, start
 class ItemIndex:
     """The pieces of some benchmark items, and the search for those items in a batch of texts."""
 
-    def __init__(self, items: Sequence[str], error_percent: int, min_item_chars: int):
+    def __init__(self, items: Sequence[str], error_percent: int, min_edited_chars: int, min_item_chars: int = 1):
         folded = fold(items)
         joined = folded.joined()
         self.items = [joined[start:stop].rstrip() for start, stop in pairwise(folded.offsets.tolist())]
-        self.budgets = [len(item) * error_percent // 100 for item in self.items]
+        lengths = np.array([len(item) for item in self.items], np.int64)
+        self.is_short = lengths < min_edited_chars
+        self.budgets = np.where(self.is_short, 0, lengths * error_percent // 100).tolist()
+        self.skipped = np.flatnonzero((lengths > 0) & (lengths < min_item_chars))
         groups, uses = [], defaultdict(list)
         for item_no, (item, budget) in enumerate(zip(self.items, self.budgets)):
             if len(item) < max(min_item_chars, 1):
@@ -86,6 +94,8 @@ class ItemIndex:
                 for step in range((groups["length"] + 2 * groups["budget"]).max())
             )
             close = least_distances(equal_masks, groups["length"]) <= groups["budget"]
+            is_whole_words = _are_word_edges(folded.points, group_starts) & _are_word_edges(folded.points, ends)
+            close &= is_whole_words | ~self.is_short[groups["item_no"]]
             rows = np.searchsorted(folded.offsets, ends[close]) - 1
             item_starts = (group_starts - groups["start"])[close]
             for row, item_no, start in zip(rows.tolist(), groups["item_no"][close].tolist(), item_starts.tolist()):
@@ -121,6 +131,12 @@ class ItemIndex:
         return masks.ravel()
 
 
+def _are_word_edges(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a word can begin or end at each place. Before the first text stands the space that ends the last."""
+    sides = points.take([places - 1, places], mode="wrap")
+    return ((sides == SPACE) | (np.searchsorted(_UNSPACED_RANGES, sides, "right") % 2 == 1)).any(axis=0)
+
+
 def _groups_of(pieces: list[tuple[int, int]]) -> Iterator[Sequence[tuple[int, int]]]:
     """Neighbouring pieces in groups of nearly equal size that each fit a machine word."""
     per_group = max(1, WORD_BITS // max(end - start for start, end in pieces))
@@ -132,7 +148,8 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 10,
-    min_item_chars: int = 16,
+    min_edited_chars: int = 16,
+    min_item_chars: int = 1,
     max_block_chars: int = MAX_BLOCK_CHARS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -143,10 +160,13 @@ def find_leaks(
     `error_percent` of them, rounded down. The columns are the id, `item_id`, `distance`, `item_chars`, and `start` and
     `end` in code points of the original text. Of equally close occurrences, the first is given.
 
-    NULL and empty texts hold nothing. Items under `min_item_chars`, NULL and empty ones included, prove no leak and
-    match nothing. Repeated documents give repeated rows, repeated items count once, NULL ids are carried like any
-    other, and further columns are ignored. Texts of any length are searched whole and never shuffled: the benchmark
-    goes to them, in blocks of about `max_block_chars`.
+    An item under `min_edited_chars` must occur unchanged and as whole words. Every item with a letter or digit is
+    searched for, unless the caller raises `min_item_chars`; the items which that skips are logged.
+
+    NULL and empty texts hold nothing, and such items match nothing. Repeated documents give repeated rows, repeated
+    items count once, NULL ids are carried like any other, further columns are ignored, and if either table is empty so
+    is the result. Texts of any length are searched whole and never shuffled: the benchmark goes to them, with one scan
+    for each block of about `max_block_chars`.
     """
     if not 0 <= error_percent < 50:
         raise ValueError(f"error_percent must be from 0 to 49, not {error_percent}.")
@@ -155,7 +175,9 @@ def find_leaks(
 
     def leaks_of(block: DataFrame) -> DataFrame:
         items = block.toArrow()
-        index = ItemIndex(items["text"].to_pylist(), error_percent, min_item_chars)
+        index = ItemIndex(items["text"].to_pylist(), error_percent, min_edited_chars, min_item_chars)
+        if len(index.skipped):
+            log.warning("Items too short to be searched for: %s", items["item_id"].take(index.skipped).to_pylist())
         item_ids = pa.table({"item_no": np.arange(len(items), dtype=np.int32), "item_id": items["item_id"]})
         leaks = annotate(docs, index.search, [F.col("text")], _LEAKS).select("id", F.inline("leaks"))
         leaks = join_lookup(leaks, F.broadcast(docs.sparkSession.createDataFrame(item_ids)), ["item_no"])

@@ -75,6 +75,15 @@ def test_places_refer_to_the_original_text(spark):
     assert_rows(find_leaks(numbered(spark, [text]), benchmark(spark, [(7, ITEM)])), [(0, 7, 4, 57, 9, 9 + len(copy))])
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark, caplog):
+    items = benchmark(spark, [(1, "Who wrote Emma?"), (2, "谁写了红楼梦？"), (3, "?!")])
+    texts = ["Quiz: WHO wrote Emma", "who wrote emmanuel", "who wrote emmy", "请问谁写了红楼梦呢", "so who wrote", "Emma?!"]
+    docs = numbered(spark, texts)
+    assert_rows(find_leaks(docs, items).select("doc_id", "item_id", "start", "end"), [(0, 1, 6, 20), (3, 2, 2, 8)])
+    assert_rows(find_leaks(docs, items, min_item_chars=10).select("doc_id", "item_id"), [(0, 1)])
+    assert "too short to be searched for: [2]" in caplog.text
+
+
 def test_a_benchmark_in_blocks_gives_the_same_leaks(spark):
     chance = random.Random(5)
     items = [prose(chance, 20) for _ in range(6)]
@@ -89,7 +98,8 @@ def test_odd_rows_and_empty_tables(spark):
     docs = corpus(spark, rows, "leaks", "item_id", "id")
     items = benchmark(spark, [(1, None), (2, ""), (3, "said twice"), (None, ITEM), (None, ITEM)])
     found = find_leaks(docs, items).select("doc_id", "item_id", "start")
-    assert_rows(found, [(None, None, 0), (8, None, 0), (8, None, 0), (9, None, len(long) + 1), (10, None, 0)])
+    whole_item = [(None, None, 0), (8, None, 0), (8, None, 0), (9, None, len(long) + 1), (10, None, 0)]
+    assert_rows(found, [*whole_item, (4, 3, 0), (4, 3, 0)])
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
     with pytest.raises(ValueError, match="error_percent"):
         find_leaks(docs, items, error_percent=50)

@@ -47,7 +47,17 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]+)""",
 )
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
+_NOT_CONTENT = "(?is)" + "|".join(
+    [
+        # As in a browser, comments, scripts and styles run to the end of the page if they are not closed.
+        r"<!--.*?(?:-->|\z)",
+        r"<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)",
+        # Of these, an element that is not closed before the next of its kind loses only its tag.
+        r"<(nav|footer|aside)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>",
+        r"<[^<>]*>",
+        r"&#?\w+;",
+    ]
+)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +130,18 @@ class TrigramModel:
         return [np.diff(offsets), to_lists(shares.ravel(), offsets_of([len(self.outcomes)] * len(texts)))]
 
 
-def page_evidence(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add the `text` of web pages, without markup, navigation and footers, and the language `declared` in them."""
+def page_evidence(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text", declared_col: str = "declared"
+) -> DataFrame:
+    """Add the text of web pages, without markup, navigation and footers, and the language declared in them.
+
+    A NULL or empty page has an empty text and a NULL tag. Pages of any length are read whole, each on its own, and an
+    empty table gives no rows. Other columns pass through, except that those named `text_col` and `declared_col` are
+    replaced.
+    """
     html = text_or_empty(html_col)
-    declarations = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
-    return pages.withColumns({"text": F.regexp_replace(html, _NOT_CONTENT, " "), "declared": F.coalesce(*declarations)})
+    declared = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
+    return pages.withColumns({text_col: F.regexp_replace(html, _NOT_CONTENT, " "), declared_col: declared})
 
 
 def identify_languages(
@@ -144,7 +161,7 @@ def identify_languages(
     A text without letters, NULL and empty ones included, is `UNDETERMINED` with confidence 0. So is, with its own
     confidence, a text that resembles no language of the model. A NULL address or tag is no evidence, and ties go to
     the language that sorts first. Texts of any length are read whole and are not shuffled. Repeated rows each get a
-    row and a vote. Columns outside `keep` are ignored.
+    row and a vote. Columns outside `keep` are ignored, and an empty table gives no rows.
     """
 
     def optional(name: str | None) -> Column:

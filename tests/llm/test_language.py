@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import language
@@ -71,6 +74,69 @@ def test_pages_give_their_content_and_declared_language(spark):
     assert [(row.text.split(), row.declared) for row in found] == [(["um", "dois"], "pt"), (["un"], "fr"), ([], None)]
 
 
+def test_no_unclosed_or_custom_element_hides_the_rest_of_a_page(spark):
+    pages = ["<nav-bar>a</nav-bar> b", "<nav>a <p>b", "<style-box>a</style-box><aside x>no</ASIDE >b", ""]
+    pages.append("<nav><footer>a " * 100_000 + "<nav>no</nav>b")
+    pages = spark.createDataFrame([[page, "kept"] for page in pages], "html string, text string")
+    found = page_evidence(pages, text_col="content").collect()
+    assert [row.content.split() for row in found] == [["a", "b"]] * 3 + [[], ["a"] * 100_000 + ["b"]]
+    assert {row.text for row in found} == {"kept"} and page_evidence(pages.limit(0)).count() == 0
+
+
+def test_priors_and_posteriors_equal_a_plain_computation(spark, model):
+    chance = random.Random(6)
+    hosts = [(host, domain, suffix) for host in "ab" for domain in "xyz" for suffix in ("com", "fr")]
+    places = [chance.choice(hosts) for _ in range(60)]
+    texts = [chance.choice([SHARED_WORD, "o", text_in(chance.choice([*SYLLABLES]), chance, 1)[:3]]) for _ in places]
+    tags = [chance.choice([None, "de", "xx"]) for _ in places]
+    votes = np.array(model.likelihoods(pa.array(texts))[1].to_pylist())
+    everyone = (votes.sum(axis=0) + 1) / (len(votes) + len(model.outcomes))
+
+    def members(group):
+        """The votes in a host, or the mean votes of the groups one level below a domain or suffix."""
+        if len(group) == 3:
+            return {row: votes[row] for row, place in enumerate(places) if place == group}
+        below = {place[-len(group) - 1 :] for place in places if place[-len(group) :] == group}
+        return {each: np.mean([*members(each).values()], axis=0) for each in below}
+
+    def smoothed(seen, towards):
+        return (sum(seen) + 5 * towards) / (len(seen) + 5)
+
+    def hinted(code):
+        return 0.2 * everyone + 0.8 * (np.array(model.outcomes) == code) if code in SYLLABLES else everyone
+
+    found = identified(spark, model, list(zip(texts, map(".".join, places), tags)))
+    for row, (place, tag) in enumerate(zip(places, tags)):
+        prior = hinted(place[-1])
+        for group, own in [(place[2:], place[1:]), (place[1:], place), (place, row)]:
+            prior = smoothed([vote for member, vote in members(group).items() if member != own], prior)
+        given_tag = smoothed([vote for vote, other in zip(votes, tags) if other == tag], hinted(tag))
+        joint = votes[row] * prior * (given_tag / everyone if tag else 1)
+        assert found[row].language == model.outcomes[joint.argmax()]
+        assert found[row].confidence == pytest.approx(joint.max() / joint.sum())
+
+
+def test_fusion_beats_the_text_alone_on_single_held_out_words(spark, small_data):
+    docs = pd.read_parquet(f"{small_data}/documents.parquet").dropna()
+    seen, held_out = docs[docs.doc_id % 2 == 0], docs[docs.doc_id % 2 == 1]
+    held_out = held_out[~held_out.text.isin(seen.text)]
+    chance, codes = random.Random(7), sorted(set(docs.lang))
+
+    def usually(code):
+        return code if chance.random() < 0.8 else chance.choice(codes)
+
+    # Two words nearly always settle these languages on their own.
+    # The hosts and tags are made up, and a fifth of each are drawn without regard to the language.
+    rows = [
+        (chance.choice(text.split()), f"site{codes.index(usually(code))}{chance.randrange(5)}.org", usually(code))
+        for text, code in zip(held_out.text, held_out.lang)
+    ]
+    found = identified(spark, TrigramModel.fit(spark.createDataFrame(seen)), rows)
+    alone, fused = (np.mean(held_out.lang == [row[name] for row in found]) for name in ("text_language", "language"))
+    print(f"accuracy on {len(rows)} texts: {alone:.3f} alone, {fused:.3f} fused")
+    assert 1 - fused < 0.6 * (1 - alone)
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     docs = corpus(spark, [*ODD_ROWS, (6, text_in("de", random.Random(4), 200_000))], "language", "host", "vote")
     found = identify_languages(docs, model, ["doc_id", "a.b", "language", "host"]).collect()

@@ -23,12 +23,17 @@ from riskframe.operators.ordered import first_rows
 from riskframe.session import checkpoint, planned_partitions
 from riskframe.sources.tables import small_table
 
+MAX_VECTOR_LENGTHS = 64
+
 _FOUND = "query_id long, id long, cell long, score double"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Every row is indexed. The centroids are fitted on `max_fit_rows`, the traversal on `max_calibration_rows`."""
+    """Every row is indexed. The centroids are fitted on `max_fit_rows`, the traversal on `max_calibration_rows`.
+
+    An `exact` search has a single cell, so that every query is compared with every row, shard by shard.
+    """
 
     target_recall: float = 0.98
     rows_per_cell: int = 32
@@ -36,6 +41,7 @@ class IndexSettings:
     max_fit_rows: int = 32_768
     max_calibration_rows: int = 256
     rows_per_shard: int = 4096
+    exact: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,18 +87,20 @@ def nearest_neighbours(
 
     A row with the query's own id is no candidate, and if there are at most `k` others, all are returned. Ties go to
     the smaller id. Rows and queries take no part if their id is NULL, or if their vector is NULL, zero, holds a NULL or
-    non-finite component, or differs in length from most rows'. Of several vectors with one id the least counts.
+    non-finite component. A cosine exists only between vectors of one length, so each length gets an index of its own;
+    queries of more than `MAX_VECTOR_LENGTHS` lengths are an error. Of several vectors with one id the least counts.
     Further columns are ignored, and empty tables give an empty result.
     """
-    rows, queries = checkpoint(_usable(rows, id_col, vector_col)), _usable(queries, id_col, vector_col)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-    length, n_rows = lengths.first() or (0, 0)
-    if n_rows:
-        rows, queries = (side.where(F.size("vector") == length) for side in (rows, queries))
-        entries, layout = _build_index(rows, n_rows, settings)
-        found = _search(entries, queries, layout, _cells_to_visit(entries, layout, k, settings), k)
-    else:
-        found = small_table(rows.sparkSession, [], _FOUND)
+    rows, queries = (checkpoint(_usable(side, id_col, vector_col)) for side in (rows, queries))
+    length = F.size("vector").alias("length")
+    asked = rows.groupBy(length).count().join(queries.select(length).distinct(), "length")
+    if len(lengths := asked.limit(MAX_VECTOR_LENGTHS + 1).collect()) > MAX_VECTOR_LENGTHS:
+        raise ValueError(f"Column {vector_col} holds vectors of more than {MAX_VECTOR_LENGTHS} different lengths.")
+    found = small_table(rows.sparkSession, [], _FOUND)
+    for own_length, n_rows in lengths:
+        own_rows, own_queries = (side.where(F.size("vector") == own_length) for side in (rows, queries))
+        entries, layout = _build_index(own_rows, n_rows, settings)
+        found = found.union(_search(entries, own_queries, layout, _cells_to_visit(entries, layout, k, settings), k))
     return _top(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -107,7 +115,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def _build_index(rows: DataFrame, n_rows: int, settings: IndexSettings) -> tuple[DataFrame, _Layout]:
     sample = bounded_sample(rows, ["id"], settings.max_fit_rows, 8 * F.size("vector")).toArrow()
     n_centroids = min(math.isqrt(n_rows // settings.rows_per_cell) + 1, settings.max_centroids)
-    quantiser = Quantiser.fit(_matrix(sample), n_centroids)
+    quantiser = Quantiser.fit(_matrix(sample), 1 if settings.exact else n_centroids)
 
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("cell", pa.array(quantiser.cells(_matrix(batch)))) for batch in batches)

@@ -45,6 +45,18 @@ def test_recall_against_brute_force(spark, monkeypatch, spread, most_cells):
     assert visited[0] < most_cells
 
 
+def test_an_exact_search_equals_brute_force_for_every_vector_length(spark):
+    chance, rows, expected = np.random.default_rng(4), [], []
+    for first_id, shape in [(0, (400, 12)), (1000, (3, 5))]:
+        vectors = chance.normal(size=shape)
+        rows += enumerate(vectors.tolist(), first_id)
+        for query, scores in enumerate(cosines(vectors), first_id):
+            nearest = np.argsort(-scores)[: min(4, len(scores) - 1)].tolist()
+            expected += [(query, rank, first_id + row, float(scores[row])) for rank, row in enumerate(nearest, 1)]
+    rows = table(spark, rows)
+    assert_rows(nearest_neighbours(rows, rows, 4, IndexSettings(rows_per_shard=90, exact=True)), expected)
+
+
 def test_a_third_of_all_rows_may_be_one_vector(spark):
     vectors = np.random.default_rng(3).normal(size=(900, 8))
     vectors[::3] = vectors[0]

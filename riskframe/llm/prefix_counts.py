@@ -8,9 +8,8 @@ precedes it, and its count is one more than the count there.
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial, reduce
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -22,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.arrays import from_binaries, offsets_of, to_lists
+from riskframe.llm.arrays import from_binaries, from_lists, offsets_of, to_lists
+from riskframe.llm.stacked_marks import StackedMarks
 from riskframe.llm.tasks import annotate, text_or_empty
 from riskframe.llm.vocabularies import CONTRACTIONS, splits_into_words
 from riskframe.llm.words import WordCache, is_ascii_space
@@ -30,6 +30,9 @@ from riskframe.llm.words import WordCache, is_ascii_space
 # What a character continues: a run of letters, a run of signs, or nothing, as digits and white space do.
 _LETTERS, _SIGNS, _NOTHING = range(3)
 _FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
+# The marks of the lowest and the highest combining class, which change places across any other mark.
+_LOWEST_MARK, _HIGHEST_MARK = "\N{COMBINING TILDE OVERLAY}", "\N{COMBINING GREEK YPOGEGRAMMENI}"
+_MAX_REREAD_CHARS = 8
 _MAX_SHARED_CHARS = 64
 _MAX_CACHED_CHARS = 2**16
 _MAX_CACHED_PAIRS = 2**18
@@ -60,6 +63,8 @@ class _Program:
         self.describe = lru_cache(_MAX_CACHED_CHARS)(self._describe)
         self.normalise = self.tokenizer.normalizer.normalize_str
         self.normalise_char = lru_cache(_MAX_CACHED_CHARS)(self.normalise)
+        self.is_mark = lru_cache(_MAX_CACHED_CHARS)(self._is_mark)
+        self.advance = lru_cache(_MAX_CACHED_CHARS)(self._advance)
 
     def count_changes(self, words: list[str]) -> Iterator[list[int]]:
         """For each word, how every character changes the count. A word resumes where it parts from the one before."""
@@ -88,12 +93,17 @@ class _Program:
     def _read(self, text: str, trail: list[tuple], counts: list[int]) -> None:
         """Append the count after each character. `trail` gets what is needed to resume after the first ones.
 
-        A combining mark may change the characters before it, and then its whole cluster is read anew.
+        A combining mark may change the characters before it. A short cluster is then read anew, and a long one is
+        kept as `StackedMarks`.
         """
         state, before_cluster, cluster = trail[-1] if trail else (_START, _START, "")
+        stack = None
         for char in text:
-            if char < _FIRST_COMBINING_MARK or self._starts_cluster(cluster, char):
-                before_cluster, cluster = state, char
+            if len(cluster) >= _MAX_REREAD_CHARS and self.is_mark(char):
+                stack = stack or StackedMarks(cluster, self.normalise, self.advance)
+                state, unread = _shifted(*stack.read(before_cluster, self.normalise_char(char))), ""
+            elif char < _FIRST_COMBINING_MARK or stack or self._starts_cluster(cluster, char):
+                before_cluster, cluster, stack = state, char, None
                 unread = self.normalise_char(char)
             else:
                 read, cluster = self.normalise(cluster), cluster + char
@@ -101,9 +111,22 @@ class _Program:
                 state, unread = (state, unread[len(read) :]) if unread.startswith(read) else (before_cluster, unread)
             for normal_char in unread:
                 state = self._step(state, normal_char)
-            counts.append(state[0])
-            if len(trail) < _MAX_SHARED_CHARS:
+            if len(trail) == len(counts) - 1 < _MAX_SHARED_CHARS and not stack:
                 trail.append((state, before_cluster, cluster))
+            counts.append(state[0])
+
+    def _advance(self, state: tuple, chars: str) -> tuple[tuple, int]:
+        """The state after `chars` with its count taken out and given apart, and without symbols that begin no token.
+
+        Two such states are equal whenever the same text would add the same tokens to both.
+        """
+        count, run, symbols, cells, quote = reduce(self._step, chars, state)
+        n_open = next(n for n in range(len(symbols), -1, -1) if symbols[len(symbols) - n :] in self._token_beginnings)
+        return _shifted((count, run, symbols[len(symbols) - n_open :], cells[-n_open - 1 :], quote), -count), count
+
+    @cached_property
+    def _token_beginnings(self) -> frozenset[str]:
+        return frozenset(token[:length] for token in self.tokens for length in range(len(token)))
 
     def _step(self, state: tuple, char: str) -> tuple:
         count, open_run, symbols, cells, quote = state
@@ -149,12 +172,23 @@ class _Program:
         runs = (run for run, sample in ((_LETTERS, "a"), (_SIGNS, "!")) if len(split(sample + char + sample)) == 1)
         return next(runs, _NOTHING), "".join(piece for piece, _ in split(char))
 
+    def _is_mark(self, char: str) -> bool:
+        """Whether normalising sorts the character among its neighbours, by the tokenizer's version of Unicode."""
+        return not self.normalise(_HIGHEST_MARK + char + _LOWEST_MARK).startswith(_HIGHEST_MARK)
+
     def _starts_cluster(self, cluster: str, char: str) -> bool:
-        if unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
+        if self.is_mark(char):
             return False
         return char.isspace() or self.normalise(cluster + char) == self.normalise(cluster) + self.normalise_char(char)
 
 
+def _shifted(state: tuple, n_tokens: int) -> tuple:
+    """The same state after a text that has `n_tokens` more."""
+    count, run, symbols, cells, quote = state
+    cells = tuple((token, before + n_tokens) for token, before in cells)
+    return count + n_tokens, run, symbols, cells, quote and (quote[0], quote[1] + n_tokens)
+
+
 class PrefixCounter:
     """Counts for whole texts. White space ends a word, so the program runs once per distinct word."""
 
@@ -173,6 +207,12 @@ class PrefixCounter:
         offsets = offsets_of(n_chars + 1)
         return [to_lists(totals - np.repeat(totals[offsets[:-1]], n_chars + 1), offsets)]
 
+    def answer_budget(self, texts: pa.Array, budget: int) -> list[np.ndarray]:
+        """Each text's tokens, and the length of its longest prefix with at most `budget` of them."""
+        counts, offsets = from_lists(self.count(texts)[0])
+        fitting = np.flatnonzero(counts <= budget)
+        return [counts[offsets[1:] - 1], fitting[np.searchsorted(fitting, offsets[1:]) - 1] - offsets[:-1]]
+
     @cached_property
     def _words(self) -> WordCache:
         return WordCache(_Program(self.definition).count_changes, pa.int16())
@@ -183,12 +223,24 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str | Path, text_col: str = "
 
     Counts are those of the `tokenizers` library without added special tokens. They can fall, where a character
     completes a longer token. A NULL or empty text gets `[0]`, and texts of any length are counted whole. Every row is
-    counted on its own, repeated or not. Other columns pass through, except that a `prefix_counts` is replaced.
+    counted on its own, repeated or not. Other columns pass through, except that a `prefix_counts` is replaced, and an
+    empty table gives no rows.
     """
     counter = PrefixCounter(tokenizer)
     return annotate(docs, counter.count, [text_or_empty(text_col)], "prefix_counts array<int>", 3 * 2**20)
 
 
+def with_token_budget(docs: DataFrame, tokenizer: str | Path, budget: int, text_col: str = "text") -> DataFrame:
+    """Add `n_tokens` and `chars_within_budget`, with odd rows treated as in `with_prefix_counts`.
+
+    Both are read off the prefix counts within the task, which spares moving four bytes per character.
+    """
+    if budget < 0:
+        raise ValueError(f"A budget cannot be {budget}.")
+    kernel = partial(PrefixCounter(tokenizer).answer_budget, budget=budget)
+    return annotate(docs, kernel, [text_or_empty(text_col)], "n_tokens long, chars_within_budget long", 2**21)
+
+
 def total_tokens(counts: Column) -> Column:
     return F.element_at(counts, -1)
 

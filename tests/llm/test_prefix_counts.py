@@ -1,11 +1,21 @@
 import random
+import time
+import unicodedata
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.prefix_counts import PrefixCounter, tokens_in_prefix, total_tokens, truncate, with_prefix_counts
+from riskframe.llm.prefix_counts import (
+    PrefixCounter,
+    chars_within,
+    tokens_in_prefix,
+    total_tokens,
+    truncate,
+    with_prefix_counts,
+    with_token_budget,
+)
 from riskframe.llm.vocabularies import WORD_TOKENIZER, tokenizer_file
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose
 
@@ -29,6 +39,40 @@ def test_every_prefix_count_equals_encoding_that_prefix(count):
         assert counts == [count(text[:stop]) for stop in range(len(text) + 1)], text
 
 
+def test_stacks_of_combining_marks_are_counted_at_every_prefix(count):
+    chance = random.Random(3)
+    marks = [char for char in map(chr, range(0x2000)) if unicodedata.combining(unicodedata.normalize("NFD", char)[0])]
+    # Marks that compose with letters, that fall apart into two, and that the vocabulary joins into longer tokens.
+    special = "\u0301\u0308\u0313\u0323\u0338\u0344\u0345\u0f73\u0e38\u0e48\u0e49\u094d\u093c\u064e\u0651"
+    stacks = [
+        chance.choice(["", "a", "ǖ", "α", "İ", "'", "it's", "=", "7", "ก", "क", "가"])
+        + "".join(chance.choices(chance.sample(special, 4) + chance.sample(marks, n % 4), k=chance.randint(5, 40)))
+        for n in range(300)
+    ]
+    texts = [a + b for a, b in zip(stacks, stacks[1:])] + [f"{stacks[0]}{ending}" for ending in special]
+    (found,) = PrefixCounter(tokenizer_file(WORD_TOKENIZER)).count(pa.array(texts))
+    for text, counts in zip(texts, found.to_pylist(), strict=True):
+        assert counts == [count(text[:stop]) for stop in range(len(text) + 1)], ascii(text)
+
+
+def test_a_hundred_thousand_marks_take_seconds(count):
+    jumble = "".join(map(chr, random.Random(4).choices(range(0x300, 0x33E), k=30_000)))
+    texts = ["e" + "\u0301\u0323" * 50_000, f"e{jumble}"]
+    start = time.process_time()
+    (found,) = PrefixCounter(tokenizer_file(WORD_TOKENIZER)).count(pa.array(texts))
+    assert time.process_time() - start < 30
+    for text, counts in zip(texts, found.to_pylist()):
+        assert [counts[stop] for stop in (999, 20_000, -1)] == [count(text[:stop]) for stop in (999, 20_000, None)]
+
+
+def test_a_budget_answered_in_the_task_equals_one_from_the_stored_counts(spark):
+    docs = corpus(spark, [*ODD_ROWS, (6, prose(random.Random(5), 99))], "n_tokens")
+    path = tokenizer_file(WORD_TOKENIZER)
+    both, counts = with_prefix_counts(with_token_budget(docs, path, 3), path), F.col("prefix_counts")
+    answers = both.select("n_tokens", "chars_within_budget", total_tokens(counts), chars_within(counts, 3)).collect()
+    assert len(answers) == len(ODD_ROWS) + 1 and all(row[:2] == row[2:] for row in answers)
+
+
 def test_budgets_are_answered_from_the_stored_counts(spark, count):
     text = "Internationalization isn't straightforward, unfortunately."
     docs = with_prefix_counts(numbered(spark, [text]), tokenizer_file(WORD_TOKENIZER))

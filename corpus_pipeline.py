@@ -1,7 +1,7 @@
 """From raw documents to training-ready piece ids: filter, de-duplicate, decontaminate, redact and encode.
 
 Each stage takes the documents that the one before kept. All but the last return them with the columns they came with,
-further ones included, and no stage fails on an empty table.
+further ones included. Every stage reads whole texts, however long, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from riskframe.llm.jaccard import drop_near_duplicates
 from riskframe.llm.language import UNDETERMINED, TrigramModel, identify_languages
 from riskframe.llm.pieces import PieceModel, encode_pieces
 from riskframe.llm.pii import redact_pii
+from riskframe.llm.secrets import secret_spans
 from riskframe.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.sources.folders import publish
@@ -37,7 +38,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the one with the smallest `doc_id`."""
+    """Of each group of copies, near copies and repeated rows, keep the one with the smallest `doc_id`.
+
+    A text without words, NULL and empty ones included, is a copy of nothing and stays.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -48,8 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring `n_chars` up to date. A NULL text stays NULL."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and credentials by placeholders, and update `n_chars`. NULL and empty texts stay so."""
+    return redact_pii(docs, secrets=secret_spans()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

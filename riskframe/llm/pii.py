@@ -1,12 +1,14 @@
 """Finding and redacting personal data, by patterns and by a semi-Markov conditional random field.
 
 The patterns know the standard spellings of four kinds. The span model adds what they miss: national phone formats,
-mistyped card numbers, disguised addresses, bank accounts, titled names and more. Its candidate segments are bounded in
-length, hold an anchor such as a digit, and cross neither a line break nor an ordinary lower-case word. Text that is far
-from any anchor is thus outside under every labelling, and costs only one pass of a pattern.
+mistyped card numbers, spelled-out addresses, bank accounts, names and more. Its candidate segments are bounded in
+length, hold an anchor such as a digit or two capitalised words, and cross neither a line break nor an ordinary
+lower-case word. Text that is far from any anchor is thus outside under every labelling, and costs only one pass of a
+pattern. A segment of the best labelling is reported only if its posterior probability is high enough.
 """
 
 import re
+import uuid
 import zlib
 from bisect import bisect_left
 from collections import deque
@@ -20,27 +22,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import ident
 from riskframe.llm.arrays import merged_windows
-from riskframe.llm.pii_examples import STREET_WORDS, TITLES, generated_examples
-from riskframe.llm.pii_patterns import PATTERN_KINDS, Span, matching_kind, pattern_spans
+from riskframe.llm.pii_examples import CUE_WORDS, STREET_WORDS, TITLES, generated_examples
+from riskframe.llm.pii_patterns import PATTERN_KINDS, Span, matching_kind, passes_mod_97, pattern_spans
 from riskframe.llm.sampling import bounded_sample
 from riskframe.llm.semi_crf import N_FEATURES, Endings, Segment, SemiCRF
 from riskframe.llm.tasks import annotate, text_or_empty
+from riskframe.session import on_all_cores
 
 KINDS = (*PATTERN_KINDS, "iban", "ssn", "person", "address")
 MAX_ENTITY_TOKENS = 15
 MAX_ENTITY_WORDS = 7
 MAX_ENTITY_CHARS = 80
+MIN_POSTERIOR = 0.7
+N_GENERATED = 6_000
 
-_CONTEXT_CHARS = 24
+_CONTEXT_CHARS = 32
+_SPELLED_SIGN = r"[\[(](?:at|AT|dot|DOT)[\])]"
 # A match ends inside the entity, if there is one.
-_ANCHOR = rf"[0-9]+|@|[\[(](?:at|AT)[\])]|\b(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
+_ANCHOR = rf"[0-9]|@|{_SPELLED_SIGN}|\b(?:{'|'.join(TITLES)})\.? \p{{Lu}}|\p{{Lu}}\p{{Ll}}+ \p{{Lu}}"
 _ANCHORS = regex.compile(_ANCHOR)
-_TOKENS = regex.compile(r"(?P<gap>[\r\n]|(?<!\S)\p{Ll}++[^\w\s]*+(?!\S))|[\p{L}\p{M}\p{N}]+|\S")
+_ORDINARY_WORD = rf"(?<!\S)(?<!{_SPELLED_SIGN} )\p{{Ll}}++[^\w\s]*+(?!\S)(?! {_SPELLED_SIGN})"
+_TOKENS = regex.compile(rf"(?P<gap>[\r\n]|{_ORDINARY_WORD})|[\p{{L}}\p{{M}}\p{{N}}]+|\S")
+_CUES = {word: str(kind) for kind, words in CUE_WORDS.items() for word in words}
+_YEAR, _DECIMAL_NUMBER = re.compile(r"(?:19|20)[0-9]{2}\b"), re.compile(r"[0-9]\.[0-9]+")
 _CAPITALS, _OTHER_LETTERS = regex.compile(r"\p{Lu}+"), regex.compile(r"[^\P{L}\p{Lu}]+")
 _DIGIT_RUN, _WORD_SHAPE = re.compile("0+"), re.compile("[0Aa]+")
 _DIGITS_AS_ZERO = str.maketrans("123456789\t\r\n", "000000000   ")
@@ -63,7 +72,7 @@ class _Stretch:
             chosen = [each for each in openings if text[start].isalnum() and self.holds_anchor(each[1], end)]
             after = _shape(text[end : end + 3])
             features = [_features(before, text[begin:end], text[start:end], after) for _, begin, before in chosen]
-            yield Endings([first for first, *_ in chosen], np.array(features, np.int64))
+            yield Endings([first for first, *_ in chosen], np.array(features, np.int32))
 
     def holds_anchor(self, start: int, end: int) -> bool:
         return bisect_left(self.anchors, start) < bisect_left(self.anchors, end)
@@ -82,16 +91,20 @@ class _Stretch:
 
 
 class _Before(NamedTuple):
-    """What precedes a segment: the last word, the shape of anything joined to it, and whether that is a number."""
+    """What precedes a segment: the last word, the nearest cue, what is joined to it, and if that is a number."""
 
     word: str
+    cue: str
     joined: str
     is_number: bool
 
     @classmethod
     def of(cls, text: str) -> "_Before":
         word = "".join(re.findall(r"[^\W\d]+", text)[-1:])
-        return cls(word, _outline(_shape(text[-2:]).rpartition(" ")[2]), text[-2:-1].isdigit())
+        # A cue holds only for the first number after it.
+        recent = re.findall(r"[^\W\d]+", re.split("[0-9]", text)[-1].lower())
+        cue = next((_CUES[each] for each in reversed(recent[-4:]) if each in _CUES), "")
+        return cls(word, cue, _outline(_shape(text[-2:]).rpartition(" ")[2]), text[-2:-1].isdigit())
 
 
 def _is_bounded(n_tokens: int, span: str) -> bool:
@@ -122,6 +135,12 @@ def _features(before: _Before, span: str, last_token: str, shape_after: str) ->
         f"cuts a compound {'w' in before.joined} {'w' in joined_after}",
         f"number before {before.is_number} {shape}",
         f"next {shape_after[:2]} {shape[-1]}",
+        f"among numbers {before.is_number} {'0' in shape_after} {outline}",
+        f"cue {before.cue}",
+        f"cue {before.cue} {shape}",
+        f"leading digit {span[0] if span[0].isdigit() else ''} {shape}",
+        f"opens with a year {bool(_YEAR.match(span))}",
+        f"check digits {n_digits > 8 and passes_mod_97(span)}",
     )
     return [zlib.crc32(feature.encode()) % N_FEATURES for feature in features]
 
@@ -137,7 +156,7 @@ def _outline(shape: str) -> str:
 
 
 def _stretches(text: str) -> Iterator[_Stretch]:
-    anchors = [match.end() - 1 for match in _ANCHORS.finditer(text)]
+    anchors = [match.end() - 1 for match in _ANCHORS.finditer(text, overlapped=True)]
     reach = MAX_ENTITY_CHARS + _CONTEXT_CHARS
     for start, stop in merged_windows(anchors, reach, reach):
         for gap, matches in groupby(_TOKENS.finditer(text, max(start, 0), stop), lambda match: match.lastgroup):
@@ -149,9 +168,10 @@ def _stretches(text: str) -> Iterator[_Stretch]:
 @dataclass(frozen=True)
 class SpanModel:
     crf: SemiCRF
+    min_posterior: float = MIN_POSTERIOR
 
     @classmethod
-    def fit(cls, annotated: DataFrame, max_rows: int = 20_000, n_generated: int = 4_000) -> "SpanModel":
+    def fit(cls, annotated: DataFrame, max_rows: int = 20_000, n_generated: int = N_GENERATED) -> "SpanModel":
         """Learn from at most `max_rows` of `annotated` (text, spans), together with `n_generated` generated sentences.
 
         `spans` is an array of (start, end, kind) that marks all personal data in the text, with kinds from `KINDS`.
@@ -173,14 +193,17 @@ class SpanModel:
 
     def spans(self, text: str) -> Iterator[Span]:
         for stretch in _stretches(text):
-            for first, last, kind in self.crf.decode(stretch.lattice()):
-                yield Span(stretch.tokens[first][0], stretch.tokens[last][1], KINDS[kind])
+            lattice = list(stretch.lattice())
+            segments = self.crf.decode(lattice)
+            for (first, last, kind), posterior in zip(segments, segments and self.crf.posteriors(lattice, segments)):
+                if posterior >= self.min_posterior:
+                    yield Span(stretch.tokens[first][0], stretch.tokens[last][1], KINDS[kind])
 
 
 @cache
 def default_model() -> SpanModel:
     """The model that generated sentences alone give. It takes a few seconds to fit and is always the same."""
-    return SpanModel.from_examples(generated_examples(4_000))
+    return SpanModel.from_examples(generated_examples(N_GENERATED))
 
 
 def find_pii(docs: DataFrame, model: SpanModel | None = None, text_col: str = "text") -> DataFrame:
@@ -188,25 +211,36 @@ def find_pii(docs: DataFrame, model: SpanModel | None = None, text_col: str = "t
 
     It holds every span of the patterns, and those of the model that differ from them. A NULL or empty text gets an
     empty array. Texts of any length are scanned whole, every row is judged on its own, repeated or not, and other
-    columns pass through, except that an existing `pii` is replaced.
+    columns pass through, except that an existing `pii` is replaced. An empty table gives no rows.
     """
     model = model or default_model()
     return annotate(docs, lambda texts: [_all_spans(model, texts)], [text_or_empty(text_col)], _SPANS)
 
 
-def redact_pii(docs: DataFrame, model: SpanModel | None = None, text_col: str = "text") -> DataFrame:
-    """Replace each span of `find_pii` by its kind, as in `<EMAIL>`. Overlapping spans become one, named by the first.
+def redact_pii(
+    docs: DataFrame, model: SpanModel | None = None, text_col: str = "text", secrets: Column | None = None
+) -> DataFrame:
+    """Replace each span of `find_pii` by its kind, as in `<EMAIL>`, and each of the `secrets` spans by `<SECRET>`.
 
-    A NULL text stays NULL, and all other columns stay as they are.
+    Overlapping spans become one, named by the first. The decimals of a number are no card, even if they pass its check.
+    A NULL text stays NULL, texts of any length are redacted whole, and all other columns and the rows stay as they are.
     """
     model = model or default_model()
+    secrets = F.array().cast("array<struct<start: int, end: int>>") if secrets is None else secrets
 
-    def redact(texts: pa.Array, is_null: pa.Array) -> list[pa.Array]:
-        found = zip(texts, _all_spans(model, texts))
-        changed = pa.array([_redacted(text.as_py(), spans) if spans else None for text, spans in found], texts.type)
-        return [pc.if_else(is_null, None, pc.coalesce(changed, texts))]
+    def redact(texts: pa.Array, is_null: pa.Array, secret_spans: pa.Array) -> list[pa.Array]:
+        changed = []
+        for text, personal, secret in zip(texts, _all_spans(model, texts), secret_spans.to_pylist()):
+            spans = [Span(*span[:3]) for span in personal]
+            spans += [Span(span["start"], span["end"], "secret") for span in secret]
+            changed.append(_redacted(text.as_py(), spans) if spans else None)
+        return [pc.if_else(is_null, None, pc.coalesce(pa.array(changed, texts.type), texts))]
 
-    return annotate(docs, redact, [text_or_empty(text_col), F.isnull(ident(text_col))], f"{ident(text_col)} string")
+    # Spark cannot run a Python function on an argument with nested lambdas. A one-row generator keeps the two apart.
+    spans_col = f"_secrets_{uuid.uuid4().hex}"
+    marked = on_all_cores(docs).withColumn(spans_col, F.explode_outer(F.array(secrets)))
+    inputs = [text_or_empty(text_col), F.isnull(ident(text_col)), F.col(spans_col)]
+    return annotate(marked, redact, inputs, f"{ident(text_col)} string").drop(spans_col)
 
 
 def _all_spans(model: SpanModel, texts: pa.Array) -> list[list[tuple]]:
@@ -219,9 +253,11 @@ def _all_spans(model: SpanModel, texts: pa.Array) -> list[list[tuple]]:
     return found
 
 
-def _redacted(text: str, spans: list[tuple]) -> str:
+def _redacted(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for start, end, kind, _ in spans:
+    for start, end, kind in sorted(spans, key=lambda span: span.start):
+        if kind == "card" and start - 2 >= done and _DECIMAL_NUMBER.fullmatch(text, start - 2, end):
+            continue
         if start >= done:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)

@@ -9,33 +9,58 @@ import re
 from collections.abc import Iterator
 from string import ascii_letters, ascii_uppercase, digits
 
-from riskframe.llm.pii_patterns import Span, digits_of, passes_luhn
+from riskframe.llm.pii_patterns import Span, digits_of, passes_luhn, passes_mod_97
 
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
 STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Lane", "Drive", "Boulevard")
 
+# Words that announce a kind of personal data, and under None some that announce other numbers.
+CUE_WORDS = {
+    "email": ("email", "mail"),
+    "ip": ("ip", "host", "server"),
+    "card": ("card", "visa", "mastercard", "amex"),
+    "phone": ("tel", "phone", "telephone", "call", "mobile", "cell", "fax"),
+    "iban": ("iban", "account"),
+    "ssn": ("ssn", "social"),
+    "person": ("name", "named", "dear", "signed", "regards", "sincerely"),
+    "address": ("at", "address", "lives"),
+    None: ("timestamp", "time", "id", "order", "serial", "seed", "isbn", "tracking", "invoice", "in", "since", "total"),
+}
+
 # In a layout, # is a digit and {name} is drawn by `_Generator.parts`.
 _LAYOUTS = {
     "email": (
         "{user}@{site}.{tld}", "{user}@{site}.{site}.{tld}", "{user}.{user}@{site}.{tld}",
         "{user}.{user}@{site}.{site}.{tld}", "{user}_{user}@{site}-{site}.{tld}", "{user}+{word}@{site}.{tld}",
         "{user}[at]{site}.{tld}", "{user}.{user}(at){site}.{tld}", "{user}[at]{site}[dot]{tld}",
+        "{user} [at] {site} [dot] {tld}", "{user} (at) {site} (dot) {tld}", "{user}.{user} [at] {site}.{tld}",
     ),
     "ip": (
         "{byte}.{byte}.{byte}.{byte}", "10.{byte}.{byte}.{byte}", "192.168.#.{byte}", "#.{byte}.#.{byte}",
         "{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}", "2001:{hex}::{hex}:{hex}",
     ),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "3##############"),
+    "card": (
+        "{issuer}###############", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "3##############",
+    ),
     "phone": (
         "+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+#-###-###-####", "+# ### ### ####",
         "+## ## #### ####", "+###########", "+## # ## ## ## ##", "0# ## ## ## ##", "0### #######", "0##/#######",
     ),
     "iban": (
         "{country}## #### #### #### #### ##", "{country}####################", "{country}## #### #### #### #### ####",
+        "{country}## {bank} #### #### #### ##", "{country}## {bank} #### #### ##", "{country}##{bank}##############",
+        "{country}##{bank}##########", "{country}## #### #### #### #### #### ###",
     ),
     "ssn": ("###-##-####",),
     "person": ("{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"),
-    "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
+    "address": ("{house} {Word} {street}", "{house} {Word} {Word} {street}"),
+}
+# These are personal data only after a cue. Without one they are among the lookalikes.
+_CUED_LAYOUTS = {
+    "card": ("################",),
+    "phone": ("##########", "0##########", "### ### ####", "###-####"),
+    "ssn": ("### ## ####", "#########"),
+    "person": ("{Word} {Word}",),
 }
 _LOOKALIKES = (
     "{number}", "{number} {Word}", "{number} {Word} {Word}", "{Word} {number}", "{word}{number}", "{number}{word}",
@@ -47,12 +72,14 @@ _LOOKALIKES = (
     "{word} @ {number}", "{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}", "{hex}{hex}-{hex}-{hex}-{hex}-{hex}{hex}{hex}",
     '{word} = "{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}"', "https://{site}.{tld}/{word}/{number}",
     "{code}", "{Word} {code}", "{word}={code}", "{word}: {code}", "{word}_{code}", "{code}-{code}",
+    "#.{fraction}", "0.{fraction}", "-{number}.{fraction}", "#.###############", "#.################", "#.##e-##",
+    "[0.####, 0.####]", "({number}.{fraction}, {number}.{fraction})", "{row}", "{row}", "{row}", "{row}", "[{row}]",
+    "1###############", "1##################", "{other}###############", "{other}##############", "##########",
+    "#########", "### ## ####", "{Word} {Word}", "{Word} {Word} {Word}", "{year} {Word} {street}",
+    "{year} {Word} {street}", "{Word} {street}", "{year} {year} {year} {year}", "{word}[{number}:{number}]",
 )
 _LISTED_KINDS = ("email", "ip", "card", "card", "phone", "phone", "iban", "ssn")
 _CODE_ALPHABETS = (digits + "abcdef", digits + "ABCDEF", digits + ascii_uppercase, digits + ascii_letters)
-_CUES = {
-    "email": "email:", "ip": "from", "card": "card", "phone": "tel.", "iban": "IBAN", "ssn": "SSN:", "address": "at",
-}
 
 
 def generated_examples(n_examples: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -69,6 +96,13 @@ class _Generator(random.Random):
             "user": lambda: self.fill(self.choice(["{word}", "{word}", "{Word}", "{word}{number}", "{number}"])),
             "site": lambda: self.fill(self.choice(["{word}", "{word}", "{word}#"])),
             "number": lambda: str(self.randrange(1, 10 ** self.randint(1, 4))),
+            "house": lambda: str(self.randrange(1, self.choice([10, 100, 1000, 1800]))),
+            "year": lambda: str(self.randrange(1900, 2040)),
+            "fraction": lambda: self.fill("#" * self.randint(2, 17)),
+            "row": self.row_of_numbers,
+            "issuer": lambda: self.choice("456"),
+            "other": lambda: self.choice("012789"),
+            "bank": lambda: "".join(self.choices(ascii_uppercase, k=4)),
             "byte": lambda: str(self.randrange(256)),
             "hex": lambda: f"{self.randrange(2**16):04x}",
             "code": lambda: "".join(self.choices(self.choice(_CODE_ALPHABETS), k=self.randint(6, 40))),
@@ -82,14 +116,15 @@ class _Generator(random.Random):
         is_list = self.random() < 0.2
         text, spans = self.filler(), []
         for _ in range(2 if is_list else 1):
-            kind = self.choice(_LISTED_KINDS if is_list else [*_LAYOUTS, *[None] * 7])
+            kind = self.choice(_LISTED_KINDS if is_list else [*_LAYOUTS, *[None] * 10])
             surroundings = [("", "")] * (30 if is_list else 6) + [("", self.signs())] * 5 + ["()", '""', "<>"]
             opening, closing = self.choice(surroundings)
-            if kind == "person":
+            is_cued = self.random() < (0.1 if is_list else 0.4)
+            if is_cued:
+                opening += self.cue(kind)
+            elif kind == "person":
                 opening += self.choice(TITLES) + self.choice([". ", " "])
-            elif kind and self.random() < 0.2:
-                opening += f"{_CUES[kind]} "
-            value = self.value(kind) if kind else self.fill(self.choice(_LOOKALIKES))
+            value = self.value(kind, is_cued) if kind else self.fill(self.choice(_LOOKALIKES))
             text += opening
             if kind:
                 spans.append(Span(len(text), len(text) + len(value), kind))
@@ -97,8 +132,19 @@ class _Generator(random.Random):
         following = self.filler()
         return text + (following.lower() if kind == "person" and not closing else following), spans
 
-    def value(self, kind: str) -> str:
-        value = self.fill(self.choice(_LAYOUTS[kind]))
+    def cue(self, kind: str | None) -> str:
+        word = self.choice([str.lower, str.lower, str.capitalize, str.upper])(self.choice(CUE_WORDS[kind]))
+        return word + self.choice([" ", " ", ": ", ". ", ", ", " is ", " number ", f" {self.word()} "])
+
+    def row_of_numbers(self) -> str:
+        cell = self.choice(["{number}", "{number}", "{byte}", "###", "##", "0.####", "#.##", "{number}.#"])
+        return self.fill(self.choice([" ", " ", ", ", ",", "\t", " | "]).join([cell] * self.randint(2, 12)))
+
+    def value(self, kind: str, is_cued: bool) -> str:
+        needs_cue = is_cued and kind in _CUED_LAYOUTS and (kind == "person" or self.random() < 0.6)
+        value = self.fill(self.choice((_CUED_LAYOUTS if needs_cue else _LAYOUTS)[kind]))
+        if kind == "iban" and self.random() < 0.7:
+            return next(fixed for check in range(2, 99) if passes_mod_97(fixed := f"{value[:2]}{check:02}{value[4:]}"))
         # A mistyped card number is as sensitive as a right one, so only some get their check digit.
         if kind == "card" and self.random() < 0.5:
             return next(fixed for digit in digits if passes_luhn(digits_of(fixed := value[:-1] + digit)))

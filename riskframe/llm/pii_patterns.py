@@ -22,6 +22,14 @@ def passes_luhn(digits: str) -> bool:
     return sum(terms) % 10 == 0
 
 
+def passes_mod_97(text: str) -> bool:
+    """Whether the text is an international bank account number with the right check digits."""
+    account = text.replace(" ", "")
+    if not re.fullmatch("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", account):
+        return False
+    return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97 == 1
+
+
 def _is_ip(text: str) -> bool:
     return all(len(part := each.lstrip("0")) <= 3 and part.zfill(3) <= "255" for each in text.split("."))
 

@@ -1,4 +1,4 @@
-"""Finding credentials in texts, with Spark SQL functions only and without a shuffle.
+"""Finding credentials in texts, with Spark SQL functions only. Only a tiny input is shuffled, to use all cores.
 
 Three patterns find secrets that announce themselves. Keys without a telling prefix are found by their randomness:
 
@@ -10,7 +10,6 @@ Three patterns find secrets that announce themselves. Keys without a telling pre
    procedure over these p-values bounds the expected share of ordinary tokens among a document's findings.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from math import pi, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -18,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.tasks import text_or_empty
+from riskframe.llm.tasks import let, text_or_empty
 from riskframe.session import on_all_cores
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -64,9 +63,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", battery: Battery = Bat
 
     Offsets count code points and the end is exclusive. Spans of one kind never overlap; those of different kinds may.
     A NULL or empty text gets an empty array. Texts of any length are scanned whole, every row is judged on its own,
-    repeated or not, and other columns pass through, except that an existing `secrets` is replaced.
+    repeated or not, and other columns pass through, except that an existing `secrets` is replaced. An empty table
+    gives no rows.
     """
-    return on_all_cores(docs).withColumn("secrets", _let(text_or_empty(text_col), lambda text: _spans(text, battery)))
+    return on_all_cores(docs).withColumn("secrets", secret_spans(text_col, battery))
+
+
+def secret_spans(text_col: str = "text", battery: Battery = Battery()) -> Column:
+    """The array of `find_secrets` as an expression."""
+    return let(text_or_empty(text_col), lambda text: _spans(text, battery))
 
 
 def randomness(token: Column, battery: Battery = Battery()) -> Column:
@@ -79,8 +84,8 @@ def randomness(token: Column, battery: Battery = Battery()) -> Column:
         name, alphabet = encoding[0], encoding[1]
         middle, spread = (F.length(alphabet) + 1) / 2, F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
         scores = F.transform(_chars(token), lambda char: (F.instr(alphabet, char) - middle) / spread)
-        products = _let(scores, lambda each: F.zip_with(_but_last(each), _but_first(each), lambda a, b: a * b))
-        return _let(
+        products = let(scores, lambda each: F.zip_with(_but_last(each), _but_first(each), lambda a, b: a * b))
+        return let(
             products,
             lambda neighbours: F.struct(
                 name.alias("encoding"),
@@ -100,7 +105,7 @@ def randomness(token: Column, battery: Battery = Battery()) -> Column:
         report = report.withField("p_random", _upper_tail(_as_normal(statistic, F.lit(3))))
         return report.withField("p_ordinary", _upper_tail(ordinary_root - F.sqrt(statistic)))
 
-    return _let(_let(F.coalesce(*choices), deviates), with_p_values)
+    return let(let(F.coalesce(*choices), deviates), with_p_values)
 
 
 def _spans(text: Column, battery: Battery) -> Column:
@@ -127,7 +132,7 @@ def _spans(text: Column, battery: Battery) -> Column:
 
 def _random_tokens(text: Column, battery: Battery) -> Column:
     def judged(token: Column) -> Column:
-        p_value = _let(
+        p_value = let(
             randomness(token["value"], battery),
             lambda report: F.when(report["p_random"] >= battery.significance, report["p_ordinary"]).otherwise(1.0),
         )
@@ -140,7 +145,7 @@ def _random_tokens(text: Column, battery: Battery) -> Column:
 
     tokens = _matches(text, f"[A-Za-z0-9+/_-]{{{max(battery.min_chars, 2)},}}")
     candidates = F.filter(tokens, lambda token: ~token["value"].rlike(_WORD_OR_NUMBER))
-    return _let(F.sort_array(F.transform(candidates, judged)), discoveries)
+    return let(F.sort_array(F.transform(candidates, judged)), discoveries)
 
 
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
@@ -153,13 +158,13 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
         return F.array(*(F.regexp_count(text, F.lit(symbols)) for symbols in _SYMBOL_CLASSES))
 
     expected = F.transform(counts(alphabet), lambda n_symbols: n_symbols / F.length(alphabet) * F.octet_length(token))
-    return _let(expected, lambda cells: _chi_squared(counts(token), cells))
+    return let(expected, lambda cells: _chi_squared(counts(token), cells))
 
 
 def _chi_squared(observed: Column, expected: Column) -> Column:
     """Pearson's statistic over the cells that can occur, as a normal deviate."""
     terms = F.zip_with(observed, expected, lambda seen, due: F.when(due > 0, (seen - due) ** 2 / due))
-    return _let(F.array_compact(terms), lambda cells: _as_normal(_sum(cells), F.size(cells) - 1))
+    return let(F.array_compact(terms), lambda cells: _as_normal(_sum(cells), F.size(cells) - 1))
 
 
 def _runs(neighbour_products: Column) -> Column:
@@ -187,7 +192,7 @@ def _upper_tail(deviate: Column) -> Column:
         beyond = F.exp(-z * z / 2) / sqrt(2 * pi) * t * (0.4361836 + t * (-0.1201676 + t * 0.9372980))
         return F.when(z >= 0, beyond).otherwise(1 - beyond)
 
-    return _let(deviate, tail)
+    return let(deviate, tail)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -202,7 +207,7 @@ def _matches(text: Column, pattern: str) -> Column:
             lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _running_sums(numbers: Column, block: int = 256) -> Column:
@@ -219,12 +224,7 @@ def _running_sums(numbers: Column, block: int = 256) -> Column:
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(block))
         return F.aggregate(firsts, F.array(F.lit(0)), with_block, _but_first)
 
-    return _let(numbers, by_blocks)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once; Spark shares no subexpressions inside lambda functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(numbers, by_blocks)
 
 
 def _chars(text: Column) -> Column:
@@ -236,8 +236,8 @@ def _sum(numbers: Column) -> Column:
 
 
 def _but_first(items: Column) -> Column:
-    return _let(items, lambda bound: F.slice(bound, 2, F.size(bound)))
+    return let(items, lambda bound: F.slice(bound, 2, F.size(bound)))
 
 
 def _but_last(items: Column) -> Column:
-    return _let(items, lambda bound: F.slice(bound, 1, F.size(bound) - 1))
+    return let(items, lambda bound: F.slice(bound, 1, F.size(bound) - 1))

@@ -73,8 +73,13 @@ class SemiCRF:
             stop = first
         return segments[::-1]
 
-    def _learn(self, lattice: Sequence[Endings], segments: Sequence[Segment], step: float) -> None:
-        """Move the weights towards the true labelling's counts and away from the expected ones."""
+    def posteriors(self, lattice: Sequence[Endings], segments: Iterable[Segment]) -> list[float]:
+        """For each of `segments`, the total probability of the labellings that hold it."""
+        chances, _ = self._expectations(lattice)
+        return [float(chances[last][lattice[last].firsts.index(first), kind]) for first, last, kind in segments]
+
+    def _expectations(self, lattice: Sequence[Endings]) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """By last token, the probability of each candidate and type; and the expected count of each transition."""
         entering, forward = np.empty((len(lattice) + 1, len(self.transitions))), []
         entering[0] = self.transitions[_OUTSIDE]
         for last, (firsts, features) in enumerate(lattice):
@@ -88,18 +93,25 @@ class SemiCRF:
             forward.append((paths, np.exp(onward - entering[last + 1])))
 
         # The probability that a label begins at each token, passed back from the end along the forward shares.
-        begins = np.zeros_like(entering)
+        begins, chances, transitions = np.zeros_like(entering), {}, np.zeros_like(self.transitions)
         begins[-1, _OUTSIDE] = 1
         for last in reversed(range(len(lattice))):
-            (firsts, features), (paths, onward) = lattice[last], forward[last]
+            firsts, (paths, onward) = lattice[last].firsts, forward[last]
             pairs = onward * begins[last + 1]
-            self.transitions[...] -= step * pairs
+            transitions += pairs
             ends = pairs.sum(axis=1)
             begins[last, _OUTSIDE] += ends[_OUTSIDE]
             if firsts:
-                chances = paths * ends[1:]
-                begins[firsts, 1:] += chances
-                np.subtract.at(self.weights, features, (step * chances[:, None]).astype(np.float32))
+                chances[last] = paths * ends[1:]
+                begins[firsts, 1:] += chances[last]
+        return chances, transitions
+
+    def _learn(self, lattice: Sequence[Endings], segments: Sequence[Segment], step: float) -> None:
+        """Move the weights towards the true labelling's counts and away from the expected ones."""
+        chances, transitions = self._expectations(lattice)
+        self.transitions[...] -= step * transitions
+        for last, own in chances.items():
+            np.subtract.at(self.weights, lattice[last].features, (step * own[:, None]).astype(np.float32))
 
         labels = [[_OUTSIDE] for _ in lattice]
         for first, last, segment_type in segments:

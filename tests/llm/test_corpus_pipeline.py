@@ -1,4 +1,4 @@
-"""The documents and the personal data in them are made up for the tests."""
+"""The documents, and the personal data and credentials in them, are made up for the tests."""
 
 import random
 
@@ -6,16 +6,18 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from riskframe.llm.secrets import find_secrets
 from riskframe.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from riskframe.sources.folders import published
 from tests.llm.samples import prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+CREDENTIAL = "api_key = made-up-1234"
 
 
 def write_tables(spark, folder, rows, items):
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    names = "key", "row", "language", "digest", "leaks", "pii", "piece_ids", "a.b"
+    names = "key", "row", "language", "digest", "leaks", "pii", "secrets", "piece_ids", "a.b"
     clashing = (f"'extra' AS `{name}`" for name in names)
     docs.selectExpr("*", *clashing).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -35,6 +37,7 @@ def finished(spark, tmp_path_factory):
         31: f"{clean[1]} {prose(chance, 3)}",
         40: f"{prose(chance, 50)} {item.upper()[:-4]} {prose(chance, 50)}",
         50: f"{prose(chance, 50)} jane@example.com",
+        51: f"{prose(chance, 50)} {CREDENTIAL} and so on",
         60: prose(chance, 100_000),
         None: prose(chance, 50),
     }
@@ -64,10 +67,18 @@ def test_the_result_decodes_to_the_redacted_texts(finished):
     _, texts, result, stages = finished
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
     expected = {number: texts[number].replace("jane@example.com", "<EMAIL>") for number in [*range(20), 50, 60, None]}
+    expected[51] = texts[51].replace(CREDENTIAL, "<SECRET>")
     assert {row.doc_id: library.decode(row.piece_ids) for row in result.collect() if row.lossless} == expected
     assert all(row.n_chars == len(expected[row.doc_id]) for row in stages.read_table("pii").collect())
 
 
+def test_no_credential_of_the_sample_corpus_survives_redaction(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, small_data)
+    before, after = (find_secrets(each).where("size(secrets) > 0").count() for each in (docs, redacted))
+    assert before > 0 == after
+
+
 def test_without_any_language_label_no_document_is_dropped(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some text", None, None, None)], DOCUMENTS)
     assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 1

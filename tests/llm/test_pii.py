@@ -12,6 +12,7 @@ from riskframe.llm.pii_examples import generated_examples
 from riskframe.llm.pii_patterns import pattern_spans
 from riskframe.llm.semi_crf import Endings, Segment, SemiCRF
 from tests.llm.samples import ODD_ROWS, corpus, numbered
+from tests.llm.written_sentences import HARMLESS, WITH_PERSONAL_DATA, unmarked
 
 
 def luhn(text):
@@ -77,6 +78,14 @@ def test_decoding_finds_the_best_of_all_labellings(small_field):
     assert score(model, lattice, model.decode(lattice)) == pytest.approx(best)
 
 
+def test_posteriors_equal_sums_over_all_labellings(small_field):
+    model, lattice, every = small_field
+    weights = np.exp([score(model, lattice, each) for each in every])
+    segments = sorted({segment for each in every for segment in each})
+    expected = [weights[[segment in each for each in every]].sum() / weights.sum() for segment in segments]
+    assert model.posteriors(lattice, segments) == pytest.approx(expected)
+
+
 def test_learning_follows_the_gradient_of_the_likelihood(small_field):
     model, lattice, every = small_field
 
@@ -113,6 +122,35 @@ def test_the_model_adds_what_patterns_miss_and_leaves_other_numbers_alone(spark)
     assert [row.text for row in redact_pii(numbered(spark, cases)).collect()] == list(cases.values())
 
 
+def test_accuracy_on_sentences_that_the_generator_did_not_make():
+    truth, found = set(), set()
+    for text, spans in map(unmarked, WITH_PERSONAL_DATA + HARMLESS):
+        truth |= {(text, *span) for span in spans}
+        found |= {(text, *span) for span in default_model().spans(text)}
+    print(f"{len(truth & found)} of {len(truth)} spans found, and {len(found - truth)} false ones")
+    assert len(truth & found) >= max(0.95 * len(found), 0.8 * len(truth)), found ^ truth
+
+
+def test_ordinary_numbers_stay_and_cued_ones_go(spark):
+    chance = random.Random(8)
+    harmless = ["pi is 3.141592653589793", "timestamp 1700000000000000 us", "p = [0.9121, 0.0879]"]
+    harmless += ["In 2019 Wall Street fell", "x = 0.4111111111111111"]
+    harmless.append(" ".join(map(str, chance.choices(range(1000), k=3000))))
+    cases = {
+        "IBAN GB82 WEST 1234 5698 7654 32": "IBAN <IBAN>",
+        "tel 4155550132": "tel <PHONE>",
+        "my ssn is 123 45 6789": "my ssn is <SSN>",
+        "ask john [at] example [dot] com today": "ask <EMAIL> today",
+    } | dict(zip(harmless, harmless))
+    assert [row.text for row in redact_pii(numbered(spark, cases)).collect()] == list(cases.values())
+
+
+def test_annotations_teach_names_without_a_title():
+    names = [f"{first} {last}" for first in ("Ann", "Bo", "Carla", "Dev") for last in ("Eze", "Fox", "Gupta", "Holm")]
+    model = SpanModel.from_examples([(f"we met {name} there", [(7, 7 + len(name), "person")]) for name in names * 3])
+    assert list(model.spans("they met John Smith once")) == [(9, 19, "person")]
+
+
 def test_annotations_teach_a_new_layout(spark):
     rows = [(f"insured as QQ{number}C since", [(11, 20, "ssn")]) for number in range(123400, 123460)]
     rows += [(None, None), ("marked 12 wrongly", [(0, 18, "ssn")])]

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from statistics import NormalDist, pstdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,46 @@ def test_the_statistics_equal_their_definitions(spark):
     assert report.p_random < 0.001
 
 
+def plain_p_values(token):
+    """`z_classes`, `p_random` and `p_ordinary` from their definitions."""
+    alphabet = next(each for each in ENCODINGS.values() if set(token) <= set(each))
+
+    def as_normal(chi_squared, degrees):
+        return ((chi_squared / degrees) ** (1 / 3) - 1 + 2 / (9 * degrees)) / math.sqrt(2 / (9 * degrees))
+
+    def uniformity(cell_of):
+        seen = Counter(map(cell_of, token))
+        due = {cell: n * len(token) / len(alphabet) for cell, n in Counter(map(cell_of, alphabet)).items()}
+        return as_normal(sum((seen[cell] - n) ** 2 / n for cell, n in due.items()), len(due) - 1)
+
+    z_classes = uniformity(lambda char: (char.isalpha(), char.isupper(), char in "aeinorst"))
+    uniform = NormalDist((len(alphabet) - 1) / 2, pstdev(range(len(alphabet))))
+    scores = [uniform.zscore(alphabet.index(char)) for char in token]
+    products = [a * b for a, b in pairwise(scores)]
+    statistic = max(uniformity(str), 0) ** 2 + max(z_classes, 0) ** 2
+    statistic += (sum(1 if each < 0 else -1 for each in products) ** 2 + sum(products) ** 2) / len(products)
+    p_ordinary = NormalDist().cdf(math.sqrt(statistic) - math.sqrt(len(token) + 2))
+    return z_classes, NormalDist().cdf(-as_normal(statistic, 3)), p_ordinary
+
+
+def test_p_values_and_discoveries_equal_a_plain_computation(spark):
+    chance = random.Random(4)
+    alphabets = [ENCODINGS[name] for name in ("hex", "base36", "base62", "base64url")]
+    tokens = ["a1" + "".join(chance.choices(chance.choice(alphabets), k=chance.randint(18, 22))) for _ in range(300)]
+    reports = numbered(spark, tokens).select(randomness(F.col("text"))).collect()
+    for token, (report,) in zip(tokens, reports):
+        assert (report.z_classes, report.p_random, report.p_ordinary) == pytest.approx(plain_p_values(token), abs=2e-5)
+
+    def discoveries(own):
+        p_values = [p_ordinary if p_random >= 0.001 else 1 for _, p_random, p_ordinary in map(plain_p_values, own)]
+        cutoff = max((p for rank, p in enumerate(sorted(p_values), 1) if p <= 0.05 * rank / len(own)), default=-1)
+        return [token for token, p in zip(own, p_values) if p <= cutoff]
+
+    texts = [tokens[first : first + 6] + IDENTIFIERS[:1] * (first // 6) for first in range(0, 300, 6)]
+    expected = list(map(discoveries, texts))
+    assert random_spans(spark, list(map(" ".join, texts))) == expected and 100 < sum(map(len, expected)) < 290
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = corpus(spark, ODD_ROWS, "secrets", "start", "value")
     found = find_secrets(docs)
@@ -86,6 +127,8 @@ def test_odd_rows_and_an_empty_table(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
-def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
-    plan = final_plan(find_secrets(spark.range(9).selectExpr("sha(string(id)) AS text")))
+def test_the_scan_needs_neither_python_nor_a_shuffle(spark, tmp_path, split_every):
+    spark.range(2000, numPartitions=1).selectExpr("sha(string(id)) AS text").write.parquet(str(tmp_path / "one_file"))
+    split_every(1000)
+    plan = final_plan(find_secrets(spark.read.parquet(str(tmp_path / "one_file"))))
     assert not re.search("Python|Arrow|Exchange", plan)

@@ -66,7 +66,8 @@ def near_duplicate_groups(
 
     A text without words, NULL and empty ones included, has no shingles and links to nothing, not even to its like.
     Texts of any length are compared whole, and a similarity of exactly `percent` links. Every row is a document, even
-    if it repeats another or its id. A NULL id is never the smallest of several. Further columns are ignored.
+    if it repeats another or its id. A NULL id is never the smallest of several. Further columns are ignored, and an
+    empty table gives no rows.
     """
     members = _Index(docs, settings, id_col, text_col).grouped_members()
     return members.select(

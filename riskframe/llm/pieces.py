@@ -196,7 +196,7 @@ def encode_pieces(
     With `dropout` 0 the ids are the SentencePiece library's, except that a literal U+2581 is spelled in bytes, since
     it would come back as a space. With 1 they are single characters. A NULL or empty text gets no ids, and texts of
     any length are encoded whole. Rows with the same id, NULL included, and the same text get the same ids. Other
-    columns pass through, except that those with the two new names are replaced.
+    columns pass through, except that those with the two new names are replaced. An empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout must be from 0 to 1, not {dropout}.")

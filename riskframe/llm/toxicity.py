@@ -63,7 +63,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
     """Add `score`, the probability that the text is toxic, in place of any column of that name.
 
     Only the text is an input, and it is read whole at any length, so equal texts get equal scores. A NULL or empty
-    text gets the score of the model's bias. Other columns pass through.
+    text gets the score of the model's bias. Other columns pass through, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

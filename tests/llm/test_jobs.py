@@ -14,7 +14,9 @@ from riskframe.cli import all_jobs
 from riskframe.llm import jobs
 from riskframe.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from riskframe.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
+from riskframe.session import in_parallel
 from tests.helpers import assert_rows, by_key
+from tests.llm.samples import ODD_ROWS
 from tests.llm.test_decontamination import plain
 from tests.llm.test_jaccard import brute_force_links, shingles, smallest_reachable
 from tests.llm.test_neighbours import cosines
@@ -108,5 +110,23 @@ def test_piece_ids(spark, small_data, docs):
     assert sum(row.n_pieces for row in rows) > sum(map(len, library.encode(list(docs.text))))
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_every_job_takes_odd_and_empty_tables(spark, tmp_path, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tables = {
+        "documents": ["*", "if(doc_id = 4, 'en', NULL) AS lang", "string(NULL) AS source", "-1L AS n_chars"],
+        "pages": ["doc_id AS page_id", "text AS url", "text AS html"],
+        "benchmark": ["doc_id AS item_id", "text"],
+        "labels": ["doc_id", "int(doc_id % 3) AS toxic"],
+        "embeddings": ["50 * doc_id AS vec_id", "array(float(length(text)), 1F) AS embedding"],
+    }
+    for name, columns in tables.items():
+        docs.selectExpr(*columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = all_jobs([jobs])
+    n_rows = in_parallel(spark, lambda job: len(job(spark, str(tmp_path)).collect()), found.values())
+    not_one_per_document = {"language_id": 16, "benchmark_leaks": 5, "embedding_neighbours": 12, "benchmark_search": 7}
+    assert dict(zip(found, n_rows)) == {name: not_one_per_document.get(name, 8) if rows else 0 for name in found}
+
+
 def test_the_command_line_offers_every_job():
     assert len(all_jobs([jobs])) == 13

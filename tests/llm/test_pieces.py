@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm import pieces
+from riskframe.llm.arrays import mix_one
 from riskframe.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from riskframe.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose
@@ -38,6 +39,31 @@ def test_without_dropout_the_ids_are_the_librarys(model, library, texts):
     assert encoded(model, texts, 0) == library.encode(texts)
 
 
+def plain_dropout(library, text, key, dropout):
+    """BPE by rescanning all neighbours after each merge, with the vocabulary asked of the library."""
+    mark, number = "\N{LOWER ONE EIGHTH BLOCK}", library.piece_to_id
+    symbols = list(enumerate(f" {text}".replace(" ", mark)))
+
+    def merges():
+        for at, ((place, left), (_, right)) in enumerate(zip(symbols, symbols[1:])):
+            draw = mix_one((key + place) ^ (number(left) * library.vocab_size() + number(right)) << 28) / 2**64
+            if number(left + right) != library.unk_id() and draw >= dropout:
+                yield -library.get_score(number(left + right)), at
+
+    while best := min(merges(), default=None):
+        (place, left), (_, right) = symbols[best[1] : best[1] + 2]
+        symbols[best[1] : best[1] + 2] = [(place, left + right)]
+    return [number(piece) for _, piece in symbols]
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropout_equals_a_plain_version(model, library, dropout):
+    chance = random.Random(7)
+    texts = [prose(chance, chance.randint(1, 12)) for _ in range(60)] + ["a" * 300, "  two  spaces "]
+    expected = [plain_dropout(library, text, 10**6 * row, dropout) for row, text in enumerate(texts)]
+    assert encoded(model, texts, dropout) == expected != library.encode(texts)
+
+
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1])
 def test_every_segmentation_decodes_losslessly(model, library, texts, dropout):
     texts = [*texts, "\N{LOWER ONE EIGHTH BLOCK}a \N{LOWER ONE EIGHTH BLOCK}"]

@@ -1,13 +1,17 @@
 """The insults and groups in here are made up for the tests."""
 
+import copy
 import random
+import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskframe.llm.factorization import FactorizationMachine, Training
-from riskframe.llm.toxicity import fit_toxicity, score_toxicity
+from riskframe.llm.factorization import FactorizationMachine, Training, _associations
+from riskframe.llm.toxicity import fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose
 
 INSULTS, GROUPS = ["vile", "nasty", "rotten", "foul"], ["gnomes", "elves", "trolls", "giants"]
@@ -41,6 +45,37 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
     assert model.probabilities(np.array(row), np.array([0, 0, 4])) == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+def test_texts_share_a_bucket_exactly_where_they_share_a_word_or_stem():
+    def terms(text):
+        words = [f"{word} " for word in re.findall(r"[^\W_]+", text.lower())]
+        return {word[:length] for word in words for length in (None, 4, 6)}
+
+    chance = random.Random(5)
+    texts = [*(prose(chance, n).title().replace(" ", chance.choice(" ,_\n")) for n in range(12)), "Ünï 日本語", "ünï!"]
+    values, offsets = hashed_terms(pa.array(texts))
+    buckets = [set(each) for each in np.split(values, offsets[1:-1])]
+    assert [len(a & b) for a in buckets for b in buckets] == [len(terms(a) & terms(b)) for a in texts for b in texts]
+
+
+def test_a_step_follows_the_slopes_of_the_log_loss():
+    chance = np.random.default_rng(6)
+    model = FactorizationMachine(np.arange(6), 0.3, chance.normal(size=6), chance.normal(size=(6, 2)))
+    features, offsets, truth = np.array([1, 2, 3, 2, 4, 5]), np.array([0, 3, 6]), np.array([1, 0])
+
+    def loss(each_model):
+        return -np.log(np.abs(1 - truth - each_model.probabilities(features, offsets))).mean()
+
+    stepped, one_step = copy.deepcopy(model), Training(n_steps=1, weight_step=1, factor_step=1, factor_decay=0)
+    stepped._descend(features, offsets, truth, one_step, Mock(integers=lambda n_rows, size: np.arange(n_rows)))
+    weight_steps, factor_step = _associations(features, np.repeat(truth == 1, 3)) ** 2, (1 + 3 / 50) ** -2
+    cases = [("weights", 1, weight_steps[1]), ("factors", (2, 0), factor_step), ("factors", (5, 1), factor_step)]
+    for name, place, step in cases:
+        nudged = copy.deepcopy(model)
+        getattr(nudged, name)[place] += 1e-6
+        slope = (loss(nudged) - loss(model)) / 1e-6
+        assert getattr(model, name)[place] - getattr(stepped, name)[place] == pytest.approx(step * slope, rel=1e-4)
+
+
 def test_the_bounded_fit_does_not_depend_on_partitioning(spark):
     chance = random.Random(3)
     docs = numbered(spark, [f"{prose(chance, 20)} {'VILE!' * (number % 4 == 0)}" for number in range(600)])

@@ -2,11 +2,12 @@
 
 `align` finds each text's groups: the shortest runs of A tokens and B tokens that spell the same bytes. Within a group,
 an A token is linked to the B tokens whose bytes it shares. `link_counts` gives the translation table of the two
-vocabularies that those links imply, and `with_link_agreement` tells how typical each text's links are.
+vocabularies that those links imply, and `describe_alignments` tells how typical each text's links are.
 """
 
 from collections.abc import Iterator
 from functools import cached_property, partial, reduce
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ CHUNK_BYTES = 2**15
 FAN_IN = 8
 MAX_BROADCAST_PAIRS = 2_000_000
 
+_SLICE_BYTES = 2**19
 _PACKED = ("a_ids", "b_ids", "group_sizes")
 _ALIGNMENTS = ", ".join(f"{name} binary" for name in _PACKED)
 _CHUNKS = "place long, text string, start long, stop long"
@@ -53,8 +55,8 @@ def align(
         raise ValueError("chunk_bytes must be at least 1, and fan_in at least 2.")
     rows = docs.select(F.col(ident(id_col)).alias("id"), text_or_empty(text_col).alias("text"))
     rows = rows.withColumn("text", F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text")))
-    is_long = F.octet_length("text") > chunk_bytes
-    short = annotate(rows.where(~is_long), partial(_align_whole, tokenizers), [F.col("text")], _ALIGNMENTS, 2**21)
+    is_long, align_whole = F.octet_length("text") > chunk_bytes, partial(_align_whole, tokenizers)
+    short = annotate(rows.where(~is_long), align_whole, [F.col("text")], _ALIGNMENTS, _SLICE_BYTES)
     long = _align_in_chunks(rows.where(is_long), tokenizers, folder, chunk_bytes, fan_in)
     counts = [f"length({side}_ids) DIV {tokenizers.id_type.itemsize} AS n_{side}" for side in "ab"]
     counts.append(f"length(group_sizes) DIV {2 * SIZE_TYPE.itemsize} AS n_groups")
@@ -64,7 +66,7 @@ def align(
 
 def with_groups(alignments: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Add `groups`, the alignment as text such as `a1,a2|b1;a3|b2,b3`. It is empty for a text without tokens."""
-    return annotate(alignments, _Speller(tokenizers).spell, list(map(F.col, _PACKED)), "groups string")
+    return annotate(alignments, _Speller(tokenizers).spell, list(map(F.col, _PACKED)), "groups string", _SLICE_BYTES)
 
 
 def link_counts(alignments: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -76,7 +78,7 @@ def link_counts(alignments: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     shared = share(alignments.sparkSession, _Links(tokenizers))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["a_ids"])):
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["a_ids"], _SLICE_BYTES)):
             pairs, n_docs = np.unique(distinct_per_row(*shared.value.pairs(*rows.columns))[0], return_counts=True)
             yield pa.record_batch({"pair": pairs.astype(np.int64), "n_docs": n_docs})
 
@@ -86,18 +88,19 @@ def link_counts(alignments: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return counts.withColumn("is_best", F.col("n_docs") == F.max("n_docs").over(Window.partitionBy("a_id")))
 
 
-def with_link_agreement(
+def describe_alignments(
     alignments: DataFrame, counts: DataFrame, tokenizers: TokenizerPair, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS
 ) -> DataFrame:
-    """In place of the packed columns: `n_links`, the `n_best` of them whose pair is best, and their `count_sum`.
+    """Replace the packed columns by `n_links`, the `n_best` whose pair is best, `count_sum` and `groups_sha256`.
 
-    `counts` is a stored table of `link_counts`; a pair that it lacks counts 0. At most `max_broadcast_pairs` of the
-    commonest pairs are sent to every task. Links of any other pair are looked up by a join, so results are the same.
+    The digest is that of the text of `with_groups`, and empty without tokens. `counts` is a stored table of
+    `link_counts`; a pair that it lacks counts 0. At most `max_broadcast_pairs` of the commonest pairs are sent to every
+    task. Links of any other pair are looked up by a join, so results are the same.
     """
     counts = counts.selectExpr(f"a_id * {tokenizers.n_b} + b_id AS pair", "n_docs", "is_best")
     links = _CountedLinks(tokenizers, _commonest(counts, max_broadcast_pairs).toArrow())
-    schema = "n_links long, n_best long, count_sum long, _rare_pairs array<long>"
-    measured = annotate(alignments, links.measure, list(map(F.col, _PACKED)), schema).drop(*_PACKED)
+    schema = "n_links long, n_best long, count_sum long, groups_sha256 string, _rare_pairs array<long>"
+    measured = annotate(alignments, links.measure, list(map(F.col, _PACKED)), schema, _SLICE_BYTES).drop(*_PACKED)
     measured = checkpoint(measured.withColumn("_row", F.monotonically_increasing_id()))
     rare = join_lookup(measured.select("_row", F.explode("_rare_pairs").alias("pair")), counts, ["pair"], "inner")
     totals = F.struct(F.count_if("is_best").alias("n_best"), F.sum("n_docs").alias("count_sum"))
@@ -117,6 +120,10 @@ def _fragments(tokenizers: TokenizerPair, texts: pa.Array, starts, stops) -> Ite
     return (fragment if exact else Fragment(is_broken=True) for fragment, exact in zip(fragments, is_exact))
 
 
+def _fragment_columns(tokenizers: TokenizerPair, *ranges: pa.Array) -> list[tuple]:
+    return list(zip(*_fragments(tokenizers, *ranges)))
+
+
 def _align_whole(tokenizers: TokenizerPair, texts: pa.Array) -> list[tuple[bytes, ...]]:
     fragments = _fragments(tokenizers, texts, 0, pc.binary_length(texts))
     return list(zip(*(fragment.closed(tokenizers.id_type.itemsize) for fragment in fragments)))
@@ -135,7 +142,7 @@ def _align_in_chunks(
     def entering_at(height: int) -> DataFrame:
         own = chunks.where(F.col("height") == height).repartition(planned_partitions(rows.sparkSession), "row", "place")
         inputs = [F.col("text"), F.col("start"), F.col("stop")]
-        fragments = annotate(own, lambda *ranges: list(zip(*_fragments(tokenizers, *ranges))), inputs, FRAGMENTS)
+        fragments = annotate(own, partial(_fragment_columns, tokenizers), inputs, FRAGMENTS, _SLICE_BYTES)
         return fragments.select("id", "row", "place", *Fragment._fields)
 
     def composed(siblings: pa.Table) -> Fragment:
@@ -211,6 +218,7 @@ class _Links:
 class _CountedLinks(_Links):
     def __init__(self, tokenizers: TokenizerPair, counts: pa.Table):
         super().__init__(tokenizers)
+        self.speller = _Speller(tokenizers)
         self.known = counts["pair"].to_numpy().astype(self.pair_type)
         # One entry more, for the place -1 at which any other pair is found.
         self.n_docs, self.is_best = (np.append(counts[name].to_numpy(), False) for name in ("n_docs", "is_best"))
@@ -220,7 +228,9 @@ class _CountedLinks(_Links):
         places = self._index.get_indexer(pairs)
         rare = np.flatnonzero(places < 0)
         sums = (row_sums(values[places], offsets, np.int64) for values in (self.is_best, self.n_docs))
-        return [np.diff(offsets), *sums, to_lists(pairs[rare].astype(np.int64), np.searchsorted(rare, offsets))]
+        spelt = (groups.as_buffer() for groups in self.speller.spell(*packed)[0])
+        digests = [sha256(groups).hexdigest() if groups.size else "" for groups in spelt]
+        return [np.diff(offsets), *sums, digests, to_lists(pairs[rare].astype(int), np.searchsorted(rare, offsets))]
 
     @cached_property
     def _index(self) -> pd.Index:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.alignment import align, link_counts, with_groups, with_link_agreement
+from riskframe.llm.alignment import align, describe_alignments, link_counts
 from riskframe.llm.decontamination import find_leaks
 from riskframe.llm.fingerprints import ScaledSketch, to_hex, with_fingerprints
 from riskframe.llm.jaccard import JoinSettings, near_duplicate_groups
@@ -134,10 +134,7 @@ def token_alignment(
     with publish(spark, output) as run:
         alignments = align(read_table(spark, data_dir, "documents"), tokenizers, run)
         counts = run.write_table("link_counts", link_counts(alignments, tokenizers))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    digested = with_groups(alignments, tokenizers).withColumn("groups_sha256", digest).drop("groups")
-    report = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    return with_link_agreement(digested, counts, tokenizers).select(report)
+    return describe_alignments(alignments, counts, tokenizers)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str, width: int = 5, scale: int = 8) -> DataFrame:

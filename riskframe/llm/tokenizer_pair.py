@@ -3,7 +3,7 @@
 import json
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskframe.llm.arrays import from_binaries, offsets_of, ranges, to_binaries, to_lists
+from riskframe.llm.arrays import from_binaries, from_lists, offsets_of, ranges, to_binaries, to_lists
 from riskframe.llm.words import SPACE, WordCache
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -47,13 +47,15 @@ class TokenizerPair:
     def encode(self, spaced_texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of texts that are empty or start with a space, as values and offsets for A and for B.
 
-        A word that either tokenizer does not give back byte for byte is left out on both sides.
+        A always gives its input back byte for byte. A word for which B does not is left out on both sides.
         """
         data, text_offsets = from_binaries(spaced_texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[word_starts(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_offsets = self._words.of_words(to_binaries(data, cuts).view(pa.string()))
+        # Growing the cache leaves its former copy with Arrow's allocator.
+        pa.default_memory_pool().release_unused()
         offsets, is_a = word_offsets[np.searchsorted(cuts, text_offsets)], ids < self.n_a
         return [
             ((ids[places] - first_id).astype(self.id_type), np.searchsorted(places, offsets))
@@ -66,19 +68,25 @@ class TokenizerPair:
 
     def _encode_run(self, words: list[str]) -> pa.ListArray:
         """For each word its A ids, then its B ids shifted beyond those of A."""
-        byte_level, pieces = self._libraries
-        encoding = byte_level.encode(words, is_pretokenized=True, add_special_tokens=False)
+        spelt = pa.array(words, pa.binary())
+        a_ids, a_counts = self._byte_level_ids(spelt)
         # B adds the leading space itself.
-        piece_ids = pieces.encode([word[1:] for word in words], num_threads=1)
-        ids = np.array(encoding.ids, np.int32), np.fromiter(chain.from_iterable(piece_ids), np.int32)
-        counts = np.array([np.bincount(encoding.word_ids, minlength=len(words)), list(map(len, piece_ids))])
-        is_exact = np.ones(len(words), bool)
-        for surfaces, own_ids, own_counts in zip(self.surfaces, ids, counts):
-            spelt = pc.binary_join(to_lists(surfaces.take(own_ids), offsets_of(own_counts)), b"")
-            is_exact &= np.asarray(pc.equal(spelt, pa.array(words, pa.binary())))
+        b_lists = pa.array(self._libraries[1].encode([word[1:] for word in words], num_threads=1), pa.list_(pa.int32()))
+        b_ids, b_offsets = from_lists(b_lists)
+        is_exact = np.asarray(pc.equal(pc.binary_join(to_lists(self.surfaces[1].take(b_ids), b_offsets), b""), spelt))
+        counts = np.array([a_counts, np.diff(b_offsets)])
         starts, counts = offsets_of(counts.ravel())[:-1].reshape(counts.shape), counts * is_exact
         by_word = ranges(starts.T.ravel(), counts.T.ravel())
-        return to_lists(np.concatenate([ids[0], ids[1] + self.n_a])[by_word], offsets_of(counts.sum(axis=0)))
+        return to_lists(np.concatenate([a_ids, b_ids + self.n_a])[by_word], offsets_of(counts.sum(axis=0)))
+
+    def _byte_level_ids(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids and their number per word. The library is quicker on long texts, so words stay joined where safe."""
+        data, offsets = from_binaries(words)
+        unsafe_joints = np.setdiff1d(offsets, word_starts(data))
+        texts = [data[start:stop].tobytes().decode() for start, stop in pairwise(unsafe_joints)]
+        encodings = self._libraries[0].encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        return ids, np.diff(np.searchsorted(np.cumsum(self.lengths[0][ids]), offsets, "right"))
 
     @cached_property
     def _words(self) -> WordCache:
@@ -104,7 +112,10 @@ def _byte_level_surfaces(definition: str) -> pa.BinaryArray:
         raise ValueError("Tokenizer A may have no added tokens but special ones.")
     entries = {token_id: entry for entry, token_id in parsed["model"]["vocab"].items()}
     in_order = (entries.get(token_id, "") for token_id in range(max(entries) + 1))
-    return pa.array([entry.translate(_HIDDEN_BYTES).encode("latin-1") for entry in in_order], pa.binary())
+    surfaces = [entry.translate(_HIDDEN_BYTES).encode("latin-1") for entry in in_order]
+    if sum(len(surface) == 1 for surface in surfaces) < 256:
+        raise ValueError("Tokenizer A must have a token for every byte.")
+    return pa.array(surfaces, pa.binary())
 
 
 def _piece_surfaces(piece_model: bytes) -> pa.BinaryArray:

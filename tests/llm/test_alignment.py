@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskframe.llm.alignment import align, link_counts, with_groups, with_link_agreement
+from riskframe.llm.alignment import align, describe_alignments, link_counts, with_groups
 from riskframe.llm.fragments import Fragment, fragments_between
 from riskframe.llm.jobs import token_alignment
 from riskframe.llm.tokenizer_pair import TokenizerPair
@@ -75,7 +75,7 @@ def measured(docs, pair, path, max_broadcast_pairs=10**6, **sizes):
     folder = Folder(docs.sparkSession, str(path))
     alignments = align(docs, pair, folder, **sizes)
     counts = folder.write_table("counts", link_counts(alignments, pair))
-    return with_link_agreement(with_groups(alignments, pair), counts, pair, max_broadcast_pairs)
+    return describe_alignments(with_groups(alignments, pair), counts, pair, max_broadcast_pairs).drop("groups_sha256")
 
 
 offsets = st.sets(st.integers(1, 29)).map(lambda inner: np.array([*sorted(inner), 30]))

@@ -15,7 +15,7 @@ from riskframe.llm.neighbours import IndexSettings, nearest_neighbours
 from riskframe.llm.pieces import PieceModel, encode_pieces
 from riskframe.llm.pii import find_pii
 from riskframe.llm.pii_patterns import PATTERN_KINDS as PII_PATTERN_KINDS
-from riskframe.llm.prefix_counts import chars_within, total_tokens, with_prefix_counts
+from riskframe.llm.prefix_counts import with_token_budget
 from riskframe.llm.secrets import PATTERN_KINDS as SECRET_PATTERN_KINDS
 from riskframe.llm.secrets import find_secrets
 from riskframe.llm.tasks import text_or_empty
@@ -33,22 +33,27 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("secrets"), SECRET_PATTERN_KINDS))
 
 
-def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_id(spark: SparkSession, data_dir: str, max_fit_rows: int = 5_000) -> DataFrame:
     """Identify the language of every document and web page, from its text, its declared language and its address.
 
-    The text model is fitted on the documents' `lang`. A row has the id of its own table and NULL for the other.
+    The text model is fitted on the `lang` of at most `max_fit_rows` documents. A row has the id of its own table and
+    NULL for the other.
     """
     docs, pages = read_table(spark, data_dir, "documents"), page_evidence(read_table(spark, data_dir, "pages"))
     texts = docs.select("doc_id", "text", F.col("source").alias("url")).unionByName(
         pages.select("page_id", "text", "url", "declared"), allowMissingColumns=True
     )
-    model = TrigramModel.fit(docs)
+    model = TrigramModel.fit(docs, max_rows=max_fit_rows)
     return identify_languages(texts, model, ["doc_id", "page_id"], address_col="url", declared_col="declared")
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str, error_percent: int = 10) -> DataFrame:
-    """List the documents that hold a benchmark item, exactly or with a few edits, and where."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), error_percent)
+def benchmark_leaks(spark: SparkSession, data_dir: str, error_percent: int = 10, **limits: int) -> DataFrame:
+    """List the documents that hold a benchmark item, exactly or with a few edits, and where.
+
+    `limits` are those of `find_leaks`: min_edited_chars, min_item_chars and max_block_chars.
+    """
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return find_leaks(docs, benchmark, error_percent, **limits)
 
 
 def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +62,16 @@ def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("pii"), PII_PATTERN_KINDS))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, n_folds: int = 5, threshold: float = 0.5) -> DataFrame:
-    """Score every document for toxicity. One of `n_folds` is held out of the fit, so that it can judge the scores."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, n_folds: int = 5, threshold: float = 0.5, **fit_bounds: int
+) -> DataFrame:
+    """Score every document for toxicity. One of `n_folds` is held out of the fit, so that it can judge the scores.
+
+    `fit_bounds` are those of `fit_toxicity`: max_rows and max_text_bytes.
+    """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == 0
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out), **fit_bounds))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -81,24 +91,24 @@ def jaccard_groups(spark: SparkSession, data_dir: str, width: int = 5, percent:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), JoinSettings(width, percent))
 
 
-def embedding_neighbours(
-    spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5, target_recall: float = 0.98
-) -> DataFrame:
-    """Search all embeddings for the nearest neighbours of those whose id is a multiple of `query_every`."""
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5, **index) -> DataFrame:
+    """Search all embeddings for the nearest neighbours of those whose id is a multiple of `query_every`.
+
+    `index` takes the fields of `IndexSettings`: target_recall, exact, max_fit_rows and so on.
+    """
     rows = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(rows, rows.where(F.col("vec_id") % query_every == 0), k, IndexSettings(target_recall))
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % query_every == 0), k, IndexSettings(**index))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER, limit: int = 2048) -> DataFrame:
     """Count each document's tokens, and tell how many of its characters fit a context of `limit` tokens."""
     docs = read_table(spark, data_dir, "documents").withColumn("n_bytes", F.octet_length(text_or_empty("text")))
-    counts = F.col("prefix_counts")
-    return with_prefix_counts(docs, tokenizer_file(tokenizer)).select(
+    return with_token_budget(docs, tokenizer_file(tokenizer), limit).select(
         "doc_id",
         F.col("n_bytes").cast("long"),
-        total_tokens(counts).cast("long").alias("n_tokens"),
-        (total_tokens(counts) > limit).alias("over_limit"),
-        chars_within(counts, limit).cast("long").alias("chars_within_limit"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        F.col("chars_within_budget").alias("chars_within_limit"),
     )
 
 

@@ -1,39 +1,40 @@
 """Finding benchmark items in training texts, also where they were slightly edited.
 
-An item that may differ by k edits is cut into k + 1 pieces, of which at least one must occur unchanged. An automaton
-finds all exact piece hits in one pass. Short pieces hit by chance, so verification has two steps, neither of which
-loses a match. Neighbouring pieces form groups of one machine word, and by the same pigeonhole argument some group of
-j pieces has fewer than j edits. Each hit's group is checked first; the whole item only where that succeeds.
+An item that may differ by k edits is cut into k + 1 pieces, of which at least one must occur unchanged. All exact piece
+hits are found in one pass. Short pieces hit by chance, so verification has two steps, neither of which loses a match.
+Neighbouring pieces form groups of one machine word, and by the same pigeonhole argument some group of j pieces has
+fewer than j edits. Each hit's group is checked first; the whole item only where that succeeds.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
-from itertools import chain, islice, pairwise
+from functools import partial, reduce
+from itertools import batched, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import ident
-from riskframe.llm.arrays import merged_windows, offsets_of, ranges
+from riskframe.llm.arrays import merged_windows
 from riskframe.llm.edit_distance import WORD_BITS, closest_span, least_distances
+from riskframe.llm.piece_hits import PieceFinder
 from riskframe.llm.tasks import annotate, text_or_empty
-from riskframe.llm.words import SPACE, Folded, code_points, fold
+from riskframe.llm.words import SPACE, Folded, fold
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.ordered import running_totals
 from riskframe.session import checkpoint
 
 log = logging.getLogger(__name__)
 
+# A block is indexed at once, at about ten bytes a character. Every task holds the blocks of one scan.
 MAX_BLOCK_CHARS = 4_000_000
+BLOCKS_PER_SCAN = 8
 
 # The ranges of code points in whose scripts a word may end anywhere: Thai and Lao, Myanmar, Khmer, kana, ideographs.
 _UNSPACED_RANGES = [0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0x20000, 0x40000]
-_HITS_AT_ONCE = 8192
 _LEAKS = "leaks array<struct<item_no: int, distance: int, item_chars: int, start: int, end: int>>"
 
 
@@ -41,94 +42,78 @@ class ItemIndex:
     """The pieces of some benchmark items, and the search for those items in a batch of texts."""
 
     def __init__(self, items: Sequence[str], error_percent: int, min_edited_chars: int, min_item_chars: int = 1):
-        folded = fold(items)
-        joined = folded.joined()
-        self.items = [joined[start:stop].rstrip() for start, stop in pairwise(folded.offsets.tolist())]
-        lengths = np.array([len(item) for item in self.items], np.int64)
-        self.is_short = lengths < min_edited_chars
-        self.budgets = np.where(self.is_short, 0, lengths * error_percent // 100).tolist()
-        self.skipped = np.flatnonzero((lengths > 0) & (lengths < min_item_chars))
-        groups, uses = [], defaultdict(list)
-        for item_no, (item, budget) in enumerate(zip(self.items, self.budgets)):
-            if len(item) < max(min_item_chars, 1):
-                continue
-            cuts = [len(item) * place // (budget + 1) for place in range(budget + 2)]
-            for pieces in _groups_of(list(pairwise(cuts))):
-                first, stop = pieces[0][0], pieces[-1][1]
-                for start, end in pieces:
-                    uses[item[start:end]].append((len(groups), end - first))
-                # Only a lone piece can be longer than a word, and its hit is exact already.
-                groups.append((item_no, first, min(stop - first, WORD_BITS), len(pieces) - 1))
-        self.pieces = list(uses)
-        self.use_offsets = offsets_of([len(each) for each in uses.values()])
-        self.uses = np.array(list(chain.from_iterable(uses.values())), [("group", "i8"), ("piece_end", "i8")])
-        self.groups = np.array(groups, [("item_no", "i8"), ("start", "i8"), ("length", "i8"), ("budget", "i8")])
+        self.points, self.offsets, _ = fold(items)
+        self.lengths = np.maximum(np.diff(self.offsets) - 1, 0)
+        self.is_short = self.lengths < min_edited_chars
+        self.budgets = np.where(self.is_short, 0, self.lengths * error_percent // 100)
+        self.skipped = np.flatnonzero((self.lengths > 0) & (self.lengths < min_item_chars))
+        groups, pieces = [], []
+        for item_no in np.flatnonzero(self.lengths >= max(min_item_chars, 1)).tolist():
+            offset, length, budget = (int(each[item_no]) for each in (self.offsets, self.lengths, self.budgets))
+            cuts = [offset + length * place // (budget + 1) for place in range(budget + 2)]
+            for members in _groups_of(list(pairwise(cuts))):
+                # Only a lone piece can be longer than a word. Its rest is compared with the whole item.
+                pieces += [(len(groups), start, min(end - start, WORD_BITS)) for start, end in members]
+                first, stop = members[0][0], members[-1][1]
+                groups.append((item_no, first, min(stop - first, WORD_BITS), len(members) - 1))
+        self.groups = np.array(groups, [("item_no", "i4"), ("start", "i4"), ("length", "i4"), ("budget", "i4")])
+        self.group_of_piece, starts, lengths = np.array(pieces, np.int32).reshape(-1, 3).T
+        self.finder = PieceFinder(self.points, starts, lengths)
 
     def search(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """For each text, the closest occurrence of every item that it holds."""
-        folded = fold(texts.to_pylist())
-        joined = folded.joined()
-        leaks = [[] for _ in range(len(texts))]
-        for (row, item_no), starts in sorted(self._likely_starts(folded, joined).items()):
-            item, budget = self.items[item_no], self.budgets[item_no]
-            low, high = int(folded.offsets[row]), int(folded.offsets[row + 1]) - 1
+        return _search_blocks([self], texts)
+
+    def occurrences(self, folded: Folded) -> Iterator[tuple]:
+        """(row, item_no, distance, item_chars, start, end) for each text and item that it holds."""
+        for (row, item_no), starts in sorted(self._likely_starts(folded).items()):
+            item = _as_text(self.points[self.offsets[item_no] : self.offsets[item_no + 1] - 1])
+            budget, low, high = int(self.budgets[item_no]), int(folded.offsets[row]), int(folded.offsets[row + 1]) - 1
             matches = []
             for first, stop in merged_windows(sorted(starts), budget, len(item) + budget):
                 first = max(first, low)
-                distance, start, end = closest_span(item, joined[first : min(stop, high)])
+                distance, start, end = closest_span(item, _as_text(folded.points[first : min(stop, high)]))
                 matches.append((distance, first + start, first + end))
             distance, start, end = min(matches)
             if distance <= budget:
-                leaks[row].append((item_no, distance, len(item), folded.origins[start], folded.origins[end - 1] + 1))
-        return [leaks]
+                yield row, item_no, distance, len(item), folded.origins[start], folded.origins[end - 1] + 1
 
-    def _likely_starts(self, folded: Folded, joined: str) -> dict[tuple[int, int], set[int]]:
+    def _likely_starts(self, folded: Folded) -> dict[tuple[int, int], set[int]]:
         """By text and item, where the item would start according to each piece hit whose group matches too."""
         starts = defaultdict(set)
-        symbols = folded.points.astype(np.uint8)
-        for ends, uses in self._piece_hits(joined):
-            groups, group_starts = self.groups[uses["group"]], ends - uses["piece_end"]
-            window_starts, mask_rows = group_starts - groups["budget"], uses["group"] * 256
-            equal_masks = (
-                self._masks[mask_rows + symbols.take(window_starts + step, mode="clip")]
-                for step in range((groups["length"] + 2 * groups["budget"]).max())
-            )
-            close = least_distances(equal_masks, groups["length"]) <= groups["budget"]
-            is_whole_words = _are_word_edges(folded.points, group_starts) & _are_word_edges(folded.points, ends)
+        for places, pieces in self.finder.hits(folded.points):
+            groups, ends = self.groups[self.group_of_piece[pieces]], places + self.finder.lengths[pieces]
+            shifts = places - self.finder.starts[pieces]
+            close = self._are_close(groups, folded.points, groups["start"] + shifts)
+            is_whole_words = _are_word_edges(folded.points, places) & _are_word_edges(folded.points, ends)
             close &= is_whole_words | ~self.is_short[groups["item_no"]]
-            rows = np.searchsorted(folded.offsets, ends[close]) - 1
-            item_starts = (group_starts - groups["start"])[close]
-            for row, item_no, start in zip(rows.tolist(), groups["item_no"][close].tolist(), item_starts.tolist()):
+            rows, item_nos = np.searchsorted(folded.offsets, ends[close]) - 1, groups["item_no"][close]
+            item_starts = self.offsets[item_nos] + shifts[close]
+            for row, item_no, start in zip(rows.tolist(), item_nos.tolist(), item_starts.tolist()):
                 starts[row, item_no].add(start)
         return starts
 
-    def _piece_hits(self, joined: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bounded batches of the places where a piece ends, with one entry for each use of that piece in an item."""
-        hits = self._automaton.iter(joined) if self.pieces else iter(())
-        while len(found := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
-            ends, pieces = found[::2] + 1, found[1::2]
-            firsts = self.use_offsets[pieces]
-            n_uses = self.use_offsets[pieces + 1] - firsts
-            n_batches = min(-(-n_uses.sum() // (2 * _HITS_AT_ONCE)), len(ends))
-            for batch in np.array_split(np.arange(len(ends)), n_batches):
-                yield np.repeat(ends[batch], n_uses[batch]), self.uses[ranges(firsts[batch], n_uses[batch])]
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for piece_no, piece in enumerate(self.pieces):
-            automaton.add_word(piece, piece_no)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _masks(self) -> np.ndarray:
-        """Per group, where each character occurs. Telling characters by their low byte can only lower a distance."""
-        masks = np.zeros((len(self.groups), 256), np.uint64)
-        bits = np.uint64(1) << np.arange(WORD_BITS, dtype=np.uint64)
-        for row, (item_no, start, length, _) in zip(masks, self.groups.tolist()):
-            np.bitwise_or.at(row, code_points(self.items[item_no][start : start + length]) % 256, bits[:length])
-        return masks.ravel()
+    def _are_close(self, groups: np.ndarray, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each group is within its budget near its place. Comparing only low bytes can but lower a distance."""
+        patterns = self.points.take(groups["start"][:, None] + np.arange(WORD_BITS), mode="clip").astype(np.uint8)
+        steps = np.arange((groups["length"] + 2 * groups["budget"]).max())
+        columns = text.take(steps[:, None] + places - groups["budget"], mode="clip").astype(np.uint8)
+        equal_masks = (np.packbits(patterns == column[:, None], bitorder="little").view("<u8") for column in columns)
+        return least_distances(equal_masks, groups["length"]) <= groups["budget"]
+
+
+def _search_blocks(indexes: Sequence[ItemIndex], texts: pa.Array) -> list[list[list[tuple]]]:
+    """Items are numbered through all blocks, which share one folding of the texts."""
+    folded, leaks, n_earlier_items = fold(texts.to_pylist()), [[] for _ in range(len(texts))], 0
+    for index in indexes:
+        for row, item_no, *occurrence in index.occurrences(folded):
+            leaks[row].append((n_earlier_items + item_no, *occurrence))
+        n_earlier_items += len(index.lengths)
+    return [leaks]
+
+
+def _as_text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
 
 
 def _are_word_edges(points: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -151,6 +136,7 @@ def find_leaks(
     min_edited_chars: int = 16,
     min_item_chars: int = 1,
     max_block_chars: int = MAX_BLOCK_CHARS,
+    blocks_per_scan: int = BLOCKS_PER_SCAN,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -165,26 +151,30 @@ def find_leaks(
 
     NULL and empty texts hold nothing, and such items match nothing. Repeated documents give repeated rows, repeated
     items count once, NULL ids are carried like any other, further columns are ignored, and if either table is empty so
-    is the result. Texts of any length are searched whole and never shuffled: the benchmark goes to them, with one scan
-    for each block of about `max_block_chars`.
+    is the result. Texts of any length are searched whole and never shuffled: the benchmark goes to them, in blocks of
+    about `max_block_chars`, and one scan serves `blocks_per_scan` of those.
     """
     if not 0 <= error_percent < 50:
         raise ValueError(f"error_percent must be from 0 to 49, not {error_percent}.")
     docs = docs.select(F.col(ident(id_col)).alias("id"), text_or_empty(text_col).alias("text"))
-    blocks = _blocks(benchmark, max_block_chars)
+    scans = list(batched(_blocks(benchmark, max_block_chars), blocks_per_scan))
 
-    def leaks_of(block: DataFrame) -> DataFrame:
-        items = block.toArrow()
+    def index_of(items: pa.Table) -> ItemIndex:
         index = ItemIndex(items["text"].to_pylist(), error_percent, min_edited_chars, min_item_chars)
         if len(index.skipped):
             log.warning("Items too short to be searched for: %s", items["item_id"].take(index.skipped).to_pylist())
-        item_ids = pa.table({"item_no": np.arange(len(items), dtype=np.int32), "item_id": items["item_id"]})
-        leaks = annotate(docs, index.search, [F.col("text")], _LEAKS).select("id", F.inline("leaks"))
+        return index
+
+    def leaks_of(blocks: Sequence[DataFrame]) -> DataFrame:
+        items = [block.toArrow() for block in blocks]
+        search, item_ids = partial(_search_blocks, list(map(index_of, items))), pa.concat_tables(items)["item_id"]
+        item_ids = pa.table({"item_no": np.arange(len(item_ids), dtype=np.int32), "item_id": item_ids})
+        leaks = annotate(docs, search, [F.col("text")], _LEAKS).select("id", F.inline("leaks"))
         leaks = join_lookup(leaks, F.broadcast(docs.sparkSession.createDataFrame(item_ids)), ["item_no"])
-        # Finishing a block lets Spark drop its broadcast before the next one is made.
-        return checkpoint(leaks) if len(blocks) > 1 else leaks
+        # Finishing a scan lets Spark drop its broadcast before the next one is made.
+        return checkpoint(leaks) if len(scans) > 1 else leaks
 
-    leaks = reduce(DataFrame.union, map(leaks_of, blocks))
+    leaks = reduce(DataFrame.union, map(leaks_of, scans))
     return leaks.select(F.col("id").alias(id_col), "item_id", "distance", "item_chars", "start", "end")
 
 

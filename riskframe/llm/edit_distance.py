@@ -36,6 +36,8 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
 
 def closest_span(pattern: str, text: str) -> tuple[int, int, int]:
     """`closest_end` with the start too, as (distance, start, end). The start comes from searching backwards."""
+    if (start := text.find(pattern)) >= 0:
+        return 0, start, start + len(pattern)
     distance, end = closest_end(pattern, text)
     _, length = closest_end(pattern[::-1], text[max(0, end - len(pattern) - distance) : end][::-1])
     return distance, end - length, end

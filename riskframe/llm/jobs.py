@@ -50,7 +50,7 @@ def language_id(spark: SparkSession, data_dir: str, max_fit_rows: int = 5_000) -
 def benchmark_leaks(spark: SparkSession, data_dir: str, error_percent: int = 10, **limits: int) -> DataFrame:
     """List the documents that hold a benchmark item, exactly or with a few edits, and where.
 
-    `limits` are those of `find_leaks`: min_edited_chars, min_item_chars and max_block_chars.
+    `limits` are those of `find_leaks`: min_edited_chars, min_item_chars, max_block_chars and blocks_per_scan.
     """
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return find_leaks(docs, benchmark, error_percent, **limits)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from riskframe.llm.decontamination import ItemIndex, find_leaks
 from riskframe.llm.edit_distance import closest_span
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose
 
 ITEM = "Which planet is the fourth from the sun, and why is it red?"
@@ -88,8 +88,11 @@ def test_a_benchmark_in_blocks_gives_the_same_leaks(spark):
     chance = random.Random(5)
     items = [prose(chance, 20) for _ in range(6)]
     docs = numbered(spark, [f"{prose(chance, 9)} {item} {items[0]}" for item in items])
-    found = find_leaks(docs, benchmark(spark, list(enumerate(items))), max_block_chars=300)
-    assert_rows(found.select("doc_id", "item_id"), {(n, item) for n in range(6) for item in (0, n)})
+    items = benchmark(spark, list(enumerate(items)))
+    in_one_scan, in_two = (find_leaks(docs, items, max_block_chars=300, blocks_per_scan=n) for n in (8, 2))
+    for found in (in_one_scan, in_two):
+        assert_rows(found.select("doc_id", "item_id"), {(n, item) for n in range(6) for item in (0, n)})
+    assert final_plan(in_one_scan).count("ArrowEvalPython") == 1
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -1,4 +1,7 @@
-"""Jobs that turn features into something a model can learn from: pruning, filling and splitting."""
+"""Jobs that turn features into something a model can learn from: pruning, filling and splitting.
+
+`num_rows` makes a trial run on the first rows of each input.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -78,13 +81,14 @@ def build_training_set(
     column_threshold: float = DEFAULT_MAX_MISSING,
     row_threshold: float = DEFAULT_MAX_MISSING,
     test_size: float | int = DEFAULT_TEST_SIZE,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Go from the eight loan tables to pruned, cleanly named `train` and `test` tables.
 
     Also writes all features, the pruning report and the feature list. Returns each kept application with its split.
     """
     with publish(spark, output) as run:
-        features = write_feature_table(read_loan_tables(spark, data_dir), run)
+        features = write_feature_table(read_loan_tables(spark, data_dir, num_rows=num_rows), run)
         selection = Selection.fit(features, column_threshold, row_threshold, test_size)
         selection.save(run)
         kept = stack(run.write_tables(selection.sets(features)), SPLIT)
@@ -102,6 +106,7 @@ def drop_redundant_features(
     column_threshold: float = DEFAULT_MAX_MISSING,
     row_threshold: float = DEFAULT_MAX_MISSING,
     test_size: float | int = DEFAULT_TEST_SIZE,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Build the training set without the features that are constant or near copies of another, and say why each went.
 
@@ -109,7 +114,7 @@ def drop_redundant_features(
     with the kept features under their clean names, and lists those in order in `feature_names.json`.
     """
     with publish(spark, output) as run:
-        features = write_feature_table(read_loan_tables(spark, data_dir), run)
+        features = write_feature_table(read_loan_tables(spark, data_dir, num_rows=num_rows), run)
         selection = Selection.fit(features, column_threshold, row_threshold, test_size)
         rows = run.write_table("pruned", sanitize_names(selection.pruning.apply(features)))
         spelled = FeatureBuilder.load(run).spelled_names()

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.csv_syntax import ends_within_quotes, fields_of, unquoted
+from riskframe.functions.csv_syntax import fields_of, is_unclosed, unquoted
 from riskframe.functions.numeric import count_true
 from riskframe.functions.sql import ident, literal_array, named, once
 from riskframe.functions.text import inferred_type, missing_to_null, parse
@@ -18,7 +18,7 @@ from riskframe.operators.ordered import first_rows
 from riskframe.session import checkpoint
 
 # Only a line's last field can be unclosed, because an open quote swallows the rest.
-_BAD_SHAPE = f"size(fields) > width OR {ends_within_quotes('element_at(fields, -1)')}"
+_BAD_SHAPE = f"size(fields) > width OR {is_unclosed('element_at(fields, -1)')}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

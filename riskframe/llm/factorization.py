@@ -19,10 +19,14 @@ _ASSOCIATION_PRIOR = 40
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the stochastic gradient descent. With `n_factors` 0 the model is plain logistic regression."""
+    """Settings of the stochastic gradient descent. With `n_factors` 0 the model is plain logistic regression.
+
+    It takes `n_steps` batches, or as many more as it needs to draw each row `min_draws_per_row` times on average.
+    """
 
     n_factors: int = 4
     n_steps: int = 1200
+    min_draws_per_row: int = 5
     batch_rows: int = 32
     weight_step: float = 60.0
     factor_step: float = 2.0
@@ -74,7 +78,8 @@ class FactorizationMachine:
     def _descend(self, places: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: Training, random) -> None:
         sizes = np.diff(offsets)
         weight_steps = training.weight_step * _associations(places, np.repeat(labels == 1, sizes)) ** 2
-        for pace in np.linspace(1, 0, training.n_steps, endpoint=False):
+        n_steps = max(training.n_steps, training.min_draws_per_row * len(labels) // training.batch_rows)
+        for pace in np.linspace(1, 0, n_steps, endpoint=False):
             rows = random.integers(len(labels), size=training.batch_rows)
             held, batch_offsets = places[ranges(offsets[rows], sizes[rows])], offsets_of(sizes[rows])
             probabilities, x, factor_sums = self._forward(held, batch_offsets)

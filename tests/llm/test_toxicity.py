@@ -76,6 +76,13 @@ def test_a_step_follows_the_slopes_of_the_log_loss():
         assert getattr(model, name)[place] - getattr(stepped, name)[place] == pytest.approx(step * slope, rel=1e-4)
 
 
+def test_nearly_every_row_of_a_large_sample_is_learnt_from():
+    rows = np.arange(60_000)
+    one_feature_each = rows, np.arange(len(rows) + 1)
+    model = FactorizationMachine.fit(*one_feature_each, rows % 2, len(rows), Training(min_rows_per_feature=1))
+    assert np.count_nonzero(model.weights) > 0.99 * len(rows)
+
+
 def test_the_bounded_fit_does_not_depend_on_partitioning(spark):
     chance = random.Random(3)
     docs = numbered(spark, [f"{prose(chance, 20)} {'VILE!' * (number % 4 == 0)}" for number in range(600)])

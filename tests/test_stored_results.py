@@ -67,9 +67,15 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     assert_rows(UpsertTable(Folder(spark, copy), ["key"]).read(), table.read().collect())
 
 
+def checkpoints_of(spark):
+    """Those of this session. Others may be writing theirs to the same shared folder."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 def test_forty_small_batches_each_read_a_bounded_number_of_files(spark, tmp_path):
     health, scan, files_read = RequestHealth(Folder(spark, str(tmp_path)), 0), stored._LoadedTable._scan, []
-    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+    checkpoints = checkpoints_of(spark)
 
     def watched_scan(table, runs):
         rows = scan(table, runs)
@@ -87,7 +93,7 @@ def test_forty_small_batches_each_read_a_bounded_number_of_files(spark, tmp_path
     assert max(map(len, files_read)) == 2 * MAX_RUNS_PER_PART
     assert len(files_read[21]) == 2
     assert_rows(health.table.read().select("n_deliveries", "n_requests"), [(40, 20), (39, 20)])
-    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) <= checkpoints
+    assert checkpoints_of(spark) <= checkpoints
 
 
 def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):

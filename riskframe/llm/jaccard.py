@@ -8,10 +8,12 @@
 For groups, not every link is needed. Each document first probes its own shard and one shard per prefix shingle, which
 connects even a huge group of near copies in linear time. Then only the documents that are still apart from most
 holders of one of their prefix shingles probe all its shards. Of any two that are linked but still apart, one does.
+Where that would take many probes per holder, as in templated text, the holders meet by their `passage_paths` instead.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ from riskframe.functions.sql import ident, idents
 from riskframe.llm.arrays import from_binaries
 from riskframe.llm.components import connected_components
 from riskframe.llm.count_tree import TokenSets, all_links, spanning_links
+from riskframe.llm.passage_paths import shards_by_path
 from riskframe.llm.shingles import shingle_profiles
 from riskframe.llm.tasks import freeing_shuffles, spread_probes, text_or_empty
 from riskframe.operators.joins import broadcast_if_small, join_lookup
@@ -35,6 +38,7 @@ from riskframe.sources.folders import output_folder
 _ROW_BYTES = 512
 _MIN_SHARD_BYTES = 2**18
 _MAX_BROADCAST_DIGESTS = 1_000_000
+_MAX_PROBES_PER_HOLDER = 4
 _LINKS = "id long, other_id long"
 
 
@@ -132,15 +136,21 @@ class _Index:
 
     def grouped_members(self) -> DataFrame:
         """The members, those that have shingles with their group's `n_members` and `keeper` (doc_id, digest)."""
-        homes = F.explode(F.array("shard", "anchor_shard")).alias("shard")
+        percent, homes = self.settings.percent, F.explode(F.array("shard", "anchor_shard")).alias("shard")
         first_probes = checkpoint(self.postings.select("id", "load", homes).distinct())
         groups = connected_components(self.search(first_probes, spanning_links, _LINKS))
 
         # Stored apart, because Spark cannot split a hot shingle between two joins on it that share a shuffle.
-        strays = checkpoint(self._strays(groups))
-        late_probes = checkpoint(self.probes_of(strays).subtract(first_probes))
+        undecided, late_links = checkpoint(self._undecided(groups)), []
+        late_probes = checkpoint(self.probes_of(undecided.where("NOT is_crowded")).subtract(first_probes))
         if not late_probes.isEmpty():
-            groups = connected_components(groups.union(self.search(late_probes, spanning_links, _LINKS, groups)))
+            late_links.append(self.search(late_probes, spanning_links, _LINKS, groups))
+        if not (crowd := undecided.where("is_crowded").select("id")).isEmpty():
+            sets = join_lookup(self.sets, _with_component(crowd.distinct(), groups), ["id"], "inner")
+            entries, probes = shards_by_path(checkpoint(sets.drop("digest", "prefix")), percent, self.shard_bytes)
+            late_links.append(self.search(checkpoint(probes), spanning_links, _LINKS, groups, entries))
+        if late_links:
+            groups = connected_components(reduce(DataFrame.union, late_links, groups))
 
         members = _with_component(self.members, groups)
         nulls_last = F.struct(F.isnull("doc_id"), "doc_id", "digest")
@@ -160,8 +170,12 @@ class _Index:
         find_links: Callable[[TokenSets, TokenSets, int], Iterator[tuple]],
         schema: str,
         groups: DataFrame | None = None,
+        entries: DataFrame | None = None,
     ) -> DataFrame:
-        """Run the probes against their shards' trees. With `groups`, sets go by the id of their component."""
+        """Run the probes against the trees of their shards, which hold the `entries`, by default the index's own.
+
+        With `groups`, sets go by the id of their component.
+        """
         percent, arrow_schema = self.settings.percent, to_arrow_schema(StructType.fromDDL(schema))
 
         def search_shard(rows: pa.Table) -> pa.Table:
@@ -170,7 +184,7 @@ class _Index:
             return pa.Table.from_struct_array(links)
 
         # The work is dealt out by ids. The sets join last, so that they are moved as little as possible.
-        entries = self.postings.select("id", "shard").distinct()
+        entries = self.postings.select("id", "shard").distinct() if entries is None else entries
         work = spread_probes(entries, probes, F.col("load"), 2 * self.shard_bytes)
         roles = F.bool_or("is_probe").alias("is_probe"), F.bool_or(~F.col("is_probe")).alias("is_held")
         work = work.groupBy("shard", "copy", "id").agg(*roles)
@@ -212,14 +226,16 @@ class _Index:
         useful = join_lookup(postings, shingles.where("can_link"), ["shingle"], "inner").where(_sizes_fit())
         return useful.select(*postings.columns, "anchor_shard")
 
-    def _strays(self, groups: DataFrame) -> DataFrame:
-        """The postings outside the component that holds most of their shingle's."""
+    def _undecided(self, groups: DataFrame) -> DataFrame:
+        """The postings outside the component that holds most of their shingle's; all of one that `is_crowded`."""
         postings = _with_component(self.postings, groups)
         holders = postings.groupBy("shingle", "component").count()
         main = F.max(F.struct("count", "component")).alias("main")
-        split = holders.groupBy("shingle").agg(main, F.count("*").alias("n"))
-        strays = join_lookup(postings, split.where("n > 1"), ["shingle"], "inner").where("component != main.component")
-        return strays.select(*self.postings.columns)
+        split = holders.groupBy("shingle").agg(main, F.sum("count").alias("n")).where("n > main.count")
+        split = split.join(self.postings.groupBy("shingle").agg(F.count_distinct("shard").alias("n_shards")), "shingle")
+        split = split.withColumn("is_crowded", F.expr(f"(n - main.count) * n_shards > {_MAX_PROBES_PER_HOLDER} * n"))
+        postings = join_lookup(postings, split, ["shingle"], "inner").where("is_crowded OR component != main.component")
+        return postings.select(*self.postings.columns, "is_crowded")
 
 
 def _digest(text: Column) -> Column:

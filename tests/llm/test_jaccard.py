@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +11,7 @@ from riskframe.llm import jaccard
 from riskframe.llm.components import connected_components
 from riskframe.llm.count_tree import CountTree, TokenSets, spanning_links
 from riskframe.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from riskframe.llm.passage_paths import shards_by_path
 from riskframe.llm.shingles import shingle_sets
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose, words
@@ -81,6 +82,44 @@ def test_pairs_equal_brute_force(spark, texts, monkeypatch):
     assert_rows(pairs, [link for link in brute_force_links(texts, 80) if set(link[:2]) <= set(firsts)])
 
 
+def templated(n_texts, n_paragraphs, n_each):
+    chance = random.Random(7)
+    paragraphs = [prose(chance, chance.randint(25, 45)) for _ in range(n_paragraphs)]
+    return list(dict.fromkeys(" ".join(chance.sample(paragraphs, n_each)) for _ in range(n_texts)))
+
+
+def meetings(spark, texts, percent, sets_per_shard):
+    """The pairs of texts of which one probes a shard that holds the other, and the number of probes."""
+    rows = [(row, size, 1, row, tokens.tobytes()) for row, size, tokens in token_sets(texts).each()]
+    sets = spark.createDataFrame(rows, "id long, size long, load long, component long, shared binary")
+    entries, probes = (side.collect() for side in shards_by_path(sets, percent, sets_per_shard))
+    held = defaultdict(list)
+    for entry in entries:
+        held[entry.shard].append(entry.id)
+    return {tuple(sorted((probe.id, other))) for probe in probes for other in held[probe.shard]}, len(probes)
+
+
+def test_groups_of_templated_texts_equal_brute_force(spark, monkeypatch):
+    texts, calls = templated(300, 11, 5), []
+    monkeypatch.setattr(jaccard, "shards_by_path", lambda *call: calls.append(call) or shards_by_path(*call))
+    found = near_duplicate_groups(numbered(spark, texts), JoinSettings(shard_bytes=20_000))
+    expected = smallest_reachable(len(texts), brute_force_links(texts, 80))
+    assert_rows(found.select("doc_id", "component_id"), enumerate(expected))
+    assert calls and 20 < len(set(expected)) < len(texts) - 20
+
+
+@pytest.mark.parametrize("percent", [80, 55])
+def test_all_similar_sets_meet_on_some_path(spark, texts, percent):
+    texts = texts + templated(200, 9, 4)
+    met, _ = meetings(spark, texts, percent, 4)
+    assert {link[:2] for link in brute_force_links(texts, percent)} <= met
+
+
+def test_probes_grow_about_in_proportion_to_templated_texts(spark):
+    n_probes = [meetings(spark, templated(n_texts, 30, 6), 80, 64)[1] for n_texts in (1500, 6000)]
+    assert n_probes[1] < 5 * n_probes[0]
+
+
 def token_sets(texts):
     tokens, offsets = shingle_sets(pa.array(texts), 5)
     return TokenSets(np.arange(len(texts)), np.diff(offsets), tokens, offsets)

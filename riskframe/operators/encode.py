@@ -1,5 +1,6 @@
 """Category encoders. Each is fitted once and saved, so that later batches get the same columns."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -15,6 +16,10 @@ from riskframe.session import MAX_LEVELS
 
 NULL_LEVEL_NAME = "nan"
 
+# Up to this many levels, comparing a value with each is as quick as hashing it.
+_MAX_SEARCHED_LEVELS = 32
+_LEVELS_PER_BUCKET = 4
+
 # The indicator's name for the `column_name` and `level` of a row in long form.
 INDICATOR_LABEL = f"concat(column_name, '_', coalesce(level, {literal(NULL_LEVEL_NAME)}))"
 
@@ -58,7 +63,17 @@ def _by_column(rows: Sequence[Row], columns: Sequence[str]) -> dict[str, list[st
 
 def _position(column: str, levels: Sequence[str]) -> str:
     """The place of a row's value among `levels`, from 0; -1 if it is NULL or not among them."""
-    return f"int(coalesce(array_position({literal_array(levels)}, {ident(column)}), 0) - 1)"
+    if len(levels) <= _MAX_SEARCHED_LEVELS:
+        return f"int(coalesce(array_position({literal_array(levels)}, {ident(column)}), 0) - 1)"
+    # Spark searches a constant map from end to end as well, so the levels are laid out in buckets by their hash.
+    buckets = [{} for _ in range(len(levels) // _LEVELS_PER_BUCKET)]
+    for place, level in enumerate(levels):
+        buckets[zlib.crc32(level.encode()) % len(buckets)][level] = place
+    names = array(literal_array(bucket) for bucket in buckets)
+    places = array(literal_array([-1, *bucket.values()], "int") for bucket in buckets)
+    value = f"string({ident(column)})"
+    own = f"int(crc32(binary({value})) % {len(buckets)})"
+    return f"coalesce(get(get({places}, {own}), int(array_position(get({names}, {own}), {value}))), -1)"
 
 
 @dataclass(frozen=True)

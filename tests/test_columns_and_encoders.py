@@ -118,3 +118,12 @@ def test_any_table_can_be_summarised_within_one_category(spark, people, tmp_path
     people.write.parquet(str(tmp_path / "people.parquet"))
     summary = aggregate_spec(spark, str(tmp_path), "people", "label", {"size": ["sum", "size"]}, "b", ["kind", "b"])
     assert [row.asDict() for row in summary.collect()] == [{"label": 0, "b_size_sum": 1, "b_size_size": 2}]
+
+
+@pytest.mark.parametrize("n_plain", [0, 26, 27, 3000])
+def test_few_and_many_levels_are_coded_alike(spark, n_plain):
+    levels = ["", "é", "e\u0301", "it's", "A ", "a", *(f"level {number}" for number in range(n_plain))]
+    rows = [*enumerate(levels), (-1, None), (-1, "unseen"), (-1, "A")]
+    coded = CategoryCodes({"a.b": levels}).encode(spark.createDataFrame(rows, "expected int, `a.b` string"))
+    assert coded.dtypes == [("expected", "int"), ("a.b", "int")]
+    assert_rows(coded, [(code, code) for code, _ in rows])

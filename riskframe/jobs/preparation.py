@@ -86,15 +86,15 @@ def build_training_set(
     """Go from the eight loan tables to pruned, cleanly named `train` and `test` tables.
 
     Also writes all features, the pruning report and the feature list. Returns each kept application with its split.
+    Columns, rows and split are all decided from one scan of the features.
     """
     with publish(spark, output) as run:
         features = write_feature_table(read_loan_tables(spark, data_dir, num_rows=num_rows), run)
-        selection = Selection.fit(features, column_threshold, row_threshold, test_size)
+        selection, kept = Selection.fit_and_judge(features, column_threshold, row_threshold, test_size)
         selection.save(run)
-        kept = stack(run.write_tables(selection.sets(features)), SPLIT)
-        run.write_table("pruning_report", selection.pruning.report(kept))
-    columns = [APPLICANT, TARGET, *selection.feature_names]
-    gaps = [f"{len(columns)} AS n_columns", f"{missing_in_row(kept, columns)} AS n_null"]
+        reports = {"pruning_report": selection.pruning.report(kept), "kept_rows": kept}
+        kept = run.write_tables(selection.sets(features) | reports)["kept_rows"]
+    gaps = [f"{len(selection.pruning.kept_columns)} AS n_columns", "n_missing AS n_null"]
     return kept.selectExpr(APPLICANT, TARGET, *gaps, SPLIT)
 
 

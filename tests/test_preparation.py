@@ -1,6 +1,8 @@
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.jobs.preparation import train_test_split
 from riskframe.operators import split
@@ -41,6 +43,33 @@ def test_pruning_drops_only_what_is_strictly_too_sparse(sparse):
     assert_rows(pruning.report(pruned), steps)
 
 
+def test_one_scan_judges_the_columns_and_rows_of_a_wide_table(spark):
+    chance, names = random.Random(1), [f"f.{number}" for number in range(130)]
+    rows = [
+        [key, chance.choice([0, 1, None])]
+        + [chance.choice([None, math.nan]) if chance.random() < number % 10 / 10 else math.inf for number in range(130)]
+        for key in range(80)
+    ]
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: n_read.add(1) or key, "int").asNondeterministic()
+    wide = spark.createDataFrame(rows, "id int, y int, " + ", ".join(f"`{name}` double" for name in names))
+    pruning, kept = Pruning.fit_and_judge(wide.withColumn("id", counted("id")), "id", "y", row_threshold=0.28)
+
+    labelled = [row for row in rows if row[1] is not None]
+    dense = [n for n in range(130) if sum(row[2 + n] != math.inf for row in labelled) / len(labelled) <= 0.6]
+    gaps = [(*row[:2], sum(row[2 + n] != math.inf for n in dense)) for row in labelled]
+    expected = [row for row in gaps if row[2] / (len(dense) + 2) <= 0.28]
+    assert pruning.kept_columns == ["id", "y", *(names[n] for n in dense)]
+    assert_rows(kept, expected)
+    assert_rows(pruning.apply(wide).select("id"), [row[:1] for row in expected])
+    assert 0 < len(expected) < len(labelled) and n_read.value == len(rows)
+
+
+def test_judging_an_empty_table_keeps_its_columns(sparse):
+    pruning, kept = Pruning.fit_and_judge(sparse.limit(0), "id", "y", markers=())
+    assert pruning.kept_columns == sparse.columns and kept.count() == 0
+
+
 def test_pruning_thresholds_are_parameters(sparse):
     strict = Pruning.fit(sparse, "y", column_threshold=0.4, row_threshold=0.0, markers=["_XDA_"]).apply(sparse)
     assert strict.columns == ["id", "y", "a", "b", "e_nan", "p_nan_mean"]

@@ -34,8 +34,9 @@ from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.session import checkpoint, planned_partitions
 from riskframe.sources.folders import output_folder
 
-# What a row costs a task besides its shingles, in bytes.
+# What a row costs a task besides its text or shingles, in bytes. A search walks a tree for each, however short.
 _ROW_BYTES = 512
+_SEARCHED_ROW_BYTES = 4096
 _MIN_SHARD_BYTES = 2**18
 _MAX_BROADCAST_DIGESTS = 1_000_000
 _MAX_PROBES_PER_HOLDER = 4
@@ -127,7 +128,7 @@ class _Index:
         with freeing_shuffles(docs.sparkSession):
             profiles = folder.write_table("profiles", self._profiles(texts.select("digest", "text"), rows))
         self.members = join_lookup(rows, profiles.select("digest", "id", "size"), ["digest"])
-        self.sets = profiles.where("n_shared > 0").withColumn("load", 8 * F.col("n_shared") + _ROW_BYTES)
+        self.sets = profiles.where("n_shared > 0").withColumn("load", 8 * F.col("n_shared") + _SEARCHED_ROW_BYTES)
         n_bytes = self.sets.agg(F.sum("load")).first()[0] or 0
         # Shards shrink, within reason, where there would otherwise be too few to keep all tasks busy.
         even_share = n_bytes // planned_partitions(docs.sparkSession)
@@ -211,7 +212,8 @@ class _Index:
         sets = self.sets.withColumn("smallest", F.substring("shared", 1, 8)).drop("shared")
         n_salts = sets.groupBy("smallest").agg(F.ceil(F.sum("load") / shard_bytes).alias("n_salts"))
         n_salts = n_salts.where("n_salts > 1")
-        shard = F.pmod(F.xxhash64("smallest", F.pmod(F.xxhash64("id"), "n_salts")), F.lit(n_shards))
+        salt = F.coalesce(F.pmod(F.xxhash64("id"), "n_salts"), F.lit(0))
+        shard = F.pmod(F.shiftright(F.xxhash64("smallest"), 1) + salt, F.lit(n_shards))
         postings = join_lookup(sets, n_salts, ["smallest"]).select(
             "id", "size", "n_shared", "load", shard.alias("shard"), F.posexplode("prefix").alias("rank", "shingle")
         )

@@ -1,6 +1,7 @@
 """Jobs that turn features into something a model can learn from: pruning, filling and splitting.
 
-`num_rows` makes a trial run on the first rows of each input.
+`num_rows` makes a trial run on the first rows of each input. Training and hold-out rows are written in one pass, as the
+parts `sets/split=train` and `sets/split=test` of one table.
 """
 
 from collections.abc import Sequence
@@ -9,15 +10,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs.features import write_feature_table
-from riskframe.operators.columns import features_and_label, keep_columns, numeric_columns, sanitize_names, stack
+from riskframe.operators.columns import features_and_label, keep_columns, numeric_columns, sanitize_names
 from riskframe.operators.impute import MedianFill
 from riskframe.operators.prune import DEFAULT_MAX_MISSING, Pruning, drop_unlabelled, missing_in_row, sweep_pruning
 from riskframe.operators.redundancy import JUDGEMENTS, judge_features
-from riskframe.operators.split import DEFAULT_SEED, DEFAULT_TEST_SIZE, SPLIT, Holdout
+from riskframe.operators.split import DEFAULT_SEED, DEFAULT_TEST_SIZE, SET_NAMES, SPLIT, Holdout
 from riskframe.plans.applications import all_applications, with_ratios
 from riskframe.plans.feature_table import FeatureBuilder, Selection
 from riskframe.plans.schema import APPLICANT, APPLICATION_TABLES, ORIGIN, TARGET, read_loan_table, read_loan_tables
-from riskframe.sources.folders import publish
+from riskframe.session import together
+from riskframe.sources.folders import Folder, publish
 from riskframe.sources.tables import small_table
 
 
@@ -60,7 +62,7 @@ def train_test_split(
     rows = features_and_label(labelled, APPLICANT, TARGET)
     holdout = Holdout.fit(rows, APPLICANT, test_size, seed)
     with publish(spark, output) as run:
-        return stack(run.write_tables(holdout.sets(rows)), SPLIT).select(APPLICANT, TARGET, SPLIT)
+        return _write_sets(run, rows, holdout).select(APPLICANT, TARGET, SPLIT)
 
 
 def fill_model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,16 +88,20 @@ def build_training_set(
     """Go from the eight loan tables to pruned, cleanly named `train` and `test` tables.
 
     Also writes all features, the pruning report and the feature list. Returns each kept application with its split.
-    Columns, rows and split are all decided from one scan of the features.
+    One scan of the features decides columns, rows and split, and one more writes both sets.
     """
     with publish(spark, output) as run:
         features = write_feature_table(read_loan_tables(spark, data_dir, num_rows=num_rows), run)
         selection, kept = Selection.fit_and_judge(features, column_threshold, row_threshold, test_size)
         selection.save(run)
         reports = {"pruning_report": selection.pruning.report(kept), "kept_rows": kept}
-        kept = run.write_tables(selection.sets(features) | reports)["kept_rows"]
+        _, written = together(
+            spark,
+            lambda: _write_sets(run, selection.kept_rows(features), selection.holdout),
+            lambda: run.write_tables(reports),
+        )
     gaps = [f"{len(selection.pruning.kept_columns)} AS n_columns", "n_missing AS n_null"]
-    return kept.selectExpr(APPLICANT, TARGET, *gaps, SPLIT)
+    return written["kept_rows"].selectExpr(APPLICANT, TARGET, *gaps, SPLIT)
 
 
 def drop_redundant_features(
@@ -123,5 +129,9 @@ def drop_redundant_features(
         selection = selection.without(name for name, judgement in judgements.items() if judgement.status != "kept")
         selection.save(run)
         kept = features_and_label(keep_columns(rows, [APPLICANT, TARGET, *selection.feature_names]), APPLICANT, TARGET)
-        report = small_table(spark, judgements.values(), JUDGEMENTS)
-        return run.write_tables({"judgements": report, **selection.holdout.sets(kept)})["judgements"]
+        _write_sets(run, kept, selection.holdout)
+        return run.write_table("judgements", small_table(spark, judgements.values(), JUDGEMENTS))
+
+
+def _write_sets(run: Folder, rows: DataFrame, holdout: Holdout) -> DataFrame:
+    return run.write_partitioned("sets", holdout.assign(rows), SPLIT, SET_NAMES)

@@ -14,6 +14,7 @@ from riskframe.session import checkpoint
 DEFAULT_SEED = 48
 DEFAULT_TEST_SIZE = 0.2
 SPLIT = "split"
+SET_NAMES = ("train", "test")
 
 # Each pass tells this many more bits of the hashes apart, so it returns at most 4096 counts.
 _BITS_PER_PASS = 12
@@ -47,7 +48,7 @@ class Holdout:
         return df.selectExpr("*", f"{self.split} AS {SPLIT}")
 
     def sets(self, df: DataFrame) -> dict[str, DataFrame]:
-        return {name: df.where(f"{self.split} = '{name}'") for name in ("train", "test")}
+        return {name: df.where(f"{self.split} = '{name}'") for name in SET_NAMES}
 
 
 def _hash(key: str, seed: int) -> str:

@@ -101,6 +101,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the actions of one block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def max_split_bytes(spark: SparkSession) -> int:
     """The most bytes of a splittable file that one task reads."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

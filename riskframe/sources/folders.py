@@ -11,15 +11,15 @@ way leaves the previous result in force.
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from riskframe.session import in_parallel, output_or_scratch
+from riskframe.session import configured, in_parallel, output_or_scratch
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,9 @@ _COMPLETE = "_COMPLETE"
 _WIDE_TABLE_COLUMNS = 125
 _WIDE_TABLE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
 
+# A task sorts its rows by partition unless it may keep more files open than there are partitions.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -46,8 +49,19 @@ class Folder:
 
     def write_table(self, name: str, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write a table and return the stored copy, so that later steps do not compute it again."""
-        defaults = _WIDE_TABLE_OPTIONS if len(df.columns) > _WIDE_TABLE_COLUMNS else {}
-        df.write.options(**defaults | dict(options or {})).parquet(self.locate(name))
+        _writer(df).options(**options or {}).parquet(self.locate(name))
+        return self.spark.read.schema(df.schema).parquet(self.locate(name))
+
+    def write_partitioned(self, name: str, df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """`write_table` into a folder `<column>=<value>` for each of a few plain values, with no sort or shuffle.
+
+        A value without rows gets its folder too, so that each can be read as a table of its own.
+        """
+        with configured(self.spark, _OPEN_FILES, len(values) + 1):
+            _writer(df).partitionBy(column).parquet(self.locate(name))
+        for part in (f"{name}/{column}={value}" for value in values):
+            if not self.glob(part):
+                self.write_table(part, df.drop(column).limit(0))
         return self.spark.read.schema(df.schema).parquet(self.locate(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -92,6 +106,10 @@ class Folder:
         return _resolve(self.spark, self.locate(name))
 
 
+def _writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.options(**_WIDE_TABLE_OPTIONS) if len(df.columns) > _WIDE_TABLE_COLUMNS else df.write
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,7 +15,7 @@ def test_a_result_is_stored_for_a_job_that_writes_nothing_itself(spark, tiny_dat
 
 def test_a_job_writes_to_the_given_output(spark, tiny_data, tmp_path):
     cli.main(["train_test_split", tiny_data, "--output", str(tmp_path), "--show", "0", "--set", "test_size=7"])
-    assert published(spark, tmp_path).read_table("test").count() == 7
+    assert published(spark, tmp_path).read_table("sets/split=test").count() == 7
 
 
 @pytest.mark.parametrize("arguments", ["no_such_job in", "roc_auc in --set colour=red", "roc_auc in --set x"])

@@ -93,7 +93,8 @@ def test_training_set(spark, case, tmp_path):
     assert_rows(result.drop("split"), [map(int, row) for row in expected])
 
     run = published(spark, str(tmp_path))
-    train, test, names = run.read_table("train"), run.read_table("test"), run.read_json("feature_names.json")
+    train, test = run.read_table("sets/split=train"), run.read_table("sets/split=test")
+    names = run.read_json("feature_names.json")
     assert train.columns == test.columns == [KEY, "target", *names]
     assert all(re.fullmatch(r"[^\W_]+(_[^\W_]+)*", name) for name in names)
     assert test.count() == math.ceil(len(kept) / 5)

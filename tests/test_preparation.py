@@ -118,7 +118,7 @@ def test_split_job_ignores_id_order_and_label(spark, large_data, tmp_path):
     for group in quarters + [[row for row in rows if row.target == label] for label in (0, 1)]:
         share = sum(row.split == "test" for row in group) / len(group)
         assert abs(share - 0.2) < 4 * math.sqrt(0.16 / len(group))
-    train, test = map(published(spark, str(tmp_path)).read_table, ["train", "test"])
+    train, test = map(published(spark, str(tmp_path)).read_table, ["sets/split=train", "sets/split=test"])
     assert len(rows) == labelled.count() == train.unionByName(test).intersect(labelled).count()
 
 

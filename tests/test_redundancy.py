@@ -75,5 +75,6 @@ def test_the_job_keeps_what_brute_force_keeps_with_values_unchanged(spark, tiny_
     assert {spelled.get(raw, raw) for raw in selection.feature_names.values()} == kept
     listed = run.read_json("feature_names.json")
     for name, again in selection.sets(run.read_table("features")).items():
-        assert run.read_table(name).columns == again.columns == [APPLICANT, TARGET, *listed]
-        assert_rows(run.read_table(name), again.collect())
+        stored = run.read_table(f"sets/split={name}")
+        assert stored.columns == again.columns == [APPLICANT, TARGET, *listed]
+        assert_rows(stored, again.collect())

@@ -1,11 +1,12 @@
 """What the jobs store besides the table that they return."""
 
 import pandas as pd
+import pytest
 
 from riskframe.jobs import encoding, evaluation, features, preparation
 from riskframe.plans.schema import read_loan_tables
 from riskframe.sources.folders import Folder, published
-from tests.helpers import assert_rows, by_key, final_plan
+from tests.helpers import assert_rows, by_key, bytes_read, final_plan
 
 
 def test_an_evaluation_stores_its_roc_points(spark, small_data, tmp_path):
@@ -56,6 +57,25 @@ def test_later_steps_read_only_their_columns_of_the_feature_table(spark, tiny_da
     assert "ReadSchema: struct<target:int,pos_count:bigint>" in plan and "EqualTo(target,1)" in plan
 
 
+def test_all_partitions_are_written_from_one_scan(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    source = folder.write_table("source", spark.range(300_000).selectExpr("id", "rand(1) AS x"))
+    rows, before = source.selectExpr("*", "if(id % 5 = 0, 'test', 'train') AS split"), bytes_read(spark)
+    stored = folder.write_partitioned("sets", rows, "split", ["train", "test"])
+    assert bytes_read(spark) - before < 1.5 * folder.child("source").size()
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 300_000
+    assert folder.read_table("sets/split=test").count() == 60_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_a_partition_without_rows_can_be_read(spark, tmp_path, n_rows):
+    folder, rows = Folder(spark, str(tmp_path)), spark.range(n_rows).selectExpr("id", "'train' AS split")
+    assert folder.write_partitioned("sets", rows, "split", ["train", "test"]).count() == n_rows
+    train, test = folder.read_table("sets/split=train"), folder.read_table("sets/split=test")
+    assert (train.count(), test.count()) == (n_rows, 0) and train.dtypes == test.dtypes == [("id", "bigint")]
+
+
 def test_long_form_statistics_have_no_limit_on_levels(spark, tmp_path):
     columns = "id AS sk_id_prev", "id % 2 AS sk_id_curr", "string(id) AS name_contract_status"
     statements = spark.range(10_001).selectExpr(*columns)

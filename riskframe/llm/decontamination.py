@@ -3,7 +3,8 @@
 An item that may differ by k edits is cut into k + 1 pieces, of which at least one must occur unchanged. All exact piece
 hits are found in one pass. Short pieces hit by chance, so verification has two steps, neither of which loses a match.
 Neighbouring pieces form groups of one machine word, and by the same pigeonhole argument some group of j pieces has
-fewer than j edits. Each hit's group is checked first; the whole item only where that succeeds.
+fewer than j edits. Each hit's group is checked first; the whole item only where that succeeds. Within a group, the cuts
+lie where they make the pieces rarest.
 """
 
 import logging
@@ -21,6 +22,7 @@ from riskframe.functions.sql import ident
 from riskframe.llm.arrays import merged_windows
 from riskframe.llm.edit_distance import WORD_BITS, closest_span, least_distances
 from riskframe.llm.piece_hits import PieceFinder
+from riskframe.llm.rare_pieces import Rarity
 from riskframe.llm.tasks import annotate, text_or_empty
 from riskframe.llm.words import SPACE, Folded, fold
 from riskframe.operators.joins import join_lookup
@@ -47,18 +49,18 @@ class ItemIndex:
         self.is_short = self.lengths < min_edited_chars
         self.budgets = np.where(self.is_short, 0, self.lengths * error_percent // 100)
         self.skipped = np.flatnonzero((self.lengths > 0) & (self.lengths < min_item_chars))
-        groups, pieces = [], []
+        groups, even_cuts = [], []
         for item_no in np.flatnonzero(self.lengths >= max(min_item_chars, 1)).tolist():
             offset, length, budget = (int(each[item_no]) for each in (self.offsets, self.lengths, self.budgets))
             cuts = [offset + length * place // (budget + 1) for place in range(budget + 2)]
             for members in _groups_of(list(pairwise(cuts))):
-                # Only a lone piece can be longer than a word. Its rest is compared with the whole item.
-                pieces += [(len(groups), start, min(end - start, WORD_BITS)) for start, end in members]
                 first, stop = members[0][0], members[-1][1]
+                even_cuts.append([first, *(end for _, end in members)])
                 groups.append((item_no, first, min(stop - first, WORD_BITS), len(members) - 1))
         self.groups = np.array(groups, [("item_no", "i4"), ("start", "i4"), ("length", "i4"), ("budget", "i4")])
-        self.group_of_piece, starts, lengths = np.array(pieces, np.int32).reshape(-1, 3).T
-        self.finder = PieceFinder(self.points, starts, lengths)
+        self.group_of_piece, starts, lengths = _rare_pieces(self.points, even_cuts)
+        # Only a lone piece can be longer than a word. Its rest is compared with the whole item.
+        self.finder = PieceFinder(self.points, starts, np.minimum(lengths, WORD_BITS))
 
     def search(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """For each text, the closest occurrence of every item that it holds."""
@@ -129,6 +131,16 @@ def _groups_of(pieces: list[tuple[int, int]]) -> Iterator[Sequence[tuple[int, in
     return (pieces[first:stop] for first, stop in pairwise(len(pieces) * n // n_groups for n in range(n_groups + 1)))
 
 
+def _rare_pieces(points: np.ndarray, even_cuts: list[list[int]]) -> np.ndarray:
+    """From the even cuts of each group, three rows: the group, start and length of every piece."""
+    rarity, n_cuts, pieces = Rarity(points), np.array([len(cuts) for cuts in even_cuts]), [np.empty((3, 0), int)]
+    for size in np.unique(n_cuts).tolist():
+        groups = np.flatnonzero(n_cuts == size)
+        cuts = rarity.best_cuts(np.array([even_cuts[group] for group in groups]))
+        pieces.append([np.repeat(groups, size - 1), cuts[:, :-1].ravel(), np.diff(cuts).ravel()])
+    return np.hstack(pieces).astype(np.int32)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -13,6 +13,7 @@ from riskframe.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges
 # Each length that is in use costs one pass over the text.
 _SEED_LENGTHS = np.array([1, 2, 4, 6, 8], np.uint64)
 _HITS_AT_ONCE = 2**14
+_COUNTER_BITS = 22
 
 
 def _windows(points: np.ndarray) -> np.ndarray:
@@ -25,12 +26,22 @@ def _seeds(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (windows & ~np.uint64(0) >> 64 - 8 * lengths) * GOLDEN_GAMMA
 
 
+def seed_length(piece_lengths: np.ndarray) -> np.ndarray:
+    return _SEED_LENGTHS[np.searchsorted(_SEED_LENGTHS, piece_lengths, "right") - 1]
+
+
+def repeats(points: np.ndarray, length: int) -> np.ndarray:
+    """For each place, at how many others the same `length` code points begin. Hash collisions may add a few."""
+    slots = (_seeds(_windows(points), np.uint64(length)) >> 64 - _COUNTER_BITS).view(np.int64)
+    return np.bincount(slots)[slots] - 1
+
+
 class PieceFinder:
     """The pieces of `points` that have the given `starts` and `lengths`."""
 
     def __init__(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         self.points, self.starts, self.lengths = points, starts, lengths
-        seed_lengths = _SEED_LENGTHS[np.searchsorted(_SEED_LENGTHS, lengths, "right") - 1]
+        seed_lengths = seed_length(lengths)
         seeds = _seeds(_windows(points)[starts], seed_lengths)
         self.seed_lengths, self.by_seed, self.seeds = np.unique(seed_lengths), np.argsort(seeds), np.sort(seeds)
         n_bits = max(len(starts).bit_length() + 4, 18)

@@ -1,16 +1,14 @@
 """Word shingles, and for each document those that it shares with others, rarest first.
 
 Counting how many documents hold each shingle is the one step of a similarity join that touches every shingle of the
-corpus, so it is kept light. Documents are dealt into chunks. A chunk counts its own shingles, which leaves one entry
-even of a shingle that a third of all documents hold, and sends each bucket of the hash space one packed row. A bucket
-answers only for the shingles that more than one document has.
+corpus, so it is kept light. Documents are dealt into chunks, which pool their counts through a `CountExchange` and hear
+back only about the shingles that more than one document has.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import (
@@ -23,11 +21,10 @@ from riskframe.llm.arrays import (
     to_binaries,
     to_lists,
 )
+from riskframe.llm.count_exchange import COUNTS, CountExchange
 from riskframe.llm.tasks import text_slices
 from riskframe.llm.words import hash_spans, is_ascii_space
-from riskframe.session import planned_partitions
 
-_COUNTS = "chunk int, bucket int, keys binary, counts binary"
 _PROFILES = "digest binary, id long, size long, n_shared long, shared binary, prefix array<long>"
 
 
@@ -67,52 +64,22 @@ def shingle_profiles(texts: DataFrame, width: int, percent: int, n_chunks: int)
 
     Both are empty for the other documents, which in most corpora are the great majority.
     """
+    exchange = CountExchange.between(n_chunks)
 
-    def dealt_by(number: str, rows: DataFrame) -> GroupedData:
-        # Hashing so few keys would load the tasks unevenly.
-        return rows.repartitionById(min(n_chunks, planned_partitions(rows.sparkSession)), number).groupBy(number)
+    def count_chunk(docs: pa.Table) -> pa.Table:
+        return exchange.count(docs["chunk"][0], shingle_sets(docs["text"].combine_chunks(), width)[0])
 
-    chunks = dealt_by("chunk", texts.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks)).cast("int")))
-    counts = chunks.applyInArrow(lambda docs: _count_chunk(docs, width, n_chunks), _COUNTS)
-    answers = dealt_by("bucket", counts).applyInArrow(_answer_bucket, _COUNTS)
-    answered = chunks.cogroup(dealt_by("chunk", answers))
-    return answered.applyInArrow(lambda docs, rows: _profile_chunk(docs, rows, width, percent, n_chunks), _PROFILES)
+    chunk = F.pmod(F.xxhash64("digest"), F.lit(n_chunks)).cast("int")
+    chunks = exchange.dealt_by("chunk", texts.withColumn("chunk", chunk))
+    answers = exchange.answer(chunks.applyInArrow(count_chunk, COUNTS))
+    answered = chunks.cogroup(exchange.dealt_by("chunk", answers))
+    return answered.applyInArrow(lambda docs, rows: _profile_chunk(docs, rows, width, percent, exchange), _PROFILES)
 
 
-def _count_keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A bucket, and 32 bits within it. The rare shingles that collide are counted together, which only adds work."""
-    return (shingles >> 32) % n_buckets << 32 | shingles & 0xFFFFFFFF
-
-
-def _count_chunk(docs: pa.Table, width: int, n_buckets: int) -> pa.Table:
-    shingles, _ = shingle_sets(docs["text"].combine_chunks(), width)
-    keys, counts = np.unique(_count_keys(shingles, n_buckets), return_counts=True)
-    offsets = np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=n_buckets))
-    buckets = (keys[offsets[:-1]] >> 32).astype(np.int32)
-    return _packed_counts(pa.repeat(docs["chunk"][0], len(buckets)), buckets, keys, counts, offsets)
-
-
-def _answer_bucket(rows: pa.Table) -> pa.Table:
-    keys, offsets = from_binaries(rows["keys"], np.uint32)
-    key_numbers, _ = pd.factorize(keys)
-    totals = np.bincount(key_numbers, from_binaries(rows["counts"], np.float32)[0])[key_numbers]
-    shared = np.flatnonzero(totals > 1)
-    offsets = np.searchsorted(shared, offsets)
-    answers = _packed_counts(rows["chunk"], rows["bucket"], keys[shared], totals[shared], offsets)
-    return answers.filter(pc.greater(pc.binary_length(answers["keys"]), 0))
-
-
-def _packed_counts(chunks, buckets, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    keys, counts = to_binaries(keys.astype(np.uint32), offsets), to_binaries(counts.astype(np.float32), offsets)
-    return pa.table({"chunk": chunks, "bucket": buckets, "keys": keys, "counts": counts})
-
-
-def _profile_chunk(docs: pa.Table, answers: pa.Table, width: int, percent: int, n_buckets: int) -> pa.Table:
+def _profile_chunk(docs: pa.Table, answers: pa.Table, width: int, percent: int, exchange: CountExchange) -> pa.Table:
     shingles, offsets = shingle_sets(docs["text"].combine_chunks(), width)
-    keys, key_offsets = from_binaries(answers["keys"], np.uint32)
-    answered = pd.Index(np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(key_offsets)) << 32 | keys)
-    places = answered.get_indexer(_count_keys(shingles, n_buckets))
-    found = np.flatnonzero(places >= 0)
+    frequencies = exchange.totals_of(shingles, answers)
+    found = np.flatnonzero(frequencies > 1)
     found_offsets = np.searchsorted(found, offsets)
 
     # A partner holds at least `needed` of the shared shingles, so one of them is not among the commonest `needed - 1`.
@@ -122,8 +89,7 @@ def _profile_chunk(docs: pa.Table, answers: pa.Table, width: int, percent: int,
     n_shared[n_prefix == 0] = 0
     found = found[ranges(found_offsets[:-1], n_shared)]
     shared, shared_offsets = shingles[found], offsets_of(n_shared)
-    frequencies = from_binaries(answers["counts"], np.float32)[0][places[found]]
-    rarest_first = shared[np.lexsort((frequencies, np.repeat(np.arange(len(docs)), n_shared)))]
+    rarest_first = shared[np.lexsort((frequencies[found], np.repeat(np.arange(len(docs)), n_shared)))]
     prefix = to_lists(rarest_first[ranges(shared_offsets[:-1], n_prefix)], offsets_of(n_prefix))
     return pa.table(
         {

@@ -3,7 +3,7 @@
 import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 import riskframe
 from riskframe.functions.sql import ident
 from riskframe.operators.joins import join_lookup
-from riskframe.session import on_all_cores
+from riskframe.session import configured, on_all_cores
 
 # A kernel's temporary arrays are some tens of times the size of its text.
 SLICE_BYTES = 2**20
@@ -48,15 +48,9 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark drop the shuffle files of each action in the block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def text_or_empty(name: str) -> Column:

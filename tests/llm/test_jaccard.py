@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskframe.llm import jaccard
+from riskframe.llm import count_exchange, jaccard
 from riskframe.llm.components import connected_components
 from riskframe.llm.count_tree import CountTree, TokenSets, spanning_links
 from riskframe.llm.jaccard import JoinSettings, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from riskframe.llm.passage_paths import shards_by_path
-from riskframe.llm.shingles import shingle_sets
+from riskframe.llm.shingles import shingle_profiles, shingle_sets
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_ROWS, corpus, numbered, prose, words
 
@@ -64,6 +64,14 @@ def test_groups_equal_brute_force(spark, texts, percent):
     assert_rows(near_duplicate_groups(numbered(spark, texts), JoinSettings(percent=percent, **SPREAD_OUT)), expected)
 
 
+def test_relayed_counts_give_the_same_profiles(spark, texts, monkeypatch):
+    distinct = numbered(spark, ["", *set(texts)]).selectExpr("unhex(md5(text)) AS digest", "text")
+    direct = shingle_profiles(distinct, 5, 80, 14).collect()
+    monkeypatch.setattr(count_exchange, "_MAX_DIRECT_CHUNKS", 1)
+    assert_rows(shingle_profiles(distinct, 5, 80, 14), direct)
+    assert any(row.prefix for row in direct) and not all(row.prefix for row in direct)
+
+
 def test_a_shared_passage_links_only_the_texts_that_add_little_to_it(spark):
     chance = random.Random(6)
     passages = [prose(chance, 104) for _ in range(12)]

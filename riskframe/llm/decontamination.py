@@ -180,7 +180,8 @@ def find_leaks(
     def leaks_of(blocks: Sequence[DataFrame]) -> DataFrame:
         items = [block.toArrow() for block in blocks]
         search, item_ids = partial(_search_blocks, list(map(index_of, items))), pa.concat_tables(items)["item_id"]
-        item_ids = pa.table({"item_no": np.arange(len(item_ids), dtype=np.int32), "item_id": item_ids})
+        # In one chunk, because Spark stops reading an Arrow table at an empty one.
+        item_ids = pa.table({"item_no": np.arange(len(item_ids), dtype=np.int32), "item_id": item_ids.combine_chunks()})
         leaks = annotate(docs, search, [F.col("text")], _LEAKS).select("id", F.inline("leaks"))
         leaks = join_lookup(leaks, F.broadcast(docs.sparkSession.createDataFrame(item_ids)), ["item_no"])
         # Finishing a scan lets Spark drop its broadcast before the next one is made.

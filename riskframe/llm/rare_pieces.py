@@ -36,7 +36,7 @@ class Rarity:
         return np.exp(self.openings.take(starts, mode="clip") + steps)
 
     def best_cuts(self, cuts: np.ndarray) -> np.ndarray:
-        """Shift the inner cuts of passages, one per row. No seed gets shorter, since each length of seed costs a pass."""
+        """Shift the inner cuts of passages, one per row. No seed gets shorter, as each seed length costs a pass."""
         parts = np.split(cuts, range(_PASSAGES_AT_ONCE, len(cuts), _PASSAGES_AT_ONCE))
         return np.concatenate([self._best_cuts(part) for part in parts])
 

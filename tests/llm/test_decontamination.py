@@ -95,6 +95,13 @@ def test_a_benchmark_in_blocks_gives_the_same_leaks(spark):
     assert final_plan(in_one_scan).count("ArrowEvalPython") == 1
 
 
+def test_an_item_longer_than_several_blocks_keeps_every_id(spark):
+    chance = random.Random(7)
+    items = [prose(chance, n_words) for n_words in (10, 150, 10)]
+    found = find_leaks(numbered(spark, items), benchmark(spark, list(enumerate(items))), max_block_chars=300)
+    assert_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = prose(random.Random(6), 200_000)
     rows = [*ODD_ROWS, (None, ITEM), (8, ITEM), (8, ITEM), (9, f"{long} {ITEM}"), (10, f"{ITEM} " * 2000)]

@@ -11,7 +11,7 @@ from riskframe.operators.encode import Vocabulary
 from riskframe.operators.impute import MedianFill
 from riskframe.operators.joins import broadcast_if_small, join_lookup
 from riskframe.operators.prune import Pruning
-from riskframe.plans.feature_table import FeatureBuilder
+from riskframe.plans.feature_table import FeatureBuilder, decided_only
 from riskframe.plans.previous import previous_features
 from riskframe.plans.schema import read_loan_table, read_loan_tables
 from riskframe.session import checkpoint, on_all_cores
@@ -98,3 +98,8 @@ def test_only_input_that_measures_small_is_dealt_to_the_cores(spark, tmp_path, s
     assert on_all_cores(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     split_every(5_000)
     assert on_all_cores(rows) is rows
+
+
+@pytest.mark.parametrize("history", ["installments_payments", "bureau_balance"])
+def test_the_ids_of_decided_applicants_and_their_credits_are_never_broadcast(spark, tiny_data, history):
+    assert "Broadcast" not in final_plan(decided_only(read_loan_tables(spark, tiny_data))[history])

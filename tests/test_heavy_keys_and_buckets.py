@@ -8,8 +8,8 @@ from riskframe.operators.aggregate import row_count, summarize
 from riskframe.operators.skew import heavy_keys, join_summary
 from riskframe.plans.feature_table import FeatureBuilder
 from riskframe.plans.schema import APPLICANT, LOAN_TABLES, read_loan_tables
-from riskframe.sources.bucketed import BucketLayout
-from riskframe.sources.folders import published
+from riskframe.sources.bucketed import INPUT_BYTES_PER_BUCKET, BucketLayout
+from riskframe.sources.folders import Folder, published
 from tests.helpers import assert_rows, by_key, copy_tables, final_plan
 
 
@@ -68,3 +68,12 @@ def test_buckets_give_the_same_features_without_a_shuffle(spark, tiny_data, tmp_
     expected = FeatureBuilder.fit(tables).build(tables)
     assert written.dtypes == expected.dtypes
     assert_rows(written, expected.collect())
+
+
+def test_the_number_of_buckets_grows_with_the_input(spark, settings, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    rows = folder.write_table("input", spark.range(20_000, numPartitions=1).selectExpr("xxhash64(id) AS key"))
+    (file,) = (tmp_path / "input").glob("*.parquet")
+    settings({INPUT_BYTES_PER_BUCKET.setting: file.stat().st_size // 20})
+    layout = BucketLayout.write(folder, {"hashes": rows}, "key")
+    assert (layout.n_buckets, layout.read(folder)["bucketed"]["hashes"].count()) == (20, 20_000)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.aggregate import FIVE_STATISTICS, Spec, aggregate, statistics, summarize
+from riskframe.operators.aggregate import FIVE_STATISTICS, Spec, aggregate, summarize_spec
 from riskframe.operators.columns import filter_level, require_columns, sanitize_names, stack, without_nan
 from riskframe.operators.encode import CategoryCodes, Vocabulary
 from riskframe.plans.applications import CODED_COLUMNS
@@ -29,7 +29,7 @@ def aggregate_spec(
     """
     df, spec = read_table(spark, data_dir, table), spec or _LOAN_TERMS
     require_columns(df, [key, *spec, *only[:1]], table)
-    return summarize(filter_level(df, *only) if only else df, key, statistics(spec, prefix))
+    return summarize_spec(filter_level(df, *only) if only else df, key, spec, prefix)
 
 
 def one_hot(spark: SparkSession, data_dir: str, table: str = "bureau", null_indicator: bool = True) -> DataFrame:

@@ -4,12 +4,13 @@ import statistics as python_statistics
 
 import pytest
 
+from riskframe.jobs.any_table import aggregate_spec
 from riskframe.operators.aggregate import FIVE_STATISTICS, aggregate, indicator_statistics, statistics, summarize
 from riskframe.operators.columns import filter_level, has_level
 from riskframe.operators.encode import Vocabulary
 from riskframe.operators.joins import join_summaries
 from riskframe.operators.mergeable import mergeable, merged_statistics
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 
 INF, NAN = math.inf, math.nan
 EVERY_STATISTIC = {"x": ["min", "max", "mean", "sum", "var", "size", "nunique"]}
@@ -97,3 +98,14 @@ def test_joining_summaries_refuses_a_repeated_column(history):
     summary = summarize(history, "key", statistics({"x": ["max"]}))
     with pytest.raises(ValueError, match="x_max"):
         join_summaries(summary, [summary], "key")
+
+
+def test_distinct_counts_do_not_multiply_the_rows_and_states_of_a_summary(spark, tmp_path):
+    rows = [(1, 2.0, "a"), (1, 2.0, "b"), (1, 5.0, None), (2, float("nan"), None), (None, 1.0, "a")]
+    rows = spark.createDataFrame(rows, "key long, amount double, kind string")
+    rows.write.parquet(f"{tmp_path}/rows.parquet")
+    spec = {"amount": ["nunique", "mean", "var", "size"], "kind": ["nunique"]}
+    summary = aggregate_spec(spark, str(tmp_path), "rows", "key", spec)
+    assert summary.dtypes == summarize(rows, "key", statistics(spec)).dtypes
+    assert_rows(summary, [(1, 2, 3.0, 3.0, 3, 2), (2, 0, None, None, 1, 0)])
+    assert "Expand" not in final_plan(summary)

@@ -15,7 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, decision
-from riskframe.models.inputs import TrainingData
+from riskframe.models.inputs import TrainingData, preparation_for
 from riskframe.models.learners import FAMILIES, BoostedTrees, Learner
 from riskframe.models.trained import TrainedModel, train
 from riskframe.operators.columns import (
@@ -167,8 +167,7 @@ class TreeClassifier(_InputEstimator):
         most_trees = max(each.learner.n_trees for each in candidates)
 
         def preparation(stage: Self) -> tuple:
-            learner = stage.learner
-            return stage._columns(dataset), stage["key"], stage["label"], learner.max_fit_rows, learner.learn_gaps
+            return stage._columns(dataset), stage["key"], stage["label"], *preparation_for(stage.learner)
 
         def fit(stage: Self) -> tuple[tuple, Learner]:
             is_boosted = isinstance(stage.learner, BoostedTrees)

@@ -6,11 +6,12 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from riskframe.jobs.training import train_random_forest
 from riskframe.models.inputs import TrainingData
 from riskframe.models.learners import RandomForest
 from riskframe.models.trained import TrainedModel
 from riskframe.session import MAX_GROWING_NODES
-from riskframe.sources.folders import Folder
+from riskframe.sources.folders import Folder, published
 
 
 @pytest.fixture
@@ -47,3 +48,13 @@ def test_a_reloaded_table_of_nodes_scores_like_the_trees_that_were_grown(spark,
     assert scores(loaded) == pytest.approx(np.average(of_parts, 0, sizes), abs=1e-12)
     expected = np.average([part.importances()["kind"] for part in parts], 0, sizes)
     assert loaded.importances() == pytest.approx({"kind": expected, "risk": 1 - expected})
+
+
+def test_all_deep_trees_learn_from_all_rows_but_never_grow_together(spark, tiny_data, settings, groups, tmp_path):
+    settings({MAX_GROWING_NODES.setting: 1})
+    scores = train_random_forest(spark, tiny_data, str(tmp_path), n_trees=2).toPandas()
+    n_train = (scores.split == "train").sum()
+    assert [(trees.getNumTrees, trees.getMaxDepth(), n_rows) for trees, n_rows in groups] == [(1, 30, n_train)] * 2
+    nodes = published(spark, tmp_path).read_table("model/trees")
+    assert nodes.count() == sum(trees.totalNumNodes for trees, _ in groups)
+    assert scores.p1.between(0, 1).all()

@@ -47,3 +47,9 @@ def test_fits_wait_for_room_to_cache_their_rows(spark, rows, share_of_cache, at_
 
     in_parallel(spark, data.fit, [Mock(estimator=lambda: Mock(fit=fit))] * 4)
     assert (len(seen), max(seen)) == (4, at_once)
+
+
+def test_partitions_that_each_shuffle_all_histograms_stay_few(spark, settings):
+    assert [inputs.fit_partitions(spark, n) for n in (1, 600_000, 10**8, 10**9, 6 * 10**9)] == [1, 3, 12, 12, 48]
+    settings({inputs.FIT_PARTITIONS.setting: 64})
+    assert inputs.fit_partitions(spark, 10**9) == 64

@@ -1,16 +1,16 @@
 """What keeps the fits on large tables affordable, shown on small made-up ones."""
 
 import time
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from riskframe.models import inputs
-from riskframe.models.inputs import TrainingData
-from riskframe.models.learners import BoostedTrees
+from riskframe.models.inputs import ModelInputs, TrainingData
+from riskframe.models.learners import VECTOR, BoostedTrees
 from riskframe.models.trained import TrainedModel
 from riskframe.session import in_parallel
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3, min_leaf_rows=5)
 
@@ -53,3 +53,13 @@ def test_partitions_that_each_shuffle_all_histograms_stay_few(spark, settings):
     assert [inputs.fit_partitions(spark, n) for n in (1, 600_000, 10**8, 10**9, 6 * 10**9)] == [1, 3, 12, 12, 48]
     settings({inputs.FIT_PARTITIONS.setting: 64})
     assert inputs.fit_partitions(spark, 10**9) == 64
+
+
+def test_a_few_levels_give_the_same_vector_without_a_call_for_each_column(rows):
+    fitted = ModelInputs.fit(rows.where("kind <> '3'"), ("id", "y"), learn_gaps=True)
+    direct = fitted.with_vector(rows)
+    with patch.object(inputs, "_MAX_DENSE_INDICATORS", 0):
+        assembled = fitted.with_vector(rows)
+    first, second = ({row.id: list(row[VECTOR].toArray()) for row in df.collect()} for df in (direct, assembled))
+    assert first == second
+    assert final_plan(direct).count("UDF") <= 1 < final_plan(assembled).count("UDF")

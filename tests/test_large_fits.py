@@ -7,9 +7,10 @@ import pytest
 
 from riskframe.models import inputs
 from riskframe.models.inputs import ModelInputs, TrainingData
-from riskframe.models.learners import VECTOR, BoostedTrees
-from riskframe.models.trained import TrainedModel
+from riskframe.models.learners import VECTOR, BoostedTrees, RandomForest
+from riskframe.models.trained import TrainedModel, deploy, train
 from riskframe.session import in_parallel
+from riskframe.sources.folders import Folder
 from tests.helpers import assert_rows, final_plan
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3, min_leaf_rows=5)
@@ -63,3 +64,16 @@ def test_a_few_levels_give_the_same_vector_without_a_call_for_each_column(rows):
     first, second = ({row.id: list(row[VECTOR].toArray()) for row in df.collect()} for df in (direct, assembled))
     assert first == second
     assert final_plan(direct).count("UDF") <= 1 < final_plan(assembled).count("UDF")
+
+
+def test_paired_levels_give_the_same_trees_from_fewer_places(spark, rows, tmp_path):
+    plain = train(rows, "id", "y", BOOSTED)
+    with patch.object(inputs, "_MIN_ROWS_TO_PAIR", 0):
+        paired = train(rows, "id", "y", BOOSTED)
+        assert not TrainingData.for_learner(rows, "id", "y", RandomForest()).inputs.paired_levels
+    assert len(paired.inputs.slots) == len(plain.inputs.slots) - 4
+    expected, stored = scores(plain, rows).collect(), deploy(paired, Folder(spark, str(tmp_path)))
+    assert {"kind_2", "kind_5"} <= {node.feature for node in stored.trees[1].values()}
+    assert_rows(scores(TrainedModel.load(Folder(spark, f"{tmp_path}/model")), rows), expected)
+    assert_rows(scores(stored, paired.inputs.vocabulary.encode(rows)), expected)
+    assert paired.importances() == pytest.approx(plain.importances())

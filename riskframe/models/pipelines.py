@@ -14,10 +14,13 @@ from riskframe.operators.aggregate import measure_each
 from riskframe.operators.columns import union_by_name, with_columns
 from riskframe.operators.metrics import DEFAULT_PAYOFF, Payoff, cell_totals, outcomes, with_profit
 from riskframe.operators.ordered import mark_best
-from riskframe.session import checkpoint, in_parallel
+from riskframe.session import checkpoint, configured, in_parallel
 
 ParamMap = Mapping[Param, Any]
 
+# The JVM only interprets a larger method, such as the one in which Spark would fuse some dozens of indicators.
+_MAX_COMPILED_METHOD_BYTES = 8000
+
 
 class SharingPipeline(Pipeline):
     """A pipeline that fits a stage once for all candidates that agree up to that stage.
@@ -96,12 +99,13 @@ def tune_pipeline(
         matrices = _confusion_matrices(trials[fold], rows.where(f"{fold_of_row} = {fold}"), label)
         return with_columns(matrices, {"fold": str(fold)})
 
-    trials = in_parallel(spark, fit_without, range(n_folds))
-    scores = with_profit(union_by_name(in_parallel(spark, judge, range(n_folds))), payoff)
-    scores = with_columns(scores, {"mean_score": "avg(profit_score) OVER (PARTITION BY candidate_no)"})
-    scores = checkpoint(mark_best(scores, "struct(mean_score, -candidate_no)"))
-    winner = settings[scores.where("is_best").first().candidate_no]
-    return Tuning(candidates, trials, scores, pipeline.fit(rows, dict(winner)))
+    with configured(spark, "spark.sql.codegen.hugeMethodLimit", _MAX_COMPILED_METHOD_BYTES):
+        trials = in_parallel(spark, fit_without, range(n_folds))
+        scores = with_profit(union_by_name(in_parallel(spark, judge, range(n_folds))), payoff)
+        scores = with_columns(scores, {"mean_score": "avg(profit_score) OVER (PARTITION BY candidate_no)"})
+        scores = checkpoint(mark_best(scores, "struct(mean_score, -candidate_no)"))
+        winner = settings[scores.where("is_best").first().candidate_no]
+        return Tuning(candidates, trials, scores, pipeline.fit(rows, dict(winner)))
 
 
 def _confusion_matrices(models: Sequence[PipelineModel], held_out: DataFrame, label: str) -> DataFrame:

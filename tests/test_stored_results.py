@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.jobs import ingestion, ingestion_sql, refresh, refresh_sql
@@ -118,6 +119,19 @@ def test_a_lookup_narrows_the_snapshot_before_it_is_shuffled(spark, tmp_path, se
     assert_rows(found, [(49, "new"), (50, "old")])
 
 
+def test_wide_rows_are_upserted_in_one_pass_and_without_dictionaries(spark, tmp_path):
+    def load(number, n_rows):
+        return spark.range(n_rows, numPartitions=1).selectExpr("id", *(f"{number} AS x{n}" for n in range(130)))
+
+    table = UpsertTable(Folder(spark, str(tmp_path)), ["id"])
+    table.upsert("old", load(0, 200))
+    with patch.object(stored, "cached", side_effect=AssertionError("read twice")):
+        table.upsert("new", load(1, 100))
+    assert_rows(table.read().select("id", "x129"), [(key, int(key < 100)) for key in range(200)])
+    written = [pq.read_metadata(file).row_group(0).column(1) for file in tmp_path.rglob("part-*.parquet")]
+    assert written and not any(column.has_dictionary_page for column in written)
+
+
 def test_an_appended_load_counts_once(spark, tmp_path):
     table = AppendTable(Folder(spark, str(tmp_path)), ["id"])
     for load_id, rows in [("a", spark.range(3)), ("a", spark.range(9)), ("b", spark.range(2, 5))]:

@@ -6,8 +6,9 @@ import pytest
 
 from riskframe.models import boosting, inputs
 from riskframe.models.inputs import MAX_VECTOR_ROWS, TrainingData
-from riskframe.models.learners import BoostedTrees
+from riskframe.models.learners import BoostedTrees, RandomForest
 from riskframe.models.trained import TrainedModel, train
+from riskframe.models.tuning import compare_learners
 from riskframe.sources.folders import Folder
 from tests.helpers import assert_rows
 
@@ -54,3 +55,11 @@ def test_bins_give_the_model_that_vectors_give(spark, rows, from_vectors, only_b
 def test_eight_indicator_columns_share_a_byte(rows, only_bins):
     data = TrainingData.for_learner(rows.drop("risk", "debt", "kind"), "id", "y", BOOSTED)
     assert data.binned(BOOSTED.seed).bins.codes_per_byte == [256, 256]
+
+
+def test_both_families_are_compared_without_vectors(rows, only_bins):
+    learners = {"boosted": BOOSTED, "forest": RandomForest(n_trees=10, max_depth=8)}
+    part = "array('test', 'validation', 'train', 'train')[int(id DIV 120 % 4)]"
+    results = compare_learners(rows, "id", "y", learners, part).collect()
+    assert sorted(row.model for row in results) == ["boosted", "forest"]
+    assert all(row.auc > 0.65 for row in results)

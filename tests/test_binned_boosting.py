@@ -8,7 +8,7 @@ from riskframe.models import boosting, inputs
 from riskframe.models.inputs import MAX_VECTOR_ROWS, TrainingData
 from riskframe.models.learners import BoostedTrees, RandomForest
 from riskframe.models.trained import TrainedModel, train
-from riskframe.models.tuning import compare_learners
+from riskframe.models.tuning import compare_learners, grid_search
 from riskframe.sources.folders import Folder
 from tests.helpers import assert_rows
 
@@ -63,3 +63,10 @@ def test_both_families_are_compared_without_vectors(rows, only_bins):
     results = compare_learners(rows, "id", "y", learners, part).collect()
     assert sorted(row.model for row in results) == ["boosted", "forest"]
     assert all(row.auc > 0.65 for row in results)
+
+
+def test_a_grid_bins_each_fold_once_for_all_its_candidates(rows, only_bins):
+    with patch.object(inputs.BinnedRows, "of", wraps=inputs.BinnedRows.of) as binned:
+        result = grid_search(rows, "id", "y", BOOSTED, {"n_trees": [1, 2], "max_depth": [1, 2]}, [30], n_folds=2)
+    assert sorted(call.args[2] for call in binned.call_args_list) == [7000, 7000, 14_000]
+    assert [row.tn + row.fn + row.fp + row.tp for row in result.scores.collect()] == [7000] * 8

@@ -7,7 +7,7 @@ import pytest
 from riskframe.models import boosting, inputs
 from riskframe.models.inputs import MAX_VECTOR_ROWS, TrainingData
 from riskframe.models.learners import BoostedTrees, RandomForest
-from riskframe.models.trained import TrainedModel, train
+from riskframe.models.trained import TrainedModel, deploy, train
 from riskframe.models.tuning import compare_learners, grid_search
 from riskframe.sources.folders import Folder
 from tests.helpers import assert_rows
@@ -70,3 +70,10 @@ def test_a_grid_bins_each_fold_once_for_all_its_candidates(rows, only_bins):
         result = grid_search(rows, "id", "y", BOOSTED, {"n_trees": [1, 2], "max_depth": [1, 2]}, [30], n_folds=2)
     assert sorted(call.args[2] for call in binned.call_args_list) == [7000, 7000, 14_000]
     assert [row.tn + row.fn + row.fp + row.tp for row in result.scores.collect()] == [7000] * 8
+
+
+def test_deployed_trees_send_gaps_where_those_from_vectors_do(spark, rows, from_vectors, only_bins, tmp_path):
+    with patch.object(boosting, "_MAX_COLLECTED_BYTES", 0):
+        model = train(rows, "id", "y", BOOSTED)
+    stored = deploy(model, Folder(spark, str(tmp_path)))
+    assert_rows(scores(stored, model.inputs.vocabulary.encode(rows)), scores(from_vectors, rows).collect())

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite
-from riskframe.functions.sql import array, idents, literal
+from riskframe.functions.sql import array, ident, idents, literal
 from riskframe.operators.aggregate import aggregate
+from riskframe.operators.columns import project
 from riskframe.session import on_all_cores
 
 _SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
@@ -71,9 +72,10 @@ def strong_correlations(df: DataFrame, columns: Sequence[str], limit: float) ->
     """
     if len(columns) < 2:
         return {}
-    rows = on_all_cores(_packed(df, columns))
-    pairs = _screen(rows, len(columns), limit)
-    places = f"from_json({literal(json.dumps(pairs))}, 'array<array<int>>')"
+    pairs = _screen(project(df, {f"x{place}": f"double({ident(name)})" for place, name in enumerate(columns)}), limit)
+    needed, among_needed = np.unique(np.array(pairs, int), return_inverse=True)
+    rows = on_all_cores(_packed(df, [columns[place] for place in needed]))
+    places = f"from_json({literal(json.dumps(among_needed.reshape(-1, 2).tolist()))}, 'array<array<int>>')"
     values = rows.selectExpr("cells", f"posexplode({places}) AS (pair_no, pair)")
     values = values.selectExpr("pair_no", "cells[pair[0]] AS a", "cells[pair[1]] AS b")
     measures = {
@@ -99,10 +101,10 @@ def _profile(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], set
     return n_values, {columns[row.place] for row in found if row.varies}
 
 
-def _screen(rows: DataFrame, width: int, limit: float) -> list[list[int]]:
+def _screen(rows: DataFrame, limit: float) -> list[list[int]]:
     """The places of the pairs that the sums cannot rule out."""
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _SUMS)])
-    sums = rows.mapInArrow(_partition_sums(_centres(rows, width)), schema)
+    sums = on_all_cores(rows).mapInArrow(_partition_sums(_centres(rows)), schema)
     sums = aggregate(sums, ["a", "b"], {name: f"sum({name})" for name in _SUMS})
     spread_a, spread_b = (f"(squares_{side} - try_divide(sum_{side} * sum_{side}, n))" for side in "ab")
     is_weak = f"""{spread_a} > {_DOUBTFUL_SPREAD} * squares_a AND {spread_b} > {_DOUBTFUL_SPREAD} * squares_b
@@ -112,10 +114,10 @@ def _screen(rows: DataFrame, width: int, limit: float) -> list[list[int]]:
     return sorted(map(list, open_pairs.select("a", "b").collect()))
 
 
-def _centres(rows: DataFrame, width: int) -> np.ndarray:
+def _centres(rows: DataFrame) -> np.ndarray:
     """A typical value of each column, from some rows. A poor one leaves more pairs in doubt but changes no result."""
-    cells = np.asarray(rows.limit(_ROWS_FOR_CENTRES).toArrow()["cells"].combine_chunks().flatten()).reshape(-1, width)
-    present = (np.sort(column[np.isfinite(column)]) for column in cells.T)
+    columns = (column.to_numpy() for column in rows.limit(_ROWS_FOR_CENTRES).toArrow().columns)
+    present = (np.sort(column[np.isfinite(column)]) for column in columns)
     return np.array([values[len(values) // 2] if len(values) else 0.0 for values in present])
 
 
@@ -128,13 +130,20 @@ def _partition_sums(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
         n, sums, squares, products = np.zeros((4, width, width))
         for batch in batches:
             for first in range(0, len(batch), rows_at_once):
-                values = np.asarray(batch["cells"][first : first + rows_at_once].flatten()).reshape(-1, width) - centres
+                some = batch[first : first + rows_at_once]
+                values = np.stack([column.to_numpy(zero_copy_only=False) for column in some.columns])
+                values -= centres[:, None]
                 present = np.isfinite(values)
-                values, present = np.where(present, values, 0.0), present.astype(float)
-                n += present.T @ present
-                sums += values.T @ present
-                squares += np.square(values).T @ present
-                products += values.T @ values
+                np.copyto(values, 0.0, where=~present)
+                # The features of one history mostly have their gaps in the same rows, and so share their sums.
+                first_with = {}
+                alike = [first_with.setdefault(rows.tobytes(), place) for place, rows in enumerate(present)]
+                distinct, pattern_nos = np.unique(alike, return_inverse=True)
+                patterns = present[distinct].astype(float)
+                n += (patterns @ patterns.T)[pattern_nos][:, pattern_nos]
+                sums += (values @ patterns.T)[:, pattern_nos]
+                products += values @ values.T
+                squares += (np.square(values, out=values) @ patterns.T)[:, pattern_nos]
         a, b = (places.astype(np.int32) for places in np.nonzero(np.triu(n, k=1)))
         totals = n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]
         yield pa.record_batch({"a": a, "b": b, **dict(zip(_SUMS, totals))})

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskframe.jobs.preparation import drop_redundant_features
+from riskframe.operators import redundancy
 from riskframe.operators.redundancy import judge_features
 from riskframe.plans.feature_table import FeatureBuilder, Selection
 from riskframe.plans.schema import APPLICANT, TARGET
@@ -57,6 +60,15 @@ def test_hard_cases_equal_brute_force(spark, limit):
     assert judgements["only_late"].kept_feature == "far_off_when_late"
 
 
+def test_only_the_columns_of_open_pairs_are_read_again(spark):
+    others = (f"if(id % 9 = {n % 2}, NULL, xxhash64(id, {n}) % 100) AS other{n}" for n in range(6))
+    rows = spark.range(500).selectExpr("id AS a", *others, "if(id % 9 = 0, NULL, -2 * id) AS b")
+    with patch.object(redundancy, "_packed", wraps=redundancy._packed) as packed:
+        assert redundancy.strong_correlations(rows, rows.columns, 0.95) == {("a", "b"): pytest.approx(-1)}
+    assert [call.args[1] for call in packed.call_args_list] == [["a", "b"]]
+    assert redundancy.strong_correlations(rows, rows.columns[:-1], 0.95) == {}
+
+
 def test_without_rows_every_feature_is_constant(spark):
     judgements = judge_features(spark.createDataFrame([], "a int, b double"), {"a": "z", "b": "y"}, 0.9)
     assert list(judgements.values()) == [("y", 0, 1, "constant", None, None), ("z", 0, 2, "constant", None, None)]

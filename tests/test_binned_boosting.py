@@ -77,3 +77,8 @@ def test_deployed_trees_send_gaps_where_those_from_vectors_do(spark, rows, from_
         model = train(rows, "id", "y", BOOSTED)
     stored = deploy(model, Folder(spark, str(tmp_path)))
     assert_rows(scores(stored, model.inputs.vocabulary.encode(rows)), scores(from_vectors, rows).collect())
+
+
+def test_the_losses_of_all_rounds_equal_those_from_vectors(rows, from_vectors, only_bins):
+    losses = train(rows, "id", "y", BOOSTED).log_losses(rows, "y")
+    assert losses == pytest.approx(from_vectors.log_losses(rows, "y"), abs=1e-9)

@@ -82,3 +82,14 @@ def test_deployed_trees_send_gaps_where_those_from_vectors_do(spark, rows, from_
 def test_the_losses_of_all_rounds_equal_those_from_vectors(rows, from_vectors, only_bins):
     losses = train(rows, "id", "y", BOOSTED).log_losses(rows, "y")
     assert losses == pytest.approx(from_vectors.log_losses(rows, "y"), abs=1e-9)
+
+
+def test_a_partition_is_read_in_small_blocks_that_give_the_same_trees(rows, from_vectors, only_bins, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    data = TrainingData.for_learner(rows, "id", "y", BOOSTED)
+    shapes = data.binned(BOOSTED.seed).blocks(2, 1000).map(lambda block: block.codes.shape).collect()
+    assert sum(n_rows for _, n_rows in shapes) == 14_000
+    assert all(n_bytes * (n_rows - 100) < 1000 for n_bytes, n_rows in shapes)
+    with patch.object(boosting, "_BYTES_PER_BLOCK", 1000):
+        model = TrainedModel.fit(data, BOOSTED)
+    assert_rows(scores(model, rows), scores(from_vectors, rows).collect())

@@ -3,10 +3,12 @@
 import math
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from riskframe.models import branches
+from riskframe.models.binned import Bins, Block
 from riskframe.models.inputs import MAX_VECTOR_ROWS, TrainingData
 from riskframe.models.learners import RandomForest
 from riskframe.models.trained import TrainedModel, train
@@ -47,3 +49,23 @@ def test_depth_and_leaf_size_are_kept(rows):
     roots = train(rows, "id", "y", RandomForest(9, min_leaf_rows=1000)).trees.nodes.collect()
     share = rows.where("y = 1").count() / 1500
     assert [root.value for root in roots] == pytest.approx([share] * 9, abs=0.05)
+
+
+def test_a_row_is_drawn_once_for_each_limit_below_its_hash():
+    limits = branches._DRAW_LIMITS
+    assert branches._draws(limits).tolist() == list(range(12))
+    assert branches._draws(limits + np.uint64(1)).tolist() == list(range(1, 13))
+
+
+def test_a_level_is_counted_without_following_rows_down_finished_branches():
+    numbers = np.arange(800)
+    block = Block((numbers % 8).astype(np.uint8)[None], (numbers % 3 == 0).astype(np.int8), numbers.astype(np.uint64))
+    bins = Bins(np.array([0]), (np.arange(256) % 8).astype(np.uint8)[None], np.arange(8.0)[None], [8])
+    rules = branches._Rules(bins, depth=5, least_leaf=1, seed=0)
+    top = branches._Top({1: (0, 3), 2: (0, 1), 3: (0, 5), 4: (0, 0)}, large=[7])
+    with patch.object(branches, "rows_by_leaf", wraps=branches.rows_by_leaf) as follow:
+        counts = rules.count_large(block, 0, top)
+    assert sorted(follow.call_args.args[3]) == [1, 3]
+    weights = branches._DRAW_LIMITS.searchsorted(branches._mixed(block.hashes ^ rules.salt(0)))
+    expected = np.bincount(8 * block.labels + numbers % 8, weights * (numbers % 8 > 5))
+    assert counts.ravel().tolist() == expected.tolist()

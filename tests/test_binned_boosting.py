@@ -1,8 +1,10 @@
 """Boosting on binned rows against Spark ML. The rows are made up, and count as many by a low limit."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 
 from riskframe.models import boosting, inputs
 from riskframe.models.inputs import MAX_VECTOR_ROWS, TrainingData
@@ -93,3 +95,17 @@ def test_a_partition_is_read_in_small_blocks_that_give_the_same_trees(rows, from
     with patch.object(boosting, "_BYTES_PER_BLOCK", 1000):
         model = TrainedModel.fit(data, BOOSTED)
     assert_rows(scores(model, rows), scores(from_vectors, rows).collect())
+
+
+@pytest.mark.parametrize(("n_cores", "n_partitions"), [(2, 4), (3, 3), (8, 5)])
+def test_no_pass_ends_in_a_wave_that_leaves_cores_idle(rows, from_vectors, only_bins, n_cores, n_partitions):
+    data = TrainingData.for_learner(rows, "id", "y", BOOSTED)
+    binned = data.binned(BOOSTED.seed)
+    with (
+        patch.object(SparkContext, "defaultParallelism", n_cores),
+        patch.object(boosting, "_MAX_BYTES_PER_PARTITION", 1),
+        patch.object(inputs.BinnedRows, "blocks", wraps=binned.blocks) as blocks,
+    ):
+        model = TrainedModel.fit(replace(data, n_partitions=5), BOOSTED)
+    assert blocks.call_args.args[0] == n_partitions
+    assert_rows(scores(model, rows), scores(from_vectors, rows).collect())
